@@ -1,0 +1,52 @@
+"""The few folder operations that DataFrames lack, on whatever file system a path names."""
+
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return location.getFileSystem(settings), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, location = resolve(spark, path)
+    return file_system.isFile(location)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, and the folders above it, unless it is there already."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is, holds or lies inside the source, as writing it would harm that."""
+    resolved = (resolve(spark, path) for path in (source, target))
+    first, second = (f"{system.makeQualified(location)}/" for system, location in resolved)
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"{target} overlaps its source {source}")

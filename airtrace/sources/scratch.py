@@ -1,0 +1,61 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airtrace.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+# Stores a DataFrame and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave that unset; it gets a temporary folder for the process.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        root = f"file://{_local_root().name}"
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and read them back.
+
+    That cuts their lineage, survives the loss of executors and tells the optimizer their real
+    size. The files stay, because a lazy result may still need them.
+    """
+    spark = rows.sparkSession
+    return _stored(spark, rows, new_folder(spark, "table"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """Like ``materialize``, for tables that are removed again when the block ends."""
+    own_folder = new_folder(spark, "temporary")
+    try:
+        yield lambda rows: _stored(spark, rows, f"{own_folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = files.resolve(spark, own_folder)
+        file_system.delete(location, True)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="airtrace-", ignore_cleanup_errors=True)
