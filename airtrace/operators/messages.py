@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.logic import any_of, is_finite
+from airtrace.operators.columns import computed_once
 from airtrace.schemas import MEASURES, OBSERVATION, STRING, WIRE_KEYS, schema
 
 _WIRE_TYPES = {WIRE_KEYS[field.name]: field.dataType for field in OBSERVATION}
@@ -39,7 +40,7 @@ def decode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A missing or mistyped field is null. A value that is no JSON object gives an all-null row.
     """
     body = F.from_json(message_text(), schema(**_WIRE_TYPES))
-    return _with_body(records, body).select(*keep, *_observation_fields())
+    return computed_once(records, body=body).select(*keep, *_observation_fields())
 
 
 def validate_messages(records: DataFrame) -> DataFrame:
@@ -60,15 +61,10 @@ def validate_messages(records: DataFrame) -> DataFrame:
         .when(message_fields().isNull(), "malformed")
         .otherwise("mistyped")
     )
-    return _with_body(records, body).select(
+    return computed_once(records, body=body).select(
         *records.columns, *_observation_fields(), reason.alias("reason")
     )
 
 
-def _with_body(records: DataFrame, body: Column) -> DataFrame:
-    # Filters cannot be pushed through a generator, so none of them repeats the parse.
-    return records.withColumn("body", F.explode(F.array(body)))
-
-
 def _observation_fields() -> list[Column]:
     return [F.col("body")[key].alias(name) for name, key in WIRE_KEYS.items()]

@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import observed_date
 from airtrace.operators.joins import join_null_safe
-from airtrace.schemas import DATE, OBSERVATION, OBSERVATION_COLUMNS, extended
+from airtrace.schemas import DATED_OBSERVATION, OBSERVATION, OBSERVATION_COLUMNS
 from airtrace.sources import files
 from airtrace.sources.layers import read_layer
 from airtrace.sources.scratch import new_folder, temporary_tables
 
-COMPACTED = extended(OBSERVATION, utc_date=DATE)
-
 DEFAULT_ROWS_PER_FILE = 10_000_000
 
 # Rows are dealt out by hash. Aiming below the limit keeps an uneven deal from adding stub files.
@@ -41,14 +39,14 @@ def compact_bronze(
         # There are fewer than 50,000 plausible dates, which bounds the broadcast.
         (
             join_null_safe(bronze, F.broadcast(days), ["utc_date"])
-            .select(*COMPACTED.names, F.pmod("origin", "files").alias("file"))
+            .select(*DATED_OBSERVATION.names, F.pmod("origin", "files").alias("file"))
             .repartition(max(file_count, 1), "utc_date", "file")
             .drop("file")
             .write.option("partitionOverwriteMode", "static")
             .option("maxRecordsPerFile", max_rows_per_file)
             .parquet(compacted_path, mode="overwrite", partitionBy="utc_date")
         )
-    compacted = read_layer(spark, compacted_path, COMPACTED)
+    compacted = read_layer(spark, compacted_path, DATED_OBSERVATION)
     written_rows = compacted.count()
     if written_rows != source_rows:
         raise RuntimeError(f"Compaction wrote {written_rows} of {source_rows} rows")

@@ -7,65 +7,88 @@ out to change. An update that stopped between two tables is therefore completed
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import observed_date
-from airtrace.operators.cleaning import to_silver
+from airtrace.operators.cleaning import deduplicate, to_silver
 from airtrace.operators.joins import join_null_safe, matching
 from airtrace.operators.merging import reading_changes, with_merge_action
 from airtrace.operators.messages import decode_messages
 from airtrace.operators.summary import TRACK_DAY, combine_track_days, summarize_track_days
-from airtrace.schemas import READING_KEY, TRACK_KEY
+from airtrace.schemas import DATED_OBSERVATION, READING_KEY, TRACK_KEY
 from airtrace.sources.scratch import Store, materialize, new_folder, temporary_tables
 from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, reading_table, track_table
 
 
-def merge_readings(table: PartitionedTable, incoming: DataFrame, store: Store) -> DataFrame:
-    """Merge deduplicated readings into a reading table and return those that changed it.
+def merge_into_silver(silver: PartitionedTable, observations: DataFrame, store: Store) -> DataFrame:
+    """Clean raw observations, merge them into Silver and return those that changed it.
 
-    Only the days that the readings fall on are read, and only days that change are rewritten.
-    ``incoming`` is used several times, so it should be stored.
+    Only the days that they fall on are read. New readings are appended; a day is rewritten only
+    if one of its stored readings is displaced.
     """
-    if table.exists():
-        changes = store(reading_changes(table.read_around(incoming), incoming))
-    else:
-        changes = incoming.withColumn("merge_action", F.lit("inserted"))
-    table.upsert(changes.drop("merge_action"))
+    if not silver.exists():
+        silver.append(to_silver(observations))
+        return silver.read().withColumn("merge_action", F.lit("inserted"))
+    incoming = store(to_silver(observations))
+    changes = store(reading_changes(silver.read_around(incoming), incoming))
+    displaces = F.col("merge_action") == "updated"
+    silver.upsert(changes.where(displaces).drop("merge_action"))
+    silver.append(changes.where(~displaces))
     return changes
 
 
-def merge_into_silver(silver: PartitionedTable, observations: DataFrame, store: Store) -> DataFrame:
-    """Clean raw observations, merge them into Silver and return those that changed it."""
-    return merge_readings(silver, store(to_silver(observations)), store)
+class ReadingLog:
+    """Clean readings by day, for jobs that recompute small parts of their history.
+
+    A correction is appended beside the reading it displaces, and the two are told apart when
+    they are read. A batch thus writes no more than it brings, however late its readings are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = PartitionedTable(spark, path, DATED_OBSERVATION, READING_KEY, BY_UTC_DATE)
+
+    def replace(self, readings: DataFrame) -> DataFrame:
+        """Start again from deduplicated readings and return them as stored."""
+        self.table.replace(readings.select("*", observed_date()))
+        return self.table.read().drop("utc_date")
+
+    def add(self, incoming: DataFrame, parts: DataFrame, **labels: Column) -> DataFrame:
+        """Append deduplicated readings and return all that now count in the given parts.
+
+        ``parts`` has a ``utc_date`` and any further columns of the readings or of ``labels``.
+        It must cover ``incoming``, and both should be stored.
+        """
+        is_first = not self.table.exists()
+        self.table.append(incoming.select("*", observed_date()))
+        if is_first:
+            return incoming
+        return deduplicate(matching(self.table.read_around(parts).withColumns(labels), parts))
 
 
 @dataclass(frozen=True)
 class DailyDigest:
-    """A reading table together with a small digest of it per aircraft and day.
+    """A reading log together with a small digest of it per aircraft and day.
 
     A late correction can displace a reading that was already counted, and a maximum or a gap
     cannot be subtracted again. With a digest only that aircraft's day is recomputed, and
     results over its whole history come from the digest instead of from all its readings.
     """
 
-    readings: PartitionedTable
+    readings: ReadingLog
     digest: PartitionedTable
     summarize_days: Callable[[DataFrame], DataFrame]
 
     def replace(self, readings: DataFrame) -> None:
         """Start again from deduplicated readings."""
-        self.readings.replace(readings)
-        self.digest.replace(self.summarize_days(self.readings.read()))
+        self.digest.replace(self.summarize_days(self.readings.replace(readings)))
 
     def merge(self, incoming: DataFrame, store: Store) -> DataFrame:
         """Merge deduplicated readings and return the ``aircraft_id`` values they concern."""
         incoming = store(incoming)
-        merge_readings(self.readings, incoming, store)
         days = store(incoming.select("aircraft_id", observed_date()).distinct())
-        current = matching(self.readings.read_around(incoming).select("*", observed_date()), days)
-        self.digest.replace_groups(days, self.summarize_days(current.drop("utc_date")))
+        self.digest.replace_groups(days, self.summarize_days(self.readings.add(incoming, days)))
         return days.select("aircraft_id").distinct()
 
     def days_of(self, aircraft: DataFrame) -> DataFrame:
@@ -74,7 +97,7 @@ class DailyDigest:
 
 
 class MaintainedGold:
-    """Silver, daily track subtotals and Gold, stored under one folder and updated together."""
+    """Silver readings, daily track subtotals and Gold, kept in step under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.gold = track_table(spark, f"{root}/gold")
@@ -82,7 +105,7 @@ class MaintainedGold:
             spark, f"{root}/track_days", TRACK_DAY, (*TRACK_KEY, "utc_date"), BY_UTC_DATE
         )
         self._days = DailyDigest(
-            reading_table(spark, f"{root}/silver"), track_days, summarize_track_days
+            ReadingLog(spark, f"{root}/silver_log"), track_days, summarize_track_days
         )
 
     def rebuild(self, bronze: DataFrame) -> None:

@@ -50,6 +50,7 @@ OBSERVATION = schema(
     speed_ms=DOUBLE,
     observed_at=BIGINT,
 )
+DATED_OBSERVATION = extended(OBSERVATION, utc_date=DATE)
 OBSERVATION_COLUMNS = tuple(OBSERVATION.names)
 READING_KEY = ("aircraft_id", "observed_at")
 MEASURES = ("lon", "lat", "altitude_m", "speed_ms")

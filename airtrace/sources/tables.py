@@ -26,6 +26,12 @@ Change = Callable[[DataFrame], DataFrame]
 
 AIRCRAFT_BUCKETS = 8
 
+# A partition is fragmented when it has this many files more than its size accounts for.
+_SPARE_FILES = 64
+_SMALL_FILE_BYTES = 8 * 2**20
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -70,20 +76,21 @@ class PartitionedTable:
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The partitions that ``rows`` fall in. No other is opened."""
-        if not self.exists():
-            return self.read()
-        column = F.col(self.partitioning.column)
-        # At most one value per bucket or per plausible day comes back.
-        values = [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
-        touched = column.isin([value for value in values if value is not None])
-        if None in values:
-            touched |= column.isNull()
-        return self._scan().where(touched).select(*self.schema.names)
+        return self._read_partitions(self._partitions_of(rows)) if self.exists() else self.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._writer(rows).parquet(self.path)
 
+    def append(self, rows: DataFrame, spare_files: int = _SPARE_FILES) -> None:
+        """Add rows as new files, and compact the partitions that this leaves fragmented."""
+        touched = self._partitions_of(rows) if self.exists() else []
+        self._finish_interrupted()
+        self._writer(rows).mode("append").parquet(self.path)
+        fragmented = [value for value in touched if self._excess_files(value) > spare_files]
+        if fragmented:
+            self._commit(self._read_partitions(fragmented))
+
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, leaving all existing files as they are."""
         stored_keys = self.read_around(rows).select(*self.key)
@@ -104,19 +111,38 @@ class PartitionedTable:
         empty. It must also be harmless to repeat, unless it is named in ``once_as``: a name
         that the table has seen before is skipped.
         """
-        if once_as is None and not self.exists():
+        name = None if once_as is None else f"named-{quote(once_as, safe='')}"
+        if name is None and not self.exists():
             self._overwrite_partitions(change(self.read()))
-            return
-        self._finish_interrupted()
-        name = uuid.uuid4().hex if once_as is None else f"named-{quote(once_as, safe='')}"
-        if self._is_applied(name):
-            return
-        own_staging = self._staging(name)
-        content = change(self.read_around(scope)).select(*self.schema.names)
-        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(own_staging)
+        elif touched := self._partitions_of(scope):
+            stored = self._read_partitions(touched)
+            if name is None or not self._is_applied(name):
+                self._commit(change(stored), name)
+
+    def _partitions_of(self, rows: DataFrame) -> list:
+        """At most one value per bucket or per plausible day."""
+        return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
+
+    def _read_partitions(self, values: list) -> DataFrame:
+        column = F.col(self.partitioning.column)
+        wanted = column.isin([value for value in values if value is not None])
+        if None in values:
+            wanted |= column.isNull()
+        return self._scan().where(wanted).select(*self.schema.names)
+
+    def _excess_files(self, value: object) -> int:
+        folder = f"{self.partitioning.column}={_NULL_FOLDER if value is None else value}"
+        file_count, size = files.usage(self.spark, f"{self.path}/{folder}")
+        return file_count - size // _SMALL_FILE_BYTES
+
+    def _commit(self, content: DataFrame, lasting_name: str | None = None) -> None:
+        """Stage and publish whole partitions. Only a lasting name keeps its receipt."""
+        name = lasting_name or uuid.uuid4().hex
+        writer = content.select(*self.schema.names).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._staging(name))
         self._publish(name)
-        made_here = [own_staging] if once_as is not None else [own_staging, self._receipt(name)]
+        made_here = [self._staging(name), *([] if lasting_name else [self._receipt(name)])]
         for path in made_here:
             file_system, location = files.resolve(self.spark, path)
             file_system.delete(location, True)

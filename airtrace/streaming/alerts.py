@@ -11,10 +11,10 @@ from airtrace.operators.cleaning import to_points
 from airtrace.operators.joins import matching, not_matching
 from airtrace.operators.messages import decode_messages
 from airtrace.operators.spatial import join_regions
-from airtrace.plans.incremental import DailyDigest
+from airtrace.plans.incremental import DailyDigest, ReadingLog
 from airtrace.schemas import BIGINT, DATE, DOUBLE, OBSERVATION_COLUMNS, READING_KEY, STRING, schema
 from airtrace.sources.scratch import Store, new_folder
-from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, by_day_of, reading_table
+from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, by_day_of
 from airtrace.streaming.running import TableStream
 
 REGION_ALERT = schema(
@@ -110,7 +110,7 @@ class SignalLossStream(TableStream):
         super().__init__(spark, root)
         self.above_m, self.silence_s = above_m, silence_s
         contacts = PartitionedTable(spark, f"{root}/contacts", CONTACT, READING_KEY, BY_UTC_DATE)
-        self.days = DailyDigest(reading_table(spark, f"{root}/points"), contacts, self._contacts)
+        self.days = DailyDigest(ReadingLog(spark, f"{root}/points"), contacts, self._contacts)
         self.table = PartitionedTable(
             spark, f"{root}/signal_alerts", SIGNAL_ALERT, SIGNAL_ALERT_KEY, by_day_of("lost_at")
         )

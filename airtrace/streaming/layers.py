@@ -28,7 +28,7 @@ class SilverStream(TableStream):
 
 
 class GoldStream(TableStream):
-    """Observations to Silver and Gold layers that always equal the batch rebuild."""
+    """Observations to a Gold layer that always equals the batch rebuild."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

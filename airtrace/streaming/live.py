@@ -4,21 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
-from airtrace.functions.clock import floor_to
+from airtrace.functions.clock import floor_to, utc_date
 from airtrace.operators.cleaning import newest_points, to_points
 from airtrace.operators.joins import matching
 from airtrace.operators.legs import LEG_PIECE, daily_leg_pieces, join_leg_pieces
 from airtrace.operators.messages import decode_messages
-from airtrace.plans.incremental import DailyDigest, merge_readings
+from airtrace.plans.incremental import DailyDigest, ReadingLog
 from airtrace.schemas import BIGINT, DOUBLE, OBSERVATION, STRING, schema
 from airtrace.sources.scratch import Store, new_folder
-from airtrace.sources.tables import (
-    BY_AIRCRAFT,
-    BY_UTC_DATE,
-    PartitionedTable,
-    by_day_of,
-    reading_table,
-)
+from airtrace.sources.tables import BY_AIRCRAFT, BY_UTC_DATE, PartitionedTable, by_day_of
 from airtrace.streaming.running import TableStream
 
 WINDOW_S = 600
@@ -61,7 +55,7 @@ class CountryWindowStream(TableStream):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.points = reading_table(spark, f"{root}/points")
+        self.points = ReadingLog(spark, f"{root}/points")
         self.table = PartitionedTable(
             spark,
             f"{root}/windows",
@@ -72,12 +66,15 @@ class CountryWindowStream(TableStream):
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         incoming = store(to_points(batch))
-        merge_readings(self.points, incoming, store)
         windows = store(_in_windows(incoming).select("window_start").distinct())
-        first_and_last = F.array("window_start", F.col("window_start") + WINDOW_S - 1)
-        covered = windows.select(F.explode(first_and_last).alias("observed_at"))
+        start = F.col("window_start")
+        covered = F.explode(F.sequence(start, start + WINDOW_S - 1, F.lit(SLIDE_S)))
+        slides = windows.select(covered.alias("slide")).withColumn(
+            "utc_date", utc_date(F.col("slide"))
+        )
+        points = self.points.add(incoming, slides, slide=floor_to(F.col("observed_at"), SLIDE_S))
         figures = (
-            matching(_in_windows(self.points.read_around(covered)), windows)
+            matching(_in_windows(points), windows)
             .groupBy("window_start", "country")
             .agg(
                 F.count("*").alias("observations"),
@@ -94,7 +91,7 @@ class FlightStream(TableStream):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         pieces = PartitionedTable(spark, f"{root}/leg_pieces", LEG_PIECE, FLIGHT_KEY, BY_UTC_DATE)
-        self.days = DailyDigest(reading_table(spark, f"{root}/points"), pieces, daily_leg_pieces)
+        self.days = DailyDigest(ReadingLog(spark, f"{root}/points"), pieces, daily_leg_pieces)
         self.table = PartitionedTable(spark, f"{root}/flights", FLIGHT, FLIGHT_KEY, BY_AIRCRAFT)
 
     def apply(self, batch: DataFrame, store: Store) -> None:
