@@ -46,7 +46,8 @@ def sql_for(name: str) -> str:
 def expand_sql(text: str) -> str:
     """Replace each ``$name`` by that file's statement as a subquery."""
     template = Template(text)
-    return template.substitute({name: f"(\n{sql_for(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"(\n{sql_for(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)
 
 
 @cache

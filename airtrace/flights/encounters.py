@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.callsigns import is_known_callsign
-from airtrace.functions.clock import utc_date
+from airtrace.functions.clock import MINUTE_S, utc_date
 from airtrace.functions.geo import distance_between
 from airtrace.operators.joins import join_in_cells
 from airtrace.operators.spatial import Axis, ground_axes, nearby_candidates
 from airtrace.schemas import PATH_KEY, READING_KEY
 from airtrace.sources.scratch import materialize
 
-# Cells this many times the search reach put a point in about four of them.
-_CELL_PER_REACH = 6
+# Cells this many times the search reach make a point look into two or three of them.
+_CELL_PER_REACH = 10
 
 # Absurd altitudes share one layer of cells, which keeps their cell numbers in range.
 _TOP_LAYER_M = 1e9
@@ -32,28 +32,32 @@ def near_misses(
     fixes = materialize(points.select(*READING_KEY, "lat", "lon", "altitude_m"))
     height = F.least("altitude_m", F.lit(_TOP_LAYER_M))
     axes = [
-        Axis(F.col("observed_at"), within_s, within_s, max(within_s * _CELL_PER_REACH, 60)),
+        Axis(F.col("observed_at"), 0, within_s, max(within_s * _CELL_PER_REACH / 2, MINUTE_S)),
         *ground_axes(within_m, within_m * _CELL_PER_REACH),
         Axis(height, height_below_m, height_below_m, height_below_m * _CELL_PER_REACH),
     ]
     a, b = F.col("a"), F.col("b")
+    in_id_order = a["aircraft_id"] < b["aircraft_id"]
+    later_by_s = b["observed_at"] - a["observed_at"]
+    time_of_first = F.when(in_id_order, a["observed_at"]).otherwise(b["observed_at"])
     return (
         nearby_candidates(fixes, fixes, axes)
-        .where(a["aircraft_id"] < b["aircraft_id"])
-        .where(F.abs(a["observed_at"] - b["observed_at"]) <= within_s)
+        .where(a["aircraft_id"] != b["aircraft_id"])
+        # Each pair is found from its earlier point, or on a tie from the smaller id.
+        .where(later_by_s.between(1, within_s) | ((later_by_s == 0) & in_id_order))
         .where(F.abs(a["altitude_m"] - b["altitude_m"]) < height_below_m)
         .withColumn("distance_m", distance_between(a, b))
         .where(F.col("distance_m") <= within_m)
         .groupBy(
-            a["aircraft_id"].alias("aircraft_a"),
-            b["aircraft_id"].alias("aircraft_b"),
-            utc_date(a["observed_at"]).alias("utc_date"),
+            F.least(a["aircraft_id"], b["aircraft_id"]).alias("aircraft_a"),
+            F.greatest(a["aircraft_id"], b["aircraft_id"]).alias("aircraft_b"),
+            utc_date(time_of_first).alias("utc_date"),
         )
         .agg(
             F.count("*").alias("point_pairs"),
             F.min("distance_m").alias("min_distance_m"),
-            F.min(a["observed_at"]).alias("first_at"),
-            F.max(a["observed_at"]).alias("last_at"),
+            F.min(time_of_first).alias("first_at"),
+            F.max(time_of_first).alias("last_at"),
         )
     )
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
-from airtrace.functions.geo import great_circle_m
+from airtrace.functions.geo import distance_between
+from airtrace.operators.columns import computed_once
 from airtrace.operators.legs import LEG_GAP_S
 from airtrace.operators.sequences import (
     at_end,
@@ -12,12 +13,17 @@ from airtrace.operators.sequences import (
     collapse_runs,
     day_window,
     is_own_day,
+    so_far,
     with_day_margins,
+    with_earliest_within,
     with_neighbours,
 )
 from airtrace.operators.spatial import box_holds, join_regions
 from airtrace.schemas import MEASURES, PATH_KEY
 
+# One such speed already outweighs any distance on Earth; more would only blur running totals.
+_SPEED_CEILING_MS = 1e9
+
 
 def vertical_phases(points: DataFrame, level_within_ms: float = 2.5) -> DataFrame:
     """Runs of a leg's steps that all climb, all descend or all stay level."""
@@ -73,25 +79,29 @@ def circling_legs(
     if look_back_s > LEG_GAP_S:
         raise ValueError(f"look_back_s must not exceed the {LEG_GAP_S} s that separate legs")
     time, path = F.col("observed_at"), day_window(PATH_KEY)
-    recent = path.rangeBetween(-look_back_s, 0)
-    history = {
+    speed = F.least("speed_ms", F.lit(_SPEED_CEILING_MS))
+    running = {
         "since_previous_s": time - F.lag(time).over(path),
-        "span_s": time - F.first(time).over(recent),
-        "from_lat": F.first("lat").over(recent),
-        "from_lon": F.first("lon").over(recent),
-        "mean_speed_ms": F.avg("speed_ms").over(recent),
+        "number": F.row_number().over(path),
+        "speed_total": F.sum(speed).over(so_far(path)),
+        "speed_ms": speed,
     }
-    progress_m = great_circle_m(F.col("from_lat"), F.col("from_lon"), F.col("lat"), F.col("lon"))
-    is_circling = (F.col("span_s") >= min_span_s) & (
-        progress_m < max_progress * F.col("span_s") * F.col("mean_speed_ms")
+    earliest = F.col("earliest")
+    span_s = time - earliest["observed_at"]
+    mean_speed = (F.col("speed_total") - earliest["speed_total"] + earliest["speed_ms"]) / (
+        F.col("number") - earliest["number"] + 1
     )
+    progress_m = distance_between(earliest, F.struct("lat", "lon"))
+    is_circling = (span_s >= min_span_s) & (progress_m < max_progress * span_s * mean_speed)
+    with_past = with_earliest_within(
+        with_day_margins(points, look_back_s=LEG_GAP_S).withColumns(running),
+        PATH_KEY,
+        look_back_s,
+        carry=["lat", "lon", "speed_ms", "speed_total", "number"],
+    ).where(is_own_day())
     circling_at = F.when(F.col("circling_points") == 1, time)
-    marked = (
-        with_day_margins(points, look_back_s=LEG_GAP_S)
-        .withColumns(history)
-        .where(is_own_day())
-        .withColumn("circling_points", is_circling.cast("int"))
-        .withColumns({"first_circling_at": circling_at, "last_circling_at": circling_at})
+    marked = computed_once(with_past, circling_points=is_circling.cast("int")).withColumns(
+        {"first_circling_at": circling_at, "last_circling_at": circling_at}
     )
     opens_leg = F.col("since_previous_s").isNull() | (F.col("since_previous_s") > LEG_GAP_S)
     measures = {"circling_points": F.sum, "first_circling_at": F.min, "last_circling_at": F.max}

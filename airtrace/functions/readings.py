@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airtrace.functions.clock import is_plausible_time
-from airtrace.functions.geo import distance_between
 from airtrace.functions.logic import all_of, is_finite, is_present
 from airtrace.schemas import MEASURES
 
@@ -42,11 +41,10 @@ def is_point() -> Column:
     return is_identified() & is_on_map() & is_airborne() & finite
 
 
-def is_reachable(a: Column, b: Column) -> Column:
-    """Whether one aircraft could have sent both readings, given as structs; null if one is null.
+def reach_m(a: Column, b: Column) -> Column:
+    """How far apart two readings of one aircraft, given as structs, can be; null if one is null.
 
-    Their distance is compared with what the faster of their speeds allows, with a wide margin.
+    That is what the faster of their speeds allows, with a wide margin.
     """
     speed = F.least(F.greatest(a["speed_ms"], b["speed_ms"]) * 1.5, F.lit(MAX_SPEED_MS))
-    seconds = F.abs(b["observed_at"] - a["observed_at"])
-    return distance_between(a, b) <= speed * seconds + POSITION_SLACK_M
+    return speed * F.abs(b["observed_at"] - a["observed_at"]) + POSITION_SLACK_M

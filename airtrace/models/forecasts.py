@@ -9,6 +9,7 @@ from airtrace.functions.geo import distance_between, to_cartesian, to_lat_lon
 from airtrace.functions.logic import all_of
 from airtrace.functions.readings import MAX_SPEED_MS, is_point
 from airtrace.operators.cleaning import to_points
+from airtrace.operators.columns import computed_once
 from airtrace.operators.regression import fit_linear
 from airtrace.operators.sequences import day_window, is_own_day, with_day_margins
 from airtrace.operators.spatial import join_regions
@@ -32,7 +33,8 @@ def predict_next_positions(bronze: DataFrame, max_gap_s: int = 300) -> DataFrame
     hints = [F.col(f"{side}.speed_ms") * F.col("ahead_s") - reckoned for side in ("last", "before")]
     miss = distance_between(F.col("last"), F.struct("lat", "lon")) - reckoned
     is_steady = all_of(F.abs(hint) < reckoned / 2 for hint in hints)
-    correction = fit_linear(training.where(is_steady & (F.abs(miss) < reckoned / 2)), miss, hints)
+    examples = computed_once(training.where(is_steady), miss=miss)
+    correction = fit_linear(examples.where(F.abs("miss") < reckoned / 2), F.col("miss"), hints)
 
     advance_m = F.when(is_steady, reckoned + correction).otherwise(
         F.least(reckoned, F.col("ahead_s") * MAX_SPEED_MS)
@@ -111,15 +113,15 @@ def _moves(bronze: DataFrame, max_gap_s: int) -> DataFrame:
     spans = {
         "ahead_s": F.col("observed_at") - F.col("last.observed_at"),
         "step_s": F.col("last.observed_at") - F.col("before.observed_at"),
-        "step_m": distance_between(F.col("before"), F.col("last")),
     }
-    return (
+    moves = (
         with_day_margins(to_points(bronze, (*PATH_KEY, *fix)), look_back_s=2 * max_gap_s)
         .withColumns(earlier)
         .withColumns(spans)
         .where(is_own_day() & (F.col("ahead_s") <= max_gap_s) & (F.col("step_s") <= max_gap_s))
-        .withColumn("reckoned_m", F.col("step_m") * F.col("ahead_s") / F.col("step_s"))
     )
+    measured = computed_once(moves, step_m=distance_between(F.col("before"), F.col("last")))
+    return measured.withColumn("reckoned_m", F.col("step_m") * F.col("ahead_s") / F.col("step_s"))
 
 
 def _region_hours(bronze: DataFrame, regions: DataFrame, days: list[int]) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.geo import distance_between, to_cartesian
-from airtrace.functions.readings import is_reachable
+from airtrace.functions.logic import all_of
+from airtrace.functions.readings import reach_m
+from airtrace.operators.columns import computed_once
 from airtrace.operators.joins import join_lookup, join_null_safe
 from airtrace.operators.legs import LEG_GAP_S
 from airtrace.operators.ranking import first_per_group
@@ -144,15 +146,16 @@ def _measured_steps(points: DataFrame) -> DataFrame:
     piece_number = F.max(F.when(previous.isNull(), time).otherwise(-1))
     steps = (
         with_neighbours(points, PATH_KEY, LEG_GAP_S, ["lat", "lon", "speed_ms"])
-        .withColumn("is_jump", ~is_reachable(previous, own))
-        .withColumn("step_m", F.when(~F.col("is_jump"), distance_between(previous, own)))
-        .fillna(0.0, "step_m")
+        .withColumn("step_m", distance_between(previous, own))
+        .withColumn("is_jump", F.col("step_m") > reach_m(previous, own))
+        .withColumn("step_m", F.when(~F.col("is_jump"), F.col("step_m")).otherwise(0.0))
         .withColumn("piece", piece_number.over(so_far(day_window(PATH_KEY))))
         .withColumn(
             "flown_m", F.sum("step_m").over(so_far(Window.partitionBy(*piece).orderBy(time)))
         )
     )
     leg = Window.partitionBy(*PATH_KEY, "started_at")
+    leg_so_far = so_far(leg.orderBy("day"))
     path_so_far = so_far(Window.partitionBy(*PATH_KEY).orderBy("last_at"))
     pieces = (
         steps.groupBy(*piece)
@@ -169,7 +172,7 @@ def _measured_steps(points: DataFrame) -> DataFrame:
             F.max("last_at").over(leg).alias("ended_at"),
             F.sum("piece_m").over(leg).alias("length_m"),
             (F.sum("jumps").over(leg) / F.sum("points").over(leg)).alias("jump_share"),
-            (F.sum("piece_m").over(so_far(leg.orderBy("day"))) - F.col("piece_m")).alias("before_m"),
+            (F.sum("piece_m").over(leg_so_far) - F.col("piece_m")).alias("before_m"),
         )
     )
     measured = join_null_safe(steps, pieces, piece)
@@ -193,16 +196,14 @@ def _with_same_ends(rows: DataFrame, others: DataFrame, tolerance_m: float) -> D
         Axis(F.col("shape")[n][axis], tolerance_m, tolerance_m, 4 * tolerance_m)
         for n, axis in coordinates
     ]
+    a, b = F.col("a.shape"), F.col("b.shape")
+    same_ends = all_of(_gap_m(a[end], b[end]) <= tolerance_m for end in (_FIRST, _LAST))
+    pairs = nearby_candidates(rows, others, axes).where(same_ends)
+    return computed_once(pairs, deviation_m=F.array_max(F.zip_with(a, b, _gap_m)))
 
-    def gap(n: int) -> Column:
-        a, b = F.col("a.shape")[n], F.col("b.shape")[n]
-        return F.sqrt(sum(F.pow(a[axis] - b[axis], 2) for axis in range(3)))
 
-    return (
-        nearby_candidates(rows, others, axes)
-        .where((gap(_FIRST) <= tolerance_m) & (gap(_LAST) <= tolerance_m))
-        .withColumn("deviation_m", F.greatest(*map(gap, range(WAYPOINTS))))
-    )
+def _gap_m(a: Column, b: Column) -> Column:
+    return F.sqrt(sum(F.pow(F.get(a, axis) - F.get(b, axis), 2) for axis in range(3)))
 
 
 def route_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

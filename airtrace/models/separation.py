@@ -33,14 +33,13 @@ def shared_addresses(readings: DataFrame) -> DataFrame:
     fix does not make an address shared.
     """
     slot = floor_to(F.col("observed_at"), _SLOT_S).alias("slot")
+    has_moved = any_of(F.min(name) < F.max(name) for name in ("lat", "lon"))
     places = (
         readings.groupBy("aircraft_id", slot, F.floor("lat"), F.floor("lon"))
         .agg(
             F.avg("lat").alias("lat"),
             F.avg("lon").alias("lon"),
-            (
-                (F.count("*") >= 3) & ((F.min("lat") < F.max("lat")) | (F.min("lon") < F.max("lon")))
-            ).alias("confirmed"),
+            ((F.count("*") >= 3) & has_moved).alias("confirmed"),
         )
         .where("confirmed")
     )
@@ -70,6 +69,8 @@ def separate_tracks(bronze: DataFrame, poll_gap_s: int = 75, max_gap_s: int = 60
     readings = materialize(
         usable.join(materialize(shared_addresses(usable)), "aircraft_id", "left_semi")
         .distinct()
+        # Numbered in time order, most of a chain is contracted within a single task.
+        .orderBy("observed_at", "lon", "lat")
         .withColumn("node", F.monotonically_increasing_id())
     )
     # Receivers without a fix report latitude and longitude 0; that is not a place to link at.
@@ -97,9 +98,9 @@ def _best_links(ends: DataFrame, starts: DataFrame, min_gap_s: int, max_gap_s: i
     """Edges between the readings that are each other's cheapest continuation."""
     reach_m = F.least(F.col("speed_ms") * 1.5, F.lit(MAX_SPEED_MS)) * max_gap_s + POSITION_SLACK_M
     axes = [
-        Axis(F.col("observed_at"), 0, max_gap_s, 2 * max_gap_s),
+        Axis(F.col("observed_at"), 0, max_gap_s, 3 * max_gap_s),
         Axis(F.hash("aircraft_id"), 0, 0, 1),
-        *ground_axes(reach_m, 2 * MAX_SPEED_MS * max_gap_s),
+        *ground_axes(reach_m, 4 * MAX_SPEED_MS * max_gap_s),
     ]
     a, b = F.col("a"), F.col("b")
     candidates = (

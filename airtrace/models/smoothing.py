@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.geo import to_cartesian, to_lat_lon
-from airtrace.functions.readings import is_reachable
+from airtrace.functions.readings import MAX_SPEED_MS, POSITION_SLACK_M, reach_m
 from airtrace.operators.kernels import map_paths, ship_with_tasks
 from airtrace.operators.sequences import day_window, is_own_day, with_day_margins
 from airtrace.schemas import DOUBLE, MEASURES, PATH_KEY, extended
@@ -43,13 +43,13 @@ def smooth_paths(
 ) -> DataFrame:
     """One estimate per point, with flags for a position or altitude that was rejected.
 
-    Nothing is inferred across a gap of more than ``max_gap_s``. Velocities are null where a
-    stretch has fewer than two usable readings.
+    Nothing is inferred across a gap of more than ``max_gap_s`` or an impossible move. Velocities
+    are null where a stretch has fewer than two usable readings.
     """
     screened = _screen(with_day_margins(points, 3 * max_gap_s, 3 * max_gap_s), max_gap_s)
     channels = (
-        (_GROUND_AXES, "position_rejected", position_noise_m),
-        (("altitude_m",), "altitude_rejected", altitude_noise_m),
+        (_GROUND_AXES, "position_rejected", position_noise_m, MAX_SPEED_MS, POSITION_SLACK_M),
+        (("altitude_m",), "altitude_rejected", altitude_noise_m, MAX_CLIMB_MS, _HEIGHT_SLACK_M),
     )
 
     def estimate(paths: pa.Table, starts: np.ndarray) -> pa.Table:
@@ -57,15 +57,17 @@ def smooth_paths(
         opens = np.diff(time, prepend=time[0]) > max_gap_s
         opens[starts] = True
         columns = dict(zip(paths.column_names, paths.columns))
-        for names, flag, noise in channels:
-            values = np.column_stack([paths[name].to_numpy() for name in names])
-            level, rate = _fit_motion(time, values, ~paths[flag].to_numpy(), opens, noise)
-            for i, name in enumerate(names):
-                columns[name] = pa.array(level[:, i])
-                columns[f"{name}_rate"] = pa.array(rate[:, i], from_pandas=True)
+        for names, flag, noise, max_rate, slack in channels:
+            values = np.array([paths[name].to_numpy() for name in names])
+            trusted = ~paths[flag].to_numpy()
+            breaks = opens | _leaps(time, values, trusted, opens, max_rate, slack)
+            level, rate = _fit_motion(time, values, trusted, breaks, noise)
+            for axis, name in enumerate(names):
+                columns[name] = pa.array(level[axis])
+                columns[f"{name}_rate"] = pa.array(rate[axis], from_pandas=True)
         return pa.table(columns)
 
-    rates = {f"{name}_rate": DOUBLE for names, _, _ in channels for name in names}
+    rates = {f"{name}_rate": DOUBLE for name in (*_GROUND_AXES, "altitude_m")}
     fitted = map_paths(screened, [*PATH_KEY, "day"], estimate, extended(screened.schema, **rates))
 
     lat, lon = to_lat_lon(*map(F.col, _GROUND_AXES))
@@ -92,7 +94,7 @@ def smooth_paths(
 
 def _screen(points: DataFrame, max_gap_s: int) -> DataFrame:
     """Flag repeated fixes, and readings that most of their four nearest neighbours contradict."""
-    own = F.struct("observed_at", *MEASURES)
+    own = F.struct("observed_at", *_GROUND_AXES, "altitude_m", "speed_ms")
     witnesses = {
         f"witness_{number}": F.lag(own, offset).over(day_window(PATH_KEY))
         for number, offset in enumerate(_WITNESS_OFFSETS)
@@ -107,34 +109,55 @@ def _screen(points: DataFrame, max_gap_s: int) -> DataFrame:
         ]
         return sum(votes) < 0
 
-    is_stale = (
-        (gaps[0] <= max_gap_s)
-        & others[0]["lat"].eqNullSafe(F.col("lat"))
-        & others[0]["lon"].eqNullSafe(F.col("lon"))
-    )
-    is_jump = outvoted([is_reachable(own, other) for other in others])
+    distances = [
+        F.sqrt(sum(F.pow(other[axis] - F.col(axis), 2) for axis in _GROUND_AXES))
+        for other in others
+    ]
+    is_stale = (gaps[0] <= max_gap_s) & distances[0].eqNullSafe(0.0)
+    is_jump = outvoted([apart <= reach_m(own, other) for apart, other in zip(distances, others)])
     is_spike = outvoted(
         [
             F.abs(other["altitude_m"] - F.col("altitude_m")) <= gap * MAX_CLIMB_MS + _HEIGHT_SLACK_M
             for gap, other in zip(gaps, others)
         ]
     )
-    cartesian = to_cartesian(F.col("lat"), F.col("lon"))
-    return points.withColumns(witnesses).select(
+    cartesian = dict(zip(_GROUND_AXES, to_cartesian(F.col("lat"), F.col("lon"))))
+    witnessed = points.withColumns(cartesian).withColumns(witnesses)
+    return witnessed.select(
         *PATH_KEY,
         "day",
         "observed_at",
-        *(value.alias(axis) for axis, value in zip(_GROUND_AXES, cartesian)),
+        *_GROUND_AXES,
         "altitude_m",
         (is_stale | is_jump).alias("position_rejected"),
         is_spike.alias("altitude_rejected"),
     )
 
 
+def _leaps(
+    time: np.ndarray,
+    values: np.ndarray,
+    trusted: np.ndarray,
+    opens: np.ndarray,
+    max_rate: float,
+    slack: float,
+) -> np.ndarray:
+    """Marks trusted readings that cannot follow the one before, as when an address is shared."""
+    rows = np.flatnonzero(trusted)
+    moved = np.linalg.norm(np.diff(values[:, rows]), axis=0)
+    in_one_stretch = np.diff(np.cumsum(opens)[rows]) == 0
+    marks = np.zeros_like(trusted)
+    marks[rows[1:]] = in_one_stretch & (moved > max_rate * np.diff(time[rows]) + slack)
+    return marks
+
+
 def _fit_motion(
     time: np.ndarray, values: np.ndarray, trusted: np.ndarray, opens: np.ndarray, noise: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Level and rate of each column of ``values``. ``opens`` marks where a new stretch begins."""
+    """Level and rate of each row of ``values``. ``opens`` marks where a new stretch begins.
+
+    Here and below, arrays hold one small matrix per reading along their last axis.
+    """
     stretch = np.cumsum(opens) - 1
     has_motion = (np.bincount(stretch, weights=trusted) >= 2)[stretch]
     linked = ~opens[1:] & has_motion[1:]
@@ -142,53 +165,65 @@ def _fit_motion(
 
     step = np.where(linked, np.diff(time), 1).astype(float)
     one, zero = np.ones_like(step), np.zeros_like(step)
-    advance = np.array([[one, step], [zero, one]]).transpose(2, 0, 1)
+    advance = np.array([[one, step], [zero, one]])
     # The inverse covariance of a step's surprise in level and rate, at unit drift.
-    firmness = np.array([[12 / step**3, -6 / step**2], [-6 / step**2, 4 / step]]).transpose(2, 0, 1)
+    firmness = np.array([[12 / step**3, -6 / step**2], [-6 / step**2, 4 / step]])
 
-    measured = np.zeros((len(time), 2, 2))
-    measured[:, 0, 0], measured[:, 1, 1] = weight, _VELOCITY_PRIOR
-    evidence = np.stack([values * weight[:, None], np.zeros_like(values)], axis=1)
-    drift = np.full_like(step, _INITIAL_DRIFT)
+    measured = np.zeros((2, 2, len(time)))
+    measured[0, 0], measured[1, 1] = weight, _VELOCITY_PRIOR
+    evidence = np.array([values * weight, np.zeros_like(values)])
+    drift = _INITIAL_DRIFT
     for _ in range(1 + _REFITS):
-        tie = firmness * (linked / drift)[:, None, None]
-        pull = advance.mT @ tie
+        tie = firmness * (linked / drift)
+        pull = _product(_transposed(advance), tie)
         diagonal = measured.copy()
-        diagonal[:-1] += pull @ advance
-        diagonal[1:] += tie
+        diagonal[..., :-1] += _product(pull, advance)
+        diagonal[..., 1:] += tie
         state = _solve_chain(diagonal, -pull, evidence)
-        surprise = state[1:] - advance @ state[:-1]
-        drift = _CALM_DRIFT + (surprise * (firmness @ surprise)).mean(axis=(1, 2))
-    return state[:, 0], np.where(has_motion[:, None], state[:, 1], np.nan)
+        surprise = state[..., 1:] - _product(advance, state[..., :-1])
+        drift = _CALM_DRIFT + (surprise * _product(firmness, surprise)).mean(axis=(0, 1))
+    level, rate = state
+    return level, np.where(has_motion, rate, np.nan)
 
 
 def _solve_chain(diagonal: np.ndarray, upper: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Solve a symmetric system of 2 x 2 blocks on three diagonals by cyclic reduction.
 
-    Eliminating every second unknown halves the system, so there is no loop over rows.
+    Eliminating the odd unknowns halves the system, so there is no loop over readings.
     """
-    if len(diagonal) == 1:
-        return _inverse(diagonal) @ known
-    inverse, to_left, to_right = _inverse(diagonal[1::2]), upper[0::2], upper[1::2]
-    odd, inner = len(to_left), len(to_right)
-    from_right, from_left = to_left @ inverse, to_right.mT @ inverse[:inner]
-    even_diagonal, even_known, odd_known = diagonal[0::2].copy(), known[0::2].copy(), known[1::2]
-    even_diagonal[:odd] -= from_right @ to_left.mT
-    even_diagonal[1:] -= from_left @ to_right
-    even_known[:odd] -= from_right @ odd_known
-    even_known[1:] -= from_left @ odd_known[:inner]
-
+    if diagonal.shape[-1] == 1:
+        return _product(_inverse(diagonal), known)
+    odd_inverse, odd_known = _inverse(diagonal[..., 1::2]), known[..., 1::2]
+    into_odd, out_of_odd = upper[..., 0::2], upper[..., 1::2]
+    odd, inner = into_odd.shape[-1], out_of_odd.shape[-1]
+    from_next = _product(into_odd, odd_inverse)
+    from_previous = _product(_transposed(out_of_odd), odd_inverse[..., :inner])
+
+    even_diagonal, even_known = diagonal[..., 0::2].copy(), known[..., 0::2].copy()
+    even_diagonal[..., :odd] -= _product(from_next, _transposed(into_odd))
+    even_diagonal[..., 1:] -= _product(from_previous, out_of_odd)
+    even_known[..., :odd] -= _product(from_next, odd_known)
+    even_known[..., 1:] -= _product(from_previous, odd_known[..., :inner])
+    even = _solve_chain(even_diagonal, -_product(from_next[..., :inner], out_of_odd), even_known)
+
+    rest = odd_known - _product(_transposed(into_odd), even[..., :odd])
+    rest[..., :inner] -= _product(out_of_odd, even[..., 1:])
     solution = np.empty_like(known)
-    solution[0::2] = even = _solve_chain(even_diagonal, -from_right[:inner] @ to_right, even_known)
-    rest = odd_known - to_left.mT @ even[:odd]
-    rest[:inner] -= to_right @ even[1:]
-    solution[1::2] = inverse @ rest
+    solution[..., 0::2], solution[..., 1::2] = even, _product(odd_inverse, rest)
     return solution
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ijn,jkn->ikn", a, b)
+
+
+def _transposed(blocks: np.ndarray) -> np.ndarray:
+    return blocks.swapaxes(0, 1)
+
+
 def _inverse(blocks: np.ndarray) -> np.ndarray:
-    (a, b), (c, d) = blocks.transpose(1, 2, 0)
-    return (np.array([[d, -b], [-c, a]]) / (a * d - b * c)).transpose(2, 0, 1)
+    (a, b), (c, d) = blocks
+    return np.array([[d, -b], [-c, a]]) / (a * d - b * c)
 
 
 def track_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:

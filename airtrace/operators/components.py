@@ -53,10 +53,9 @@ def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     if tasks == 1:
         merged = edges.coalesce(1).withColumns(priorities).mapInArrow(_merge_in_task, labelled)
         return merged.drop("priority")
-    # Ranges keep a node's edges together, yet spread those of a hub over several tasks.
+    # Ranges keep nodes with similar names together, yet spread a hub over several tasks.
     return (
-        edges.union(edges.select("dst", "src"))
-        .repartitionByRange(2 * tasks, "src", "dst")
+        edges.repartitionByRange(tasks, "src", "dst")
         .withColumns(priorities)
         .mapInArrow(_merge_in_task, labelled)
         .groupBy("node")
@@ -89,7 +88,8 @@ def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     by_priority = np.argsort(priority)
     rank = np.argsort(by_priority)
     root = by_priority[_lowest_reachable(*np.split(rank[numbers], 2), len(nodes))[rank]]
-    yield pa.record_batch({"node": nodes, "component": nodes.take(root), "priority": priority[root]})
+    labels = {"node": nodes, "component": nodes.take(root), "priority": priority[root]}
+    yield pa.record_batch(labels)
 
 
 def _lowest_reachable(src: np.ndarray, dst: np.ndarray, node_count: int) -> np.ndarray:

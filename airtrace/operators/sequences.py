@@ -64,6 +64,29 @@ def with_neighbours(
     )
 
 
+def with_earliest_within(
+    rows: DataFrame, keys: Sequence[str], look_back_s: int, carry: Sequence[str]
+) -> DataFrame:
+    """Add the struct ``earliest``: the first row of the ``day_window`` at most so much older.
+
+    Spark evaluates a sliding frame anew for every row, which is slow on dense paths. Here each
+    row instead leaves a marker at the time when its predecessor drops out of reach, and a
+    single pass hands the latest marker on.
+    """
+    time, is_marker = F.col("observed_at"), F.col("_is_marker")
+    takes_over_at = F.coalesce(F.lag(time).over(day_window(keys)) + look_back_s + 1, time)
+    merged = Window.partitionBy(*keys, "day").orderBy("_moment", is_marker.desc())
+    latest_marker = F.last(F.when(is_marker, F.struct(time, *carry)), ignorenulls=True)
+    return (
+        rows.withColumn("_moment", takes_over_at)
+        .withColumn("_is_marker", F.explode(F.lit([True, False])))
+        .withColumn("_moment", F.when(is_marker, F.col("_moment")).otherwise(time))
+        .withColumn("earliest", latest_marker.over(so_far(merged)))
+        .where(~is_marker)
+        .drop("_moment", "_is_marker")
+    )
+
+
 def at_start(name: str) -> Column:
     """Aggregate for ``collapse_runs``: the value in the run's first row."""
     return F.min_by(name, "last_at")

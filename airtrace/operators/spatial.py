@@ -86,15 +86,7 @@ def nearby_candidates(rows: DataFrame, others: DataFrame, axes: Sequence[Axis])
         _cell_key([F.floor(axis.value / axis.cell_size) for axis in axes]),
         F.struct("*").alias("b"),
     )
-    names = [f"_axis_{number}" for number in range(len(axes))]
-    visitors = rows.select(
-        F.struct("*").alias("a"),
-        *(_cells_in_reach(axis).alias(name) for axis, name in zip(axes, names)),
-    )
-    for name in names:
-        visitors = visitors.withColumn(name, F.explode(name))
-    visitors = visitors.select(_cell_key([F.col(name) for name in names]), "a")
-    return join_in_cells(residents, visitors, ["_cell"]).select("a", "b")
+    return join_in_cells(residents, _in_cells_within_reach(rows, axes), ["_cell"]).select("a", "b")
 
 
 def _region_cell(degrees: Column) -> Column:
@@ -106,10 +98,27 @@ def _cells_between(low: Column, high: Column, limit: int) -> Column:
     return F.sequence(_region_cell(first), _region_cell(last))
 
 
-def _cells_in_reach(axis: Axis) -> Column:
-    return F.sequence(
-        F.floor((axis.value - axis.below) / axis.cell_size),
-        F.floor((axis.value + axis.above) / axis.cell_size),
+def _in_cells_within_reach(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """Each row, as the struct ``a``, once for every ``_cell`` that it has to look into.
+
+    One counter runs through all combinations, with a digit per axis. A generator per axis would
+    compile to a method that is too long for the JVM to optimize.
+    """
+    bounds = {}
+    for n, axis in enumerate(axes):
+        bounds[f"_first_{n}"] = F.floor((axis.value - axis.below) / axis.cell_size)
+        bounds[f"_last_{n}"] = F.floor((axis.value + axis.above) / axis.cell_size)
+    numbers, combinations = [], F.lit(1)
+    spans = {f"_span_{n}": F.col(f"_last_{n}") - F.col(f"_first_{n}") + 1 for n in range(len(axes))}
+    for n in range(len(axes)):
+        span = F.col(f"_span_{n}")
+        numbers.append(F.col(f"_first_{n}") + F.floor(F.col("_counter") / combinations) % span)
+        combinations *= span
+    return (
+        rows.select(F.struct("*").alias("a"), *(cell.alias(name) for name, cell in bounds.items()))
+        .withColumns(spans)
+        .withColumn("_counter", F.explode(F.sequence(F.lit(0).cast("bigint"), combinations - 1)))
+        .select(_cell_key(numbers), "a")
     )
 
 

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.operators.merging import add_track_totals, track_changes, with_merge_action

@@ -13,7 +13,7 @@ from airtrace.functions.readings import is_airborne, is_complete
 from airtrace.operators.cleaning import keep_airborne
 from airtrace.operators.sequences import with_predecessor
 from airtrace.reports.silver import latest_observations
-from airtrace.schemas import DOUBLE, OBSERVATION_COLUMNS, READING_KEY, STRING
+from airtrace.schemas import DOUBLE, MEASURES, READING_KEY, STRING
 
 POLL_INTERVAL_S = 30
 
@@ -58,10 +58,14 @@ def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)
 
-    versions = keep_airborne(bronze).groupBy(*OBSERVATION_COLUMNS).count()
+    # Unlike text, a fingerprint can be aggregated in a hash table. Hashing skips nulls, so the
+    # flag keeps a lone callsign apart from a lone country.
+    identity = F.xxhash64("callsign", F.isnull("callsign"), "country")
     return (
-        versions.withColumn("identity", F.struct("callsign", "country"))
-        .groupBy(*reversed(READING_KEY))
+        keep_airborne(bronze)
+        .groupBy(*READING_KEY, *MEASURES, identity.alias("identity"))
+        .count()
+        .groupBy(*READING_KEY)
         .agg(
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
@@ -73,7 +77,6 @@ def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
             varies("identity").alias("identity_differs"),
         )
         .where(F.col("versions") > 1)
-        .transform(lambda found: found.select(*READING_KEY, *found.drop(*READING_KEY).columns))
     )
 
 

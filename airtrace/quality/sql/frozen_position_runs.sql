@@ -2,7 +2,8 @@ SELECT aircraft_id, callsign, min(observed_at) AS started_at, max(observed_at) A
        lat, lon, count(*) AS observations
 FROM (
     SELECT *, row_number() OVER (PARTITION BY aircraft_id, leg ORDER BY observed_at)
-            - row_number() OVER (PARTITION BY aircraft_id, leg, lat, lon ORDER BY observed_at) AS run
+            - row_number() OVER (PARTITION BY aircraft_id, leg, lat, lon ORDER BY observed_at)
+              AS run
     FROM $leg_points
 )
 GROUP BY aircraft_id, callsign, leg, lat, lon, run

@@ -7,7 +7,7 @@ import duckdb
 
 from airtrace import catalog
 
-TABLES = ("bronze_observations", "topic_messages", "feed_snapshots", "served_tracks", "region_boxes")
+TABLES = "bronze_observations topic_messages feed_snapshots served_tracks region_boxes".split()
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
