@@ -117,7 +117,7 @@ def awkward_readings():
 
 def _wanderers(rng):
     gaps = [1, 15, 30, 30, 30, 60, 60, 90, 91, 120, 300, 301, 600, 601, 1_800, 1_801]
-    for number, aircraft_id in enumerate(["000000", "abcdef", "ABCDEF", "", "～", "\U0001f6e9"]):
+    for number, aircraft_id in enumerate(["000000", "abcdef", "ABCDEF", "", "\uff5e", "\U0001f6e9"]):
         row = Reading(aircraft_id, lon=178.5, lat=4.0, altitude_m=5_000.0)
         for day in (0, 1, 2 + number, 9 + number):
             time = MIDNIGHT + day * DAY - 4_500
@@ -127,7 +127,7 @@ def _wanderers(rng):
                 names = ["AAA1", "aaa1", "Desconocido", "", None, f"OWN{number}"]
                 row = row._replace(
                     callsign=rng.choice(names) if rng.random() < 0.2 else row.callsign,
-                    country=rng.choice(["Perú", "Perú", "Perú", "Perú ", None]),
+                    country=rng.choice(["Perú", "Perú", "Peru\u0301", "Perú ", None]),
                     lon=(row.lon + moves * rng.choice([-0.25, 0.03125, 0.5]) + 180) % 360 - 180,
                     lat=row.lat + moves * rng.choice([-0.25, 0.0, 0.25]),
                     altitude_m=rng.choice([4_925.0, 5_000.0, 5_000.0, 5_075.0, 6_000.0, 6_001.0]),
@@ -138,8 +138,8 @@ def _wanderers(rng):
 
 
 def _meetings():
-    places = [(89.99, 0.0), (89.99, 180.0), (90.0, 45.0), (0.0, 179.99), (0.0, -179.99), (0, 180)]
-    places += [(0.0449, 180.0), (0.045, -180.0)]
+    places = [(89.99, 0.0), (89.99, 180.0), (90.0, 45.0), (0.0, 179.99), (0.0, -179.99)]
+    places += [(0.0, 180.0), (0.0449, 180.0), (0.045, -180.0)]
     for number, (lat, lon) in enumerate(places):
         for seconds, altitude in [(-8, 1_000.0), (7, 1_299.0), (8, 1_300.0)]:
             yield at(seconds, aircraft_id=f"eee00{number}", lat=lat, lon=lon, altitude_m=altitude)
@@ -159,7 +159,7 @@ def _odd_readings():
     oddities = {
         "aircraft_id": [None, "abc123\n", "abc12"],
         "callsign": [None, "", " ", 'say "hi", \\ twice\n', "X" * 3_000],
-        "country": [None, "", "\U0001f6e9", "～"],
+        "country": [None, "", "\U0001f6e9", "\uff5e"],
         "lon": [None, NAN, INF, 180.0, -180.0, 180.5, 0.0, -0.0, -85.0, -65.0],
         "lat": [None, NAN, -INF, 90.0, -90.0, 95.0, 13.0],
         "altitude_m": [None, NAN, INF, 0.0, -0.0, -30.0, 20_000.0, 20_000.5, 38_000.0],
@@ -245,7 +245,7 @@ def awkward_records(readings):
 
 def awkward_snapshots(readings):
     rng = random.Random(9)
-    paddings = ["{}", "{}  ", "\t{} ", "\x1c{} \n", " 　", "{} x​"]
+    paddings = ["{}", "{}  ", "\t{}\u00a0", "\x1c{}\u2003\n", " \u3000", "{} x\u200b"]
     bodies = [(200, payload) for payload in ODD_PAYLOADS]
     for status in [200] * 25 + [401, 503, None]:
         states = [

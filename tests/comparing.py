@@ -35,13 +35,15 @@ def select(data_dir, statement):
 
 
 def assert_matches_sql(result, data_dir, statement):
-    """The DataFrame has the statement's column names, column types and rows."""
+    """The DataFrame has the statement's column names, column types and rows; returns how many."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement)
         assert result.columns == expected.columns
         types = [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in result.dtypes]
         assert types == [str(kind) for kind in expected.types]
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = result.collect()
+        assert_same_rows(rows, expected.fetchall())
+        return len(rows)
 
 
 def assert_same_rows(actual, expected):
@@ -52,6 +54,21 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def groups_linked_by(pairs):
+    """The connected sets of a list of pairs, by brute force."""
+    group_of = {}
+    for a, b in pairs:
+        merged = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+        group_of.update(dict.fromkeys(merged, merged))
+    return set(group_of.values())
+
+
+def data_files(folder):
+    """The Parquet files that a reader of the folder sees, relative to it."""
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("part-*.parquet"))
+    return {str(path) for path in paths if not str(path).startswith(("_", "."))}
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     doubles = [(math.isnan(v), 0 if math.isnan(v) else v) for v in row if isinstance(v, float)]

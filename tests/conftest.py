@@ -45,3 +45,9 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables, without any rows."""
     return building.write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """The ordinary and the awkward dataset in turn."""
+    return request.getfixturevalue(request.param)
