@@ -117,7 +117,8 @@ def awkward_readings():
 
 def _wanderers(rng):
     gaps = [1, 15, 30, 30, 30, 60, 60, 90, 91, 120, 300, 301, 600, 601, 1_800, 1_801]
-    for number, aircraft_id in enumerate(["000000", "abcdef", "ABCDEF", "", "\uff5e", "\U0001f6e9"]):
+    addresses = ["000000", "abcdef", "ABCDEF", "", "\uff5e", "\U0001f6e9"]
+    for number, aircraft_id in enumerate(addresses):
         row = Reading(aircraft_id, lon=178.5, lat=4.0, altitude_m=5_000.0)
         for day in (0, 1, 2 + number, 9 + number):
             time = MIDNIGHT + day * DAY - 4_500

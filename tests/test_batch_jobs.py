@@ -114,7 +114,7 @@ def test_range_validation_splits_silver_at_the_given_limits(spark, tmp_path):
 
 
 def test_repair_changes_nothing_but_the_spike(spark):
-    sound = [at(-30), at(0, altitude_m=1_010.0), at(30, altitude_m=1_010.0), at(500, altitude_m=9e3)]
+    sound = [at(-30), at(0, altitude_m=1010.0), at(30, altitude_m=1010.0), at(500, altitude_m=9e3)]
     faulty = [sound[0], sound[1]._replace(altitude_m=30e3), *sound[2:]]
     repaired = repair_altitudes(frame(spark, faulty)).select(*OBSERVATION.names)
     assert_same_rows(repaired.collect(), sound)

@@ -1,0 +1,116 @@
+"""The broker adapter, against a made-up connector that has the Kafka connector's interface."""
+
+import json
+from datetime import UTC, datetime
+from pathlib import Path
+
+import pytest
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamWriter,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
+
+from airtrace.operators.kernels import ship_with_tasks
+from airtrace.schemas import OBSERVATION, RECORD
+from airtrace.sources.layers import read_layer
+from airtrace.sources.topics import FolderTopic, KafkaTopic
+from airtrace.streaming.ingest import start_consumer
+from airtrace.streaming.running import start, wait_for
+from tests.building import record, write
+
+ship_with_tasks(__name__)
+
+
+class EchoReader(DataSourceReader):
+    """Gives one record whose message tells which options it was asked with."""
+
+    def __init__(self, options):
+        self.fields = {
+            "id_vuelo": options["kafka.bootstrap.servers"],
+            "callsign": options["subscribe"],
+            "pais": options.get("startingOffsets"),
+        }
+
+    def read(self, partition):
+        yield None, json.dumps(self.fields).encode(), 3, 2**40, datetime.now(UTC)
+
+
+class EchoStream(SimpleDataSourceStreamReader):
+    def __init__(self, options):
+        self.records = list(EchoReader(options).read(None))
+
+    def initialOffset(self):
+        return {"sent": 0}
+
+    def read(self, start):
+        return iter(self.records[start["sent"] :]), {"sent": 1}
+
+    def readBetweenOffsets(self, start, end):
+        return iter(self.records[start["sent"] : end["sent"]])
+
+
+class Recorder:
+    """Notes the topic and the columns of what is sent."""
+
+    def __init__(self, options):
+        self.topic, self.log = options["topic"], options["log"]
+
+    def write(self, rows):
+        for row in rows:
+            with Path(self.log).open("a") as log:
+                print(self.topic, *row.asDict(), row.value.decode(), file=log)
+        return WriterCommitMessage()
+
+
+class BatchRecorder(Recorder, DataSourceWriter):
+    pass
+
+
+class StreamRecorder(Recorder, DataSourceStreamWriter):
+    pass
+
+
+class FakeConnector(DataSource):
+    def schema(self):
+        return "key binary, value binary, partition int, offset long, timestamp timestamp"
+
+    def reader(self, schema):
+        return EchoReader(self.options)
+
+    def simpleStreamReader(self, schema):
+        return EchoStream(self.options)
+
+    def writer(self, schema, overwrite):
+        return BatchRecorder(self.options)
+
+    def streamWriter(self, schema, overwrite):
+        return StreamRecorder(self.options)
+
+
+class FakeTopic(KafkaTopic):
+    connector = FakeConnector.name()
+
+
+@pytest.fixture
+def topic(spark, tmp_path):
+    spark.dataSource.register(FakeConnector)
+    return FakeTopic("broker.invalid:9092", "positions", {"log": str(tmp_path / "sent")})
+
+
+def test_records_are_read_from_the_named_topic_and_by_default_from_its_end(spark, topic, tmp_path):
+    records = topic.read(spark)
+    assert records.schema == RECORD and records.first()[:2] == (3, 2**40)
+    wait_for(start_consumer(spark, topic, f"{tmp_path}/bronze", f"{tmp_path}/checkpoint"))
+    (stored,) = read_layer(spark, f"{tmp_path}/bronze", OBSERVATION).collect()
+    assert stored[:3] == ("broker.invalid:9092", "positions", "latest")
+
+
+def test_messages_are_sent_to_the_named_topic_without_a_key(spark, topic, tmp_path):
+    source = FolderTopic(write(tmp_path / "in.parquet", [record(0, b"{}")], RECORD))
+    topic.publish(source.read(spark))
+    wait_for(start(topic.publisher(source.subscribe(spark)), f"{tmp_path}/checkpoint"))
+    assert (tmp_path / "sent").read_text().splitlines() == ["positions value {}"] * 2

@@ -98,7 +98,7 @@ def test_a_reading_off_the_map_does_not_displace_a_point(spark):
 
 
 def test_means_that_land_on_a_half_always_go_up(spark):
-    speeds = {f"{n:06x}": [Decimal(9_001 + 137 * n + k) / 100 for k in range(4)] for n in range(200)}
+    speeds = {str(n): [Decimal(9_001 + 137 * n + k) / 100 for k in range(4)] for n in range(200)}
     rows = [
         at(k * DAY, aircraft_id=aircraft_id, speed_ms=float(speed))
         for aircraft_id, values in speeds.items()

@@ -67,7 +67,8 @@ def test_the_sample_represents_every_country(spark, data_dir):
         assert len(set(drawn[country]) & set(rows)) == len(drawn[country]) == min(len(rows), 200)
         assert weights[country] == pytest.approx(len(rows))
         for column in ("altitude_m", "speed_ms", "observed_at"):
-            whole, part = (sorted(getattr(r, column) or 0 for r in g) for g in (rows, drawn[country]))
+            whole = sorted(getattr(row, column) or 0 for row in rows)
+            part = sorted(getattr(row, column) or 0 for row in drawn[country])
             for value in part:
                 shares = [bisect.bisect(values, value) / len(values) for values in (whole, part)]
                 assert abs(shares[0] - shares[1]) <= 0.2

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,11 +41,11 @@ def test_exact_ranks_over_ties_signs_and_magnitudes(spark):
 @pytest.mark.parametrize("min_gap", [1, 3])
 def test_predecessors_are_found_across_any_number_of_empty_blocks(spark, min_gap):
     rng = random.Random(2)
-    positions = {key: sorted(rng.sample(range(-span, span), 60)) for key, span in [(1, 40), (2, 900)]}
+    positions = {k: sorted(rng.sample(range(-span, span), 60)) for k, span in [(1, 40), (2, 900)]}
     rows = spark.createDataFrame([(k, p) for k in positions for p in positions[k]], "k int, p long")
     keep = F.col("p") - F.col("previous.p") >= min_gap
     found = with_predecessor(rows, ["k"], "p", keep=keep, block_bits=3)
-    expected = [(k, a, b) for k, p in positions.items() for a, b in zip(p, p[1:]) if b - a >= min_gap]
+    expected = [(k, a, b) for k in positions for a, b in pairwise(positions[k]) if b - a >= min_gap]
     assert_same_rows(found.select("k", "previous.p", "p").collect(), expected)
 
 
@@ -96,7 +97,8 @@ def test_every_nearby_pair_is_a_candidate_exactly_once(spark):
         (a.aircraft_id, b.aircraft_id)
         for a in rows
         for b in rows
-        if 0 <= b.observed_at - a.observed_at <= 20 and distance_m(a.lat, a.lon, b.lat, b.lon) <= 8e3
+        if 0 <= b.observed_at - a.observed_at <= 20
+        if distance_m(a.lat, a.lon, b.lat, b.lon) <= 8e3
     }
     assert len(near) > 500 and near <= set(found)
     assert set(found.values()) == {1}
@@ -107,7 +109,7 @@ def test_components_of_chains_hubs_and_lone_nodes(spark, name, edges_per_task):
     rng = random.Random(4)
     nodes = rng.sample(range(10**6), 2_000)
     chain, spokes, others = nodes[:900], nodes[900:1_400], nodes[1_400:]
-    pairs = [*zip(chain, chain[1:]), *((spokes[0], spoke) for spoke in spokes), (-1, -1)]
+    pairs = [*pairwise(chain), *((spokes[0], spoke) for spoke in spokes), (-1, -1)]
     pairs += [tuple(rng.sample(others, 2)) for _ in range(300)]
     edges = [(name(a), name(b)) for a, b in pairs]
     labels = connected_components(spark.createDataFrame(edges, ["src", "dst"]), edges_per_task)

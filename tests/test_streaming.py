@@ -72,10 +72,11 @@ def run_in_pieces(spark, name, source_dir, folder):
 @pytest.fixture(scope="module")
 def finished(spark, awkward_dir, tmp_path_factory):
     """Every job after ``run_in_pieces``, run a few at a time."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
     with ThreadPoolExecutor(4) as pool:
         return {
-            name: pool.submit(run_in_pieces, spark, name, awkward_dir, tmp_path_factory.mktemp(name))
-            for name in JOBS
+            name: pool.submit(run_in_pieces, spark, name, awkward_dir, folder)
+            for name, folder in folders.items()
         }
 
 
