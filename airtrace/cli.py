@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtrace import catalog
+from airtrace import catalog, files
 from airtrace.flights.paths import export_daily_lines
 from airtrace.functions.readings import MAX_ALTITUDE_M, MAX_SPEED_MS
 from airtrace.models.ground import load_ground_model, train_ground_model, with_ground_probability
@@ -19,7 +19,7 @@ from airtrace.operators.feed import to_flagged_observations
 from airtrace.operators.messages import decode_messages
 from airtrace.plans.compaction import DEFAULT_ROWS_PER_FILE, compact_bronze
 from airtrace.plans.incremental import merge_into_silver
-from airtrace.plans.producer import publish_snapshots, serve_feed
+from airtrace.plans.producer import publish_snapshots
 from airtrace.plans.refresh import Lake, rebuild_gold, rebuild_silver, reconcile_layers, refresh
 from airtrace.plans.replay import replay_from
 from airtrace.plans.serving import add_to_history, export_gold, upsert_gold
@@ -28,14 +28,14 @@ from airtrace.quality.sensors import repair_altitudes, validate_ranges
 from airtrace.quality.topic import quarantine_messages
 from airtrace.reports import silver as silver_reports
 from airtrace.schemas import OBSERVATION, REGION, SNAPSHOT, TRACK
+from airtrace.scratch import temporary_tables
 from airtrace.session import build_session
-from airtrace.sources import files
 from airtrace.sources.layers import read_layer, replace_layer, stream_layer
-from airtrace.sources.scratch import temporary_tables
 from airtrace.sources.serving import JdbcServingTable, ServingTable
 from airtrace.sources.tables import reading_table, track_table
 from airtrace.sources.topics import FolderTopic, KafkaTopic, Topic
 from airtrace.streaming.alerts import QualityStream, RegionAlertStream, SignalLossStream
+from airtrace.streaming.end_to_end import serve_feed
 from airtrace.streaming.ingest import relay_feed, start_consumer
 from airtrace.streaming.layers import GoldStream, SilverStream, TimelyStream
 from airtrace.streaming.live import CountryWindowStream, FlightStream, PositionStream

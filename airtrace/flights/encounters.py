@@ -7,10 +7,10 @@ from airtrace.dataset import Dataset
 from airtrace.functions.callsigns import is_known_callsign
 from airtrace.functions.clock import MINUTE_S, utc_date
 from airtrace.functions.geo import distance_between
-from airtrace.operators.joins import join_in_cells
+from airtrace.operators.joins import join_sliced
 from airtrace.operators.spatial import Axis, ground_axes, nearby_candidates
 from airtrace.schemas import PATH_KEY, READING_KEY
-from airtrace.sources.scratch import materialize
+from airtrace.scratch import materialize
 
 # Cells this many times the search reach make a point look into two or three of them.
 _CELL_PER_REACH = 10
@@ -80,7 +80,7 @@ def shared_callsign_overlaps(legs: DataFrame) -> DataFrame:
     earlier, later = F.col("earlier"), F.col("later")
     aircraft = earlier["aircraft_id"], later["aircraft_id"]
     return (
-        join_in_cells(starts, under_way, ["cell", "callsign"])
+        join_sliced(starts, under_way, ["cell", "callsign"])
         .where((earlier < later) & (later["started_at"] <= earlier["ended_at"]))
         .select(
             "callsign",

@@ -9,10 +9,11 @@ from airtrace.functions.readings import is_airborne, is_complete, is_on_map
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import join_lookup
 from airtrace.schemas import READING_KEY
-from airtrace.sources.scratch import materialize, temporary_tables
+from airtrace.scratch import materialize, temporary_tables
 
 _ORIGIN, _DESTINATION = ("origin_lat", "origin_lon"), ("dest_lat", "dest_lon")
 _ITERATIONS_PER_PLAN = 5
+_LINKS_PER_TASK = 250_000
 
 GROUND_CELLS_PER_DEGREE = 128
 # Wider than the map, so that cell numbers sort by row and never touch across longitude 180.
@@ -39,8 +40,9 @@ def rank_places(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -
     """PageRank of the places, with links weighted by flights. The scores sum to 1.
 
     The globe has 181 x 361 places, so the scores can always be broadcast and totalled in one
-    task. The links, which can be far more, are never shuffled.
+    task. The links, which can be far more, are partitioned by destination once.
     """
+    passed_on = F.sum(F.col("score") * F.col("share")).alias("received")
     everywhere = Window.partitionBy()
     received = damping * F.col("received")
     # What is not passed along a link, by damping or at a dead end, is shared by all places.
@@ -51,16 +53,19 @@ def rank_places(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -
 
     with temporary_tables(flows.sparkSession) as store:
         links = store(_link_shares(flows))
-        places = links.select(*_DESTINATION).distinct()
-        scores = scores_from(places.withColumn("received", F.lit(0.0)))
-        for done in range(iterations):
-            if done and done % _ITERATIONS_PER_PLAN == 0:
-                scores = store(scores)
-            passed_on = links.join(F.broadcast(scores), list(_ORIGIN)).groupBy(*_DESTINATION)
-            scores = scores_from(
-                passed_on.agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-            )
-        return materialize(scores.toDF("cell_lat", "cell_lon", "score"))
+        tasks = links.count() // _LINKS_PER_TASK + 1
+        links = links.repartition(tasks, *_DESTINATION).persist()
+        try:
+            places = links.select(*_DESTINATION).distinct()
+            scores = scores_from(places.withColumn("received", F.lit(0.0)))
+            for done in range(iterations):
+                if done % _ITERATIONS_PER_PLAN == 0:
+                    scores = store(scores)
+                arrivals = links.join(F.broadcast(scores), list(_ORIGIN)).groupBy(*_DESTINATION)
+                scores = scores_from(arrivals.agg(passed_on))
+            return materialize(scores.toDF("cell_lat", "cell_lon", "score"))
+        finally:
+            links.unpersist()
 
 
 def ground_patches(bronze: DataFrame, min_readings: int = 3) -> DataFrame:
@@ -123,7 +128,7 @@ def fleets_by_callsign(silver: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("aircraft_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(materialize(groups), "component").drop("component")
+    return join_lookup(members, materialize(groups), ["component"]).drop("component")
 
 
 def _link_shares(flows: DataFrame) -> DataFrame:

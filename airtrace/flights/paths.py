@@ -11,8 +11,8 @@ from airtrace.functions.geo import wrap_longitude
 from airtrace.operators.kernels import map_paths, ship_with_tasks
 from airtrace.operators.sequences import with_neighbours
 from airtrace.schemas import MEASURES, PATH_KEY
+from airtrace.scratch import new_folder
 from airtrace.sources.layers import divided_writer
-from airtrace.sources.scratch import new_folder
 
 ship_with_tasks(__name__)
 

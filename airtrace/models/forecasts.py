@@ -14,7 +14,7 @@ from airtrace.operators.regression import fit_linear
 from airtrace.operators.sequences import day_window, is_own_day, with_day_margins
 from airtrace.operators.spatial import join_regions
 from airtrace.schemas import PATH_KEY, READING_KEY
-from airtrace.sources.scratch import materialize
+from airtrace.scratch import materialize
 
 
 def predict_next_positions(bronze: DataFrame, max_gap_s: int = 300) -> DataFrame:
@@ -62,7 +62,7 @@ def forecast_region_hours(
     cut = _first_test_day(days)
     history = [day for day in days if cut - history_weeks * WEEK_DAYS <= day < cut]
     calendar = [*history, *range(cut, cut + WEEK_DAYS)] if days else []
-    hours = materialize(_region_hours(bronze, regions, calendar))
+    hours = _region_hours(bronze, regions, calendar)
 
     hour = F.col("hour_start") % DAY_S / HOUR_S
     day = epoch_day(F.col("hour_start"))
@@ -80,7 +80,9 @@ def forecast_region_hours(
         "by_weekday": _mean_of_other_weeks("weekday"),
         "by_week_hour": _mean_of_other_weeks("hour", "weekday"),
     }
-    profiled = hours.repartition("region_id").withColumns(seasons).withColumns(means)
+    # These rows are small but slow to work on, so their size is no guide to the number of tasks.
+    by_region = hours.repartition(bronze.sparkSession.sparkContext.defaultParallelism, "region_id")
+    profiled = materialize(by_region.withColumns(seasons).withColumns(means))
     base, overall = F.col("by_hour"), F.col("overall")
     scaled_to_weekday = base * F.try_divide(F.col("by_weekday"), overall)
     alternatives = (overall, F.col("by_watch"), scaled_to_weekday, F.col("by_week_hour"))

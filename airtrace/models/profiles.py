@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airtrace.dataset import Dataset
 from airtrace.operators.quantiles import percentile_rank, values_at_ranks
 from airtrace.schemas import TRACK_KEY
-from airtrace.sources.scratch import materialize
+from airtrace.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from airtrace.operators.ranking import first_per_group
 from airtrace.operators.sequences import day_window, so_far, with_neighbours
 from airtrace.operators.spatial import Axis, nearby_candidates
 from airtrace.schemas import MEASURES, PATH_KEY
-from airtrace.sources.scratch import materialize
+from airtrace.scratch import materialize
 
 WAYPOINTS = 9
 

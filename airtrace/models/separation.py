@@ -16,11 +16,12 @@ from airtrace.functions.geo import distance_between, to_cartesian
 from airtrace.functions.logic import any_of
 from airtrace.functions.readings import MAX_SPEED_MS, POSITION_SLACK_M, is_point
 from airtrace.operators.components import connected_components
+from airtrace.operators.joins import join_lookup
 from airtrace.operators.ranking import first_per_group
 from airtrace.operators.sequences import with_predecessor
 from airtrace.operators.spatial import Axis, ground_axes, nearby_candidates
 from airtrace.schemas import OBSERVATION_COLUMNS
-from airtrace.sources.scratch import materialize
+from airtrace.scratch import materialize
 
 _SLOT_S = 300
 _MAX_LINK_COST = 25.0
@@ -67,7 +68,7 @@ def separate_tracks(bronze: DataFrame, poll_gap_s: int = 75, max_gap_s: int = 60
     """
     usable = bronze.where(is_point())
     readings = materialize(
-        usable.join(materialize(shared_addresses(usable)), "aircraft_id", "left_semi")
+        join_lookup(usable, materialize(shared_addresses(usable)), ["aircraft_id"])
         .distinct()
         # Numbered in time order, most of a chain is contracted within a single task.
         .orderBy("observed_at", "lon", "lat")
@@ -91,7 +92,7 @@ def separate_tracks(bronze: DataFrame, poll_gap_s: int = 75, max_gap_s: int = 60
         F.format_string("%d-%016x", first["observed_at"], first["content"]).alias("track_id"),
         F.count("*").alias("track_readings"),
     )
-    return labelled.join(materialize(tracks), "chain").drop("chain")
+    return join_lookup(labelled, materialize(tracks), ["chain"]).drop("chain")
 
 
 def _best_links(ends: DataFrame, starts: DataFrame, min_gap_s: int, max_gap_s: int) -> DataFrame:

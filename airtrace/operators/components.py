@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtrace.operators.joins import join_lookup
 from airtrace.operators.kernels import ship_with_tasks
 from airtrace.schemas import BIGINT, schema
-from airtrace.sources.scratch import materialize, temporary_tables
+from airtrace.scratch import materialize, temporary_tables
 
 ship_with_tasks(__name__)
 
@@ -27,8 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """``node`` and ``component`` for every end of the undirected edges ``src`` to ``dst``.
 
     Nodes are non-null numbers or text, and a component is named by any one of its nodes. An
-    edge from a node to itself makes a lone node appear. The result is stored, so adaptive
-    execution can size it and split a join on a giant component.
+    edge from a node to itself makes a lone node appear. The result is stored.
     """
     with temporary_tables(edges.sparkSession) as store:
         remaining = store(edges.select("src", "dst"))
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         labels = _merge_neighbours(remaining, tasks=1, seed=len(passes))
         for earlier in reversed(passes):
             later = store(labels).toDF("component", "final")
-            labels = earlier.join(later, "component", "left").select(
+            labels = join_lookup(earlier, later, ["component"], "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
         return materialize(labels)
@@ -65,9 +65,9 @@ def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges that remain between different labels."""
+    from_label = join_lookup(edges, labels.toDF("src", "a"), ["src"])
     return (
-        edges.join(labels.toDF("src", "a"), "src")
-        .join(labels.toDF("dst", "b"), "dst")
+        join_lookup(from_label, labels.toDF("dst", "b"), ["dst"])
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
         .distinct()

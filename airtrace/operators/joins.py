@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.logic import all_of
-from airtrace.sources.scratch import materialize
+from airtrace.scratch import materialize
 
-MAX_BROADCAST_ROWS = 500_000
-_LOOKUP_SALTS = 32
-_ROWS_PER_SLICE = 512
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_FACTS_PER_SLICE = 250_000
+_RESIDENTS_PER_SLICE = 512
 
 
 def join_null_safe(
@@ -32,59 +33,60 @@ def not_matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
     return join_null_safe(rows, scope, scope.columns, "left_anti")
 
 
+def can_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Measure a table of numbers and text, and tell whether it is small enough to broadcast."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    fixed_width = F.lit(8 * (len(rows.columns) + 1))
+    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_width)
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= max_bytes
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner or left join of facts with hot keys to a lookup of fixed-width columns.
+    """Inner or left join of facts with hot keys to a lookup of numbers and text.
 
-    The lookup is counted first, so it should be stored or cheap to compute. A small one is
-    broadcast. A large one is repeated for each salt, and the facts are spread over the salts.
+    The lookup is measured first, so it should be stored or cheap to compute. A small one is
+    broadcast; a large one is joined with the hot keys sliced.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if can_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    salts = F.lit(_LOOKUP_SALTS)
-    repeated = _in_every_slice(lookup, salts).hint("merge")
-    return _in_one_slice(facts, salts).join(repeated, [*keys, "_slice"], how).drop("_slice")
+    return join_sliced(facts, lookup, keys, how, _FACTS_PER_SLICE)
 
 
-def join_in_cells(
+def join_sliced(
     residents: DataFrame,
     visitors: DataFrame,
-    cell: Sequence[str],
-    rows_per_slice: int = _ROWS_PER_SLICE,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_slice: int = _RESIDENTS_PER_SLICE,
 ) -> DataFrame:
-    """Many-to-many join on grid cells that shares out the work of crowded cells.
+    """Inner or left join that salts each key in proportion to how crowded it is.
 
-    The residents of a crowded cell are dealt into slices of about ``rows_per_slice`` and its
-    visitors go to every slice, so each match is found exactly once and none is dropped.
-    ``residents`` is read twice.
+    The residents of a crowded key are dealt into slices of about ``rows_per_slice`` and its
+    visitors go to every slice, so each match is found exactly once and none is dropped. The
+    default suits many-to-many joins. ``residents`` is read twice.
     """
-    fingerprint = F.xxhash64(*cell).alias("_cell_hash")
+    fingerprint = F.xxhash64(*keys).alias("_key_hash")
     crowded = materialize(
         residents.groupBy(fingerprint)
         .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
         .where(F.col("_slices") > 1)
     )
+    # The hints keep Spark from broadcasting an exploded side whose size it underestimates.
     if crowded.isEmpty():
-        return residents.join(visitors.hint("merge"), list(cell))
+        return residents.join(visitors.hint("merge"), list(keys), how)
 
-    def with_slices(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows.select("*", fingerprint), crowded, ["_cell_hash"], "left")
+    def sliced(rows: DataFrame, slice_number: Column) -> DataFrame:
+        counted = join_lookup(rows.select("*", fingerprint), crowded, ["_key_hash"], "left")
+        return counted.select(*rows.columns, slice_number.alias("_slice"))
 
     slices = F.coalesce("_slices", F.lit(1))
-    dealt = _in_one_slice(with_slices(residents), slices).drop("_cell_hash", "_slices")
-    repeated = _in_every_slice(with_slices(visitors), slices).drop("_cell_hash", "_slices")
-    return dealt.join(repeated.hint("merge"), [*cell, "_slice"]).drop("_slice")
-
-
-def _in_one_slice(rows: DataFrame, slices: Column) -> DataFrame:
     # Hashing the content, unlike drawing at random, sends a retried task's rows the same way.
-    return rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), slices))
-
-
-def _in_every_slice(rows: DataFrame, slices: Column) -> DataFrame:
-    return rows.withColumn("_slice", F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+    dealt = sliced(residents, F.pmod(F.xxhash64(*residents.columns), slices))
+    repeated = sliced(visitors, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+    return dealt.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.geo import in_box, to_cartesian
-from airtrace.operators.joins import MAX_BROADCAST_ROWS, join_in_cells, join_lookup
+from airtrace.operators.joins import MAX_BROADCAST_BYTES, join_lookup, join_sliced
 
 _BOX_EDGES = ("lat_min", "lat_max", "lon_min", "lon_max")
 _REGION_CELL_DEGREES = 4
@@ -23,7 +23,7 @@ def box_holds(position: Column) -> Column:
 
 
 def join_regions(
-    points: DataFrame, regions: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    points: DataFrame, regions: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """One row per point and box that holds it, with the box's ``region_id`` and edges.
 
@@ -45,7 +45,7 @@ def join_regions(
         {"_row": _region_cell(F.col("lat")), "_column": _region_cell(F.col("lon"))}
     )
     return (
-        join_lookup(located, index, ["_row", "_column"], max_broadcast_rows=max_broadcast_rows)
+        join_lookup(located, index, ["_row", "_column"], max_broadcast_bytes=max_broadcast_bytes)
         .where(box_holds(F.struct("lat", "lon")))
         .drop("_row", "_column")
     )
@@ -86,7 +86,7 @@ def nearby_candidates(rows: DataFrame, others: DataFrame, axes: Sequence[Axis])
         _cell_key([F.floor(axis.value / axis.cell_size) for axis in axes]),
         F.struct("*").alias("b"),
     )
-    return join_in_cells(residents, _in_cells_within_reach(rows, axes), ["_cell"]).select("a", "b")
+    return join_sliced(residents, _in_cells_within_reach(rows, axes), ["_cell"]).select("a", "b")
 
 
 def _region_cell(degrees: Column) -> Column:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrace import files
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import observed_date
 from airtrace.operators.joins import join_null_safe
 from airtrace.schemas import DATED_OBSERVATION, OBSERVATION, OBSERVATION_COLUMNS
-from airtrace.sources import files
+from airtrace.scratch import new_folder, temporary_tables
 from airtrace.sources.layers import read_layer
-from airtrace.sources.scratch import new_folder, temporary_tables
 
 DEFAULT_ROWS_PER_FILE = 10_000_000
 

@@ -18,7 +18,7 @@ from airtrace.operators.merging import reading_changes, with_merge_action
 from airtrace.operators.messages import decode_messages
 from airtrace.operators.summary import TRACK_DAY, combine_track_days, summarize_track_days
 from airtrace.schemas import DATED_OBSERVATION, READING_KEY, TRACK_KEY
-from airtrace.sources.scratch import Store, materialize, new_folder, temporary_tables
+from airtrace.scratch import Store, materialize, new_folder, temporary_tables
 from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, reading_table, track_table
 
 

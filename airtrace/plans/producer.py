@@ -1,18 +1,14 @@
-"""From landed feed responses to the topic, and from there all the way to the dashboard."""
+"""From landed feed responses to messages on the topic, as a batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtrace.dataset import Dataset
 from airtrace.operators.feed import to_observations
 from airtrace.operators.messages import decode_messages, encode_messages, message_text
-from airtrace.plans.refresh import CleaningCounts, Lake, refresh
 from airtrace.schemas import OBSERVATION_COLUMNS, SNAPSHOT
+from airtrace.scratch import new_folder
 from airtrace.sources.layers import read_layer
-from airtrace.sources.scratch import new_folder
-from airtrace.sources.serving import ServingTable
-from airtrace.sources.tables import track_table
 from airtrace.sources.topics import FolderTopic, Topic
-from airtrace.streaming.ingest import relay_feed
 
 
 def publish_snapshots(spark: SparkSession, snapshots_path: str, topic: Topic) -> None:
@@ -20,37 +16,9 @@ def publish_snapshots(spark: SparkSession, snapshots_path: str, topic: Topic) ->
     topic.publish(encode_messages(to_observations(read_layer(spark, snapshots_path, SNAPSHOT))))
 
 
-def serve_feed(
-    spark: SparkSession,
-    snapshots_path: str,
-    topic: Topic,
-    lake: Lake,
-    checkpoints: str,
-    serving: ServingTable | None,
-) -> CleaningCounts:
-    """Carry the responses landed since the last run into Bronze, then rebuild what follows."""
-    relay_feed(spark, snapshots_path, topic, lake.bronze, checkpoints)
-    return refresh(spark, lake, serving)
-
-
 def snapshots_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every aircraft state as a JSON message and show the messages as published."""
     topic = FolderTopic(new_folder(spark, "topic"))
     publish_snapshots(spark, Dataset(spark, data_dir).snapshots_path, topic)
     published = decode_messages(topic.read(spark), keep=["msg_value"])
     return published.select(*OBSERVATION_COLUMNS, message_text().alias("message"))
-
-
-def feed_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry raw responses through messages, Bronze, Silver and Gold into the serving table."""
-    root = new_folder(spark, "lake")
-    serving = track_table(spark, f"{root}/serving")
-    serve_feed(
-        spark,
-        Dataset(spark, data_dir).snapshots_path,
-        FolderTopic(f"{root}/topic"),
-        Lake.under(root),
-        f"{root}/checkpoints",
-        serving,
-    )
-    return serving.read()

@@ -11,14 +11,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtrace import files
 from airtrace.dataset import Dataset
 from airtrace.operators.cleaning import to_silver
 from airtrace.operators.summary import summarize_tracks
 from airtrace.plans.serving import export_gold, load_served_tracks
 from airtrace.schemas import OBSERVATION, TRACK
-from airtrace.sources import files
+from airtrace.scratch import new_folder
 from airtrace.sources.layers import read_layer, replace_layer
-from airtrace.sources.scratch import new_folder
 from airtrace.sources.serving import ServingTable
 from airtrace.sources.tables import reading_table
 

@@ -11,8 +11,8 @@ from airtrace.dataset import Dataset
 from airtrace.operators.joins import join_lookup
 from airtrace.operators.messages import decode_messages
 from airtrace.schemas import RECORD_KEY
+from airtrace.scratch import materialize, new_folder
 from airtrace.sources.layers import read_layer
-from airtrace.sources.scratch import materialize, new_folder
 
 log = logging.getLogger(__name__)
 

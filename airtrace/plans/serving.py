@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from airtrace.dataset import Dataset
 from airtrace.operators.merging import add_track_totals, track_changes, with_merge_action
 from airtrace.schemas import TRACK, TRACK_KEY
+from airtrace.scratch import Store, materialize, new_folder
 from airtrace.sources.layers import read_layer
-from airtrace.sources.scratch import Store, materialize, new_folder
 from airtrace.sources.serving import ServingTable
 from airtrace.sources.tables import PartitionedTable, track_table
 

@@ -10,10 +10,11 @@ from airtrace.dataset import Dataset
 from airtrace.functions.clock import is_plausible_time
 from airtrace.functions.logic import is_present
 from airtrace.functions.readings import is_airborne, is_complete
-from airtrace.operators.cleaning import keep_airborne
+from airtrace.operators.cleaning import keep_airborne, to_silver
+from airtrace.operators.joins import join_null_safe
 from airtrace.operators.sequences import with_predecessor
 from airtrace.reports.silver import latest_observations
-from airtrace.schemas import DOUBLE, MEASURES, READING_KEY, STRING
+from airtrace.schemas import DOUBLE, MEASURES, OBSERVATION_COLUMNS, READING_KEY, STRING
 
 POLL_INTERVAL_S = 30
 
@@ -44,6 +45,22 @@ def audit_cleaning(bronze: DataFrame) -> DataFrame:
     )
 
 
+def discards_with_cause(bronze: DataFrame) -> DataFrame:
+    """Each distinct row of which cleaning drops copies, with how many and the ``cause``."""
+    versions = bronze.groupBy(*OBSERVATION_COLUMNS).count()
+    survivors = to_silver(bronze).withColumn("kept", F.lit(1))
+    cause = F.when(~is_complete(), "incomplete").when(~is_airborne(), "grounded")
+    return (
+        join_null_safe(versions, survivors, OBSERVATION_COLUMNS[::-1], "left")
+        .select(
+            *OBSERVATION_COLUMNS,
+            cause.otherwise("duplicate").alias("cause"),
+            (F.col("count") - F.coalesce("kept", F.lit(0))).alias("copies"),
+        )
+        .where(F.col("copies") > 0)
+    )
+
+
 def profile_columns(layer: DataFrame) -> DataFrame:
     """Missing values, exact cardinality and range of each column; for text, of its length.
 
@@ -147,6 +164,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_cleaning(Dataset(spark, data_dir).bronze())
 
 
+def discarded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows that cleaning discards, to trace why a reading is missing from Silver."""
+    return discards_with_cause(Dataset(spark, data_dir).bronze())
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every Bronze column for missing values, cardinality and range."""
     return profile_columns(Dataset(spark, data_dir).bronze())

@@ -20,8 +20,8 @@ from airtrace.operators.sequences import (
     with_predecessor,
 )
 from airtrace.schemas import MEASURES, PATH_KEY, READING_KEY
+from airtrace.scratch import new_folder
 from airtrace.sources.layers import replace_in_two, replace_layer
-from airtrace.sources.scratch import new_folder
 
 _TRANSPONDER_ADDRESS = r"\A[0-9a-f]{6}\z"
 

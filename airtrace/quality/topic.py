@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import HOUR_S, broker_second, floor_to, is_plausible_time
-from airtrace.operators.joins import join_null_safe
+from airtrace.operators.joins import can_broadcast, join_lookup, join_null_safe
 from airtrace.operators.messages import decode_messages, message_fields, validate_messages
 from airtrace.operators.quantiles import percentile_rank, values_at_ranks
 from airtrace.operators.sequences import with_predecessor
 from airtrace.schemas import OBSERVATION_COLUMNS, READING_KEY, RECORD, RECORD_KEY, WIRE_KEYS
+from airtrace.scratch import materialize, new_folder
 from airtrace.sources.layers import replace_in_two
-from airtrace.sources.scratch import materialize, new_folder
 
 
 def quarantine_messages(records: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +69,8 @@ def reconcile_with_bronze(records: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per partition, the messages that are unidentified, stored, conflicting or still backlog.
 
     A message conflicts when Bronze has its aircraft and second, but only with other values.
-    Copies are folded on both sides before they meet, so a reading that was resent a million
-    times joins as one row.
+    Copies are folded before any shuffle, so a reading that was resent a million times travels
+    as one row.
     """
     messages = materialize(
         decode_messages(records, keep=RECORD_KEY)
@@ -81,10 +81,21 @@ def reconcile_with_bronze(records: DataFrame, bronze: DataFrame) -> DataFrame:
             F.max("msg_offset").alias("last_offset"),
         )
     )
-    key = list(READING_KEY)
-    rivals = materialize(bronze.join(messages.select(key).distinct(), key, "left_semi").distinct())
-    same_key = materialize(rivals.select(key).distinct()).withColumn("has_key", F.lit(True))
-    same_row = rivals.withColumn("has_row", F.lit(True))
+    # Most messages are newer than all of Bronze. Without them the keys usually fit a broadcast.
+    newest_stored = bronze.agg(F.max("observed_at")).scalar()
+    sought = materialize(
+        messages.where(F.col("observed_at") <= newest_stored)
+        .select(*READING_KEY)
+        .dropna()
+        .distinct()
+    )
+    if can_broadcast(sought):
+        rivals = bronze.join(F.broadcast(sought), list(READING_KEY)).distinct()
+    else:
+        rivals = join_lookup(materialize(bronze.distinct()), sought, READING_KEY)
+    same_row = materialize(rivals).withColumn("has_row", F.lit(True))
+    same_key = same_row.select(*READING_KEY, F.lit(True).alias("has_key")).distinct()
+    keyed = join_lookup(messages, same_key, READING_KEY, "left")
     status = (
         F.when(F.col("aircraft_id").isNull() | F.col("observed_at").isNull(), "unidentified")
         .when(F.col("has_row"), "stored")
@@ -92,7 +103,7 @@ def reconcile_with_bronze(records: DataFrame, bronze: DataFrame) -> DataFrame:
         .otherwise("backlog")
     )
     return (
-        join_null_safe(messages.join(same_key, key, "left"), same_row, OBSERVATION_COLUMNS, "left")
+        join_null_safe(keyed, same_row, OBSERVATION_COLUMNS, "left")
         .groupBy("msg_partition", status.alias("status"))
         .agg(
             F.sum("messages").alias("messages"),

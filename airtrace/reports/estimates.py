@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import observed_date
+from airtrace.scratch import new_folder
 from airtrace.sources.layers import replace_layer
-from airtrace.sources.scratch import new_folder
 
 # 2 ** 14 HyperLogLog registers: at most 16 KB, with a standard error of 0.8 percent.
 _REGISTER_BITS = 14

@@ -12,8 +12,8 @@ from airtrace.functions.means import two_place_mean
 from airtrace.operators.cleaning import CORRIDOR, Box, within_box
 from airtrace.operators.ranking import first_per_group, top, top_per_group
 from airtrace.schemas import OBSERVATION, OBSERVATION_COLUMNS
+from airtrace.scratch import new_folder
 from airtrace.sources.layers import read_layer, replace_layer
-from airtrace.sources.scratch import new_folder
 
 SILVER_VIEW = "silver"
 

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtrace.sources import files
+from airtrace import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

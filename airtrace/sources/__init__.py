@@ -1 +1 @@
-"""Where rows come from and go to: Parquet layers, topics, serving tables and scratch space."""
+"""Where rows come from and go to: Parquet layers and tables, topics and the serving table."""

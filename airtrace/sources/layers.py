@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtrace.sources import files
+from airtrace import files
 
 
 class MissingLayerError(FileNotFoundError):

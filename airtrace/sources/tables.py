@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from airtrace import files
 from airtrace.functions.clock import utc_date
 from airtrace.operators.joins import not_matching
 from airtrace.schemas import DATE, INT, OBSERVATION, READING_KEY, TRACK, TRACK_KEY
-from airtrace.sources import files
 from airtrace.sources.layers import divided_writer
 
 # Turns the stored rows of the touched partitions into their new content.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from airtrace import files
 from airtrace.schemas import RECORD
 from airtrace.sources.layers import read_layer, stream_layer
 
@@ -86,7 +87,8 @@ class FolderTopic:
     """Records in Parquet: an archive of a broker topic, or a stand-in where there is no broker.
 
     Messages published here get the current time but no partition or offset, because readers
-    track their progress by file.
+    track their progress by file. A folder takes either batches or one stream: once it has a
+    stream's commit log, Spark ignores all files that the log does not list.
     """
 
     path: str
@@ -101,11 +103,17 @@ class FolderTopic:
         return stream_layer(spark, self.path, RECORD, self.files_per_batch)
 
     def publish(self, messages: DataFrame) -> None:
+        self._refuse_if_marked(messages.sparkSession, "_spark_metadata")
         self._stamped(messages).write.mode("append").parquet(self.path)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
+        self._refuse_if_marked(messages.sparkSession, "_SUCCESS")
         return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
 
+    def _refuse_if_marked(self, spark: SparkSession, marker: str) -> None:
+        if files.exists(spark, f"{self.path}/{marker}"):
+            raise ValueError(f"{self.path} cannot take both batches and a stream")
+
     @staticmethod
     def _stamped(messages: DataFrame) -> DataFrame:
         return messages.select(F.current_timestamp().alias("broker_ts"), "msg_value")

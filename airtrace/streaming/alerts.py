@@ -13,7 +13,7 @@ from airtrace.operators.messages import decode_messages
 from airtrace.operators.spatial import join_regions
 from airtrace.plans.incremental import DailyDigest, ReadingLog
 from airtrace.schemas import BIGINT, DATE, DOUBLE, OBSERVATION_COLUMNS, READING_KEY, STRING, schema
-from airtrace.sources.scratch import Store, new_folder
+from airtrace.scratch import Store, new_folder
 from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, by_day_of
 from airtrace.streaming.running import TableStream
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtrace import files
 from airtrace.dataset import Dataset
 from airtrace.operators.feed import to_observations
 from airtrace.operators.messages import decode_messages, encode_messages
 from airtrace.schemas import OBSERVATION, OBSERVATION_COLUMNS, SNAPSHOT
-from airtrace.sources import files
+from airtrace.scratch import materialize, new_folder
 from airtrace.sources.layers import read_layer, stream_layer
-from airtrace.sources.scratch import materialize, new_folder
 from airtrace.sources.topics import FolderTopic, Start, Topic
 from airtrace.streaming.running import start, wait_for
 

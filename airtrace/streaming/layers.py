@@ -9,7 +9,7 @@ from airtrace.operators.cleaning import deduplicate, keep_airborne
 from airtrace.operators.messages import decode_messages
 from airtrace.plans.incremental import MaintainedGold, merge_into_silver
 from airtrace.schemas import BIGINT, OBSERVATION, RECORD_KEY, extended
-from airtrace.sources.scratch import Store, new_folder
+from airtrace.scratch import Store, new_folder
 from airtrace.sources.tables import PartitionedTable, by_day_of, reading_table
 from airtrace.streaming.running import TableStream
 

@@ -11,7 +11,7 @@ from airtrace.operators.legs import LEG_PIECE, daily_leg_pieces, join_leg_pieces
 from airtrace.operators.messages import decode_messages
 from airtrace.plans.incremental import DailyDigest, ReadingLog
 from airtrace.schemas import BIGINT, DOUBLE, OBSERVATION, STRING, schema
-from airtrace.sources.scratch import Store, new_folder
+from airtrace.scratch import Store, new_folder
 from airtrace.sources.tables import BY_AIRCRAFT, BY_UTC_DATE, PartitionedTable, by_day_of
 from airtrace.streaming.running import TableStream
 

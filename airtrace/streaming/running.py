@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airtrace.sources.scratch import Store, temporary_tables
+from airtrace.scratch import Store, temporary_tables
 from airtrace.sources.tables import PartitionedTable
 
 _POLL_S = 1

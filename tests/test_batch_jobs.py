@@ -15,8 +15,8 @@ from airtrace.plans.refresh import Lake, rebuild_silver, refresh
 from airtrace.plans.replay import replay_from
 from airtrace.quality.sensors import repair_altitudes, validate_ranges
 from airtrace.schemas import OBSERVATION, RECORD
+from airtrace.scratch import materialize
 from airtrace.sources.layers import MissingLayerError, read_layer
-from airtrace.sources.scratch import materialize
 from airtrace.sources.tables import reading_table, track_table
 from tests.building import DAY, MIDNIGHT, Reading, at, frame, message, record, write
 from tests.comparing import assert_same_rows, data_files

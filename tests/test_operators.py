@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.operators.components import connected_components
-from airtrace.operators.joins import join_in_cells, join_lookup
+from airtrace.operators.joins import join_lookup, join_sliced
 from airtrace.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from airtrace.operators.ranking import top_per_group
 from airtrace.operators.regression import fit_linear
@@ -58,27 +58,28 @@ def test_large_limits_take_the_salted_route_to_the_same_rows(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_lookup_too_large_to_broadcast_is_salted(spark, how):
+def test_a_lookup_too_large_to_broadcast_is_shuffled(spark, how):
     facts = spark.range(300).withColumn("k", F.when(F.col("id") > 99, 7).otherwise(F.col("id")))
     lookup = spark.range(5, 50).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    salted = join_lookup(facts, lookup, ["k"], how, max_broadcast_rows=10)
-    assert_same_rows(salted.collect(), facts.join(lookup, "k", how).collect())
+    shuffled = join_lookup(facts, lookup, ["k"], how, max_broadcast_bytes=10)
+    assert_same_rows(shuffled.collect(), facts.join(lookup, "k", how).collect())
 
 
 def test_regions_can_be_joined_without_a_broadcast(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    joined = join_regions(data.points(), data.regions(), max_broadcast_rows=0)
+    joined = join_regions(data.points(), data.regions(), max_broadcast_bytes=0)
     columns = ["region_id", "aircraft_id", "observed_at"]
     expected = f"SELECT {', '.join(columns)} FROM $points JOIN region_boxes ON $box_holds_point"
     assert_same_rows(joined.select(columns).collect(), select(awkward_dir, expected))
 
 
-def test_crowded_cells_are_sliced_without_losing_or_repeating_a_pair(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_crowded_cells_are_sliced_without_losing_or_repeating_a_pair(spark, how):
     cell = F.when(F.col("id") < 80, 0).otherwise(F.col("id") % 9).alias("cell")
     residents = spark.range(120).select(cell, F.col("id").alias("resident"))
-    visitors = spark.range(40, 130).select(cell, F.col("id").alias("visitor"))
-    sliced = join_in_cells(residents, visitors, ["cell"], rows_per_slice=7)
-    assert_same_rows(sliced.collect(), residents.join(visitors, "cell").collect())
+    visitors = spark.range(40, 130).select(cell, F.col("id").alias("visitor")).where("cell <> 3")
+    sliced = join_sliced(residents, visitors, ["cell"], how, rows_per_slice=7)
+    assert_same_rows(sliced.collect(), residents.join(visitors, "cell", how).collect())
 
 
 def test_every_nearby_pair_is_a_candidate_exactly_once(spark):

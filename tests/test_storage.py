@@ -8,8 +8,8 @@ import pytest
 
 from airtrace.plans.serving import add_to_history
 from airtrace.schemas import OBSERVATION, TRACK
+from airtrace.scratch import materialize, new_folder, temporary_tables
 from airtrace.sources.layers import MissingLayerError, read_layer, replace_layer
-from airtrace.sources.scratch import materialize, new_folder, temporary_tables
 from airtrace.sources.tables import PartitionedTable, reading_table, track_table
 from tests.building import DAY, Reading, at, frame
 from tests.comparing import assert_same_rows, data_files
@@ -53,7 +53,7 @@ def test_a_named_change_is_applied_once_even_across_a_failure(spark, tmp_path, m
     add_to_history(gold, history, "2025/03/01")
     add_to_history(gold, history, "2025/03/01")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr("airtrace.sources.files.touch", fail)
+        patch.setattr("airtrace.files.touch", fail)
         add_to_history(gold, history, "2025/03/02")
     add_to_history(gold, history, "2025/03/02")
     assert [row.sightings for row in history.read().collect()] == [4]

@@ -11,8 +11,8 @@ from airtrace import catalog
 from airtrace.dataset import Dataset
 from airtrace.operators.messages import decode_messages
 from airtrace.schemas import OBSERVATION, RECORD, SNAPSHOT
+from airtrace.scratch import materialize
 from airtrace.sources.layers import read_layer
-from airtrace.sources.scratch import materialize
 from airtrace.sources.topics import FolderTopic
 from airtrace.streaming.alerts import QualityStream, RegionAlertStream, SignalLossStream
 from airtrace.streaming.ingest import relay_feed, start_consumer, start_producer

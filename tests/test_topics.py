@@ -1,4 +1,4 @@
-"""The broker adapter, against a made-up connector that has the Kafka connector's interface."""
+"""Topics. The broker adapter runs on a made-up connector with the Kafka connector's interface."""
 
 import json
 from datetime import UTC, datetime
@@ -114,3 +114,14 @@ def test_messages_are_sent_to_the_named_topic_without_a_key(spark, topic, tmp_pa
     topic.publish(source.read(spark))
     wait_for(start(topic.publisher(source.subscribe(spark)), f"{tmp_path}/checkpoint"))
     assert (tmp_path / "sent").read_text().splitlines() == ["positions value {}"] * 2
+
+
+def test_a_folder_does_not_mix_batches_with_a_stream(spark, tmp_path):
+    source = FolderTopic(write(tmp_path / "in.parquet", [record(0, b"{}")], RECORD))
+    batched, streamed = FolderTopic(f"{tmp_path}/batched"), FolderTopic(f"{tmp_path}/streamed")
+    batched.publish(source.read(spark))
+    wait_for(start(streamed.publisher(source.subscribe(spark)), f"{tmp_path}/checkpoint"))
+    with pytest.raises(ValueError, match="both batches and a stream"):
+        batched.publisher(source.subscribe(spark))
+    with pytest.raises(ValueError, match="both batches and a stream"):
+        streamed.publish(source.read(spark))
