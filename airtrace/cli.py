@@ -7,6 +7,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +33,7 @@ from airtrace.scratch import temporary_tables
 from airtrace.session import build_session
 from airtrace.sources.layers import read_layer, replace_layer, stream_layer
 from airtrace.sources.serving import JdbcServingTable, ServingTable
-from airtrace.sources.tables import reading_table, track_table
+from airtrace.sources.tables import PERIODS, reading_table, track_table
 from airtrace.sources.topics import FolderTopic, KafkaTopic, Topic
 from airtrace.streaming.alerts import QualityStream, RegionAlertStream, SignalLossStream
 from airtrace.streaming.end_to_end import serve_feed
@@ -48,6 +49,7 @@ JDBC_CREDENTIALS = {"user": "AIRTRACE_JDBC_USER", "password": "AIRTRACE_JDBC_PAS
 
 OBSERVATION_STREAMS = {
     "silver": SilverStream,
+    "hourly-silver": partial(SilverStream, period="hour"),
     "gold": GoldStream,
     "positions": PositionStream,
     "country-windows": CountryWindowStream,
@@ -75,7 +77,7 @@ _OPTIONS = {
     "every": {"help": "keep running at this interval, such as '30 seconds', instead of draining"},
     "start": {"choices": ("latest", "earliest"), "default": "latest", "help": "on a first start"},
     "output": {"help": "folder to write to"},
-    "by-day": {"action": "store_true", "help": "divide by date, so that it can be merged into"},
+    "period": {"choices": tuple(PERIODS), "help": "how a Silver that is merged into is divided"},
     "batch-name": {"help": "identifies this Gold; a name is added only once"},
     "since": {"type": _instant, "help": "ISO time, UTC unless it has an offset"},
     "max-rows-per-file": {"type": int, "default": DEFAULT_ROWS_PER_FILE},
@@ -137,10 +139,10 @@ def _relay(spark: SparkSession, args: Namespace) -> None:
     relay_feed(spark, args.snapshots, _topic(args), args.bronze, args.checkpoint, args.every)
 
 
-@_command("silver", "bronze", "silver", optional=["by-day"])
+@_command("silver", "bronze", "silver", optional=["period"])
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from Bronze and preview its newest readings."""
-    rebuild_silver(spark, args.bronze, args.silver, args.by_day)
+    rebuild_silver(spark, args.bronze, args.silver, args.period)
     _show(silver_reports.latest_observations(read_layer(spark, args.silver, OBSERVATION), 10))
 
 
@@ -211,13 +213,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _show(spark.sql(args.statement))
 
 
-@_command("merge", "topic", "silver", optional=["servers"])
+@_command("merge", "topic", "silver", "period", optional=["servers"])
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge the topic's messages into a Silver layer that is divided by day."""
+    """Merge the topic's messages into a Silver layer that was built with the same period."""
     observations = decode_messages(_topic(args).read(spark))
+    silver = reading_table(spark, args.silver, args.period)
     with temporary_tables(spark) as store:
-        changes = merge_into_silver(reading_table(spark, args.silver), observations, store)
-        _show(changes.groupBy("merge_action").count())
+        _show(merge_into_silver(silver, observations, store).groupBy("merge_action").count())
 
 
 @_command("maintain", "table", "output", optional=["bronze", "topic", "servers", "every"])

@@ -24,10 +24,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether some path matches a glob pattern."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
     file_system, location = resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or ())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

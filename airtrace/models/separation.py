@@ -15,6 +15,7 @@ from airtrace.functions.clock import floor_to
 from airtrace.functions.geo import distance_between, to_cartesian
 from airtrace.functions.logic import any_of
 from airtrace.functions.readings import MAX_SPEED_MS, POSITION_SLACK_M, is_point
+from airtrace.operators.cleaning import survivor_order
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import join_lookup
 from airtrace.operators.ranking import first_per_group
@@ -23,6 +24,7 @@ from airtrace.operators.spatial import Axis, ground_axes, nearby_candidates
 from airtrace.schemas import OBSERVATION_COLUMNS
 from airtrace.scratch import materialize
 
+_FIX_KEY = ("observed_at", "lon", "lat", "aircraft_id")
 _SLOT_S = 300
 _MAX_LINK_COST = 25.0
 
@@ -64,35 +66,42 @@ def separate_tracks(bronze: DataFrame, poll_gap_s: int = 75, max_gap_s: int = 60
 
     Readings up to ``poll_gap_s`` apart are linked first. The loose ends, which are few, are then
     linked across holes in coverage of up to ``max_gap_s``. A track of one reading is a fix that
-    fits nowhere. ``track_id`` is made from the track's first reading and is stable across runs.
+    fits nowhere. ``track_id`` is made from the track's first fix and is stable across runs.
     """
     usable = bronze.where(is_point())
-    readings = materialize(
-        join_lookup(usable, materialize(shared_addresses(usable)), ["aircraft_id"])
-        .distinct()
+    shared = materialize(shared_addresses(usable))
+    readings = materialize(join_lookup(usable, shared, ["aircraft_id"]).distinct())
+    # Versions of one fix are one aircraft, so only the best takes part in the search for links.
+    fixes = materialize(
+        first_per_group(readings, _FIX_KEY, survivor_order())
         # Numbered in time order, most of a chain is contracted within a single task.
-        .orderBy("observed_at", "lon", "lat")
+        .orderBy(*_FIX_KEY)
         .withColumn("node", F.monotonically_increasing_id())
     )
+    chained = fixes.join(_chains(fixes, poll_gap_s, max_gap_s), "node", "left").select(
+        *_FIX_KEY, F.coalesce("component", "node").alias("chain")
+    )
+    labelled = materialize(join_lookup(readings, materialize(chained), _FIX_KEY))
+    first = F.min(F.struct("observed_at", F.xxhash64(*_FIX_KEY).alias("fix")))
+    tracks = labelled.groupBy("chain").agg(
+        F.format_string("%d-%016x", first["observed_at"], first["fix"]).alias("track_id"),
+        F.count("*").alias("track_readings"),
+    )
+    return join_lookup(labelled, materialize(tracks), ["chain"]).select(
+        *OBSERVATION_COLUMNS, "track_id", "track_readings"
+    )
+
+
+def _chains(fixes: DataFrame, poll_gap_s: int, max_gap_s: int) -> DataFrame:
+    """The ``component`` of every ``node`` that is linked to another."""
     # Receivers without a fix report latitude and longitude 0; that is not a place to link at.
-    located = readings.where((F.col("lat") != 0) | (F.col("lon") != 0))
+    located = fixes.where((F.col("lat") != 0) | (F.col("lon") != 0))
     close = materialize(_best_links(located, located, 1, poll_gap_s))
     ends, starts = (
         materialize(located.join(close.select(F.col(side).alias("node")), "node", "left_anti"))
         for side in ("src", "dst")
     )
-    chains = connected_components(close.union(_best_links(ends, starts, 0, max_gap_s)))
-    labelled = materialize(
-        readings.join(chains, "node", "left").select(
-            *OBSERVATION_COLUMNS, F.coalesce("component", "node").alias("chain")
-        )
-    )
-    first = F.min(F.struct("observed_at", F.xxhash64(*OBSERVATION_COLUMNS).alias("content")))
-    tracks = labelled.groupBy("chain").agg(
-        F.format_string("%d-%016x", first["observed_at"], first["content"]).alias("track_id"),
-        F.count("*").alias("track_readings"),
-    )
-    return join_lookup(labelled, materialize(tracks), ["chain"]).drop("chain")
+    return connected_components(close.union(_best_links(ends, starts, 0, max_gap_s)))
 
 
 def _best_links(ends: DataFrame, starts: DataFrame, min_gap_s: int, max_gap_s: int) -> DataFrame:

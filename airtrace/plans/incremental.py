@@ -25,8 +25,8 @@ from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, reading_table
 def merge_into_silver(silver: PartitionedTable, observations: DataFrame, store: Store) -> DataFrame:
     """Clean raw observations, merge them into Silver and return those that changed it.
 
-    Only the days that they fall on are read. New readings are appended; a day is rewritten only
-    if one of its stored readings is displaced.
+    Only the periods that they fall in are read. New readings are appended; a period is rewritten
+    only if one of its stored readings is displaced.
     """
     if not silver.exists():
         silver.append(to_silver(observations))

@@ -53,18 +53,18 @@ class CleaningCounts:
 
 
 def rebuild_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, by_day: bool = False
+    spark: SparkSession, bronze_path: str, silver_path: str, period: str | None = None
 ) -> CleaningCounts:
     """Replace Silver with the cleaned Bronze and report the row counts.
 
-    ``by_day`` divides the layer by date at the cost of a second shuffle, which a layer needs
-    if new readings are to be merged into it later. The counts come from Parquet footers, so
-    they cost no scan and, unlike task metrics, are not inflated by retries.
+    A ``period``, 'day' or 'hour', divides the layer at the cost of a second shuffle. A layer
+    needs that if new readings are to be merged into it later. The counts come from Parquet
+    footers, so they read no column and, unlike task metrics, are not inflated by retries.
     """
     files.require_apart(spark, bronze_path, silver_path)
     bronze = read_layer(spark, bronze_path, OBSERVATION)
-    if by_day:
-        table = reading_table(spark, silver_path)
+    if period:
+        table = reading_table(spark, silver_path, period)
         table.replace(to_silver(bronze))
         silver = table.read()
     else:

@@ -42,7 +42,10 @@ def highest_observations(silver: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def speed_by_country(silver: DataFrame, more_than: int = 5) -> DataFrame:
-    """All countries with more than the given number of readings, ranked by mean speed."""
+    """All countries with more than the given number of readings, ranked by mean speed.
+
+    Only one row per country is left by the time they are numbered.
+    """
     ranking = Window.orderBy(F.desc("avg_speed_ms"), F.asc_nulls_last("country"))
     return (
         silver.groupBy("country")

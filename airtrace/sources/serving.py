@@ -12,6 +12,9 @@ from airtrace.schemas import TRACK, TRACK_KEY
 
 _LOAD_ATTEMPTS = 3
 
+# Java does not find a JDBC class by itself when its jar was added with --packages or --jars.
+_POSTGRESQL_OPTIONS = {"driver": "org.postgresql.Driver", "reWriteBatchedInserts": "true"}
+
 
 class ServingTable(Protocol):
     """What the jobs need from a table of ``schemas.TRACK`` rows."""
@@ -48,7 +51,7 @@ class JdbcServingTable:
         self._create_if_missing()
         parts = self.connections
         shares = [f'MOD(COALESCE(ABS("last_seen_at"), 0), {parts}) = {n}' for n in range(parts)]
-        options = {"fetchsize": "10000", "pushDownPredicate": "false", **self.properties}
+        options = self._options(fetchsize="10000", pushDownPredicate="false")
         rows = self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=options)
         return rows.select(*TRACK.names)
 
@@ -83,16 +86,20 @@ class JdbcServingTable:
                 self._transaction(f"DROP TABLE {staging}")
         raise RuntimeError(f"Could not stage exactly {expected} rows for {self.table}")
 
+    def _options(self, **defaults: str) -> dict[str, str]:
+        vendor = _POSTGRESQL_OPTIONS if self.url.startswith("jdbc:postgresql:") else {}
+        return {**vendor, **defaults, **self.properties}
+
     def _create_if_missing(self) -> None:
         self._append(self.spark.createDataFrame([], TRACK).limit(0), self.table)
 
     def _append(self, rows: DataFrame, table: str) -> None:
-        options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.properties}
+        options = self._options(batchsize="10000", numPartitions=str(self.connections))
         rows.select(*TRACK.names).write.jdbc(self.url, table, "append", options)
 
     def _count(self, table: str) -> int:
         counted = f"(SELECT COUNT(*) AS staged FROM {table}) counted"
-        return self.spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
+        return self.spark.read.jdbc(self.url, counted, properties=self._options()).first()[0]
 
     def _key_is_in(self, staging: str) -> str:
         """Null-safe key equality, spelled so that the database can still use a hash join."""

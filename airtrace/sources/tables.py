@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from airtrace import files
-from airtrace.functions.clock import utc_date
+from airtrace.functions.clock import HOUR_S, floor_to, is_plausible_time, utc_date
 from airtrace.operators.joins import not_matching
-from airtrace.schemas import DATE, INT, OBSERVATION, READING_KEY, TRACK, TRACK_KEY
+from airtrace.schemas import BIGINT, DATE, INT, OBSERVATION, READING_KEY, TRACK, TRACK_KEY
 from airtrace.sources.layers import divided_writer
 
 # Turns the stored rows of the touched partitions into their new content.
@@ -47,6 +47,17 @@ def by_day_of(time: str) -> Partitioning:
     return Partitioning("utc_date", DATE, lambda: utc_date(F.col(time)))
 
 
+def by_hour_of(time: str) -> Partitioning:
+    """One folder per hour, named by its first second, and one for implausible times."""
+
+    def hour_start() -> Column:
+        return F.when(is_plausible_time(F.col(time)), floor_to(F.col(time), HOUR_S))
+
+    return Partitioning("hour_start", BIGINT, hour_start)
+
+
+PERIODS = {"day": by_day_of, "hour": by_hour_of}
+
 BY_UTC_DATE = Partitioning("utc_date", DATE, lambda: F.col("utc_date"))
 BY_AIRCRAFT = Partitioning(
     "bucket", INT, lambda: F.pmod(F.hash("aircraft_id"), F.lit(AIRCRAFT_BUCKETS))
@@ -55,9 +66,10 @@ BY_AIRCRAFT = Partitioning(
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """The writer's handle on a folder with one row per ``key``; others use ``read_layer``.
+    """The writer's handle on a table; other readers use ``read_layer``.
 
-    The table is empty until something is written.
+    The table is empty until something is written. ``key`` is what ``upsert`` and ``append_new``
+    recognize a stored row by.
     """
 
     spark: SparkSession
@@ -120,7 +132,7 @@ class PartitionedTable:
                 self._commit(change(stored), name)
 
     def _partitions_of(self, rows: DataFrame) -> list:
-        """At most one value per bucket or per plausible day."""
+        """At most one value per bucket or per plausible period."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
     def _read_partitions(self, values: list) -> DataFrame:
@@ -183,15 +195,22 @@ class PartitionedTable:
             # The optimizer sees that this has no rows and removes the joins that use it.
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
             return self.spark.range(1).select(nulls).limit(0)
-        if files.any_match(self.spark, f"{self.path}/part-*"):
+        visible, own = (
+            files.count_matches(self.spark, f"{self.path}/{names}")
+            for names in ("[^_.]*", f"{column}=*")
+        )
+        if visible != own:
             raise ValueError(f"{self.path} is not divided by {column} and cannot be merged into")
         self._finish_interrupted()
         return self.spark.read.schema(StructType(fields)).parquet(self.path)
 
 
-def reading_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """One reading per aircraft and second, divided by day."""
-    return PartitionedTable(spark, path, OBSERVATION, READING_KEY, by_day_of("observed_at"))
+def reading_table(spark: SparkSession, path: str, period: str = "day") -> PartitionedTable:
+    """One reading per aircraft and second, divided by 'day' or 'hour'.
+
+    A correction rewrites the period that it falls in, so heavy traffic calls for hours.
+    """
+    return PartitionedTable(spark, path, OBSERVATION, READING_KEY, PERIODS[period]("observed_at"))
 
 
 def track_table(spark: SparkSession, path: str) -> PartitionedTable:

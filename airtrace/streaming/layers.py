@@ -19,9 +19,9 @@ UNTIMELY_READING = extended(OBSERVATION, msg_partition=BIGINT, msg_offset=BIGINT
 class SilverStream(TableStream):
     """Observations to a Silver layer that always equals the batch rebuild."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, period: str = "day"):
         super().__init__(spark, root)
-        self.table = reading_table(spark, f"{root}/silver")
+        self.table = reading_table(spark, f"{root}/silver", period)
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         merge_into_silver(self.table, batch, store)

@@ -45,10 +45,11 @@ def test_no_job_overwrites_its_own_source(spark, tmp_path, job):
             job(spark, str(tmp_path / "bronze"), str(target))
 
 
-def test_a_merge_appends_new_readings_and_rewrites_only_corrected_days(spark, tmp_path):
-    silver = reading_table(spark, str(tmp_path / "silver"))
+@pytest.mark.parametrize("period", ["day", "hour"])
+def test_a_merge_appends_new_readings_and_rewrites_only_corrected_periods(spark, tmp_path, period):
+    silver = reading_table(spark, str(tmp_path / "silver"), period)
     bronze = write(tmp_path / "bronze.parquet", [at(0), at(DAY), at(2 * DAY)])
-    rebuild_silver(spark, bronze, silver.path, by_day=True)
+    rebuild_silver(spark, bronze, silver.path, period)
     before = data_files(silver.path)
     better, worse, new = at(0, altitude_m=2e3), at(DAY, altitude_m=1.0), at(2 * DAY + 1)
     incoming = frame(spark, [better, worse, new, at(DAY, lat=None, altitude_m=9e3)])

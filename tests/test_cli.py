@@ -29,7 +29,7 @@ def run(spark, small_dir, tmp_path, capsys):
 
 def test_the_layers_step_by_step(run, spark, small_dir, tmp_path):
     assert "total_rows" in run("inspect --bronze IN/bronze_observations.parquet")
-    run("silver --bronze IN/bronze_observations.parquet --silver OUT/silver --by-day")
+    run("silver --bronze IN/bronze_observations.parquet --silver OUT/silver --period day")
     run("gold --silver OUT/silver --gold OUT/gold")
     run("export --gold OUT/gold --serving OUT/serving")
     run("upsert --gold OUT/gold --serving OUT/serving")
@@ -39,7 +39,8 @@ def test_the_layers_step_by_step(run, spark, small_dir, tmp_path):
         assert_matches_sql(stored, small_dir, catalog.sql_for("gold"))
     assert run("report --silver OUT/silver").count("place") == 3
     assert "true|" in run("sql --silver OUT/silver --statement 'SELECT count(*) > 0 FROM silver'")
-    assert "inserted" in run("merge --topic IN/topic_messages.parquet --silver OUT/silver")
+    merged = run("merge --topic IN/topic_messages.parquet --silver OUT/silver --period day")
+    assert "inserted" in merged
 
 
 def test_from_the_feed_to_the_serving_table(run, spark, small_dir, tmp_path):

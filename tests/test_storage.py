@@ -74,10 +74,11 @@ def test_appending_compacts_a_fragmented_partition(spark, table):
     assert sum("2025-03-01" in name for name in data_files(table.path)) <= 3
 
 
-def test_an_undivided_layer_is_not_merged_into(spark, tmp_path):
+def test_a_layer_that_is_divided_differently_is_not_merged_into(spark, table, tmp_path):
     replace_layer(frame(spark, STORED), str(tmp_path / "flat"))
-    with pytest.raises(ValueError, match="not divided"):
-        reading_table(spark, str(tmp_path / "flat")).upsert(frame(spark, [at(7)]))
+    for path in (str(tmp_path / "flat"), table.path):
+        with pytest.raises(ValueError, match="not divided by hour_start"):
+            reading_table(spark, path, "hour").upsert(frame(spark, [at(7)]))
 
 
 def test_missing_and_unfinished_layers_are_errors_but_empty_ones_are_not(spark, tmp_path):

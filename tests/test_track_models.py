@@ -89,6 +89,8 @@ def test_aircraft_that_cross_under_one_address_and_name_are_told_apart(spark):
         for number, track in enumerate(true_tracks)
         for row in with_noise(track[:12] + track[20:], rng)
     }
+    resent = list(owner)[5]
+    owner.update({resent._replace(altitude_m=resent.altitude_m - n / 100): 0 for n in range(2_000)})
     bad_fix = at(0, lat=0.0, lon=0.0, **shared)
     unshared = [*flight(at(0), 30), at(100, lat=0.0, lon=0.0)]
     found = separate_tracks(frame(spark, [*owner, *owner, bad_fix, *unshared])).collect()
