@@ -1,4 +1,6 @@
-"""Reading and replacing Parquet layers."""
+"""Reading and writing Parquet layers."""
+
+import secrets
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +16,14 @@ class MissingLayerError(FileNotFoundError):
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a layer with its declared schema, so that an empty layer is readable too.
 
-    A missing layer is an error, and so is the bare folder that a failed rebuild leaves:
-    reading that as empty would wipe every layer downstream.
+    A missing layer is an error, and so is the empty or half-filled folder that a failed rebuild
+    leaves: taking that for the layer would wipe out everything downstream.
     """
     if not files.exists(spark, path):
         raise MissingLayerError(f"No layer at {path}")
     layer = spark.read.schema(schema).parquet(path).select(*schema.names)
     committed = any(files.exists(spark, f"{path}/{log}") for log in ("_SUCCESS", "_spark_metadata"))
-    if not committed and not layer.inputFiles():
+    if not committed and (files.exists(spark, f"{path}/_temporary") or not layer.inputFiles()):
         raise MissingLayerError(f"The layer at {path} was never completely written")
     return layer
 
@@ -59,6 +61,16 @@ def replace_in_two(rows: DataFrame, accept: Column, root: str) -> tuple[DataFram
     return stored.where(is_accepted).drop("outcome"), stored.where(~is_accepted).drop("outcome")
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a writer add to a folder without adopting what a killed job left there.
+
+    Hadoop commits every finished task that it finds under the job's attempt number, and Spark
+    gives all jobs the same number.
+    """
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def divided_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that replaces a folder with one subfolder per value of ``column``.
 

@@ -19,7 +19,7 @@ from airtrace import files
 from airtrace.functions.clock import HOUR_S, floor_to, is_plausible_time, utc_date
 from airtrace.operators.joins import not_matching
 from airtrace.schemas import BIGINT, DATE, INT, OBSERVATION, READING_KEY, TRACK, TRACK_KEY
-from airtrace.sources.layers import divided_writer
+from airtrace.sources.layers import appending, divided_writer
 
 # Turns the stored rows of the touched partitions into their new content.
 Change = Callable[[DataFrame], DataFrame]
@@ -98,7 +98,7 @@ class PartitionedTable:
         """Add rows as new files, and compact the partitions that this leaves fragmented."""
         touched = self._partitions_of(rows) if self.exists() else []
         self._finish_interrupted()
-        self._writer(rows).mode("append").parquet(self.path)
+        appending(self._writer(rows)).parquet(self.path)
         fragmented = [value for value in touched if self._excess_files(value) > spare_files]
         if fragmented:
             self._commit(self._read_partitions(fragmented))
@@ -106,7 +106,7 @@ class PartitionedTable:
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, leaving all existing files as they are."""
         stored_keys = self.read_around(rows).select(*self.key)
-        self._writer(not_matching(rows, stored_keys)).mode("append").parquet(self.path)
+        appending(self._writer(not_matching(rows, stored_keys))).parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, each replacing the stored row with its key. Null keys match."""

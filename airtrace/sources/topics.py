@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airtrace import files
 from airtrace.schemas import RECORD
-from airtrace.sources.layers import read_layer, stream_layer
+from airtrace.sources.layers import appending, read_layer, stream_layer
 
 Start = Literal["earliest", "latest"]
 
@@ -104,7 +104,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         self._refuse_if_marked(messages.sparkSession, "_spark_metadata")
-        self._stamped(messages).write.mode("append").parquet(self.path)
+        appending(self._stamped(messages).write).parquet(self.path)
 
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         self._refuse_if_marked(messages.sparkSession, "_SUCCESS")

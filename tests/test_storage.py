@@ -11,7 +11,7 @@ from airtrace.schemas import OBSERVATION, TRACK
 from airtrace.scratch import materialize, new_folder, temporary_tables
 from airtrace.sources.layers import MissingLayerError, read_layer, replace_layer
 from airtrace.sources.tables import PartitionedTable, reading_table, track_table
-from tests.building import DAY, Reading, at, frame
+from tests.building import DAY, Reading, at, frame, write
 from tests.comparing import assert_same_rows, data_files
 
 STORED = [at(0), at(1), at(DAY), Reading(None, observed_at=None)]
@@ -66,6 +66,14 @@ def test_appending_new_keys_leaves_stored_files_alone(spark, table):
     assert before < data_files(table.path)
 
 
+@pytest.mark.parametrize("append", [PartitionedTable.append, PartitionedTable.append_new])
+def test_the_leftovers_of_a_killed_append_are_not_committed_by_the_next(spark, table, append):
+    finished_task = Path(table.path, "_temporary/0/task_202503010000_0001_m_000000")
+    write(finished_task / "utc_date=2025-03-01" / "part-00000-killed.parquet", [at(5)])
+    append(table, frame(spark, [at(5)]))
+    assert_same_rows(table.read().collect(), [*STORED, at(5)])
+
+
 def test_appending_compacts_a_fragmented_partition(spark, table):
     added = [at(10 + n) for n in range(5)] + [Reading(observed_at=-1)]
     for row in added:
@@ -82,8 +90,10 @@ def test_a_layer_that_is_divided_differently_is_not_merged_into(spark, table, tm
 
 
 def test_missing_and_unfinished_layers_are_errors_but_empty_ones_are_not(spark, tmp_path):
-    (tmp_path / "unfinished" / "_temporary").mkdir(parents=True)
-    for name in ("missing", "unfinished"):
+    (tmp_path / "aborted").mkdir()
+    (tmp_path / "killed" / "_temporary").mkdir(parents=True)
+    write(tmp_path / "killed" / "part-00000.parquet", STORED)
+    for name in ("missing", "aborted", "killed"):
         with pytest.raises(MissingLayerError):
             read_layer(spark, str(tmp_path / name), OBSERVATION)
     assert replace_layer(frame(spark, []), str(tmp_path / "empty")).count() == 0
