@@ -105,8 +105,9 @@ def assign_routes(
     """Every leg with the closest route that shares its end points, and a ``status``.
 
     'on_route' legs stay within the tolerance of the route all the way, and ``route_flights``
-    counts them. 'stray' legs leave it in between. 'unrouted' legs connect no common end points.
-    'shapeless' legs are shorter than twice the tolerance, or erratic.
+    counts them. 'stray' legs part from it in between, by a detour or a long hold. 'unrouted'
+    legs connect no common end points. 'shapeless' legs are shorter than twice the tolerance, or
+    erratic.
     """
     shapes = materialize(leg_shapes(points, min_length_m=2 * tolerance_m))
     routes = materialize(find_routes(shapes, tolerance_m, min_flights))

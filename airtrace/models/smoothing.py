@@ -82,7 +82,7 @@ def smooth_paths(
             "observed_at",
             "lon",
             "lat",
-            "altitude_m",
+            F.greatest("altitude_m", F.lit(0.0)).alias("altitude_m"),
             (vy * F.cos(lam) - vx * F.sin(lam)).alias("east_ms"),
             (vz * F.cos(phi) - outwards * F.sin(phi)).alias("north_ms"),
             F.col("altitude_m_rate").alias("climb_ms"),

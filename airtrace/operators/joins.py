@@ -69,7 +69,8 @@ def join_sliced(
 
     The residents of a crowded key are dealt into slices of about ``rows_per_slice`` and its
     visitors go to every slice, so each match is found exactly once and none is dropped. The
-    default suits many-to-many joins. ``residents`` is read twice.
+    default suits many-to-many joins. ``residents`` is read twice, and should be free of copies,
+    which would all land in one slice.
     """
     fingerprint = F.xxhash64(*keys).alias("_key_hash")
     crowded = materialize(

@@ -104,19 +104,16 @@ def _in_cells_within_reach(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     One counter runs through all combinations, with a digit per axis. A generator per axis would
     compile to a method that is too long for the JVM to optimize.
     """
-    bounds = {}
+    firsts, spans = {}, {}
     for n, axis in enumerate(axes):
-        bounds[f"_first_{n}"] = F.floor((axis.value - axis.below) / axis.cell_size)
-        bounds[f"_last_{n}"] = F.floor((axis.value + axis.above) / axis.cell_size)
+        firsts[f"_first_{n}"] = first = F.floor((axis.value - axis.below) / axis.cell_size)
+        spans[f"_span_{n}"] = F.floor((axis.value + axis.above) / axis.cell_size) - first + 1
     numbers, combinations = [], F.lit(1)
-    spans = {f"_span_{n}": F.col(f"_last_{n}") - F.col(f"_first_{n}") + 1 for n in range(len(axes))}
-    for n in range(len(axes)):
-        span = F.col(f"_span_{n}")
-        numbers.append(F.col(f"_first_{n}") + F.floor(F.col("_counter") / combinations) % span)
+    for first, span in zip(map(F.col, firsts), map(F.col, spans)):
+        numbers.append(first + F.floor(F.col("_counter") / combinations) % span)
         combinations *= span
     return (
-        rows.select(F.struct("*").alias("a"), *(cell.alias(name) for name, cell in bounds.items()))
-        .withColumns(spans)
+        rows.withColumns({"a": F.struct(*rows.columns), **firsts, **spans})
         .withColumn("_counter", F.explode(F.sequence(F.lit(0).cast("bigint"), combinations - 1)))
         .select(_cell_key(numbers), "a")
     )

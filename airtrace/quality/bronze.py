@@ -13,7 +13,7 @@ from airtrace.functions.readings import is_airborne, is_complete
 from airtrace.operators.cleaning import keep_airborne, to_silver
 from airtrace.operators.joins import join_null_safe
 from airtrace.operators.sequences import with_predecessor
-from airtrace.reports.silver import latest_observations
+from airtrace.reports.silver import in_newest_seconds, latest_observations
 from airtrace.schemas import DOUBLE, MEASURES, OBSERVATION_COLUMNS, READING_KEY, STRING
 
 POLL_INTERVAL_S = 30
@@ -21,7 +21,8 @@ POLL_INTERVAL_S = 30
 
 def newest_with_total(layer: DataFrame, limit: int = 20) -> DataFrame:
     """The newest rows of a reading layer, each with the layer's size in ``total_rows``."""
-    return latest_observations(layer, limit).withColumn("total_rows", _row_count(layer))
+    newest = latest_observations(in_newest_seconds(layer, limit), limit)
+    return newest.withColumn("total_rows", _row_count(layer))
 
 
 def audit_cleaning(bronze: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import HOUR_S, broker_second, floor_to, is_plausible_time
-from airtrace.operators.joins import can_broadcast, join_lookup, join_null_safe
+from airtrace.operators.columns import computed_once
+from airtrace.operators.joins import MAX_BROADCAST_BYTES, can_broadcast, join_lookup, join_null_safe
 from airtrace.operators.messages import decode_messages, message_fields, validate_messages
 from airtrace.operators.quantiles import percentile_rank, values_at_ranks
 from airtrace.operators.sequences import with_predecessor
@@ -33,16 +34,19 @@ def quarantine_messages(records: DataFrame, root: str) -> tuple[DataFrame, DataF
 def keys_in_use(records: DataFrame) -> DataFrame:
     """Every top-level JSON key: how often it is sent, how often as null, and since when."""
     key = F.col("json_key")
+    null_keys = F.array_distinct(F.map_keys(F.map_filter("fields", lambda _, v: v.isNull())))
+    # Each key once, those with a null value first.
+    keys = F.array_union("null_keys", F.map_keys("fields"))
     return (
-        records.select(broker_second().alias("sent_at"), message_fields().alias("fields"))
-        # The outer generator keeps the optimizer from adding a filter that would parse again.
-        .withColumn("json_key", F.explode_outer(F.array_distinct(F.map_keys("fields"))))
-        .where(key.isNotNull())
+        computed_once(records, fields=message_fields())
+        .withColumns({"sent_at": broker_second(), "null_keys": null_keys})
+        .withColumn("null_count", F.array_size("null_keys"))
+        .select("sent_at", "null_count", F.posexplode(keys).alias("position", "json_key"))
         .groupBy(key)
         .agg(
             key.isin(*WIRE_KEYS.values()).alias("in_schema"),
             F.count("*").alias("messages"),
-            F.count_if(F.col("fields")[key].isNull()).alias("null_values"),
+            F.count_if(F.col("position") < F.col("null_count")).alias("null_values"),
             F.min("sent_at").alias("first_seen_at"),
             F.max("sent_at").alias("last_seen_at"),
         )
@@ -65,7 +69,9 @@ def offset_holes(records: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_with_bronze(records: DataFrame, bronze: DataFrame) -> DataFrame:
+def reconcile_with_bronze(
+    records: DataFrame, bronze: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Per partition, the messages that are unidentified, stored, conflicting or still backlog.
 
     A message conflicts when Bronze has its aircraft and second, but only with other values.
@@ -89,13 +95,14 @@ def reconcile_with_bronze(records: DataFrame, bronze: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    if can_broadcast(sought):
+    if can_broadcast(sought, max_broadcast_bytes):
         rivals = bronze.join(F.broadcast(sought), list(READING_KEY)).distinct()
     else:
-        rivals = join_lookup(materialize(bronze.distinct()), sought, READING_KEY)
+        versions = materialize(bronze.distinct())
+        rivals = join_lookup(versions, sought, READING_KEY, "inner", max_broadcast_bytes)
     same_row = materialize(rivals).withColumn("has_row", F.lit(True))
     same_key = same_row.select(*READING_KEY, F.lit(True).alias("has_key")).distinct()
-    keyed = join_lookup(messages, same_key, READING_KEY, "left")
+    keyed = join_lookup(messages, same_key, READING_KEY, "left", max_broadcast_bytes)
     status = (
         F.when(F.col("aircraft_id").isNull() | F.col("observed_at").isNull(), "unidentified")
         .when(F.col("has_row"), "stored")

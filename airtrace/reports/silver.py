@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.means import two_place_mean
-from airtrace.operators.cleaning import CORRIDOR, Box, within_box
+from airtrace.operators.cleaning import CORRIDOR, Box, deduplicate, keep_airborne, within_box
 from airtrace.operators.ranking import first_per_group, top, top_per_group
 from airtrace.schemas import OBSERVATION, OBSERVATION_COLUMNS
 from airtrace.scratch import new_folder
@@ -61,6 +61,19 @@ def latest_observations(readings: DataFrame, limit: int) -> DataFrame:
     return top(readings, [F.desc_nulls_last("observed_at"), *ties], limit)
 
 
+def in_newest_seconds(readings: DataFrame, count: int) -> DataFrame:
+    """The readings of the newest ``count`` seconds that have any; all if there are fewer.
+
+    They include the newest ``count`` rows, before or after deduplication. Finding the cut-off
+    is a narrow scan, and Parquet then skips nearly everything instead of ranking it.
+    """
+    seconds = readings.select("observed_at").dropna().distinct()
+    newest = seconds.orderBy(F.desc("observed_at")).take(count)
+    if not newest or len(newest) < count:
+        return readings
+    return readings.where(F.col("observed_at") >= newest[-1].observed_at)
+
+
 def highest_aircraft(silver: DataFrame, limit: int = 5) -> DataFrame:
     """Each country's highest-flying distinct aircraft, with the reading that ranks them."""
     peaks = first_per_group(
@@ -100,9 +113,10 @@ def speed_by_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_by_country(_silver_view(spark, data_dir))
 
 
-def latest_silver_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_silver_observations(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Preview the ten newest clean readings."""
-    return latest_observations(Dataset(spark, data_dir).silver(), 10)
+    candidates = in_newest_seconds(keep_airborne(Dataset(spark, data_dir).bronze()), limit)
+    return latest_observations(deduplicate(candidates), limit)
 
 
 def corridor_observations(spark: SparkSession, data_dir: str, box: Box = CORRIDOR) -> DataFrame:

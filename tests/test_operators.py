@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from airtrace import catalog
 from airtrace.dataset import Dataset
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import join_lookup, join_sliced
@@ -16,8 +17,9 @@ from airtrace.operators.ranking import top_per_group
 from airtrace.operators.regression import fit_linear
 from airtrace.operators.sequences import with_predecessor
 from airtrace.operators.spatial import Axis, ground_axes, join_regions, nearby_candidates
+from airtrace.quality.topic import reconcile_with_bronze
 from tests.building import at, distance_m, frame
-from tests.comparing import assert_same_rows, groups_linked_by, select
+from tests.comparing import assert_matches_sql, assert_same_rows, groups_linked_by, select
 
 
 def test_exact_ranks_over_ties_signs_and_magnitudes(spark):
@@ -73,6 +75,12 @@ def test_regions_can_be_joined_without_a_broadcast(spark, awkward_dir):
     assert_same_rows(joined.select(columns).collect(), select(awkward_dir, expected))
 
 
+def test_the_topic_can_be_reconciled_without_a_broadcast(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    statuses = reconcile_with_bronze(data.records(), data.bronze(), max_broadcast_bytes=0)
+    assert_matches_sql(statuses, awkward_dir, catalog.sql_for("topic_bronze_reconciliation"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_crowded_cells_are_sliced_without_losing_or_repeating_a_pair(spark, how):
     cell = F.when(F.col("id") < 80, 0).otherwise(F.col("id") % 9).alias("cell")
