@@ -67,6 +67,12 @@ _OPTIONS = {
     "snapshots": {"help": "folder of landed feed responses"},
     "topic": {"help": "topic name with --servers, otherwise a folder of records"},
     "servers": {"help": "the brokers' bootstrap servers"},
+    "broker-option": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("NAME", "VALUE"),
+        "help": "an option for the Kafka connector; may be repeated",
+    },
     "bronze": {"help": "Bronze folder"},
     "silver": {"help": "Silver folder"},
     "gold": {"help": "Gold folder"},
@@ -89,10 +95,11 @@ _OPTIONS = {
     "name": {"choices": sorted(catalog.queries()), "metavar": "NAME", "help": "see 'list'"},
     "data": {"help": "folder of input tables"},
 }
+_BROKER = ("servers", "broker-option")
 _COMMANDS: dict[str, tuple[Command, Sequence[str], Sequence[str]]] = {}
 
 
-def _command(name: str, *required: str, optional: Sequence[str] = ()):
+def _command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable:
     def register(run: Command) -> Command:
         _COMMANDS[name] = (run, required, optional)
         return run
@@ -101,7 +108,9 @@ def _command(name: str, *required: str, optional: Sequence[str] = ()):
 
 
 def _topic(args: Namespace) -> Topic:
-    return KafkaTopic(args.servers, args.topic) if args.servers else FolderTopic(args.topic)
+    if not args.servers:
+        return FolderTopic(args.topic)
+    return KafkaTopic(args.servers, args.topic, dict(args.broker_option or ()))
 
 
 def _serving(spark: SparkSession, args: Namespace) -> ServingTable:
@@ -120,20 +129,20 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=40)
 
 
-@_command("publish", "snapshots", "topic", optional=["servers"])
+@_command("publish", "snapshots", "topic", optional=_BROKER)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish one message per aircraft state of all landed responses."""
     publish_snapshots(spark, args.snapshots, _topic(args))
 
 
-@_command("ingest", "topic", "bronze", "checkpoint", optional=["servers", "start", "every"])
+@_command("ingest", "topic", "bronze", "checkpoint", optional=[*_BROKER, "start", "every"])
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append the topic's messages to Bronze."""
     topic = _topic(args)
     wait_for(start_consumer(spark, topic, args.bronze, args.checkpoint, args.start, args.every))
 
 
-@_command("relay", "snapshots", "topic", "bronze", "checkpoint", optional=["servers", "every"])
+@_command("relay", "snapshots", "topic", "bronze", "checkpoint", optional=[*_BROKER, "every"])
 def _relay(spark: SparkSession, args: Namespace) -> None:
     """Publish responses as they land and append the messages to Bronze."""
     relay_feed(spark, args.snapshots, _topic(args), args.bronze, args.checkpoint, args.every)
@@ -183,7 +192,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "serve-feed",
     *("snapshots", "topic", "bronze", "checkpoint", "silver", "gold", "serving"),
-    optional=["servers", "jdbc-url"],
+    optional=[*_BROKER, "jdbc-url"],
 )
 def _serve_feed(spark: SparkSession, args: Namespace) -> None:
     """Carry newly landed responses through every layer into the serving table."""
@@ -213,7 +222,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _show(spark.sql(args.statement))
 
 
-@_command("merge", "topic", "silver", "period", optional=["servers"])
+@_command("merge", "topic", "silver", "period", optional=_BROKER)
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the topic's messages into a Silver layer that was built with the same period."""
     observations = decode_messages(_topic(args).read(spark))
@@ -222,7 +231,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         _show(merge_into_silver(silver, observations, store).groupBy("merge_action").count())
 
 
-@_command("maintain", "table", "output", optional=["bronze", "topic", "servers", "every"])
+@_command("maintain", "table", "output", optional=["bronze", "topic", *_BROKER, "every"])
 def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a growing Bronze folder or from the topic."""
     if bool(args.bronze) == bool(args.topic):
@@ -234,20 +243,20 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     wait_for(OBSERVATION_STREAMS[args.table](spark, args.output).start(observations, args.every))
 
 
-@_command("watch-regions", "topic", "regions", "output", optional=["servers", "every"])
+@_command("watch-regions", "topic", "regions", "output", optional=[*_BROKER, "every"])
 def _watch_regions(spark: SparkSession, args: Namespace) -> None:
     """Raise alerts for aircraft inside the watched boxes."""
     job = RegionAlertStream(spark, args.output, read_layer(spark, args.regions, REGION))
     wait_for(job.start(decode_messages(_topic(args).subscribe(spark)), args.every))
 
 
-@_command("timely", "topic", "output", optional=["servers", "every"])
+@_command("timely", "topic", "output", optional=[*_BROKER, "every"])
 def _timely(spark: SparkSession, args: Namespace) -> None:
     """Feed an append-only table of clean, timely readings, and a side table of the others."""
     wait_for(TimelyStream(spark, args.output).start(_topic(args).subscribe(spark), args.every))
 
 
-@_command("monitor", "topic", "output", optional=["servers", "every"])
+@_command("monitor", "topic", "output", optional=[*_BROKER, "every"])
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep figures on the topic's throughput and unusable messages."""
     wait_for(QualityStream(spark, args.output).start(_topic(args).subscribe(spark), args.every))
@@ -259,13 +268,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_bronze(spark, args.bronze, args.output, args.max_rows_per_file)
 
 
-@_command("replay", "topic", "since", "output", optional=["servers"])
+@_command("replay", "topic", "since", "output", optional=_BROKER)
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Decode the topic from a point in time into a new folder."""
     replay_from(_topic(args).read(spark), args.since, args.output)
 
 
-@_command("quarantine", "topic", "output", optional=["servers"])
+@_command("quarantine", "topic", "output", optional=_BROKER)
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split the topic's messages into accepted and quarantined ones."""
     if not args.servers:

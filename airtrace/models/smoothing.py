@@ -26,6 +26,9 @@ _GROUND_AXES = ("x", "y", "z")
 _WITNESS_OFFSETS = (1, 2, -1, -2)
 _HEIGHT_SLACK_M = 150.0
 
+# An overflow in one path would spoil all the others that are solved with it.
+_HEIGHT_CEILING_M = 1e6
+
 # Variance that velocity gains per second, in m²/s³: in steady flight, and as a first guess.
 _CALM_DRIFT = 0.02
 _INITIAL_DRIFT = 1.0
@@ -128,7 +131,7 @@ def _screen(points: DataFrame, max_gap_s: int) -> DataFrame:
         "day",
         "observed_at",
         *_GROUND_AXES,
-        "altitude_m",
+        F.least("altitude_m", F.lit(_HEIGHT_CEILING_M)).alias("altitude_m"),
         (is_stale | is_jump).alias("position_rejected"),
         is_spike.alias("altitude_rejected"),
     )

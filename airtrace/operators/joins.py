@@ -10,6 +10,7 @@ from airtrace.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_FILTER_WORDS = 2**20
 _FACTS_PER_SLICE = 250_000
 _RESIDENTS_PER_SLICE = 512
 
@@ -18,7 +19,9 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match. Keys appear once."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    # Times lead, because a sort-merge join is quickest when its first key has many values.
+    kinds = dict(left.dtypes)
+    renamed = {key: f"_right_{key}" for key in sorted(keys, key=lambda k: kinds[k] != "bigint")}
     condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
@@ -33,6 +36,23 @@ def not_matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
     return join_null_safe(rows, scope, scope.columns, "left_anti")
 
 
+def probably_matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    """All rows that ``matching`` keeps and a few more, found without shuffling ``rows``.
+
+    The scope is broadcast as a Bloom filter of at most a million words. Beyond some ten million
+    keys it lets more and more rows through, but it never grows and never loses a match. The
+    columns must have the same types on both sides.
+    """
+    fingerprint, one = F.xxhash64(*scope.columns), F.lit(1).cast("bigint")
+    word = F.pmod(fingerprint, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(fingerprint, by).bitwiseAND(63).cast("int") for by in (24, 32, 40))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = scope.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def can_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure a table of numbers and text, and tell whether it is small enough to broadcast."""
     texts = [name for name, kind in rows.dtypes if kind == "string"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrace.operators.cleaning import survivor_order
-from airtrace.operators.joins import join_null_safe, matching
+from airtrace.operators.joins import join_null_safe, probably_matching
 from airtrace.operators.summary import recency
 from airtrace.schemas import OBSERVATION_COLUMNS, READING_KEY, TRACK, TRACK_KEY
 
@@ -14,9 +14,11 @@ from airtrace.schemas import OBSERVATION_COLUMNS, READING_KEY, TRACK, TRACK_KEY
 def reading_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming readings that are new or outrank the stored one, with their ``merge_action``.
 
-    Both sides have one row per aircraft and second. An exact repeat changes nothing.
+    Both sides have one row per aircraft and second. An exact repeat changes nothing. Stored
+    rows without an incoming rival are, all but a few, dropped before the shuffle.
     """
-    rivals = matching(stored, incoming.select(*READING_KEY)).withColumn("is_new", F.lit(False))
+    keys = incoming.select(*READING_KEY)
+    rivals = probably_matching(stored, keys).withColumn("is_new", F.lit(False))
     contest = rivals.unionByName(incoming.withColumn("is_new", F.lit(True)))
     ranking = Window.partitionBy(*READING_KEY).orderBy(*survivor_order(), "is_new")
     action = F.when(F.lead("is_new").over(ranking).isNull(), "inserted").otherwise("updated")

@@ -52,7 +52,7 @@ def discards_with_cause(bronze: DataFrame) -> DataFrame:
     survivors = to_silver(bronze).withColumn("kept", F.lit(1))
     cause = F.when(~is_complete(), "incomplete").when(~is_airborne(), "grounded")
     return (
-        join_null_safe(versions, survivors, OBSERVATION_COLUMNS[::-1], "left")
+        join_null_safe(versions, survivors, OBSERVATION_COLUMNS, "left")
         .select(
             *OBSERVATION_COLUMNS,
             cause.otherwise("duplicate").alias("cause"),

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import HOUR_S, broker_second, floor_to, is_plausible_time
 from airtrace.operators.columns import computed_once
-from airtrace.operators.joins import MAX_BROADCAST_BYTES, can_broadcast, join_lookup, join_null_safe
+from airtrace.operators.joins import (
+    MAX_BROADCAST_BYTES,
+    join_lookup,
+    join_null_safe,
+    probably_matching,
+)
 from airtrace.operators.messages import decode_messages, message_fields, validate_messages
 from airtrace.operators.quantiles import percentile_rank, values_at_ranks
 from airtrace.operators.sequences import with_predecessor
@@ -87,19 +92,7 @@ def reconcile_with_bronze(
             F.max("msg_offset").alias("last_offset"),
         )
     )
-    # Most messages are newer than all of Bronze. Without them the keys usually fit a broadcast.
-    newest_stored = bronze.agg(F.max("observed_at")).scalar()
-    sought = materialize(
-        messages.where(F.col("observed_at") <= newest_stored)
-        .select(*READING_KEY)
-        .dropna()
-        .distinct()
-    )
-    if can_broadcast(sought, max_broadcast_bytes):
-        rivals = bronze.join(F.broadcast(sought), list(READING_KEY)).distinct()
-    else:
-        versions = materialize(bronze.distinct())
-        rivals = join_lookup(versions, sought, READING_KEY, "inner", max_broadcast_bytes)
+    rivals = probably_matching(bronze, messages.select(*READING_KEY).dropna()).distinct()
     same_row = materialize(rivals).withColumn("has_row", F.lit(True))
     same_key = same_row.select(*READING_KEY, F.lit(True).alias("has_key")).distinct()
     keyed = join_lookup(messages, same_key, READING_KEY, "left", max_broadcast_bytes)

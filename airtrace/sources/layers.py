@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from airtrace import files
 
+# A long backlog is worked off in batches of this size, so that a failure loses little progress.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 class MissingLayerError(FileNotFoundError):
     """A layer that a job needs has not been written."""
@@ -39,6 +42,8 @@ def stream_layer(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     return reader.parquet(path).select(*schema.names)
 
 

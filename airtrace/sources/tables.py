@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from airtrace import files
 from airtrace.functions.clock import HOUR_S, floor_to, is_plausible_time, utc_date
-from airtrace.operators.joins import not_matching
+from airtrace.operators.joins import not_matching, probably_matching
 from airtrace.schemas import BIGINT, DATE, INT, OBSERVATION, READING_KEY, TRACK, TRACK_KEY
 from airtrace.sources.layers import appending, divided_writer
 
@@ -105,7 +105,8 @@ class PartitionedTable:
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, leaving all existing files as they are."""
-        stored_keys = self.read_around(rows).select(*self.key)
+        keys = rows.select(*self.key)
+        stored_keys = probably_matching(self.read_around(rows).select(*self.key), keys)
         appending(self._writer(not_matching(rows, stored_keys))).parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -174,6 +174,7 @@ def _odd_readings():
     yield from [Reading(None, observed_at=None), Reading(None, "BBB2", observed_at=None)]
 
 
+# Deliberately corrupted and odd texts, made up for the tests.
 BROKEN_MESSAGES = {
     None: "empty",
     b"": "empty",

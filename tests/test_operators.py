@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airtrace import catalog
 from airtrace.dataset import Dataset
 from airtrace.operators.components import connected_components
-from airtrace.operators.joins import join_lookup, join_sliced
+from airtrace.operators.joins import join_lookup, join_sliced, probably_matching
 from airtrace.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from airtrace.operators.ranking import top_per_group
 from airtrace.operators.regression import fit_linear
@@ -67,6 +67,14 @@ def test_a_lookup_too_large_to_broadcast_is_shuffled(spark, how):
     assert_same_rows(shuffled.collect(), facts.join(lookup, "k", how).collect())
 
 
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
+    rows = spark.range(400_000).select(F.nullif("id", F.lit(0)).alias("id"))
+    is_wanted = F.col("id").isNull() | (F.col("id") % 4 == 0)
+    kept = probably_matching(rows, rows.where(is_wanted))
+    wanted, others = kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert wanted == 100_000 and others < 300
+
+
 def test_regions_can_be_joined_without_a_broadcast(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     joined = join_regions(data.points(), data.regions(), max_broadcast_bytes=0)
@@ -75,7 +83,7 @@ def test_regions_can_be_joined_without_a_broadcast(spark, awkward_dir):
     assert_same_rows(joined.select(columns).collect(), select(awkward_dir, expected))
 
 
-def test_the_topic_can_be_reconciled_without_a_broadcast(spark, awkward_dir):
+def test_the_topic_can_be_reconciled_with_too_many_keys_to_broadcast(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     statuses = reconcile_with_bronze(data.records(), data.bronze(), max_broadcast_bytes=0)
     assert_matches_sql(statuses, awkward_dir, catalog.sql_for("topic_bronze_reconciliation"))

@@ -66,6 +66,17 @@ def test_smoothing_bridges_faults_and_recovers_velocity(spark):
         assert (row.east_ms, row.north_ms, row.climb_ms) == pytest.approx((100, 173.2, 4), abs=2.5)
 
 
+def test_an_absurd_height_does_not_affect_other_paths(spark):
+    sound = flight(at(0), 10)
+    absurd = [
+        at(1_000 + n, aircraft_id=f"bad{number:03}", altitude_m=1e308 / (n + 1))
+        for number in range(40)
+        for n in range(2)
+    ]
+    heights = [row.altitude_m for row in smoothed(spark, sound + absurd)[:10]]
+    assert heights == pytest.approx([row.altitude_m for row in sound])
+
+
 def test_smoothing_gives_one_sane_estimate_per_point(spark, data_dir):
     estimates = track_smoothing(spark, data_dir).collect()
     keys = select(data_dir, "SELECT aircraft_id, callsign, observed_at FROM $points")
