@@ -106,15 +106,15 @@ def daily_peaks(legs: DataFrame) -> DataFrame:
 
 
 def aircraft_daily_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each aircraft's daily time in the air and its mean speed weighted by time."""
+    """Say how long and how far each aircraft flew per day, however unevenly it was polled."""
     return daily_airborne_time(Dataset(spark, data_dir).points("speed_ms"))
 
 
 def takeoffs_and_landings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect takeoffs, landings and turnarounds from the ground readings that Silver discards."""
+    """List each witnessed departure and arrival, with the time spent on the ground in between."""
     return runway_movements(Dataset(spark, data_dir).bronze())
 
 
 def peak_concurrent_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's greatest number of flights in the air at once."""
+    """Say when each day was busiest, and how many legs were under way at that second."""
     return daily_peaks(Dataset(spark, data_dir).legs())

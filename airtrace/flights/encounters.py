@@ -93,10 +93,10 @@ def shared_callsign_overlaps(legs: DataFrame) -> DataFrame:
 
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of aircraft that came close to each other in space and time."""
+    """List the aircraft that were within 5 km, 300 m of height and 15 s of one another."""
     return near_misses(Dataset(spark, data_dir).points("lat", "lon", "altitude_m"))
 
 
 def callsign_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find different aircraft flying under the same callsign at the same time."""
+    """List the periods in which one callsign was in use by two aircraft."""
     return shared_callsign_overlaps(Dataset(spark, data_dir).legs())

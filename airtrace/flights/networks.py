@@ -153,20 +153,20 @@ def _link_shares(flows: DataFrame) -> DataFrame:
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count flights between the places where they were first and last seen."""
+    """Tally legs by the one-degree cells in which they begin and end."""
     return flows_between_places(Dataset(spark, data_dir).legs())
 
 
 def route_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank places by their importance in the network of observed flights."""
+    """Score each one-degree cell as a hub, by the flights that lead to it and where from."""
     return rank_places(flows_between_places(Dataset(spark, data_dir).legs()))
 
 
 def airfield_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover airfields as connected patches of ground readings."""
+    """Locate airfields without a gazetteer, from where aircraft are seen standing."""
     return ground_patches(Dataset(spark, data_dir).bronze())
 
 
 def aircraft_callsign_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer fleets: group aircraft that are linked through callsigns they have shared."""
+    """Assign aircraft to likely operators, taking a common callsign as the sign of one fleet."""
     return fleets_by_callsign(Dataset(spark, data_dir).silver("callsign"))

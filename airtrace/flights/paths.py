@@ -136,17 +136,17 @@ def _needed_points(
 
 
 def map_track_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each day's flight paths as GeoJSON lines, and show them as read back."""
+    """Write a GeoJSON line per aircraft, callsign and day, and return the lines as read back."""
     path = new_folder(spark, "geojson")
     export_daily_lines(Dataset(spark, data_dir).points("callsign", *MEASURES), path)
     return read_daily_lines(spark, path)
 
 
 def track_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put irregular tracks on a common one-minute clock for playback and comparison."""
+    """Give every path's state at each whole minute, so that aircraft can be animated together."""
     return resample_by_minute(Dataset(spark, data_dir).points("callsign", *MEASURES))
 
 
 def track_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin daily flight paths to the points a map needs to replay them faithfully."""
+    """Drop the points that a map could interpolate to within 0.01 degrees anyway."""
     return simplify_daily_paths(Dataset(spark, data_dir).points("callsign", "lon", "lat"))

@@ -132,21 +132,21 @@ def box_visits(points: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split history into individual flights, with duration, distance and end points."""
+    """Give one row per flight, where Gold has one for all flights under a callsign."""
     return Dataset(spark, data_dir).legs()
 
 
 def flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut flights into climb, level and descent segments."""
+    """Give the vertical profile of each leg as its sequence of climbs, cruises and descents."""
     return vertical_phases(Dataset(spark, data_dir).points("callsign", "altitude_m"))
 
 
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find flights that circled instead of making progress."""
+    """List the legs that spent some ten minutes in one area, as when waiting to land."""
     return circling_legs(Dataset(spark, data_dir).points("callsign", *MEASURES))
 
 
 def region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List when each flight entered and left each watched box."""
+    """Give one row per passage of a leg through a watched box."""
     data = Dataset(spark, data_dir)
     return box_visits(data.points("callsign", "lat", "lon"), data.regions())

@@ -77,15 +77,15 @@ def _correlation(x: str, y: str) -> Column:
 
 
 def altitude_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate top altitude with mean speed over the Gold tracks."""
+    """Say in one number how closely faster tracks are also higher ones."""
     return correlate_tracks(Dataset(spark, data_dir).gold())
 
 
 def speed_altitude_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, for each country, how a track's mean speed depends on its top altitude."""
+    """Say per country how much speed a metre of altitude adds, and how well that line fits."""
     return regress_speed_on_altitude(Dataset(spark, data_dir).gold())
 
 
 def flight_envelope_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag readings far outside the usual relation of altitude and speed as likely errors."""
+    """List points whose altitude and speed do not go together, which suggests a faulty sensor."""
     return envelope_outliers(Dataset(spark, data_dir).points("altitude_m", "speed_ms"))

@@ -154,11 +154,11 @@ def _mean_of_other_weeks(*season: str) -> Column:
 
 
 def next_position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict where aircraft will be at the next poll, to keep the map moving in between."""
+    """Give the newest week's points beside where their two predecessors said they would be."""
     return predict_next_positions(Dataset(spark, data_dir).bronze())
 
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast a week of hourly aircraft counts for every watched box."""
+    """Give the newest week's aircraft per box and hour beside what earlier weeks predicted."""
     data = Dataset(spark, data_dir)
     return forecast_region_hours(data.bronze(), data.regions())

@@ -105,5 +105,5 @@ def _next_centres(
 
 
 def flight_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five kinds of flying and assign every track to one."""
+    """Sort the tracks into five types by top altitude and mean speed."""
     return cluster_profiles(Dataset(spark, data_dir).points())

@@ -208,5 +208,5 @@ def _gap_m(a: Column, b: Column) -> Column:
 
 
 def route_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group flights into commonly flown routes by shape, and flag those that stray."""
+    """Say for each leg which frequent route it follows or strays from, if any."""
     return assign_routes(Dataset(spark, data_dir).points("callsign", *MEASURES))

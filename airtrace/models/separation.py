@@ -147,5 +147,5 @@ def _link_cost(a: Column, b: Column) -> Column:
 
 
 def shared_id_track_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Untangle the readings of shared addresses into the separate aircraft that sent them."""
+    """Give the readings of every shared address a track id per physical flight."""
     return separate_tracks(Dataset(spark, data_dir).bronze())

@@ -230,5 +230,5 @@ def _inverse(blocks: np.ndarray) -> np.ndarray:
 
 
 def track_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each aircraft's true position, height and velocity at every point."""
+    """Give every point a denoised position and altitude, and the velocity that goes with them."""
     return smooth_paths(Dataset(spark, data_dir).points("callsign", *MEASURES))

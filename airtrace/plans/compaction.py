@@ -66,6 +66,6 @@ def describe_days(compacted: DataFrame) -> DataFrame:
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact Bronze into a layer divided by day and describe each day as stored."""
+    """Copy Bronze into few large files per day, and summarize each day of the copy."""
     bronze_path = Dataset(spark, data_dir).bronze_path
     return describe_days(compact_bronze(spark, bronze_path, new_folder(spark, "compacted")))

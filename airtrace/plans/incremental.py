@@ -124,7 +124,7 @@ class MaintainedGold:
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic's messages into the stored Silver of Bronze."""
+    """Fold the topic into an existing Silver, marking each row as inserted, updated or kept."""
     data = Dataset(spark, data_dir)
     silver = reading_table(spark, new_folder(spark, "silver"))
     silver.replace(data.silver())
@@ -133,7 +133,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the topic's messages, late corrections included, to the stored Gold of Bronze."""
+    """Fold the topic into an existing Gold, showing each track's sightings before and after."""
     data = Dataset(spark, data_dir)
     layers = MaintainedGold(spark, new_folder(spark, "lake"))
     layers.rebuild(data.bronze())

@@ -17,7 +17,7 @@ def publish_snapshots(spark: SparkSession, snapshots_path: str, topic: Topic) ->
 
 
 def snapshots_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every aircraft state as a JSON message and show the messages as published."""
+    """Send each aircraft state to a topic, and return the messages beside their decoded fields."""
     topic = FolderTopic(new_folder(spark, "topic"))
     publish_snapshots(spark, Dataset(spark, data_dir).snapshots_path, topic)
     published = decode_messages(topic.read(spark), keep=["msg_value"])

@@ -122,21 +122,21 @@ def _describe(layer: str, rows: DataFrame, observations: Column, time: str) -> D
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver from Bronze, without incomplete, grounded and duplicate readings."""
+    """Store and return the readings that analyses can trust: complete, airborne and unique."""
     lake = scratch_lake(Dataset(spark, data_dir))
     rebuild_silver(spark, lake.bronze, lake.silver)
     return read_layer(spark, lake.silver, OBSERVATION)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Gold: height, speed, sightings and last position of every track."""
+    """Store and return one summary per track: how high, how fast, how often and where last seen."""
     lake = scratch_lake(Dataset(spark, data_dir))
     rebuild_silver(spark, lake.bronze, lake.silver)
     return rebuild_gold(spark, lake.silver, lake.gold)
 
 
 def gold_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the old load in the serving table with the current Gold layer."""
+    """Give the dashboard a fresh Gold in place of whatever its table held."""
     data = Dataset(spark, data_dir)
     serving = load_served_tracks(data)
     refresh(spark, scratch_lake(data), serving)
@@ -144,7 +144,7 @@ def gold_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild Silver, Gold and the serving table in one run, and reconcile the layers."""
+    """Refresh everything after Bronze, and return one row per layer to show that they agree."""
     data = Dataset(spark, data_dir)
     lake, serving = scratch_lake(data), load_served_tracks(data)
     refresh(spark, lake, serving)

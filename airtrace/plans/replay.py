@@ -56,7 +56,7 @@ def replay_from(records: DataFrame, start: datetime, target_path: str) -> Replay
 def topic_replay_from_time(
     spark: SparkSession, data_dir: str, look_back: timedelta = timedelta(days=1)
 ) -> DataFrame:
-    """Replay the topic's last day into a fresh Bronze folder."""
+    """Decode the last day of the topic again into a separate folder, as after an incident."""
     records = Dataset(spark, data_dir).records()
     start = newest_broker_time(records) - look_back
     return replay_from(records, start, new_folder(spark, "replay")).rows

@@ -50,7 +50,7 @@ def load_served_tracks(data: Dataset) -> PartitionedTable:
 
 
 def serving_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert Gold into the serving table without replacing newer data by older."""
+    """Bring the served tracks up to date, marking each as inserted, updated or kept."""
     data = Dataset(spark, data_dir)
     serving = load_served_tracks(data)
     changes = upsert_gold(data.gold(), serving)
@@ -58,7 +58,7 @@ def serving_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add Gold to lifetime track totals whose raw readings are gone, exactly once."""
+    """Return lifetime totals per track, after counting the current Gold into the old load."""
     data = Dataset(spark, data_dir)
     history = load_served_tracks(data)
     add_to_history(materialize(data.gold()), history, batch_name="bronze")

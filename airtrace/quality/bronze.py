@@ -156,12 +156,12 @@ def _rows_where(condition: Column) -> Column:
 
 
 def inspect_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count Bronze and show its twenty newest rows."""
+    """Show the twenty most recent raw rows with Bronze's size, to check on the consumer."""
     return newest_with_total(Dataset(spark, data_dir).bronze())
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what cleaning keeps, and what it discards as incomplete, grounded or duplicate."""
+    """Account for every Bronze row as kept, incomplete, grounded or duplicate."""
     return audit_cleaning(Dataset(spark, data_dir).bronze())
 
 
@@ -171,20 +171,20 @@ def discarded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every Bronze column for missing values, cardinality and range."""
+    """Give one row of statistics per Bronze column, to notice when the feed changes."""
     return profile_columns(Dataset(spark, data_dir).bronze())
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the aircraft seconds where cleaning must choose between readings that disagree."""
+    """Show where deduplication loses information, because the duplicates are not copies."""
     return conflicting_duplicates(Dataset(spark, data_dir).bronze())
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which collection stopped for more than three polls."""
+    """List the stretches of more than three polls from which Bronze has nothing."""
     return collection_gaps(Dataset(spark, data_dir).bronze())
 
 
 def approx_frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot addresses and callsigns that flood Bronze, such as factory defaults."""
+    """Name the addresses and callsigns on at least 0.5% of Bronze: the keys that skew jobs."""
     return frequent_identifiers(Dataset(spark, data_dir).bronze())

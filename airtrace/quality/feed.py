@@ -24,10 +24,10 @@ def compare_with_ground_flag(flagged: DataFrame) -> DataFrame:
 
 
 def snapshot_poll_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the outcome of every feed poll and how many aircraft it carried."""
+    """Say for each landed response whether it was published, and if not, why."""
     return poll_outcomes(Dataset(spark, data_dir).snapshots())
 
 
 def ground_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the cleaning rule for 'airborne' against the feed's own on-ground flag."""
+    """Cross-tabulate cleaning's verdict with the feed's flag, to see how often cleaning errs."""
     return compare_with_ground_flag(to_flagged_observations(Dataset(spark, data_dir).snapshots()))

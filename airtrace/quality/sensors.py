@@ -142,13 +142,13 @@ def recover_callsigns(points: DataFrame, reach_s: int = 600) -> DataFrame:
 
 
 def silver_range_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the Silver readings with impossible values, and list them."""
+    """Set aside the Silver readings with impossible values, and list them with the reasons."""
     _, quarantined = validate_ranges(Dataset(spark, data_dir).silver(), new_folder(spark, "ranges"))
     return quarantined
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag moves that no aircraft could make: bad fixes, or transponders sharing an address."""
+    """List steps faster than any aircraft, which betray bad fixes and shared addresses."""
     return impossible_moves(Dataset(spark, data_dir).points("lat", "lon"))
 
 
@@ -166,10 +166,10 @@ def altitude_spike_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frozen_position_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stale fixes that the feed kept repeating under fresh time stamps."""
+    """List where a moving aircraft reported one position three or more times running."""
     return frozen_runs(Dataset(spark, data_dir).points("callsign", *MEASURES))
 
 
 def callsign_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover missing callsigns, so that one flight does not split into several Gold tracks."""
+    """Suggest a callsign for each unnamed point, which would otherwise start a track of its own."""
     return recover_callsigns(Dataset(spark, data_dir).points("callsign"))

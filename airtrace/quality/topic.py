@@ -138,7 +138,7 @@ def hourly_delays(records: DataFrame, late_after_s: int = 600) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set broken messages aside with their original bytes and a reason, and list them."""
+    """Split the topic into sound and broken messages, and list the broken ones with the reason."""
     records = Dataset(spark, data_dir).records()
     _, quarantined = quarantine_messages(records, new_folder(spark, "messages"))
     size = F.coalesce(F.length("msg_value"), F.lit(0)).cast("bigint")
@@ -146,21 +146,21 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which JSON keys producers really send, including those that decoding ignores."""
+    """Take stock of the JSON keys on the topic, to notice producers that left the schema."""
     return keys_in_use(Dataset(spark, data_dir).records())
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in each partition's offsets, to see whether messages were lost."""
+    """List the offsets that each partition skips, where messages may have been lost."""
     return offset_holes(Dataset(spark, data_dir).records())
 
 
 def topic_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which messages Bronze holds already, which disagree with it and which are backlog."""
+    """Sum up each partition's messages by whether Bronze has them, contradicts them or lags."""
     data = Dataset(spark, data_dir)
     return reconcile_with_bronze(data.records(), data.bronze())
 
 
 def ingest_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late readings reach the broker, to choose how long streams should wait."""
+    """Give each hour's delay from reading to broker, on which a lateness limit can be based."""
     return hourly_delays(Dataset(spark, data_dir).records())

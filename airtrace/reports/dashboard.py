@@ -93,27 +93,27 @@ def sample_per_country(silver: DataFrame, size: int = 200, seed: int = 0) -> Dat
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the dashboard's headline figures from Gold, per country and overall."""
+    """Roll Gold up to one row per country and one for the world."""
     return headline_figures(Dataset(spark, data_dir).gold())
 
 
 def live_map_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the map one current position per aircraft, with its age."""
+    """Say where each aircraft was last seen, how long ago, and whether that counts as live."""
     return current_positions(Dataset(spark, data_dir).bronze())
 
 
 def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the map's traffic heat layer at three zoom levels."""
+    """Count points in cells of 1, 1/4 and 1/16 degree, for a heat map that can be zoomed."""
     return density_grid(Dataset(spark, data_dir).points(*MEASURES))
 
 
 def altitude_band_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how speed rises with height: its distribution in each 1000 m band."""
+    """Describe the speeds flown in each kilometre of altitude."""
     return speed_by_altitude_band(Dataset(spark, data_dir).points("altitude_m", "speed_ms"))
 
 
 def dashboard_scatter_sample(
     spark: SparkSession, data_dir: str, size: int = 200, seed: int = 0
 ) -> DataFrame:
-    """Draw a weighted sample of readings per country for the altitude and speed scatter plot."""
+    """Pick few enough readings to plot, so that small countries show as well as large ones."""
     return sample_per_country(Dataset(spark, data_dir).silver(), size, seed)

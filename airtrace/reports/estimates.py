@@ -52,7 +52,7 @@ def measure_percentiles(silver: DataFrame, percents: Sequence[int] = (5, 50, 95,
 
 
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct aircraft per country and day, and over all days, from stored sketches."""
+    """Size each country's fleet per day, and under a null date over all days, from sketches."""
     points = Dataset(spark, data_dir).points()
     sketches = replace_layer(daily_fleet_sketches(points), new_folder(spark, "sketches"))
     estimate = F.hll_sketch_estimate("aircraft_sketch").alias("aircraft_estimate")
@@ -61,5 +61,5 @@ def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate altitude and speed percentiles per country over all history."""
+    """Give each country's typical and extreme altitudes and speeds, without sorting Silver."""
     return measure_percentiles(Dataset(spark, data_dir).silver())

@@ -99,22 +99,22 @@ def country_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_countries_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the five countries with the most air traffic."""
+    """Rank countries by their clean readings and keep the first five."""
     return top_countries(_silver_view(spark, data_dir))
 
 
 def highest_observations_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the five highest readings, with callsign, country and speed."""
+    """Rank clean readings by altitude and keep the first five."""
     return highest_observations(_silver_view(spark, data_dir))
 
 
 def speed_by_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the countries with more than five readings by mean speed."""
+    """Order countries from fast to slow, leaving out those with five readings or fewer."""
     return speed_by_country(_silver_view(spark, data_dir))
 
 
 def latest_silver_observations(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """Preview the ten newest clean readings."""
+    """Show the most recent Silver rows, as a quick check that data is flowing."""
     candidates = in_newest_seconds(keep_airborne(Dataset(spark, data_dir).bronze()), limit)
     return latest_observations(deduplicate(candidates), limit)
 
@@ -128,5 +128,5 @@ def corridor_observations(spark: SparkSession, data_dir: str, box: Box = CORRIDO
 
 
 def highest_aircraft_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five highest-flying distinct aircraft of every country."""
+    """Name each country's five aircraft that reached the greatest altitudes."""
     return highest_aircraft(Dataset(spark, data_dir).silver())

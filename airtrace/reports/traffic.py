@@ -97,16 +97,16 @@ def traffic_by_region_day(points: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def hourly_country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each country's traffic hour by hour."""
+    """Give one row per country and hour, to show who dominates when and what is changing."""
     return traffic_by_country_hour(Dataset(spark, data_dir).points())
 
 
 def active_fleet_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count active, newly seen and weekly active aircraft for each day."""
+    """Show how the fleet grows and how much of it flies, per day and over the past week."""
     return fleet_by_day(Dataset(spark, data_dir).bronze().where(is_point()))
 
 
 def region_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily traffic for every watched box at once."""
+    """Give each watched box's points, aircraft, mean speed and top altitude per day."""
     data = Dataset(spark, data_dir)
     return traffic_by_region_day(data.points(*MEASURES), data.regions())

@@ -214,19 +214,19 @@ class QualityStream(TableStream):
 
 
 def stream_region_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert per day for each aircraft seen flying inside a watched box."""
+    """Say who flew in which watched box on which day, and from when until when."""
     data = Dataset(spark, data_dir)
     job = RegionAlertStream(spark, new_folder(spark, "stream"), data.regions())
     return job.drain(decode_messages(data.record_stream()))
 
 
 def stream_signal_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when an aircraft at height falls silent, and record when it returns."""
+    """List the silences of over ten minutes that began above 5000 m, and when each ended."""
     observations = decode_messages(Dataset(spark, data_dir).record_stream())
     return SignalLossStream(spark, new_folder(spark, "stream")).drain(observations)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch throughput and the share of unusable messages in five-minute windows."""
+    """Classify the topic's messages per five minutes, so that a failing producer stands out."""
     records = Dataset(spark, data_dir).record_stream()
     return QualityStream(spark, new_folder(spark, "stream")).drain(records)

@@ -25,7 +25,7 @@ def serve_feed(
 
 
 def feed_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry raw responses through messages, Bronze, Silver and Gold into the serving table."""
+    """Run every stage on the landed responses and return what the dashboard would then read."""
     root = new_folder(spark, "lake")
     serving = track_table(spark, f"{root}/serving")
     serve_feed(

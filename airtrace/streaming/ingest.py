@@ -122,7 +122,7 @@ def _skip_backlog(
 
 
 def stream_messages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic from its start and append every message to Bronze."""
+    """Drain the whole topic into a new Bronze, one row per message."""
     root = new_folder(spark, "ingest")
     topic = Dataset(spark, data_dir).topic
     wait_for(start_consumer(spark, topic, f"{root}/bronze", f"{root}/checkpoint", "earliest"))
@@ -130,7 +130,7 @@ def stream_messages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_snapshots_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream landed responses into messages, and those messages into Bronze."""
+    """Drain the landed responses through a topic into a new Bronze, one row per state."""
     root = new_folder(spark, "ingest")
     snapshots_path, topic = Dataset(spark, data_dir).snapshots_path, FolderTopic(f"{root}/topic")
     relay_feed(spark, snapshots_path, topic, f"{root}/bronze", f"{root}/checkpoints")

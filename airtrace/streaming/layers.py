@@ -73,18 +73,18 @@ class TimelyStream(TableStream):
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep Silver current straight from the topic."""
+    """Drain the topic into a Silver that needs no Bronze and no rebuild."""
     observations = decode_messages(Dataset(spark, data_dir).record_stream())
     return SilverStream(spark, new_folder(spark, "stream")).drain(observations)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep Gold current as Bronze grows, without full rebuilds."""
+    """Drain Bronze into a Gold that is updated for the aircraft of each batch only."""
     observations = Dataset(spark, data_dir).bronze_stream()
     return GoldStream(spark, new_folder(spark, "stream")).drain(observations)
 
 
 def stream_dedup_with_late_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each timely clean reading once and divert untimely ones to a side table."""
+    """Drain the topic into a table of punctual clean readings that is never rewritten."""
     records = Dataset(spark, data_dir).record_stream()
     return TimelyStream(spark, new_folder(spark, "stream")).drain(records)

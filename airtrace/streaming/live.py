@@ -107,18 +107,18 @@ def _in_windows(points: DataFrame) -> DataFrame:
 
 
 def stream_live_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the live map's table of each aircraft's newest position from the topic."""
+    """Drain the topic into a table of where each aircraft was last seen."""
     observations = decode_messages(Dataset(spark, data_dir).record_stream())
     return PositionStream(spark, new_folder(spark, "stream")).drain(observations)
 
 
 def stream_country_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count traffic per country in sliding ten-minute windows, from the topic."""
+    """Drain the topic into ten-minute traffic figures per country, a new one every five minutes."""
     observations = decode_messages(Dataset(spark, data_dir).record_stream())
     return CountryWindowStream(spark, new_folder(spark, "stream")).drain(observations)
 
 
 def stream_flight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain the list of individual flights as Bronze grows."""
+    """Drain Bronze into a table of legs, which includes those still in the air."""
     observations = Dataset(spark, data_dir).bronze_stream()
     return FlightStream(spark, new_folder(spark, "stream")).drain(observations)

@@ -2,6 +2,7 @@
 
 import os
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -88,5 +89,8 @@ def test_the_map_export_and_the_ground_model(run, spark, tmp_path):
     assert "ground_probability" in spark.read.parquet(str(tmp_path / "scored")).columns
 
 
-def test_every_query_is_listed_with_its_purpose(run):
-    assert [line.split(": ")[0] for line in run("list").splitlines()] == list(catalog.queries())
+def test_every_query_is_listed_and_documented_with_its_purpose(run):
+    listed = dict(line.split(": ", 1) for line in run("list").splitlines())
+    assert list(listed) == list(catalog.queries())
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in listed if f"| `{name}` | {listed[name]} |" not in documented] == []
