@@ -7,7 +7,7 @@ from airtrace.dataset import Dataset
 from airtrace.functions.callsigns import is_known_callsign
 from airtrace.functions.clock import MINUTE_S, utc_date
 from airtrace.functions.geo import distance_between
-from airtrace.operators.joins import join_sliced
+from airtrace.operators.joins import crowded_keys, join_sliced
 from airtrace.operators.spatial import Axis, ground_axes, nearby_candidates
 from airtrace.schemas import PATH_KEY, READING_KEY
 from airtrace.scratch import materialize
@@ -77,10 +77,11 @@ def shared_callsign_overlaps(legs: DataFrame) -> DataFrame:
     under_way = spans.select(
         "callsign", F.explode(F.sequence(first, last)).alias("cell"), span.alias("earlier")
     )
+    keys = ["cell", "callsign"]
     earlier, later = F.col("earlier"), F.col("later")
     aircraft = earlier["aircraft_id"], later["aircraft_id"]
     return (
-        join_sliced(starts, under_way, ["cell", "callsign"])
+        join_sliced(starts, under_way, keys, crowded_keys(starts, keys))
         .where((earlier < later) & (later["started_at"] <= earlier["ended_at"]))
         .select(
             "callsign",

@@ -75,39 +75,56 @@ def join_lookup(
     """
     if can_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return join_sliced(facts, lookup, keys, how, _FACTS_PER_SLICE)
+    return join_sliced(facts, lookup, keys, crowded_keys(facts, keys, _FACTS_PER_SLICE), how)
+
+
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_slice: int = _RESIDENTS_PER_SLICE
+) -> DataFrame:
+    """For ``join_sliced``: the keys whose ``count`` of rows is more than one slice's worth.
+
+    The default size suits many-to-many joins.
+    """
+    return materialize(
+        rows.groupBy(_key_hash(keys))
+        .count()
+        .withColumn("_slices", F.ceil(F.col("count") / rows_per_slice))
+        .where(F.col("_slices") > 1)
+    )
 
 
 def join_sliced(
     residents: DataFrame,
     visitors: DataFrame,
     keys: Sequence[str],
+    crowded: DataFrame,
     how: str = "inner",
-    rows_per_slice: int = _RESIDENTS_PER_SLICE,
 ) -> DataFrame:
-    """Inner or left join that salts each key in proportion to how crowded it is.
+    """Inner or left join that salts the residents' ``crowded_keys``, and only those.
 
-    The residents of a crowded key are dealt into slices of about ``rows_per_slice`` and its
-    visitors go to every slice, so each match is found exactly once and none is dropped. The
-    default suits many-to-many joins. ``residents`` is read twice, and should be free of copies,
+    The residents of a crowded key are dealt into slices and its visitors go to every slice, so
+    each match is found exactly once and none is dropped. The residents should be free of copies,
     which would all land in one slice.
     """
-    fingerprint = F.xxhash64(*keys).alias("_key_hash")
-    crowded = materialize(
-        residents.groupBy(fingerprint)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-    )
     # The hints keep Spark from broadcasting an exploded side whose size it underestimates.
     if crowded.isEmpty():
         return residents.join(visitors.hint("merge"), list(keys), how)
 
+    # Slices are small in bytes and large in work, so adaptive execution must not pool them.
+    tasks = int(residents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def sliced(rows: DataFrame, slice_number: Column) -> DataFrame:
-        counted = join_lookup(rows.select("*", fingerprint), crowded, ["_key_hash"], "left")
-        return counted.select(*rows.columns, slice_number.alias("_slice"))
+        hashed = rows.select("*", _key_hash(keys))
+        counted = join_lookup(hashed, crowded.drop("count"), ["_key_hash"], "left")
+        numbered = counted.select(*rows.columns, slice_number.alias("_slice"))
+        return numbered.repartition(tasks, *keys, "_slice")
 
     slices = F.coalesce("_slices", F.lit(1))
     # Hashing the content, unlike drawing at random, sends a retried task's rows the same way.
     dealt = sliced(residents, F.pmod(F.xxhash64(*residents.columns), slices))
     repeated = sliced(visitors, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
     return dealt.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_key_hash")

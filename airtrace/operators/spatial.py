@@ -7,14 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.geo import in_box, to_cartesian
-from airtrace.operators.joins import MAX_BROADCAST_BYTES, join_lookup, join_sliced
+from airtrace.operators.joins import MAX_BROADCAST_BYTES, crowded_keys, join_lookup, join_sliced
 
 _BOX_EDGES = ("lat_min", "lat_max", "lon_min", "lon_max")
 _REGION_CELL_DEGREES = 4
 
-# Cell numbers repeat after this many cells on each axis but the first, so that all axes fit in
-# one 64-bit key. Cells that share a number lie far apart and the exact test separates them.
-_CELLS_PER_AXIS = 512
+# Cell numbers repeat after this many cells, so that five axes fit in one 64-bit key. Cells that
+# share a number lie far apart and the exact test separates them.
+_CELLS_ON_FIRST_AXIS = 2**26
+_CELLS_PER_AXIS = 2**9
+
+# Testing this many pairs costs about as much as the further copies that finer cells need.
+_TOLERABLE_PAIRS_PER_ROW = 200
+_CELL_SHRINKS = (1, 2, 4)
 
 
 def box_holds(position: Column) -> Column:
@@ -80,13 +85,21 @@ def nearby_candidates(rows: DataFrame, others: DataFrame, axes: Sequence[Axis])
     """Structs ``a`` from ``rows`` and ``b`` from ``others`` that may be near on up to five axes.
 
     Every ``b`` within reach of an ``a`` appears with it exactly once. So do some that merely
-    share a cell, which the caller's exact test removes. ``others`` is read twice.
+    share a cell, which the caller's exact test removes. Where crowding would make those too
+    many, the cells are halved. ``others`` is read several times, so it should be stored.
     """
-    residents = others.select(
-        _cell_key([F.floor(axis.value / axis.cell_size) for axis in axes]),
-        F.struct("*").alias("b"),
-    )
-    return join_sliced(residents, _in_cells_within_reach(rows, axes), ["_cell"]).select("a", "b")
+    for shrink in _CELL_SHRINKS:
+        grid = [axis._replace(cell_size=axis.cell_size / shrink) for axis in axes]
+        residents = others.select(
+            _cell_key([F.floor(axis.value / axis.cell_size) for axis in grid]),
+            F.struct("*").alias("b"),
+        )
+        crowded = crowded_keys(residents, ["_cell"])
+        pairs = crowded.agg(F.sum(F.pow("count", 2))).first()[0]
+        if not pairs or pairs <= _TOLERABLE_PAIRS_PER_ROW * others.count():
+            break
+    visitors = _in_cells_within_reach(rows, grid)
+    return join_sliced(residents, visitors, ["_cell"], crowded).select("a", "b")
 
 
 def _region_cell(degrees: Column) -> Column:
@@ -120,7 +133,7 @@ def _in_cells_within_reach(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
 
 
 def _cell_key(numbers: Sequence[Column]) -> Column:
-    key = numbers[0]
+    key = F.pmod(numbers[0], F.lit(_CELLS_ON_FIRST_AXIS))
     for number in numbers[1:]:
         key = key * _CELLS_PER_AXIS + F.pmod(number, F.lit(_CELLS_PER_AXIS))
     return key.alias("_cell")

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from airtrace import catalog
 from airtrace.dataset import Dataset
+from airtrace.flights.encounters import close_encounters
 from airtrace.operators.components import connected_components
-from airtrace.operators.joins import join_lookup, join_sliced, probably_matching
+from airtrace.operators.joins import crowded_keys, join_lookup, join_sliced, probably_matching
 from airtrace.operators.quantiles import percentile_rank, upper_middle_rank, values_at_ranks
 from airtrace.operators.ranking import top_per_group
 from airtrace.operators.regression import fit_linear
 from airtrace.operators.sequences import with_predecessor
 from airtrace.operators.spatial import Axis, ground_axes, join_regions, nearby_candidates
 from airtrace.quality.topic import reconcile_with_bronze
-from tests.building import at, distance_m, frame
+from tests.building import Reading, at, distance_m, frame, write_dataset
 from tests.comparing import assert_matches_sql, assert_same_rows, groups_linked_by, select
 
 
@@ -90,11 +91,14 @@ def test_the_topic_can_be_reconciled_with_too_many_keys_to_broadcast(spark, awkw
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_crowded_cells_are_sliced_without_losing_or_repeating_a_pair(spark, how):
+@pytest.mark.parametrize("few_enough", [True, False])
+def test_crowded_cells_are_sliced_without_losing_a_pair(spark, monkeypatch, how, few_enough):
+    monkeypatch.setattr("airtrace.operators.joins.can_broadcast", lambda *_: few_enough)
     cell = F.when(F.col("id") < 80, 0).otherwise(F.col("id") % 9).alias("cell")
     residents = spark.range(120).select(cell, F.col("id").alias("resident"))
     visitors = spark.range(40, 130).select(cell, F.col("id").alias("visitor")).where("cell <> 3")
-    sliced = join_sliced(residents, visitors, ["cell"], how, rows_per_slice=7)
+    crowded = crowded_keys(residents, ["cell"], rows_per_slice=7)
+    sliced = join_sliced(residents, visitors, ["cell"], crowded, how)
     assert_same_rows(sliced.collect(), residents.join(visitors, "cell", how).collect())
 
 
@@ -121,6 +125,23 @@ def test_every_nearby_pair_is_a_candidate_exactly_once(spark):
     assert set(found.values()) == {1}
 
 
+def test_encounters_in_a_crowd_are_all_found(spark, tmp_path):
+    rng = random.Random(5)
+    crowd = [
+        Reading(
+            f"{n:06x}",
+            lon=-70 + rng.random() / 5,
+            lat=-33 + rng.random() / 5,
+            altitude_m=rng.uniform(100, 2_900),
+            observed_at=4_102_444_000 + rng.randrange(60),
+        )
+        for n in range(3_000)
+    ]
+    data_dir = write_dataset(tmp_path, crowd)
+    found = close_encounters(spark, data_dir)
+    assert assert_matches_sql(found, data_dir, catalog.sql_for("close_encounters")) > 10_000
+
+
 @pytest.mark.parametrize(("name", "edges_per_task"), [(int, 150), (str, 150), (str, 10_000)])
 def test_components_of_chains_hubs_and_lone_nodes(spark, name, edges_per_task):
     rng = random.Random(4)
