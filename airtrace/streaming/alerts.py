@@ -69,18 +69,12 @@ class RegionAlertStream(TableStream):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        points = stream.where(is_point()).select(*READING_KEY, "lat", "lon")
-        time = F.col("observed_at")
-        return join_regions(points, self.regions).select(
-            "region_id",
-            "aircraft_id",
-            observed_date(),
-            time.alias("first_at"),
-            time.alias("last_at"),
-        )
+        return stream.where(is_point()).select(*READING_KEY, "lat", "lon", observed_date())
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        seen = store(self._widest_spans(batch))
+        time = F.col("observed_at")
+        inside = join_regions(batch, self.regions).withColumns({"first_at": time, "last_at": time})
+        seen = store(self._widest_spans(inside))
         names = self.regions.select("region_id", "region_name")
 
         def widen(stored: DataFrame) -> DataFrame:

@@ -14,7 +14,12 @@ from airtrace.schemas import OBSERVATION, RECORD, SNAPSHOT
 from airtrace.scratch import materialize
 from airtrace.sources.layers import read_layer
 from airtrace.sources.topics import FolderTopic
-from airtrace.streaming.alerts import QualityStream, RegionAlertStream, SignalLossStream
+from airtrace.streaming.alerts import (
+    QualityStream,
+    RegionAlertStream,
+    SignalLossStream,
+    stream_region_alerts,
+)
 from airtrace.streaming.ingest import relay_feed, start_consumer, start_producer
 from airtrace.streaming.layers import GoldStream, SilverStream, TimelyStream
 from airtrace.streaming.live import CountryWindowStream, FlightStream, PositionStream
@@ -97,6 +102,12 @@ def test_timely_keys_appear_once_and_the_rest_go_to_the_side_table(finished, awk
     assert_same_rows(job.untimely.read().select("msg_partition", "msg_offset").collect(), others)
 
 
+def test_alerts_work_with_too_many_boxes_to_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("airtrace.operators.joins.can_broadcast", lambda *_: False)
+    alerts = stream_region_alerts(spark, awkward_dir)
+    assert_matches_sql(alerts, awkward_dir, catalog.sql_for("stream_region_alerts"))
+
+
 def test_an_alert_is_raised_by_the_clock_then_closed_then_withdrawn(spark, tmp_path):
     job = SignalLossStream(spark, str(tmp_path))
 
