@@ -17,32 +17,43 @@ from pyspark.sql import functions as F
 from airtrace.operators.joins import join_lookup
 from airtrace.operators.kernels import ship_with_tasks
 from airtrace.schemas import BIGINT, schema
-from airtrace.scratch import materialize, temporary_tables
+from airtrace.scratch import Store, materialize, store_counted, temporary_tables
 
 ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 250_000
 
+_FIRST_PASS_TASKS = 8
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, keep: Store = materialize
+) -> DataFrame:
     """``node`` and ``component`` for every end of the undirected edges ``src`` to ``dst``.
 
     Nodes are non-null numbers or text, and a component is named by any one of its nodes. An
-    edge from a node to itself makes a lone node appear. The result is stored.
+    edge from a node to itself makes a lone node appear. ``keep`` stores the result.
+
+    The first pass runs across tasks however small the graph is. Only what contraction leaves
+    over, at most ``edges_per_task`` edges, is finished by a single task.
     """
     with temporary_tables(edges.sparkSession) as store:
-        remaining = store(edges.select("src", "dst"))
+        remaining, count = store_counted(store, edges.select("src", "dst"))
         passes: list[DataFrame] = []
-        while (tasks := math.ceil(remaining.count() / edges_per_task)) > 1:
+        while count or not passes:
+            tasks = max(math.ceil(count / edges_per_task), 1 if passes else _FIRST_PASS_TASKS)
             passes.append(store(_merge_neighbours(remaining, tasks, seed=len(passes))))
-            remaining = store(_contract(remaining, passes[-1]))
-        labels = _merge_neighbours(remaining, tasks=1, seed=len(passes))
-        for earlier in reversed(passes):
-            later = store(labels).toDF("component", "final")
-            labels = join_lookup(earlier, later, ["component"], "left").select(
+            if tasks == 1:
+                break
+            remaining, count = store_counted(store, _contract(remaining, passes[-1]))
+        labels = passes.pop()
+        while passes:
+            later = labels.toDF("component", "final")
+            labels = join_lookup(passes.pop(), later, ["component"], "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        return materialize(labels)
+            labels = store(labels) if passes else labels
+        return keep(labels)
 
 
 def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:

@@ -54,10 +54,11 @@ def probably_matching(rows: DataFrame, scope: DataFrame) -> DataFrame:
 
 
 def can_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Measure a table of numbers and text, and tell whether it is small enough to broadcast."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    """Measure a table of scalars and lists of numbers: is it small enough to broadcast?"""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lists = [16 + 8 * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
     fixed_width = F.lit(8 * (len(rows.columns) + 1))
-    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_width)
+    width = sum((F.zeroifnull(varying) for varying in (*texts, *lists)), fixed_width)
     return (rows.agg(F.sum(width)).first()[0] or 0) <= max_bytes
 
 
@@ -68,7 +69,7 @@ def join_lookup(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner or left join of facts with hot keys to a lookup of numbers and text.
+    """Inner or left join of facts with hot keys to a lookup that ``can_broadcast`` measures.
 
     The lookup is measured first, so it should be stored or cheap to compute. A small one is
     broadcast; a large one is joined with the hot keys sliced.
@@ -78,6 +79,14 @@ def join_lookup(
     return join_sliced(facts, lookup, keys, crowded_keys(facts, keys, _FACTS_PER_SLICE), how)
 
 
+def join_selective(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``join_lookup`` for facts of which most have no match: those are not shuffled."""
+    if can_broadcast(lookup, 8 * _FILTER_WORDS):
+        return facts.join(F.broadcast(lookup), list(keys))
+    likely = probably_matching(facts, lookup.select(*keys))
+    return join_sliced(likely, lookup, keys, crowded_keys(likely, keys, _FACTS_PER_SLICE))
+
+
 def crowded_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_slice: int = _RESIDENTS_PER_SLICE
 ) -> DataFrame:

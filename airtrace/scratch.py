@@ -51,6 +51,12 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
+def store_counted(store: Store, rows: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows and their number, which the files' footers tell."""
+    stored = store(rows)
+    return stored, stored.count()
+
+
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
