@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.operators.kernels import ship_with_tasks
+from airtrace.operators.ranking import first_per_group
 from airtrace.scratch import Store
 
 ship_with_tasks(__name__)
@@ -23,6 +24,7 @@ def labelled_sample(
     """``doc_id``, ``text`` and ``label`` of at most ``max_documents`` documents, chosen by hash.
 
     Labels other than 0 and 1, contradicting labels and labels of absent documents are ignored.
+    Of rows that share an id, the least text counts.
     """
     agreed = (
         labels.where(F.col("label").isin(0, 1))
@@ -33,7 +35,8 @@ def labelled_sample(
     )
     chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.join(F.broadcast(store(chosen.select("doc_id", "label"))), "doc_id")
+    labelled = texts.join(F.broadcast(store(chosen.select("doc_id", "label"))), "doc_id")
+    return first_per_group(labelled, ["doc_id"], [F.col("text")])
 
 
 @dataclass(frozen=True)

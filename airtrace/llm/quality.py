@@ -24,10 +24,10 @@ ship_with_tasks(__name__)
 MAX_TRAINING_DOCUMENTS = 20_000
 THRESHOLD = 0.3
 
-_CHUNK_BYTES = 1024
+_CHUNK_BYTES = 256
 _DICTIONARY_BYTES = 110 * 1024
-_DICTIONARY_CHUNKS = 4000
-_CHUNKS_PER_TEXT = 4
+_DICTIONARY_CHUNKS = 8000
+_CHUNKS_PER_TEXT = 8
 _LEVEL = 3
 # The magic number, frame header and block header around every compressed chunk.
 _FRAME_BYTES = 9
@@ -101,13 +101,11 @@ def _build_dictionaries(examples: DataFrame) -> tuple[bytes, bytes]:
 
 
 def _dictionary(chunks: list[bytes]) -> bytes:
-    """Chunks that fit are the dictionary as they are; otherwise the most useful parts are."""
-    if sum(map(len, chunks)) <= _DICTIONARY_BYTES:
+    """The most useful tenth of the chunks, or all if they are too few to choose from."""
+    size = min(sum(map(len, chunks)) // 10, _DICTIONARY_BYTES)
+    if size <= _CHUNK_BYTES:
         return b"".join(chunks)
-    trained = zstandard.train_dictionary(
-        _DICTIONARY_BYTES, chunks, k=200, d=8, level=_LEVEL, dict_id=1
-    )
-    return trained.as_bytes()
+    return zstandard.train_dictionary(size, chunks, k=64, d=6, level=_LEVEL, dict_id=1).as_bytes()
 
 
 def _measure(dictionaries: tuple[bytes, bytes], texts: pa.Array) -> np.ndarray:
