@@ -65,9 +65,8 @@ def remove_repeated_passages(
     """
     rows = _cut_repeats(documents, min_words, minhash)
     is_left = (F.col("removed_words") == 0) | F.col("text").rlike(WORD)
-    shortened = F.col("row").withField("text", F.col("text"))
-    # Spark would push a filter down, and so cut every text twice; a generator stays in place.
-    return rows.select(F.inline(F.when(is_left, F.array(shortened))))
+    shortened = F.col("row").withField("text", F.col("text")).alias("row")
+    return rows.where(is_left).select(shortened).select("row.*")
 
 
 def _cut_repeats(documents: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
@@ -85,7 +84,9 @@ def _cut_repeats(documents: DataFrame, min_words: int, minhash: MinHash) -> Data
             .agg(*(F.collect_list(name).alias(f"{name}s") for name in ("line", "start", "end")))
         )
     affected = F.when(F.col("lines").isNotNull(), F.col("row.text"))
-    cut = F.arrow_udf(_cut_texts, _CUT_COLUMNS)(affected, "lines", "starts", "ends")
+    # Declared so, the function is not copied into a later filter and run twice on every text.
+    cut_once = F.arrow_udf(_cut_texts, _CUT_COLUMNS).asNondeterministic()
+    cut = cut_once(affected, "lines", "starts", "ends")
     return (
         join_lookup(rows, cuts, ["doc_id"], "left")
         .select("doc_id", "row", cut.alias("cut"))
