@@ -34,6 +34,10 @@ _PREFIX_MARK = "*"
 # A toxic term is taken to be this many times likelier in toxic text, and so rare among all terms.
 _TOXIC_LIFT = 100
 _TOXIC_TERM_ODDS = 1e-3
+# Hits count per page, so that chance hits do not add up in a long text; and words are added to
+# every text, so that one hit is not a high density in a short one.
+_PAGE_WORDS = 1000
+_PRIOR_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -152,7 +156,7 @@ def _weigh(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 def _measure(
     decoder: Deobfuscator, terms: pa.Array, weights: np.ndarray, folds: np.ndarray, texts: pa.Array
 ) -> np.ndarray:
-    """The number and density of each text's hits, under the row of ``weights`` for its fold."""
+    """Each text's hits per page and per word, under the row of ``weights`` for its fold."""
     words, indices, offsets = decoder.decode(texts).words()
     letters, padded = pc.utf8_length(words).to_numpy(), np.pad(weights, ((0, 0), (0, 1)))
 
@@ -168,4 +172,5 @@ def _measure(
     places = np.flatnonzero(of_word.any(axis=0)[indices])
     rows = offsets.searchsorted(places, side="right") - 1
     hits = np.bincount(rows, of_word[folds[rows], indices[places]], len(texts))
-    return np.column_stack([np.log1p(hits), np.sqrt(hits / (np.diff(offsets) + 100))])
+    pages, sizes = 1 + np.diff(offsets) / _PAGE_WORDS, np.diff(offsets) + _PRIOR_WORDS
+    return np.column_stack([np.log1p(hits / pages), np.sqrt(hits / sizes)])
