@@ -205,11 +205,18 @@ ODD_PAYLOADS = {
     '{"states": "none"}': "unreadable",
     '{"states": [["abc123"], 3]}': "unreadable",
     '{"states": [["abc123"], null]}': "unreadable",
+    '{"states": [["abc123"]]}<html>502</html>': "unreadable",
+    '{"states": [["abc123"]]}{"states": [["a': "unreadable",
+    '{"states": [["abc123"]]}, {}': "unreadable",
+    '{"states": [["abc123"]]}]}': "unreadable",
+    "{'states': [['abc123']]}": "unreadable",
+    "null": "unreadable",
     "{}": "clear_sky",
     '{"states": null}': "clear_sky",
     '{"states": []}': "clear_sky",
     '{"States": [["abc123"]]}': "clear_sky",
     '{"states": [[], ["abc123"]]}': "published",
+    ' {"states": [["abc123", "A", ", true", {"a": 1, "a": 2}, 2, 3, 4, 5, true]]}\n': "published",
     '{"states": [["abc123", "A", "B", 1, 2, true, [1], "ground", "true", "3D"]]}': "published",
 }
 REGIONS = [

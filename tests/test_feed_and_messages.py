@@ -6,7 +6,7 @@ import sys
 from pyspark.sql import functions as F
 
 from airtrace.functions.callsigns import clean_callsign
-from airtrace.operators.feed import poll_outcomes, to_observations
+from airtrace.operators.feed import poll_outcomes, to_flagged_observations, to_observations
 from airtrace.operators.messages import decode_messages, encode_messages
 from airtrace.plans.producer import snapshots_to_messages
 from airtrace.quality.topic import quarantine_messages
@@ -42,7 +42,10 @@ def test_every_poll_gets_an_outcome(spark):
     snapshots = frame(spark, [(n, 0, *case[:2]) for n, case in enumerate(cases)], SNAPSHOT)
     log = poll_outcomes(snapshots).orderBy("snapshot_id").collect()
     assert [row.outcome for row in log] == [outcome for *_, outcome in cases]
-    assert sum(row.state_count for row in log) == to_observations(snapshots).count() == 3
+    assert sum(row.state_count for row in log) == to_observations(snapshots).count() == 4
+    flagged = to_flagged_observations(snapshots).orderBy("snapshot_id", "state_index").collect()
+    assert_same_rows([row[2:-1] for row in flagged], to_observations(snapshots).collect())
+    assert [row.on_ground for row in flagged] == [None, None, True, None]
 
 
 def test_states_are_read_by_position(spark):
