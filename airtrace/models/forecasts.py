@@ -1,5 +1,8 @@
 """Forecasts, each trained on history and shown against the newest week that it never saw."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,10 @@ from airtrace.operators.spatial import join_regions
 from airtrace.schemas import PATH_KEY, READING_KEY
 from airtrace.scratch import materialize
 
+# A day with less than this share of a typical day's points was not quiet, but not fully collected.
+_ORDINARY_SHARE = 0.25
+_ROUNDING_ERROR = 1e-9
+
 
 def predict_next_positions(bronze: DataFrame, max_gap_s: int = 300) -> DataFrame:
     """Predict each point of the newest week from the two before it on its path.
@@ -24,7 +31,7 @@ def predict_next_positions(bronze: DataFrame, max_gap_s: int = 300) -> DataFrame
     dead reckoning by its two reported speeds, used and trained only where those agree roughly
     with the distance just flown, so that sensor faults neither teach nor mislead the model.
     """
-    cut = _first_test_day(_days_with_points(bronze)) * DAY_S
+    cut = _first_test_day(_points_per_day(bronze)) * DAY_S
     time = F.col("observed_at")
     training = _moves(bronze.where(time < cut), max_gap_s)
     targets = _moves(bronze.where(time >= cut - 2 * max_gap_s), max_gap_s).where(time >= cut)
@@ -48,20 +55,19 @@ def predict_next_positions(bronze: DataFrame, max_gap_s: int = 300) -> DataFrame
     ).select(*READING_KEY, "lat", "lon", lat.alias("predicted_lat"), lon.alias("predicted_lon"))
 
 
-def forecast_region_hours(
-    bronze: DataFrame, regions: DataFrame, history_weeks: int = 8
-) -> DataFrame:
+def forecast_region_hours(bronze: DataFrame, regions: DataFrame) -> DataFrame:
     """Actual and predicted aircraft in every box and hour of the newest week.
 
     The prediction blends a box's past means: overall, and for the same part of the day, hour,
     weekday and hour of the week. The blend is learned by predicting each past week from the
     others, so it leans on fine patterns only as far as the traffic is dense enough to show
-    them. Days on which nothing at all was collected are not taken for quiet days.
+    them. All history counts, however old. A day weighs by how much of it was collected, so
+    neither an outage nor the stray readings of a broken clock are taken for quiet days.
     """
-    days = _days_with_points(bronze)
+    days = _points_per_day(bronze)
     cut = _first_test_day(days)
-    history = [day for day in days if cut - history_weeks * WEEK_DAYS <= day < cut]
-    calendar = [*history, *range(cut, cut + WEEK_DAYS)] if days else []
+    history = _day_weights({day: points for day, points in days.items() if day < cut})
+    calendar = history | dict.fromkeys(range(cut, cut + WEEK_DAYS), 0.0) if days else {}
     hours = _region_hours(bronze, regions, calendar)
 
     hour = F.col("hour_start") % DAY_S / HOUR_S
@@ -71,7 +77,6 @@ def forecast_region_hours(
         "watch": F.floor(hour / 4),
         "weekday": F.pmod(day, F.lit(WEEK_DAYS)),
         "week": F.floor((day - cut) / WEEK_DAYS),
-        "seen": F.when(day < cut, F.col("actual_aircraft")),
     }
     means = {
         "overall": _mean_of_other_weeks(),
@@ -87,21 +92,28 @@ def forecast_region_hours(
     scaled_to_weekday = base * F.try_divide(F.col("by_weekday"), overall)
     alternatives = (overall, F.col("by_watch"), scaled_to_weekday, F.col("by_week_hour"))
     correction = fit_linear(
-        profiled.dropna(subset=["seen", "by_hour"]),
-        F.col("seen") - base,
+        profiled.dropna(subset="by_hour"),
+        F.col("actual_aircraft") - base,
         [F.coalesce(mean - base, F.lit(0.0)) for mean in alternatives],
+        F.col("weight"),
     )
     predicted = F.greatest(base + correction, F.lit(0.0)).alias("predicted_aircraft")
-    return profiled.where(day >= cut).select(*hours.columns, predicted)
+    return profiled.where(day >= cut).select(*hours.drop("weight").columns, predicted)
+
+
+def _points_per_day(bronze: DataFrame) -> dict[int, int]:
+    """Roughly the distinct points of each epoch day that has any; there are under 50,000 days."""
+    days = bronze.where(is_point()).groupBy(epoch_day(F.col("observed_at")))
+    return dict(days.agg(F.approx_count_distinct(F.xxhash64(*READING_KEY), 0.1)).collect())
 
 
-def _days_with_points(bronze: DataFrame) -> list[int]:
-    """The epoch days that have points, of which there are fewer than 50,000."""
-    days = bronze.where(is_point()).select(epoch_day(F.col("observed_at"))).distinct()
-    return sorted(row[0] for row in days.collect())
+def _day_weights(points: dict[int, int]) -> dict[int, float]:
+    """1 for a day with an ordinary share of the points of the day that a typical point lies on."""
+    typical = sum(count**2 for count in points.values()) / max(sum(points.values()), 1)
+    return {day: min(1.0, count / (_ORDINARY_SHARE * typical)) for day, count in points.items()}
 
 
-def _first_test_day(days: list[int]) -> int:
+def _first_test_day(days: Iterable[int]) -> int:
     return max(days, default=0) - WEEK_DAYS + 1
 
 
@@ -126,19 +138,19 @@ def _moves(bronze: DataFrame, max_gap_s: int) -> DataFrame:
     return measured.withColumn("reckoned_m", F.col("step_m") * F.col("ahead_s") / F.col("step_s"))
 
 
-def _region_hours(bronze: DataFrame, regions: DataFrame, days: list[int]) -> DataFrame:
-    """Distinct aircraft for every box and every hour of the given days, empty hours included."""
-    recent = bronze.where(F.col("observed_at") >= min(days, default=0) * DAY_S)
+def _region_hours(bronze: DataFrame, regions: DataFrame, weights: dict[int, float]) -> DataFrame:
+    """Distinct aircraft for every box and every hour of the weighted days, empty hours included."""
     counts = (
-        join_regions(to_points(recent, (*READING_KEY, "lat", "lon")), regions)
+        join_regions(to_points(bronze, (*READING_KEY, "lat", "lon")), regions)
         .groupBy("region_id", floor_to(F.col("observed_at"), HOUR_S).alias("hour_start"))
         .agg(F.count_distinct("aircraft_id").alias("actual_aircraft"))
     )
-    midnight = F.col("day") * DAY_S
+    days = F.from_json(F.lit(json.dumps(weights)), "map<string,double>")
+    midnight = F.col("day").cast("bigint") * DAY_S
     hours_of_day = F.sequence(midnight, midnight + DAY_S - 1, F.lit(HOUR_S))
     return (
-        regions.select("region_id", F.explode(F.lit(days).cast("array<bigint>")).alias("day"))
-        .select("region_id", F.explode(hours_of_day).alias("hour_start"))
+        regions.select("region_id", F.explode(days).alias("day", "weight"))
+        .select("region_id", "weight", F.explode(hours_of_day).alias("hour_start"))
         .join(counts, ["region_id", "hour_start"], "left")
         .fillna(0, "actual_aircraft")
     )
@@ -147,10 +159,11 @@ def _region_hours(bronze: DataFrame, regions: DataFrame, days: list[int]) -> Dat
 def _mean_of_other_weeks(*season: str) -> Column:
     every_week = Window.partitionBy("region_id", *season)
     own_week = Window.partitionBy("region_id", *season, "week")
-    total, count = F.sum(F.coalesce("seen", F.lit(0))), F.count("seen")
-    return F.try_divide(
-        total.over(every_week) - total.over(own_week), count.over(every_week) - count.over(own_week)
+    total, weight = (
+        F.sum(value).over(every_week) - F.sum(value).over(own_week)
+        for value in (F.col("weight") * F.col("actual_aircraft"), F.col("weight"))
     )
+    return F.when(weight > _ROUNDING_ERROR, total / weight)
 
 
 def next_position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

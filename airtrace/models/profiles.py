@@ -5,7 +5,6 @@ same clusters on every run and can only improve on simply grouping by height. Ea
 one aggregation that returns a row per cluster.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -17,21 +16,20 @@ from airtrace.operators.quantiles import percentile_rank, values_at_ranks
 from airtrace.schemas import TRACK_KEY
 from airtrace.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 FEATURES = ("max_altitude_m", "avg_speed_ms")
 
 Centre = Sequence[float]
 
 
-def cluster_profiles(
-    points: DataFrame, clusters: int = 5, tolerance: float = 0.02, max_iterations: int = 200
-) -> DataFrame:
+def cluster_profiles(points: DataFrame, clusters: int = 5, tolerance: float = 0.02) -> DataFrame:
     """Every track with its nearest centre. Clusters are numbered from low to high.
 
     Distances, and the ``tolerance`` between a centre and its members' mean, are in standard
-    deviations. There are fewer clusters only if there are fewer distinct tracks.
+    deviations. There are fewer clusters only if there are fewer distinct tracks. Every iteration
+    that does not settle lowers the total distance, so the iterations end without any limit.
     """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
     tracks = materialize(
         points.groupBy(*TRACK_KEY).agg(
             F.max("altitude_m").alias("max_altitude_m"), F.avg("speed_ms").alias("avg_speed_ms")
@@ -42,13 +40,10 @@ def cluster_profiles(
     ).first()
     scales = [1 / spread if spread else 0.0 for spread in spreads]
     centres = _altitude_group_means(tracks, clusters) or [(0.0, 0.0)]
-    for _ in range(max_iterations):
-        moved, shift = _next_centres(tracks, centres, scales, clusters)
-        if shift <= tolerance:
-            break
+    moved, shift = _next_centres(tracks, centres, scales, clusters)
+    while shift > tolerance:
         centres = moved
-    else:
-        log.warning("Flight profiles were still moving after %d iterations", max_iterations)
+        moved, shift = _next_centres(tracks, centres, scales, clusters)
     centre = F.lit([list(centre) for centre in centres])[F.col("cluster_id")]
     return tracks.withColumn("cluster_id", _nearest(centres, scales)["cluster_id"]).withColumns(
         {"centre_altitude_m": centre[0], "centre_speed_ms": centre[1]}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.geo import to_cartesian, to_lat_lon
-from airtrace.functions.readings import MAX_SPEED_MS, POSITION_SLACK_M, reach_m
+from airtrace.functions.readings import MAX_ALTITUDE_M, MAX_SPEED_MS, POSITION_SLACK_M, reach_m
 from airtrace.operators.kernels import map_paths, ship_with_tasks
 from airtrace.operators.sequences import day_window, is_own_day, with_day_margins
 from airtrace.schemas import DOUBLE, MEASURES, PATH_KEY, extended
@@ -26,9 +26,6 @@ _GROUND_AXES = ("x", "y", "z")
 _WITNESS_OFFSETS = (1, 2, -1, -2)
 _HEIGHT_SLACK_M = 150.0
 
-# An overflow in one path would spoil all the others that are solved with it.
-_HEIGHT_CEILING_M = 1e6
-
 # Variance that velocity gains per second, in m²/s³: in steady flight, and as a first guess.
 _CALM_DRIFT = 0.02
 _INITIAL_DRIFT = 1.0
@@ -46,8 +43,10 @@ def smooth_paths(
 ) -> DataFrame:
     """One estimate per point, with flags for a position or altitude that was rejected.
 
-    Nothing is inferred across a gap of more than ``max_gap_s`` or an impossible move. Velocities
-    are null where a stretch has fewer than two usable readings.
+    Nothing is inferred across a gap of more than ``max_gap_s`` or an impossible move. A height
+    above what any aircraft reaches is rejected and has no influence. What nothing supports is
+    null: a rejected height that its neighbours cannot replace, and a velocity that rests on fewer
+    than two usable readings or that no aircraft could fly.
     """
     screened = _screen(with_day_margins(points, 3 * max_gap_s, 3 * max_gap_s), max_gap_s)
     channels = (
@@ -77,6 +76,9 @@ def smooth_paths(
     phi, lam = F.radians("lat"), F.radians("lon")
     vx, vy, vz = (F.col(f"{axis}_rate") for axis in _GROUND_AXES)
     outwards = vx * F.cos(lam) + vy * F.sin(lam)
+    can_be_flown = F.sqrt(vx * vx + vy * vy + vz * vz) <= MAX_SPEED_MS
+    height = F.greatest("altitude_m", F.lit(0.0))
+    is_bridged = F.col("altitude_m_rate").isNotNull() & (height <= MAX_ALTITUDE_M)
     return (
         fitted.where(is_own_day())
         .withColumns({"lat": lat, "lon": lon})
@@ -85,9 +87,9 @@ def smooth_paths(
             "observed_at",
             "lon",
             "lat",
-            F.greatest("altitude_m", F.lit(0.0)).alias("altitude_m"),
-            (vy * F.cos(lam) - vx * F.sin(lam)).alias("east_ms"),
-            (vz * F.cos(phi) - outwards * F.sin(phi)).alias("north_ms"),
+            F.when(~F.col("altitude_rejected") | is_bridged, height).alias("altitude_m"),
+            F.when(can_be_flown, vy * F.cos(lam) - vx * F.sin(lam)).alias("east_ms"),
+            F.when(can_be_flown, vz * F.cos(phi) - outwards * F.sin(phi)).alias("north_ms"),
             F.col("altitude_m_rate").alias("climb_ms"),
             "position_rejected",
             "altitude_rejected",
@@ -107,7 +109,7 @@ def _screen(points: DataFrame, max_gap_s: int) -> DataFrame:
 
     def outvoted(agreements: list[Column]) -> Column:
         votes = [
-            F.when(gap <= max_gap_s, F.when(agrees, 1).otherwise(-1)).otherwise(0)
+            F.zeroifnull(F.when(gap <= max_gap_s, 2 * agrees.cast("int") - 1))
             for gap, agrees in zip(gaps, agreements)
         ]
         return sum(votes) < 0
@@ -125,15 +127,16 @@ def _screen(points: DataFrame, max_gap_s: int) -> DataFrame:
         ]
     )
     cartesian = dict(zip(_GROUND_AXES, to_cartesian(F.col("lat"), F.col("lon"))))
-    witnessed = points.withColumns(cartesian).withColumns(witnesses)
+    credible = F.when(F.col("altitude_m") <= MAX_ALTITUDE_M, F.col("altitude_m"))
+    witnessed = points.withColumns({**cartesian, "altitude_m": credible}).withColumns(witnesses)
     return witnessed.select(
         *PATH_KEY,
         "day",
         "observed_at",
         *_GROUND_AXES,
-        F.least("altitude_m", F.lit(_HEIGHT_CEILING_M)).alias("altitude_m"),
+        F.zeroifnull("altitude_m").alias("altitude_m"),
         (is_stale | is_jump).alias("position_rejected"),
-        is_spike.alias("altitude_rejected"),
+        (F.col("altitude_m").isNull() | is_spike).alias("altitude_rejected"),
     )
 
 

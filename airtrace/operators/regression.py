@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_linear(rows: DataFrame, target: Column, features: Sequence[Column]) -> Column:
+def fit_linear(
+    rows: DataFrame, target: Column, features: Sequence[Column], row_weight: Column | float = 1.0
+) -> Column:
     """The weighted sum of ``features`` that best predicts ``target``, as an expression.
 
     Spark sums the normal equations, so only a matrix of features by features comes back. No
     rows, or features that repeat one another, are no error: the smallest best weights are used.
     """
-    sums = [F.sum(a * b) for a in features for b in (*features, target)]
+    sums = [F.sum(a * b * row_weight) for a in features for b in (*features, target)]
     totals = np.array([total or 0.0 for total in rows.agg(*sums).first()])
     equations = totals.reshape(len(features), -1)
     weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]

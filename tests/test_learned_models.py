@@ -19,7 +19,7 @@ from airtrace.models.ground import (
 from airtrace.models.profiles import cluster_profiles, flight_profile_clusters
 from airtrace.operators.feed import to_flagged_observations
 from airtrace.schemas import REGION
-from tests.building import DAY, REGIONS, at, distance_m, flight, frame
+from tests.building import DAY, REGIONS, Reading, at, distance_m, flight, frame
 from tests.comparing import assert_same_rows, select
 
 
@@ -114,3 +114,21 @@ def test_a_weekly_timetable_is_learned_without_seeing_the_test_week(spark):
     rows = forecast_region_hours(frame(spark, usual + surprise), frame(spark, REGIONS[:1], REGION))
     misses = sorted(abs(row.actual_aircraft - row.predicted_aircraft) for row in rows.collect())
     assert misses == pytest.approx([0] * 167 + [9], abs=1e-6)
+
+
+def test_old_history_counts_after_a_long_pause_but_stray_clocks_do_not(spark):
+    days = [*range(28), *range(91, 98)]
+    traffic = [at(day * DAY, aircraft_id=str(n)) for day in days for n in range(40)]
+    strays = [Reading(observed_at=day * DAY + 7_200) for day in range(3)]
+    rows = forecast_region_hours(frame(spark, traffic + strays), frame(spark, REGIONS[:1], REGION))
+    busy = [row.predicted_aircraft for row in rows.collect() if row.actual_aircraft]
+    assert busy == pytest.approx([40] * 7, rel=0.03)
+
+
+def test_profiles_are_iterated_for_as_long_as_they_move(spark, monkeypatch):
+    shifts = [0.0] + [1.0] * 500
+    monkeypatch.setattr(
+        "airtrace.models.profiles._next_centres", lambda *_: ([(1.0, 1.0)], shifts.pop())
+    )
+    cluster_profiles(frame(spark, [at(0)]))
+    assert not shifts

@@ -77,13 +77,23 @@ def test_an_absurd_height_does_not_affect_other_paths(spark):
     assert heights == pytest.approx([row.altitude_m for row in sound])
 
 
+def test_an_impossible_height_is_flagged_and_replaced_only_from_neighbours(spark):
+    track = flight(at(0), 7)
+    track[2:5] = [row._replace(altitude_m=5e6) for row in track[2:5]]
+    *bridged, lone = smoothed(spark, [*track, at(5_000, altitude_m=5e6)])
+    assert [row.altitude_m for row in bridged] == pytest.approx([1e3] * 7)
+    assert [n for n, row in enumerate(bridged) if row.altitude_rejected] == [2, 3, 4]
+    assert lone.altitude_rejected and lone.altitude_m is None
+
+
 def test_smoothing_gives_one_sane_estimate_per_point(spark, data_dir):
     estimates = track_smoothing(spark, data_dir).collect()
     keys = select(data_dir, "SELECT aircraft_id, callsign, observed_at FROM $points")
     assert_same_rows([row[:3] for row in estimates], keys)
     for row in estimates:
-        assert abs(row.lat) <= 90 and abs(row.lon) <= 180 and -1e3 < row.altitude_m < 4e4
-        assert row.east_ms is None or np.hypot(row.east_ms, row.north_ms) < 1_500
+        assert abs(row.lat) <= 90 and abs(row.lon) <= 180
+        assert row.altitude_rejected if row.altitude_m is None else 0 <= row.altitude_m < 20_050
+        assert row.east_ms is None or np.hypot(row.east_ms, row.north_ms) <= 600
 
 
 def test_aircraft_that_cross_under_one_address_and_name_are_told_apart(spark):
