@@ -2,7 +2,6 @@
 
 Legs are built per UTC day and the pieces are then joined across midnight. A path has at most
 48 pieces a day, so even the busiest address brings only a short list into the second step.
-Days are independent in the first step, which lets a stream redo just the days that changed.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,26 +10,10 @@ from pyspark.sql import functions as F
 from airtrace.functions.clock import observed_date
 from airtrace.functions.geo import great_circle_m
 from airtrace.operators.sequences import so_far
-from airtrace.schemas import BIGINT, DATE, DOUBLE, PATH_KEY, STRING, schema
+from airtrace.schemas import PATH_KEY
 
 LEG_GAP_S = 1_800
 
-LEG_PIECE = schema(
-    aircraft_id=STRING,
-    callsign=STRING,
-    utc_date=DATE,
-    started_at=BIGINT,
-    ended_at=BIGINT,
-    start_lat=DOUBLE,
-    start_lon=DOUBLE,
-    end_lat=DOUBLE,
-    end_lon=DOUBLE,
-    sightings=BIGINT,
-    max_altitude_m=DOUBLE,
-    speed_sum=DOUBLE,
-    distance_m=DOUBLE,
-)
-
 
 def to_legs(points: DataFrame) -> DataFrame:
     """One row per leg, with its end points, size, top altitude, mean speed and length."""

@@ -6,14 +6,18 @@ partitioned by aircraft alone. Rows are ordered within one UTC day, where a key
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtrace.functions.clock import epoch_day
+from airtrace.functions.clock import HOUR_S, epoch_day, is_plausible_time
+from airtrace.functions.logic import any_of
 
 Aggregate = Callable[[str], Column]
 
+_RANGES_IN_A_FILTER = 32
+
 
 def with_day_margins(rows: DataFrame, look_back_s: int = 0, look_ahead_s: int = 0) -> DataFrame:
     """Add ``day``, lending rows near midnight to the neighbouring day as well.
@@ -137,6 +141,41 @@ def collapse_runs(
     )
 
 
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], max_gap_s: int, *aggregates: Column
+) -> DataFrame:
+    """Unite a key's spans, ``started_at`` to ``ended_at``, that overlap or nearly touch.
+
+    A key's spans are sorted in one task, so single points should be merged per day first.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("started_at")
+    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.coalesce(F.col("started_at") <= reached + max_gap_s, F.lit(False))
+    return (
+        spans.withColumn("_opened_at", F.when(~continues, F.col("started_at")))
+        .withColumn("started_at", F.max("_opened_at").over(in_order))
+        .groupBy(*keys, "started_at")
+        .agg(F.max("ended_at").alias("ended_at"), *aggregates)
+    )
+
+
+def may_overlap(spans: DataFrame, start: Column, end: Column) -> Column:
+    """A filter that holds wherever ``start`` to ``end`` touches a row of two time columns.
+
+    The spans are widened into a few ranges, by which Parquet can skip most of a table unread. A
+    null ``end`` always passes.
+    """
+    first, last = F.col("first"), F.col("last")
+    hour = F.when(is_plausible_time(first), F.floor(first / HOUR_S))
+    hourly = spans.toDF("first", "last").dropna().groupBy(hour, first < 0)
+    ranges = sorted(row[-2:] for row in hourly.agg(F.min(first), F.max(last)).collect())
+    reached = list(accumulate((high for _, high in ranges), max))
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: reached[at - 1] - ranges[at][0])
+    cuts = sorted({0, *by_gap[: _RANGES_IN_A_FILTER - 1], len(ranges)})
+    touches = ((start <= reached[b - 1]) & (end >= ranges[a][0]) for a, b in pairwise(cuts))
+    return any_of([end.isNull(), *touches])
+
+
 def with_predecessor(
     rows: DataFrame,
     keys: Sequence[str],

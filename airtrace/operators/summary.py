@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtrace.functions.clock import observed_date
 from airtrace.functions.means import mean_from_sums, remainder, thousandths, two_place_mean
-from airtrace.schemas import BIGINT, DATE, DOUBLE, STRING, TRACK_KEY, schema
+from airtrace.schemas import BIGINT, DATE, DOUBLE, STRING, TRACK, TRACK_KEY, extended, schema
 
 TRACK_DAY = schema(
     aircraft_id=STRING,
@@ -24,6 +24,7 @@ TRACK_DAY = schema(
     last_lat=DOUBLE,
     last_lon=DOUBLE,
 )
+TRACK_TOTAL = extended(TRACK, speed_thousandths=DOUBLE, speed_remainder=DOUBLE)
 
 _BEFORE_ALL_TIMES = -(2**63)
 
@@ -33,13 +34,14 @@ def recency(time: Column) -> Column:
     return F.coalesce(time, F.lit(_BEFORE_ALL_TIMES))
 
 
-def summarize_tracks(silver: DataFrame) -> DataFrame:
-    """Top altitude, mean speed, sightings and the last known position of every track."""
+def summarize_tracks(silver: DataFrame, *further: Column) -> DataFrame:
+    """Top altitude, mean speed, sightings, last position and ``further`` aggregates per track."""
     return silver.groupBy(*TRACK_KEY).agg(
         F.max("altitude_m").alias("max_altitude_m"),
         two_place_mean(F.col("speed_ms")).alias("avg_speed_ms"),
         F.count("*").alias("sightings"),
         *_last_seen("observed_at", "lat", "lon"),
+        *further,
     )
 
 
@@ -55,16 +57,25 @@ def summarize_track_days(silver: DataFrame) -> DataFrame:
     )
 
 
-def combine_track_days(track_days: DataFrame) -> DataFrame:
-    """The rows that ``summarize_tracks`` gives for the readings behind the subtotals."""
-    sightings = F.sum("sightings")
-    mean_speed = mean_from_sums(F.sum("speed_thousandths"), F.sum("speed_remainder"), sightings)
-    return track_days.groupBy(*TRACK_KEY).agg(
+def add_track_days(track_days: DataFrame) -> DataFrame:
+    """One subtotal per track and day from several that cover different readings."""
+    return track_days.groupBy(*TRACK_KEY, "utc_date").agg(*_added_up())
+
+
+def combine_track_days(subtotals: DataFrame) -> DataFrame:
+    """What ``summarize_tracks`` gives for the readings behind the subtotals, with its sums."""
+    sums = map(F.col, ("speed_thousandths", "speed_remainder", "sightings"))
+    totals = subtotals.groupBy(*TRACK_KEY).agg(*_added_up())
+    return totals.withColumn("avg_speed_ms", mean_from_sums(*sums)).select(*TRACK_TOTAL.names)
+
+
+def _added_up() -> list[Column]:
+    summed = ("speed_thousandths", "speed_remainder", "sightings")
+    return [
         F.max("max_altitude_m").alias("max_altitude_m"),
-        mean_speed.alias("avg_speed_ms"),
-        sightings.alias("sightings"),
+        *(F.sum(name).alias(name) for name in summed),
         *_last_seen("last_seen_at", "last_lat", "last_lon"),
-    )
+    ]
 
 
 def _last_seen(time: str, lat: str, lon: str) -> list[Column]:

@@ -1,117 +1,148 @@
 """Bringing stored layers up to date with new readings, with the outcome of a full rebuild.
 
-What has to be recomputed is always derived from the incoming readings, not from what they turn
-out to change. An update that stopped between two tables is therefore completed by repeating it.
+New readings are added to running totals. Only where a correction displaces a counted reading, or
+an earlier update stopped halfway, is anything counted again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
 from airtrace.functions.clock import observed_date
-from airtrace.operators.cleaning import deduplicate, to_silver
-from airtrace.operators.joins import join_null_safe, matching
+from airtrace.operators.cleaning import to_silver
+from airtrace.operators.joins import join_null_safe, matching, not_matching
 from airtrace.operators.merging import reading_changes, with_merge_action
 from airtrace.operators.messages import decode_messages
-from airtrace.operators.summary import TRACK_DAY, combine_track_days, summarize_track_days
-from airtrace.schemas import DATED_OBSERVATION, READING_KEY, TRACK_KEY
+from airtrace.operators.summary import (
+    TRACK_DAY,
+    TRACK_TOTAL,
+    add_track_days,
+    combine_track_days,
+    summarize_track_days,
+)
+from airtrace.schemas import READING_KEY, TRACK, TRACK_KEY
 from airtrace.scratch import Store, materialize, new_folder, temporary_tables
-from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, reading_table, track_table
+from airtrace.sources.journal import Journal
+from airtrace.sources.tables import BY_AIRCRAFT, BY_UTC_DATE, RevisedTable, reading_table
 
+AIRCRAFT_DAY = ("aircraft_id", "utc_date")
 
-def merge_into_silver(silver: PartitionedTable, observations: DataFrame, store: Store) -> DataFrame:
-    """Clean raw observations, merge them into Silver and return those that changed it.
 
-    Only the periods that they fall in are read. New readings are appended; a period is rewritten
-    only if one of its stored readings is displaced.
+def merge_into_silver(silver: RevisedTable, observations: DataFrame, store: Store) -> DataFrame:
+    """Clean raw observations, merge them into Silver and return those that changed it."""
+    incoming = to_silver(observations)
+    if silver.exists():
+        incoming.persist()
+    try:
+        return merge_readings(silver, incoming, store)
+    finally:
+        incoming.unpersist()
+
+
+def merge_readings(table: RevisedTable, incoming: DataFrame, store: Store) -> DataFrame:
+    """Store the deduplicated readings that are new or better, and return them with their action.
+
+    Only stored readings from around the same times are read, and only the changes are written.
     """
-    if not silver.exists():
-        silver.append(to_silver(observations))
-        return silver.read().withColumn("merge_action", F.lit("inserted"))
-    incoming = store(to_silver(observations))
-    changes = store(reading_changes(silver.read_around(incoming), incoming))
+    if not table.exists():
+        table.append(incoming)
+        return table.read().withColumn("merge_action", F.lit("inserted"))
+    changes = store(reading_changes(table.read_around(incoming), incoming))
     displaces = F.col("merge_action") == "updated"
-    silver.upsert(changes.where(displaces).drop("merge_action"))
-    silver.append(changes.where(~displaces))
+    table.upsert(changes.where(displaces))
+    table.append(changes.where(~displaces))
     return changes
 
 
-class ReadingLog:
-    """Clean readings by day, for jobs that recompute small parts of their history.
+@dataclass(frozen=True)
+class DigestChanges:
+    """What a batch means for results that span days.
 
-    A correction is appended beside the reading it displaces, and the two are told apart when
-    they are read. A batch thus writes no more than it brings, however late its readings are.
+    ``added`` digests only new readings, and adds to the stored results. The ``recounted``
+    aircraft have none of that: their results must be made anew from their whole ``history``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, DATED_OBSERVATION, READING_KEY, BY_UTC_DATE)
-
-    def replace(self, readings: DataFrame) -> DataFrame:
-        """Start again from deduplicated readings and return them as stored."""
-        self.table.replace(readings.select("*", observed_date()))
-        return self.table.read().drop("utc_date")
-
-    def add(self, incoming: DataFrame, parts: DataFrame, **labels: Column) -> DataFrame:
-        """Append deduplicated readings and return all that now count in the given parts.
-
-        ``parts`` has a ``utc_date`` and any further columns of the readings or of ``labels``.
-        It must cover ``incoming``, and both should be stored.
-        """
-        is_first = not self.table.exists()
-        self.table.append(incoming.select("*", observed_date()))
-        if is_first:
-            return incoming
-        return deduplicate(matching(self.table.read_around(parts).withColumns(labels), parts))
+    added: DataFrame
+    recounted: DataFrame
+    history: DataFrame
 
 
 @dataclass(frozen=True)
 class DailyDigest:
-    """A reading log together with a small digest of it per aircraft and day.
+    """Clean readings together with a small digest of them per aircraft and day.
 
-    A late correction can displace a reading that was already counted, and a maximum or a gap
-    cannot be subtracted again. With a digest only that aircraft's day is recomputed, and
-    results over its whole history come from the digest instead of from all its readings.
+    A maximum or a gap cannot be subtracted again when a correction displaces its reading. With
+    the digest, only that aircraft's day is read again, and not all its readings.
     """
 
-    readings: ReadingLog
-    digest: PartitionedTable
+    journal: Journal
+    readings: RevisedTable
+    digest: RevisedTable
     summarize_days: Callable[[DataFrame], DataFrame]
+    add_up: Callable[[DataFrame], DataFrame]
 
     def replace(self, readings: DataFrame) -> None:
         """Start again from deduplicated readings."""
-        self.digest.replace(self.summarize_days(self.readings.replace(readings)))
+        self.readings.replace(readings)
+        self.digest.replace(self.summarize_days(self.readings.read()))
 
-    def merge(self, incoming: DataFrame, store: Store) -> DataFrame:
-        """Merge deduplicated readings and return the ``aircraft_id`` values they concern."""
-        incoming = store(incoming)
-        days = store(incoming.select("aircraft_id", observed_date()).distinct())
-        self.digest.replace_groups(days, self.summarize_days(self.readings.add(incoming, days)))
-        return days.select("aircraft_id").distinct()
+    @contextmanager
+    def merging(self, incoming: DataFrame, store: Store) -> Iterator[DigestChanges]:
+        """Merge deduplicated readings; the block passes the changes on to further tables.
 
-    def days_of(self, aircraft: DataFrame) -> DataFrame:
-        """The whole digest of the given ``aircraft_id`` values."""
-        return matching(self.digest.read(), aircraft)
+        The days concerned are noted first. If the block does not end, the next merge cannot tell
+        which tables have counted them, and counts them again.
+        """
+        incoming = store(incoming)
+        days = incoming.select("aircraft_id", observed_date()).distinct()
+        with self.journal.resuming() as abandoned, self.journal.entry(days):
+            changes = merge_readings(self.readings, incoming, store).select("*", observed_date())
+            displaced = changes.where(F.col("merge_action") == "updated").select(*AIRCRAFT_DAY)
+            stale = reduce(DataFrame.union, abandoned, displaced)
+            stale = stale.limit(0) if stale.isEmpty() else store(stale.distinct())
+            added = store(self.summarize_days(not_matching(changes, stale)))
+            grown = self.add_up(self.digest.look_up(added).unionByName(added))
+            self.digest.replace_groups(
+                added.select(*AIRCRAFT_DAY).union(stale), grown.unionByName(self._recount(stale))
+            )
+            aircraft = stale.select("aircraft_id")
+            history = matching(self.digest.read(), aircraft)
+            yield DigestChanges(not_matching(added, aircraft), aircraft, history)
+
+    def _recount(self, days: DataFrame) -> DataFrame:
+        dates = [row.utc_date for row in days.select("utc_date").distinct().collect()]
+        readings = self.readings.read_partitions(dates).select("*", observed_date())
+        return self.summarize_days(matching(readings, days))
 
 
 class MaintainedGold:
-    """Silver readings, daily track subtotals and Gold, kept in step under one folder."""
+    """Silver, daily track subtotals and Gold, kept in step under one folder.
+
+    Gold's files also hold the sums behind its mean speeds, which ``gold`` does not show.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.gold = track_table(spark, f"{root}/gold")
-        track_days = PartitionedTable(
-            spark, f"{root}/track_days", TRACK_DAY, (*TRACK_KEY, "utc_date"), BY_UTC_DATE
+        self.gold, self._totals = (
+            RevisedTable(spark, f"{root}/gold", columns, ["aircraft_id"], BY_AIRCRAFT)
+            for columns in (TRACK, TRACK_TOTAL)
         )
         self._days = DailyDigest(
-            ReadingLog(spark, f"{root}/silver_log"), track_days, summarize_track_days
+            Journal(spark, root),
+            reading_table(spark, f"{root}/silver"),
+            RevisedTable(spark, f"{root}/track_days", TRACK_DAY, AIRCRAFT_DAY, BY_UTC_DATE),
+            summarize_track_days,
+            add_track_days,
         )
 
     def rebuild(self, bronze: DataFrame) -> None:
         """Build all three tables from raw observations."""
         self._days.replace(to_silver(bronze))
-        self.gold.replace(combine_track_days(self._days.digest.read()))
+        self._totals.replace(combine_track_days(self._days.digest.read()))
 
     def update(self, observations: DataFrame, store: Store) -> None:
         """Insert, update and delete the tracks that new raw observations affect.
@@ -119,8 +150,11 @@ class MaintainedGold:
         A reading can only be displaced by one of the same aircraft, so replacing all tracks of
         the aircraft concerned also removes a track that lost its last reading.
         """
-        aircraft = self._days.merge(to_silver(observations), store)
-        self.gold.replace_groups(aircraft, combine_track_days(self._days.days_of(aircraft)))
+        with self._days.merging(to_silver(observations), store) as changes:
+            counted = self._totals.look_up(changes.added)
+            subtotals = changes.added.unionByName(changes.history).unionByName(counted, True)
+            aircraft = changes.added.select("aircraft_id").union(changes.recounted)
+            self._totals.replace_groups(aircraft, combine_track_days(subtotals))
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

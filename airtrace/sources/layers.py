@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtrace import files
+from airtrace.sources.journal import Journal
+from airtrace.sources.revisions import read_revisions, with_revisions
 
 # A long backlog is worked off in batches of this size, so that a failure loses little progress.
 _BYTES_PER_BATCH = 256 * 2**30
@@ -20,7 +22,8 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a layer with its declared schema, so that an empty layer is readable too.
 
     A missing layer is an error, and so is the empty or half-filled folder that a failed rebuild
-    leaves: taking that for the layer would wipe out everything downstream.
+    or change leaves: taking that for the layer would wipe out everything downstream. Corrections
+    that a merge has left beside the layer are applied.
     """
     if not files.exists(spark, path):
         raise MissingLayerError(f"No layer at {path}")
@@ -28,7 +31,9 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     committed = any(files.exists(spark, f"{path}/{log}") for log in ("_SUCCESS", "_spark_metadata"))
     if not committed and (files.exists(spark, f"{path}/_temporary") or not layer.inputFiles()):
         raise MissingLayerError(f"The layer at {path} was never completely written")
-    return layer
+    if Journal(spark, path).unfinished():
+        raise MissingLayerError(f"A change to the layer at {path} is unfinished; run it again")
+    return with_revisions(layer, read_revisions(spark, path, schema))
 
 
 def stream_layer(

@@ -1,12 +1,11 @@
-"""Parquet tables that are changed in place, a few partitions at a time.
+"""Parquet tables that are changed in place. A table must have one writer at a time.
 
-A table is an ordinary partitioned Parquet folder that any reader can open. A change rewrites
-only the partitions it touches, by Spark's dynamic partition overwrite. That is not atomic, so
-the new content is first saved under ``_staged``, and whoever changes the table next finishes
-an overwrite that was interrupted. A table must have one writer at a time.
+A ``PartitionedTable`` is an ordinary partitioned folder that any reader can open; a change
+rewrites the partitions it touches. A ``RevisedTable`` writes only the changed rows, and is read
+with ``read_layer``. Neither kind of write is atomic, so whatever must not be seen in part goes
+through a journal, and the next writer finishes it.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -17,9 +16,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from airtrace import files
 from airtrace.functions.clock import HOUR_S, floor_to, is_plausible_time, utc_date
-from airtrace.operators.joins import not_matching, probably_matching
+from airtrace.operators.joins import matching, not_matching, probably_matching
+from airtrace.operators.sequences import may_overlap
 from airtrace.schemas import BIGINT, DATE, INT, OBSERVATION, READING_KEY, TRACK, TRACK_KEY
-from airtrace.sources.layers import appending, divided_writer
+from airtrace.sources.journal import Journal
+from airtrace.sources.layers import MissingLayerError, appending
+from airtrace.sources.revisions import read_revisions, revisions_folder, with_revisions
 
 # Turns the stored rows of the touched partitions into their new content.
 Change = Callable[[DataFrame], DataFrame]
@@ -30,21 +32,32 @@ AIRCRAFT_BUCKETS = 8
 _SPARE_FILES = 64
 _SMALL_FILE_BYTES = 8 * 2**20
 
+# Revisions are folded into their partition once they outgrow this share of it.
+_REVISED_SHARE = 0.2
+_NEGLIGIBLE_BYTES = 2**20
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A rebuild removes these with the old table and ends by writing one of them.
+_MARKS_OF_A_WHOLE_TABLE = ("_mergeable", "_SUCCESS")
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are divided into folders. It must stay the same for the life of a table."""
+    """How rows are divided into folders, and the ``time`` column, if any, that orders the files.
+
+    It must stay the same for the life of a table.
+    """
 
     column: str
     kind: DataType
     value: Callable[[], Column]
+    time: str | None = None
 
 
 def by_day_of(time: str) -> Partitioning:
     """One folder per UTC date of an epoch-second column, and one for implausible times."""
-    return Partitioning("utc_date", DATE, lambda: utc_date(F.col(time)))
+    return Partitioning("utc_date", DATE, lambda: utc_date(F.col(time)), time)
 
 
 def by_hour_of(time: str) -> Partitioning:
@@ -53,7 +66,7 @@ def by_hour_of(time: str) -> Partitioning:
     def hour_start() -> Column:
         return F.when(is_plausible_time(F.col(time)), floor_to(F.col(time), HOUR_S))
 
-    return Partitioning("hour_start", BIGINT, hour_start)
+    return Partitioning("hour_start", BIGINT, hour_start, time)
 
 
 PERIODS = {"day": by_day_of, "hour": by_hour_of}
@@ -68,8 +81,8 @@ BY_AIRCRAFT = Partitioning(
 class PartitionedTable:
     """The writer's handle on a table; other readers use ``read_layer``.
 
-    The table is empty until something is written. ``key`` is what ``upsert`` and ``append_new``
-    recognize a stored row by.
+    The table is empty until something is written, but one whose rebuild has failed is refused.
+    ``key`` is what ``upsert`` and ``append_new`` recognize stored rows by.
     """
 
     spark: SparkSession
@@ -80,42 +93,64 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return files.exists(self.spark, self.path)
+        if not files.exists(self.spark, self.path):
+            return False
+        if not any(files.exists(self.spark, f"{self.path}/{m}") for m in _MARKS_OF_A_WHOLE_TABLE):
+            raise MissingLayerError(f"The table at {self.path} was never completely written")
+        return True
 
     def read(self) -> DataFrame:
         """The whole table as it is now."""
-        return self._scan().select(*self.schema.names)
+        return self._scan(F.lit(True))
+
+    def read_partitions(self, values: list) -> DataFrame:
+        """The partitions with these values. No other is opened."""
+        return self._scan(self._is_one_of(values))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The partitions that ``rows`` fall in. No other is opened."""
-        return self._read_partitions(self._partitions_of(rows)) if self.exists() else self.read()
+        """The stored rows in the partitions of ``rows`` and, in a table by time, at their times."""
+        if not self.exists():
+            return self.read()
+        stored, time = self.read_partitions(self._partitions_of(rows)), self.partitioning.time
+        if time is None:
+            return stored
+        return stored.where(may_overlap(rows.select(time, time), F.col(time), F.col(time)))
+
+    def read_overlapping(self, spans: DataFrame, start: str) -> DataFrame:
+        """Of a table divided by the time at which its rows end, those that may touch a span.
+
+        ``spans`` has two columns, first and last second. Rows that have no end yet are included.
+        """
+        if not self.exists():
+            return self.read()
+        end, column = self.partitioning.time, F.col(self.partitioning.column)
+        earliest = spans.select(F.greatest(F.min(spans[0]), F.lit(0)).alias(end))
+        stored = self._scan((column >= F.lit(*self._partitions_of(earliest))) | column.isNull())
+        return stored.where(may_overlap(spans, F.col(start), F.col(end)))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows).parquet(self.path)
+        self._writer(self._arranged(rows), "static").parquet(self.path)
+        self._mark_whole()
 
     def append(self, rows: DataFrame, spare_files: int = _SPARE_FILES) -> None:
         """Add rows as new files, and compact the partitions that this leaves fragmented."""
         touched = self._partitions_of(rows) if self.exists() else []
-        self._finish_interrupted()
-        appending(self._writer(rows)).parquet(self.path)
-        fragmented = [value for value in touched if self._excess_files(value) > spare_files]
-        if fragmented:
-            self._commit(self._read_partitions(fragmented))
+        self._prepare_to_write()
+        appending(self._writer(self._arranged(rows))).parquet(self.path)
+        self._compact(touched, spare_files)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, leaving all existing files as they are."""
         keys = rows.select(*self.key)
         stored_keys = probably_matching(self.read_around(rows).select(*self.key), keys)
-        appending(self._writer(not_matching(rows, stored_keys))).parquet(self.path)
+        self._prepare_to_write()
+        appending(self._writer(self._arranged(not_matching(rows, stored_keys)))).parquet(self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows, each replacing the stored row with its key. Null keys match."""
-        self.replace_groups(rows.select(*self.key), rows)
-
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that match ``groups`` in all its columns."""
-        self.rewrite(groups, lambda stored: not_matching(stored, groups).unionByName(rows))
+        keys = rows.select(*self.key)
+        self.rewrite(rows, lambda stored: not_matching(stored, keys).unionByName(rows))
 
     def rewrite(self, scope: DataFrame, change: Change, once_as: str | None = None) -> None:
         """Apply ``change`` to the partitions that the rows of ``scope`` fall in.
@@ -126,92 +161,165 @@ class PartitionedTable:
         """
         name = None if once_as is None else f"named-{quote(once_as, safe='')}"
         if name is None and not self.exists():
-            self._overwrite_partitions(change(self.read()))
+            self.append(change(self.read()))
         elif touched := self._partitions_of(scope):
-            stored = self._read_partitions(touched)
-            if name is None or not self._is_applied(name):
-                self._commit(change(stored), name)
+            stored = self.read_partitions(touched)
+            if name is None or not self._journal.is_applied(name):
+                self._commit(self._arranged(change(stored)), name)
+
+    @property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self.path)
 
     def _partitions_of(self, rows: DataFrame) -> list:
         """At most one value per bucket or per plausible period."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
-    def _read_partitions(self, values: list) -> DataFrame:
+    def _is_one_of(self, values: list) -> Column:
         column = F.col(self.partitioning.column)
         wanted = column.isin([value for value in values if value is not None])
-        if None in values:
-            wanted |= column.isNull()
-        return self._scan().where(wanted).select(*self.schema.names)
-
-    def _excess_files(self, value: object) -> int:
-        folder = f"{self.partitioning.column}={_NULL_FOLDER if value is None else value}"
-        file_count, size = files.usage(self.spark, f"{self.path}/{folder}")
-        return file_count - size // _SMALL_FILE_BYTES
-
-    def _commit(self, content: DataFrame, lasting_name: str | None = None) -> None:
-        """Stage and publish whole partitions. Only a lasting name keeps its receipt."""
-        name = lasting_name or uuid.uuid4().hex
-        writer = content.select(*self.schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._staging(name))
-        self._publish(name)
-        made_here = [self._staging(name), *([] if lasting_name else [self._receipt(name)])]
-        for path in made_here:
-            file_system, location = files.resolve(self.spark, path)
-            file_system.delete(location, True)
+        return wanted | column.isNull() if None in values else wanted
 
-    def _finish_interrupted(self) -> None:
-        """Publish any change that was completely staged but not completely applied."""
-        for name in files.list_names(self.spark, f"{self.path}/_staged"):
-            complete = files.exists(self.spark, f"{self._staging(name)}/_SUCCESS")
-            if complete and not self._is_applied(name):
-                self._publish(name)
-
-    def _staging(self, name: str) -> str:
-        return f"{self.path}/_staged/{name}"
+    def _usage(self, folder: str, value: object) -> tuple[int, int]:
+        path = f"{folder}/{self.partitioning.column}={_NULL_FOLDER if value is None else value}"
+        return files.usage(self.spark, path) if files.exists(self.spark, path) else (0, 0)
 
-    def _receipt(self, name: str) -> str:
-        return f"{self.path}/_applied/{name}"
+    def _is_untidy(self, value: object, spare_files: int) -> bool:
+        file_count, size = self._usage(self.path, value)
+        return file_count - size // _SMALL_FILE_BYTES > spare_files
 
-    def _is_applied(self, name: str) -> bool:
-        return files.exists(self.spark, self._receipt(name))
+    def _compact(self, touched: list, spare_files: int = _SPARE_FILES) -> None:
+        if untidy := [value for value in touched if self._is_untidy(value, spare_files)]:
+            self._commit(self._arranged(self.read_partitions(untidy)))
 
-    def _publish(self, name: str) -> None:
-        self._overwrite_partitions(self.spark.read.schema(self.schema).parquet(self._staging(name)))
-        files.touch(self.spark, self._receipt(name))
+    def _commit(self, change: DataFrame, lasting_name: str | None = None) -> None:
+        self._prepare_to_write()
+        with self._journal.entry(change, lasting_name) as saved:
+            self._publish(saved)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _prepare_to_write(self) -> None:
+        if self.exists():
+            self._finish_interrupted()
+        else:
+            self._mark_whole()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        column = self.partitioning.column
-        rows = rows.select(*self.schema.names).withColumn(column, self.partitioning.value())
-        return divided_writer(rows, column)
+    def _mark_whole(self) -> None:
+        files.touch(self.spark, f"{self.path}/{_MARKS_OF_A_WHOLE_TABLE[0]}")
 
-    def _scan(self) -> DataFrame:
+    def _finish_interrupted(self) -> None:
         column = self.partitioning.column
-        fields = [field for field in self.schema if field.name != column]
-        fields.append(StructField(column, self.partitioning.kind))
-        if not self.exists():
-            # The optimizer sees that this has no rows and removes the joins that use it.
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-            return self.spark.range(1).select(nulls).limit(0)
         visible, own = (
             files.count_matches(self.spark, f"{self.path}/{names}")
             for names in ("[^_.]*", f"{column}=*")
         )
         if visible != own:
             raise ValueError(f"{self.path} is not divided by {column} and cannot be merged into")
+        with self._journal.resuming() as changes:
+            for change in changes:
+                self._publish(change)
+
+    def _publish(self, change: DataFrame) -> None:
+        self._overwrite_partitions(change)
+
+    def _overwrite_partitions(self, arranged: DataFrame) -> None:
+        self._writer(arranged).parquet(self.path)
+
+    def _arranged(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Rows ready to be written: one file for a small partition, many tasks for a hot one."""
+        column, time = self.partitioning.column, self.partitioning.time
+        rows = rows.select(*self.schema.names, *extra).withColumn(column, self.partitioning.value())
+        return rows.hint("rebalance", column).sortWithinPartitions(column, time or self.key[0])
+
+    def _writer(self, arranged: DataFrame, overwrite: str = "dynamic") -> DataFrameWriter:
+        writer = arranged.write.partitionBy(self.partitioning.column).mode("overwrite")
+        return writer.option("partitionOverwriteMode", overwrite)
+
+    def _stored_schema(self) -> StructType:
+        column = StructField(self.partitioning.column, self.partitioning.kind)
+        return StructType([*(field for field in self.schema if field.name != column.name), column])
+
+    def _scan(self, partitions: Column) -> DataFrame:
+        if not self.exists():
+            # The optimizer sees that this has no rows and removes the joins that use it.
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(nulls).limit(0)
         self._finish_interrupted()
-        return self.spark.read.schema(StructType(fields)).parquet(self.path)
+        stored = self.spark.read.schema(self._stored_schema()).parquet(self.path)
+        return stored.where(partitions).select(*self.schema.names)
 
 
-def reading_table(spark: SparkSession, path: str, period: str = "day") -> PartitionedTable:
-    """One reading per aircraft and second, divided by 'day' or 'hour'.
+class RevisedTable(PartitionedTable):
+    """A table for frequent small changes, which cost what they change and not what is stored.
 
-    A correction rewrites the period that it falls in, so heavy traffic calls for hours.
+    Changed rows are appended as revisions. A partition is rewritten only when its revisions have
+    grown in proportion to it. The ``key`` must determine the partition; several rows may share it.
     """
-    return PartitionedTable(spark, path, OBSERVATION, READING_KEY, PERIODS[period]("observed_at"))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The rows with the given keys."""
+        return matching(self.read_around(keys), keys.select(*self.key))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace one row per key. If this fails, it may have replaced only some."""
+        if not self.exists():
+            self.append(rows)
+        elif touched := self._partitions_of(rows):
+            self._finish_interrupted()
+            self._publish(self._revisions_of(rows.withColumn("_deleted", F.lit(False))))
+            self._compact(touched)
+
+    def replace_groups(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all rows with the given keys, as one change."""
+        if not self.exists():
+            self._commit(self._arranged(rows))
+        elif touched := self._partitions_of(keys):
+            removals = keys.select(*self.key, F.lit(True).alias("_deleted")).distinct()
+            additions = rows.withColumn("_deleted", F.lit(False))
+            self._commit(self._revisions_of(additions.unionByName(removals, True)))
+            self._compact(touched)
+
+    def exchange(self, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in place of the stored rows ``old``, writing only where they differ."""
+        added = not_matching(new, old)
+        self.replace_groups(added.unionByName(not_matching(old, new)), added)
+
+    def _revisions_of(self, rows: DataFrame) -> DataFrame:
+        return self._arranged(rows.withColumn("_key", F.struct(*self.key)), "_key", "_deleted")
+
+    def _revisions(self) -> DataFrame | None:
+        key = StructType([self.schema[name] for name in self.key])
+        return read_revisions(self.spark, self.path, self._stored_schema(), key)
+
+    def _publish(self, change: DataFrame) -> None:
+        column, folder = self.partitioning.column, revisions_folder(self.path)
+        earlier = self._revisions()
+        if earlier is not None:
+            values = [row[0] for row in change.select(column).distinct().collect()]
+            earlier = earlier.where(self._is_one_of(values))
+        if "_key" in change.columns:
+            latest = earlier and earlier.agg(F.max("_revision")).first()[0]
+            numbered = change.withColumn("_revision", F.lit((latest or 0) + 1).cast(BIGINT))
+            appending(self._writer(numbered)).parquet(folder)
+            return
+        self._overwrite_partitions(change)
+        if earlier is not None:
+            # A row without a number is no revision, and takes the place of those now folded in.
+            blanks = change.select(column, F.struct(*self.key).alias("_key"))
+            self._writer(blanks.dropDuplicates([column])).parquet(folder)
+
+    def _is_untidy(self, value: object, spare_files: int) -> bool:
+        file_count, size = self._usage(revisions_folder(self.path), value)
+        allowed = max(_REVISED_SHARE * self._usage(self.path, value)[1], _NEGLIGIBLE_BYTES)
+        return size > allowed or super()._is_untidy(value, spare_files - file_count)
+
+    def _scan(self, partitions: Column) -> DataFrame:
+        rows, revisions = super()._scan(partitions), self._revisions()
+        return with_revisions(rows, revisions and revisions.where(partitions))
+
+
+def reading_table(spark: SparkSession, path: str, period: str = "day") -> RevisedTable:
+    """One reading per aircraft and second, divided by 'day' or 'hour'."""
+    return RevisedTable(spark, path, OBSERVATION, READING_KEY, PERIODS[period]("observed_at"))
 
 
 def track_table(spark: SparkSession, path: str) -> PartitionedTable:

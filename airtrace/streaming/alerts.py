@@ -8,13 +8,22 @@ from airtrace.functions.clock import broker_second, floor_to, observed_date
 from airtrace.functions.logic import all_of
 from airtrace.functions.readings import is_airborne, is_complete, is_point
 from airtrace.operators.cleaning import to_points
-from airtrace.operators.joins import matching, not_matching
+from airtrace.operators.joins import not_matching
 from airtrace.operators.messages import decode_messages
+from airtrace.operators.sequences import merge_spans
 from airtrace.operators.spatial import join_regions
-from airtrace.plans.incremental import DailyDigest, ReadingLog
-from airtrace.schemas import BIGINT, DATE, DOUBLE, OBSERVATION_COLUMNS, READING_KEY, STRING, schema
+from airtrace.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    MEASURES,
+    OBSERVATION_COLUMNS,
+    READING_KEY,
+    STRING,
+    schema,
+)
 from airtrace.scratch import Store, new_folder
-from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, by_day_of
+from airtrace.sources.tables import BY_UTC_DATE, PartitionedTable, RevisedTable, by_day_of
 from airtrace.streaming.running import TableStream
 
 REGION_ALERT = schema(
@@ -27,13 +36,12 @@ REGION_ALERT = schema(
 )
 REGION_ALERT_KEY = ("region_id", "aircraft_id", "utc_date")
 
+# A spell of contact without a long silence, its last point, and when the next spell begins.
 CONTACT = schema(
     aircraft_id=STRING,
-    utc_date=DATE,
-    observed_at=BIGINT,
-    lat=DOUBLE,
-    lon=DOUBLE,
-    altitude_m=DOUBLE,
+    started_at=BIGINT,
+    ended_at=BIGINT,
+    **dict.fromkeys(MEASURES, DOUBLE),
     next_at=BIGINT,
 )
 SIGNAL_ALERT = schema(
@@ -46,6 +54,7 @@ SIGNAL_ALERT = schema(
     status=STRING,
 )
 SIGNAL_ALERT_KEY = ("aircraft_id", "lost_at")
+_ETERNITY = 2**62
 
 QUALITY_WINDOW = schema(
     window_start=BIGINT,
@@ -64,7 +73,7 @@ class RegionAlertStream(TableStream):
     def __init__(self, spark: SparkSession, root: str, regions: DataFrame):
         super().__init__(spark, root)
         self.regions = regions
-        self.table = PartitionedTable(
+        self.table = RevisedTable(
             spark, f"{root}/region_alerts", REGION_ALERT, REGION_ALERT_KEY, BY_UTC_DATE
         )
 
@@ -76,12 +85,8 @@ class RegionAlertStream(TableStream):
         inside = join_regions(batch, self.regions).withColumns({"first_at": time, "last_at": time})
         seen = store(self._widest_spans(inside))
         names = self.regions.select("region_id", "region_name")
-
-        def widen(stored: DataFrame) -> DataFrame:
-            spans = self._widest_spans(stored.drop("region_name").unionByName(seen))
-            return spans.join(names, "region_id", "left")
-
-        self.table.rewrite(seen, widen)
+        widened = self._widest_spans(self.table.look_up(seen).drop("region_name").unionByName(seen))
+        self.table.upsert(store(widened.join(names, "region_id", "left")))
 
     @staticmethod
     def _widest_spans(spans: DataFrame) -> DataFrame:
@@ -96,6 +101,10 @@ class SignalLossStream(TableStream):
     An alert's ``status`` is 'open' during the silence, 'closed' once the aircraft is back, and
     'withdrawn' if a late reading disproves it. The clock is the newest point of any aircraft,
     so a replay raises the same alerts as the live run.
+
+    No points are kept, only each aircraft's chain of spells of contact, to which a repeated
+    point adds nothing. Spells are stored by the day on which the next one begins, so the newest
+    of every aircraft lie together, and a live batch reads no others but today's.
     """
 
     def __init__(
@@ -103,74 +112,75 @@ class SignalLossStream(TableStream):
     ):
         super().__init__(spark, root)
         self.above_m, self.silence_s = above_m, silence_s
-        contacts = PartitionedTable(spark, f"{root}/contacts", CONTACT, READING_KEY, BY_UTC_DATE)
-        self.days = DailyDigest(ReadingLog(spark, f"{root}/points"), contacts, self._contacts)
-        self.table = PartitionedTable(
+        self.contacts = RevisedTable(
+            spark, f"{root}/contacts", CONTACT, ["aircraft_id", "next_at"], by_day_of("next_at")
+        )
+        self.table = RevisedTable(
             spark, f"{root}/signal_alerts", SIGNAL_ALERT, SIGNAL_ALERT_KEY, by_day_of("lost_at")
         )
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        heard = self.days.merge(to_points(batch), store)
-        contacts = self.days.digest.read()
-        now = contacts.agg(F.max("observed_at")).first()[0]
-        if now is None:
-            return
-        standing = self._standing()
-        aircraft = store(heard.unionByName(self._newly_overdue(contacts, standing, now)).distinct())
-        due = self._alerts(matching(contacts, aircraft), now)
-        standing = matching(standing, aircraft)
-        raised_or_closed = not_matching(due, standing)
-        disproved = not_matching(standing, due.select(*SIGNAL_ALERT_KEY))
+        time = F.col("observed_at")
+        points = to_points(batch, (*READING_KEY, *MEASURES)).select("*", observed_date())
+        instants = points.withColumns({"started_at": time, "ended_at": time, "horizon": F.lit(0)})
+        heard = store(self._merged(instants, "utc_date").drop("utc_date"))
+        old = store(self._spells_around(heard))
+        new = store(self._chained(old, heard))
+        others = not_matching(self.contacts.read_partitions([None]), old.select(*self.contacts.key))
+        before, after = (self._alerts(others.unionByName(spells)) for spells in (old, new))
+        disproved = not_matching(before, after.select(*SIGNAL_ALERT_KEY))
         withdrawn = disproved.withColumn("status", F.lit("withdrawn"))
-        self.table.upsert(store(raised_or_closed.unionByName(withdrawn)))
+        # The spells go last: a batch that is repeated before they are stored finds the same alerts.
+        self.table.upsert(store(not_matching(after, before).unionByName(withdrawn)))
+        self.contacts.exchange(old, new)
 
     def read(self) -> DataFrame:
         """The open and closed alerts."""
-        return self._standing().drop("status")
-
-    def _standing(self) -> DataFrame:
-        return self.table.read().where(F.col("status") != "withdrawn")
-
-    def _contacts(self, points: DataFrame) -> DataFrame:
-        """Each aircraft's first and last point of a day, and the losses of signal in between."""
-        day = Window.partitionBy("aircraft_id", "utc_date").orderBy("observed_at")
-        neighbours = {
-            "previous_at": F.lag("observed_at").over(day),
-            "next_at": F.lead("observed_at").over(day),
-        }
-        on_edge = F.col("previous_at").isNull() | F.col("next_at").isNull()
+        return self.table.read().where(F.col("status") != "withdrawn").drop("status")
+
+    def _spells_around(self, heard: DataFrame) -> DataFrame:
+        """The unbroken part of each aircraft's chain that covers what was heard of it."""
+        spans = heard.groupBy("aircraft_id").agg(
+            F.min("started_at").alias("first"), (F.max("ended_at") + self.silence_s).alias("last")
+        )
+        nearby = self.contacts.read_overlapping(spans.drop("aircraft_id"), "started_at")
+        covers = (F.col("started_at") <= F.col("last")) & (_horizon() >= F.col("first"))
+        return nearby.join(spans, "aircraft_id").where(covers).select(*CONTACT.names)
+
+    def _chained(self, old: DataFrame, heard: DataFrame) -> DataFrame:
+        """The chains with what was heard. A new one starts with an empty spell before all time."""
+        unknown = not_matching(heard.select("aircraft_id").distinct(), old.select("aircraft_id"))
+        origins = unknown.withColumns(dict.fromkeys(("started_at", "ended_at"), F.lit(-_ETERNITY)))
+        known = old.unionByName(origins, True).withColumn("horizon", _horizon())
+        chain = Window.partitionBy("aircraft_id").orderBy("started_at")
+        beyond = F.nullif(F.max("horizon").over(chain), F.lit(_ETERNITY))
         return (
-            points.select("*", observed_date())
-            .withColumns(neighbours)
-            .where(on_edge | self._is_lost_until(F.col("next_at")))
+            self._merged(known.unionByName(heard, True))
+            .withColumn("next_at", F.coalesce(F.lead("started_at").over(chain), beyond))
             .select(*CONTACT.names)
         )
 
-    def _newly_overdue(self, contacts: DataFrame, standing: DataFrame, now: int) -> DataFrame:
-        """Aircraft that need an alert merely because the clock has moved on."""
-        newest = contacts.groupBy("aircraft_id").agg(
-            F.max("observed_at").alias("observed_at"),
-            F.max_by("altitude_m", "observed_at").alias("altitude_m"),
-        )
-        overdue = newest.where(self._is_lost_until(F.lit(now))).select("aircraft_id")
-        alerted = standing.where(F.col("status") == "open").select("aircraft_id")
-        return not_matching(overdue, alerted)
-
-    def _alerts(self, contacts: DataFrame, now: int) -> DataFrame:
-        history = Window.partitionBy("aircraft_id").orderBy("observed_at")
-        regained_at = F.col("regained_at")
+    def _merged(self, spells: DataFrame, *within: str) -> DataFrame:
+        """Spells end with their newest point, and of its versions with the one Silver keeps."""
+        rank = F.struct("ended_at", "altitude_m", "speed_ms", -F.col("lat"), -F.col("lon"))
+        ends = F.max_by(F.struct(*MEASURES), rank).alias("end"), F.max("horizon").alias("horizon")
+        merged = merge_spans(spells, ["aircraft_id", *within], self.silence_s, *ends)
+        return merged.select("*", "end.*").drop("end")
+
+    def _alerts(self, spells: DataFrame) -> DataFrame:
+        """The alerts of some spells, among which must be the newest of all."""
+        now = F.lit(spells.agg(F.max("ended_at")).first()[0]).cast(BIGINT)
+        silence = F.coalesce("next_at", now) - F.col("ended_at")
         return (
-            contacts.withColumn(
-                "regained_at", F.coalesce("next_at", F.lead("observed_at").over(history))
-            )
-            .where(self._is_lost_until(F.coalesce(regained_at, F.lit(now))))
-            .withColumn("status", F.when(regained_at.isNull(), "open").otherwise("closed"))
-            .withColumnRenamed("observed_at", "lost_at")
+            spells.where((F.col("altitude_m") > self.above_m) & (silence > self.silence_s))
+            .withColumn("status", F.when(F.col("next_at").isNull(), "open").otherwise("closed"))
+            .withColumnsRenamed({"ended_at": "lost_at", "next_at": "regained_at"})
             .select(*SIGNAL_ALERT.names)
         )
 
-    def _is_lost_until(self, time: Column) -> Column:
-        return (F.col("altitude_m") > self.above_m) & (time - F.col("observed_at") > self.silence_s)
+
+def _horizon() -> Column:
+    return F.coalesce("next_at", F.lit(_ETERNITY))
 
 
 class QualityStream(TableStream):

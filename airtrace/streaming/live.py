@@ -4,15 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
-from airtrace.functions.clock import floor_to, utc_date
+from airtrace.functions.clock import floor_to, observed_date
 from airtrace.operators.cleaning import newest_points, to_points
-from airtrace.operators.joins import matching
-from airtrace.operators.legs import LEG_PIECE, daily_leg_pieces, join_leg_pieces
+from airtrace.operators.joins import matching, not_matching
+from airtrace.operators.legs import LEG_GAP_S
 from airtrace.operators.messages import decode_messages
-from airtrace.plans.incremental import DailyDigest, ReadingLog
-from airtrace.schemas import BIGINT, DOUBLE, OBSERVATION, STRING, schema
+from airtrace.operators.sequences import merge_spans
+from airtrace.plans.incremental import AIRCRAFT_DAY, DailyDigest, merge_readings
+from airtrace.schemas import BIGINT, DATE, DOUBLE, OBSERVATION, PATH_KEY, STRING, extended, schema
 from airtrace.scratch import Store, new_folder
-from airtrace.sources.tables import BY_AIRCRAFT, BY_UTC_DATE, PartitionedTable, by_day_of
+from airtrace.sources.journal import Journal
+from airtrace.sources.tables import (
+    BY_AIRCRAFT,
+    BY_UTC_DATE,
+    RevisedTable,
+    by_day_of,
+    reading_table,
+)
 from airtrace.streaming.running import TableStream
 
 WINDOW_S = 600
@@ -29,7 +37,7 @@ FLIGHT = schema(
     sightings=BIGINT,
     max_altitude_m=DOUBLE,
 )
-FLIGHT_KEY = ("aircraft_id", "started_at")
+FLIGHT_DAY = extended(FLIGHT, utc_date=DATE)
 
 
 class PositionStream(TableStream):
@@ -37,44 +45,39 @@ class PositionStream(TableStream):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.table = PartitionedTable(
+        self.table = RevisedTable(
             spark, f"{root}/positions", OBSERVATION, ["aircraft_id"], BY_AIRCRAFT
         )
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         moved = store(newest_points(batch))
-        self.table.rewrite(moved, lambda stored: newest_points(stored.unionByName(moved)))
+        if self.table.exists():
+            known = self.table.look_up(moved)
+            moved = store(not_matching(newest_points(known.unionByName(moved)), known))
+        self.table.upsert(moved)
 
 
 class CountryWindowStream(TableStream):
     """Observations to exact traffic figures per country in sliding windows of observation time.
 
     A better duplicate can move a point to another country, so the windows that a batch touches
-    are counted again from the stored points.
+    are counted again from the stored points of those minutes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.points = ReadingLog(spark, f"{root}/points")
-        self.table = PartitionedTable(
-            spark,
-            f"{root}/windows",
-            COUNTRY_WINDOW,
-            ["window_start", "country"],
-            by_day_of("window_start"),
+        self.points = reading_table(spark, f"{root}/points")
+        self.table = RevisedTable(
+            spark, f"{root}/windows", COUNTRY_WINDOW, ["window_start"], by_day_of("window_start")
         )
 
     def apply(self, batch: DataFrame, store: Store) -> None:
         incoming = store(to_points(batch))
+        merge_readings(self.points, incoming, store)
         windows = store(_in_windows(incoming).select("window_start").distinct())
-        start = F.col("window_start")
-        covered = F.explode(F.sequence(start, start + WINDOW_S - 1, F.lit(SLIDE_S)))
-        slides = windows.select(covered.alias("slide")).withColumn(
-            "utc_date", utc_date(F.col("slide"))
-        )
-        points = self.points.add(incoming, slides, slide=floor_to(F.col("observed_at"), SLIDE_S))
+        spans = windows.select("window_start", F.col("window_start") + WINDOW_S - 1)
         figures = (
-            matching(_in_windows(points), windows)
+            matching(_in_windows(self.points.read_overlapping(spans, "observed_at")), windows)
             .groupBy("window_start", "country")
             .agg(
                 F.count("*").alias("observations"),
@@ -86,18 +89,50 @@ class CountryWindowStream(TableStream):
 
 
 class FlightStream(TableStream):
-    """Observations to one row per leg. A late point can join two legs, a correction split one."""
+    """Observations to one row per leg. A late point can join two legs, a correction split one.
+
+    Legs are stored by the day on which they end, so live points open only the newest day.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        pieces = PartitionedTable(spark, f"{root}/leg_pieces", LEG_PIECE, FLIGHT_KEY, BY_UTC_DATE)
-        self.days = DailyDigest(ReadingLog(spark, f"{root}/points"), pieces, daily_leg_pieces)
-        self.table = PartitionedTable(spark, f"{root}/flights", FLIGHT, FLIGHT_KEY, BY_AIRCRAFT)
+        self.days = DailyDigest(
+            Journal(spark, root),
+            reading_table(spark, f"{root}/points"),
+            RevisedTable(spark, f"{root}/flight_days", FLIGHT_DAY, AIRCRAFT_DAY, BY_UTC_DATE),
+            _flight_days,
+            lambda pieces: _join_flights(pieces, "utc_date"),
+        )
+        self.table = RevisedTable(
+            spark, f"{root}/flights", FLIGHT, ["aircraft_id", "ended_at"], by_day_of("ended_at")
+        )
 
     def apply(self, batch: DataFrame, store: Store) -> None:
-        aircraft = self.days.merge(to_points(batch), store)
-        legs = join_leg_pieces(self.days.days_of(aircraft))
-        self.table.replace_groups(aircraft, legs.select(*FLIGHT.names))
+        with self.days.merging(to_points(batch), store) as changes:
+            reach = F.col("started_at") - LEG_GAP_S, F.col("ended_at") + LEG_GAP_S
+            nearby = self.table.read_overlapping(changes.added.select(*reach), "started_at")
+            adjoining = matching(nearby, changes.added.select(*PATH_KEY))
+            pieces = changes.added.unionByName(changes.history).drop("utc_date")
+            old = adjoining.union(matching(self.table.read(), changes.recounted))
+            self.table.exchange(old, store(_join_flights(adjoining.unionByName(pieces))))
+
+
+def _flight_days(points: DataFrame) -> DataFrame:
+    time = F.col("observed_at")
+    single_points = points.select(
+        *PATH_KEY,
+        observed_date(),
+        time.alias("started_at"),
+        time.alias("ended_at"),
+        F.lit(1).alias("sightings"),
+        F.col("altitude_m").alias("max_altitude_m"),
+    )
+    return _join_flights(single_points, "utc_date")
+
+
+def _join_flights(pieces: DataFrame, *within: str) -> DataFrame:
+    totals = F.sum("sightings").alias("sightings"), F.max("max_altitude_m").alias("max_altitude_m")
+    return merge_spans(pieces, [*PATH_KEY, *within], LEG_GAP_S, *totals)
 
 
 def _in_windows(points: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from airtrace import catalog
 
@@ -69,6 +70,11 @@ def data_files(folder):
     return {str(path) for path in paths if not str(path).startswith(("_", "."))}
 
 
+def rows_on_disk(folder):
+    """The rows of all Parquet files under a folder, the hidden ones included."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     doubles = [(math.isnan(v), 0 if math.isnan(v) else v) for v in row if isinstance(v, float)]

@@ -6,11 +6,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from airtrace.plans.incremental import merge_into_silver
 from airtrace.plans.serving import add_to_history
-from airtrace.schemas import OBSERVATION, TRACK
+from airtrace.schemas import OBSERVATION, READING_KEY, TRACK
 from airtrace.scratch import materialize, new_folder, temporary_tables
 from airtrace.sources.layers import MissingLayerError, read_layer, replace_layer
-from airtrace.sources.tables import PartitionedTable, reading_table, track_table
+from airtrace.sources.tables import (
+    PartitionedTable,
+    RevisedTable,
+    by_day_of,
+    reading_table,
+    track_table,
+)
 from tests.building import DAY, Reading, at, frame, write
 from tests.comparing import assert_same_rows, data_files
 
@@ -19,11 +26,17 @@ STORED = [at(0), at(1), at(DAY), Reading(None, observed_at=None)]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    table = reading_table(spark, str(tmp_path / "table"))
+    path = str(tmp_path / "table")
+    table = PartitionedTable(spark, path, OBSERVATION, READING_KEY, by_day_of("observed_at"))
     table.replace(frame(spark, STORED))
     return table
 
 
+@pytest.fixture
+def revised(spark, table):
+    return reading_table(spark, table.path)
+
+
 def fail(*_):
     raise ConnectionError("the job died here")
 
@@ -43,10 +56,58 @@ def test_a_partition_lost_during_an_overwrite_is_restored(spark, table, monkeypa
         patch.setattr(PartitionedTable, "_overwrite_partitions", fail)
         table.upsert(frame(spark, [at(2)]))
     shutil.rmtree(Path(table.path, "utc_date=2025-03-01"))
+    with pytest.raises(MissingLayerError, match="unfinished"):
+        read_layer(spark, table.path, OBSERVATION)
     table.upsert(frame(spark, [at(3)]))
     assert_same_rows(table.read().collect(), [*STORED, at(2), at(3)])
 
 
+def test_revisions_replace_and_remove_rows_without_touching_stored_files(spark, revised):
+    before = data_files(revised.path)
+    renamed = Reading(None, "BBB2", observed_at=None)
+    revised.upsert(frame(spark, [at(1, altitude_m=5.0), renamed]))
+    revised.exchange(frame(spark, [at(0), at(1, altitude_m=5.0)]), frame(spark, [at(1), at(2)]))
+    for rows in (revised.read(), read_layer(spark, revised.path, OBSERVATION)):
+        assert_same_rows(rows.collect(), [at(1), at(2), at(DAY), renamed])
+    assert data_files(revised.path) == before
+
+
+def test_revisions_are_folded_in_once_they_are_large(spark, revised, monkeypatch):
+    revised.upsert(frame(spark, [at(0, altitude_m=5.0), at(DAY, altitude_m=5.0)]))
+    with monkeypatch.context() as patch:
+        patch.setattr("airtrace.sources.tables._NEGLIGIBLE_BYTES", 0)
+        revised.upsert(frame(spark, [at(0, altitude_m=6.0)]))
+    plain = spark.read.parquet(revised.path).select(*OBSERVATION.names)
+    assert_same_rows(plain.collect(), [at(0, altitude_m=6.0), *STORED[1:]])
+    revised.upsert(frame(spark, [at(0, altitude_m=7.0)]))
+    expected = [at(0, altitude_m=7.0), at(1), at(DAY, altitude_m=5.0), STORED[-1]]
+    assert_same_rows(read_layer(spark, revised.path, OBSERVATION).collect(), expected)
+
+
+def test_an_interrupted_exchange_is_finished_by_the_next_writer(spark, revised, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(RevisedTable, "_publish", fail)
+        revised.exchange(frame(spark, [at(0)]), frame(spark, [at(DAY + 1)]))
+    assert_same_rows(revised.read().collect(), [*STORED[1:], at(DAY + 1)])
+
+
+def test_a_merge_refuses_a_killed_rebuild_but_resumes_a_killed_first_merge(
+    spark, tmp_path, monkeypatch
+):
+    (tmp_path / "killed" / "_temporary").mkdir(parents=True)
+    killed, fresh = (reading_table(spark, str(tmp_path / name)) for name in ("killed", "fresh"))
+    with pytest.raises(MissingLayerError, match="never completely written"):
+        merge_into_silver(killed, frame(spark, STORED), materialize)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("airtrace.sources.tables.appending", fail)
+        merge_into_silver(fresh, frame(spark, STORED), materialize)
+    (tmp_path / "fresh" / "_temporary").mkdir()
+    write(tmp_path / "fresh" / "utc_date=2025-03-01" / "part-00000.parquet", [at(0)])
+    merge_into_silver(fresh, frame(spark, STORED), materialize)
+    assert_same_rows(read_layer(spark, fresh.path, OBSERVATION).collect(), STORED)
+
+
 def test_a_named_change_is_applied_once_even_across_a_failure(spark, tmp_path, monkeypatch):
     history = track_table(spark, str(tmp_path / "history"))
     gold = frame(spark, [("a", None, "", 900.0, 50.0, 2, None, 1.0, 2.0)], TRACK)
