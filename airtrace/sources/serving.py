@@ -6,7 +6,7 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from airtrace.schemas import TRACK, TRACK_KEY
 
@@ -20,7 +20,7 @@ class ServingTable(Protocol):
     """What the jobs need from a table of ``schemas.TRACK`` rows."""
 
     def read(self) -> DataFrame:
-        """The whole table; empty if it does not exist yet."""
+        """The whole table."""
 
     def replace(self, rows: DataFrame) -> None:
         """Replace its whole content."""
@@ -48,12 +48,14 @@ class JdbcServingTable:
     compare_text_as: str | None = None
 
     def read(self) -> DataFrame:
-        self._create_if_missing()
-        parts = self.connections
-        shares = [f'MOD(COALESCE(ABS("last_seen_at"), 0), {parts}) = {n}' for n in range(parts)]
+        """The table, in ranges of ``last_seen_at``. A missing table is an error."""
+        time = '"last_seen_at"'
+        bounds = self._one_row(f"MIN({time}) AS earliest, MAX({time}) AS latest", self.table)
+        lowest, highest = (bound or 0 for bound in bounds)
         options = self._options(fetchsize="10000", pushDownPredicate="false")
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=options)
-        return rows.select(*TRACK.names)
+        return self.spark.read.jdbc(
+            self.url, self.table, time, lowest, highest, self.connections, properties=options
+        ).select(*TRACK.names)
 
     def replace(self, rows: DataFrame) -> None:
         self._load(rows, keep_others=False)
@@ -75,7 +77,7 @@ class JdbcServingTable:
             self._append(rows.limit(0), staging)
             try:
                 self._append(rows, staging)
-                if self._count(staging) == expected:
+                if self._one_row("COUNT(*) AS staged", staging)[0] == expected:
                     replaced = self._key_is_in(staging) if keep_others else "1 = 1"
                     self._transaction(
                         f"DELETE FROM {self.table} WHERE {replaced}",
@@ -97,9 +99,9 @@ class JdbcServingTable:
         options = self._options(batchsize="10000", numPartitions=str(self.connections))
         rows.select(*TRACK.names).write.jdbc(self.url, table, "append", options)
 
-    def _count(self, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS staged FROM {table}) counted"
-        return self.spark.read.jdbc(self.url, counted, properties=self._options()).first()[0]
+    def _one_row(self, aggregates: str, table: str) -> Row:
+        totals = f"(SELECT {aggregates} FROM {table}) totals"
+        return self.spark.read.jdbc(self.url, totals, properties=self._options()).first()
 
     def _key_is_in(self, staging: str) -> str:
         """Null-safe key equality, spelled so that the database can still use a hash join."""

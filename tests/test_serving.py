@@ -55,6 +55,11 @@ def test_null_empty_and_blank_keys_are_three_keys(spark, serving):
     assert_same_rows(serving.read().collect(), [GOLD[0], track("", 1, 2), *GOLD[2:]])
 
 
+def test_reading_a_mistyped_table_name_fails(database):
+    with pytest.raises(Exception, match="does not exist"):
+        database.read()
+
+
 def test_rows_staged_twice_by_a_retried_task_are_not_served(spark, database, monkeypatch):
     append, repeats = JdbcServingTable._append, [1]
 
