@@ -9,7 +9,7 @@ from airtrace.functions.readings import is_airborne, is_complete, is_on_map
 from airtrace.operators.components import connected_components
 from airtrace.operators.joins import join_lookup
 from airtrace.schemas import READING_KEY
-from airtrace.scratch import materialize, temporary_tables
+from airtrace.scratch import Store, materialize, temporary_tables
 
 _ORIGIN, _DESTINATION = ("origin_lat", "origin_lon"), ("dest_lat", "dest_lon")
 _ITERATIONS_PER_PLAN = 5
@@ -68,10 +68,12 @@ def rank_places(flows: DataFrame, iterations: int = 20, damping: float = 0.85) -
             links.unpersist()
 
 
-def ground_patches(bronze: DataFrame, min_readings: int = 3) -> DataFrame:
+def ground_patches(
+    bronze: DataFrame, store: Store = materialize, min_readings: int = 3
+) -> DataFrame:
     """Connected patches of map cells with at least ``min_readings`` distinct ground readings."""
     y, x = (F.floor(F.col(name) * GROUND_CELLS_PER_DEGREE) for name in ("lat", "lon"))
-    visits = materialize(
+    visits = store(
         bronze.dropna(subset=READING_KEY)
         .where(is_on_map() & is_complete() & ~is_airborne())
         .select(*READING_KEY, "lat", "lon")
@@ -92,7 +94,7 @@ def ground_patches(bronze: DataFrame, min_readings: int = 3) -> DataFrame:
     around = F.explode(F.array(*(F.col("node") + step for step in steps)))
     touching = dense.select("node", around).toDF("src", "dst").join(dense.toDF("dst"), "dst")
     return (
-        join_lookup(visits, connected_components(touching), ["node"])
+        join_lookup(visits, connected_components(touching, keep=store), ["node"])
         .groupBy("component")
         .agg(
             F.min("y").cast("int").alias("cell_y"),

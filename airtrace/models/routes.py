@@ -20,7 +20,7 @@ from airtrace.operators.ranking import first_per_group
 from airtrace.operators.sequences import day_window, so_far, with_neighbours
 from airtrace.operators.spatial import Axis, nearby_candidates
 from airtrace.schemas import MEASURES, PATH_KEY
-from airtrace.scratch import materialize
+from airtrace.scratch import Store, materialize, temporary_tables
 
 WAYPOINTS = 9
 
@@ -60,7 +60,7 @@ def leg_shapes(points: DataFrame, min_length_m: float) -> DataFrame:
     )
 
 
-def find_routes(shapes: DataFrame, tolerance_m: float, min_flights: int) -> DataFrame:
+def find_routes(shapes: DataFrame, tolerance_m: float, min_flights: int, store: Store) -> DataFrame:
     """``route_id`` and centre ``shape`` of each route.
 
     A route is a pool with at least ``min_flights`` within the tolerance, and with more of them
@@ -71,32 +71,24 @@ def find_routes(shapes: DataFrame, tolerance_m: float, min_flights: int) -> Data
         for n in (_FIRST, _MIDDLE, _LAST)
         for axis in range(3)
     ]
-    pools = materialize(
-        shapes.where(F.col("shape").isNotNull())
-        .groupBy(F.xxhash64(*cells).alias("route_id"))
-        .agg(F.count("*").alias("flights"), _mean_shape(F.col("shape"), F.lit(1)).alias("shape"))
+    pooled = shapes.where(F.col("shape").isNotNull()).select(
+        F.xxhash64(*cells).alias("route_id"), F.lit(1).alias("flights"), "shape"
     )
-    neighbours = materialize(
+    pools = store(_mean_shapes(pooled))
+    neighbours = store(
         _with_same_ends(pools, pools, tolerance_m)
         .where(F.col("deviation_m") <= tolerance_m)
-        .select("a.route_id", "b")
-    )
-    densities = materialize(
-        neighbours.groupBy("route_id")
-        .agg(
-            F.sum("b.flights").alias("density"),
-            _mean_shape(F.col("b.shape"), F.col("b.flights")).alias("shape"),
-        )
-        .where(F.col("density") >= min_flights)
+        .select("a.route_id", F.col("b.route_id").alias("rival"), "b.flights")
     )
+    densities = neighbours.groupBy("route_id").agg(F.sum("flights")).toDF("rival", "density")
     peaks = (
-        neighbours.select("route_id", F.col("b.route_id").alias("rival"))
-        .join(densities.select(F.col("route_id").alias("rival"), "density"), "rival")
+        neighbours.join(densities.where(F.col("density") >= min_flights), "rival")
         .groupBy("route_id")
         .agg(F.max(F.struct("density", "rival"))["rival"].alias("densest"))
         .where(F.col("densest") == F.col("route_id"))
     )
-    return densities.join(peaks, "route_id", "left_semi").select("route_id", "shape")
+    around_peaks = neighbours.join(peaks, "route_id", "left_semi")
+    return _mean_shapes(around_peaks.join(pools.drop("flights").toDF("rival", "shape"), "rival"))
 
 
 def assign_routes(
@@ -110,14 +102,15 @@ def assign_routes(
     erratic.
     """
     shapes = materialize(leg_shapes(points, min_length_m=2 * tolerance_m))
-    routes = materialize(find_routes(shapes, tolerance_m, min_flights))
     shaped = shapes.where(F.col("shape").isNotNull()).select(*_LEG_KEY, "shape")
-    options = _with_same_ends(shaped, routes, tolerance_m).select(
-        "a.aircraft_id", "a.started_at", "b.route_id", "deviation_m"
-    )
-    chosen = materialize(
-        first_per_group(options, _LEG_KEY, [F.asc("deviation_m"), F.asc("route_id")])
-    )
+    with temporary_tables(points.sparkSession) as store:
+        routes = store(find_routes(shapes, tolerance_m, min_flights, store))
+        options = _with_same_ends(shaped, routes, tolerance_m).select(
+            "a.aircraft_id", "a.started_at", "b.route_id", "deviation_m"
+        )
+        chosen = materialize(
+            first_per_group(options, _LEG_KEY, [F.asc("deviation_m"), F.asc("route_id")])
+        )
     follows = F.col("deviation_m") <= tolerance_m
     sizes = chosen.groupBy("route_id").agg(F.count_if(follows).alias("route_flights"))
     status = (
@@ -180,14 +173,14 @@ def _measured_steps(points: DataFrame) -> DataFrame:
     return measured.withColumn("flown_m", F.col("before_m") + F.col("flown_m"))
 
 
-def _mean_shape(shape: Column, weight: Column) -> Column:
-    """Aggregate: the weighted mean of shapes, waypoint by waypoint."""
-    total = F.sum(weight)
+def _mean_shapes(rows: DataFrame) -> DataFrame:
+    """The ``flights`` of each ``route_id``, and their mean ``shape``, waypoint by waypoint."""
+    shape, weight, total = F.col("shape"), F.col("flights"), F.sum("flights")
     waypoints = (
         F.array(*(F.sum(shape[n][axis] * weight) / total for axis in range(3)))
         for n in range(WAYPOINTS)
     )
-    return F.array(*waypoints)
+    return rows.groupBy("route_id").agg(total.alias("flights"), F.array(*waypoints).alias("shape"))
 
 
 def _with_same_ends(rows: DataFrame, others: DataFrame, tolerance_m: float) -> DataFrame:

@@ -6,7 +6,7 @@ of links are the tracks. Links are sought within cells of time and space, so an
 thousands of aircraft use at once is spread over the whole cluster.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace.dataset import Dataset
@@ -22,9 +22,10 @@ from airtrace.operators.ranking import first_per_group
 from airtrace.operators.sequences import with_predecessor
 from airtrace.operators.spatial import Axis, ground_axes, nearby_candidates
 from airtrace.schemas import OBSERVATION_COLUMNS
-from airtrace.scratch import materialize
+from airtrace.scratch import Store, materialize, temporary_tables
 
 _FIX_KEY = ("observed_at", "lon", "lat", "aircraft_id")
+_FIX_BITS = 30
 _SLOT_S = 300
 _MAX_LINK_COST = 25.0
 
@@ -69,19 +70,16 @@ def separate_tracks(bronze: DataFrame, poll_gap_s: int = 75, max_gap_s: int = 60
     fits nowhere. ``track_id`` is made from the track's first fix and is stable across runs.
     """
     usable = bronze.where(is_point())
-    shared = materialize(shared_addresses(usable))
-    readings = materialize(join_lookup(usable, shared, ["aircraft_id"]).distinct())
-    # Versions of one fix are one aircraft, so only the best takes part in the search for links.
-    fixes = materialize(
-        first_per_group(readings, _FIX_KEY, survivor_order())
-        # Numbered in time order, most of a chain is contracted within a single task.
-        .orderBy(*_FIX_KEY)
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    chained = fixes.join(_chains(fixes, poll_gap_s, max_gap_s), "node", "left").select(
-        *_FIX_KEY, F.coalesce("component", "node").alias("chain")
-    )
-    labelled = materialize(join_lookup(readings, materialize(chained), _FIX_KEY))
+    with temporary_tables(bronze.sparkSession) as store:
+        shared = store(shared_addresses(usable))
+        readings = store(_numbered(join_lookup(usable, shared, ["aircraft_id"])))
+        # Versions of one fix are one aircraft, so only the best takes part in the search for links.
+        chains = _chains(readings.where("is_best").drop("is_best"), poll_gap_s, max_gap_s, store)
+        labelled = materialize(
+            join_lookup(readings, chains, ["node"], "left").select(
+                *OBSERVATION_COLUMNS, F.coalesce("component", "node").alias("chain")
+            )
+        )
     first = F.min(F.struct("observed_at", F.xxhash64(*_FIX_KEY).alias("fix")))
     tracks = labelled.groupBy("chain").agg(
         F.format_string("%d-%016x", first["observed_at"], first["fix"]).alias("track_id"),
@@ -92,16 +90,33 @@ def separate_tracks(bronze: DataFrame, poll_gap_s: int = 75, max_gap_s: int = 60
     )
 
 
-def _chains(fixes: DataFrame, poll_gap_s: int, max_gap_s: int) -> DataFrame:
+def _numbered(readings: DataFrame) -> DataFrame:
+    """The distinct readings, with the ``node`` of their fix and whether each ``is_best`` of it.
+
+    Nodes are numbered in time order, so most of a chain is contracted within a single task.
+    """
+    second = Window.partitionBy("observed_at")
+    fix = second.orderBy(*_FIX_KEY[1:])
+    version = second.orderBy(*_FIX_KEY[1:], *survivor_order())
+    return readings.distinct().withColumns(
+        {
+            "node": F.shiftleft("observed_at", _FIX_BITS) + F.dense_rank().over(fix),
+            "is_best": F.row_number().over(version) == F.rank().over(fix),
+        }
+    )
+
+
+def _chains(fixes: DataFrame, poll_gap_s: int, max_gap_s: int, store: Store) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another."""
     # Receivers without a fix report latitude and longitude 0; that is not a place to link at.
     located = fixes.where((F.col("lat") != 0) | (F.col("lon") != 0))
-    close = materialize(_best_links(located, located, 1, poll_gap_s))
+    close = store(_best_links(located, located, 1, poll_gap_s))
     ends, starts = (
-        materialize(located.join(close.select(F.col(side).alias("node")), "node", "left_anti"))
+        located.join(close.select(F.col(side).alias("node")), "node", "left_anti")
         for side in ("src", "dst")
     )
-    return connected_components(close.union(_best_links(ends, starts, 0, max_gap_s)))
+    links = close.union(_best_links(ends, store(starts), 0, max_gap_s))
+    return connected_components(links, keep=store)
 
 
 def _best_links(ends: DataFrame, starts: DataFrame, min_gap_s: int, max_gap_s: int) -> DataFrame:

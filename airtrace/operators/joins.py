@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.functions.logic import all_of
-from airtrace.scratch import materialize
+from airtrace.scratch import materialize, temporary_tables
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -92,14 +92,16 @@ def crowded_keys(
 ) -> DataFrame:
     """For ``join_sliced``: the keys whose ``count`` of rows is more than one slice's worth.
 
-    The default size suits many-to-many joins.
+    The default size suits many-to-many joins. They are stored, unless there are none.
     """
-    return materialize(
-        rows.groupBy(_key_hash(keys))
-        .count()
-        .withColumn("_slices", F.ceil(F.col("count") / rows_per_slice))
-        .where(F.col("_slices") > 1)
-    )
+    with temporary_tables(rows.sparkSession) as store:
+        crowded = store(
+            rows.groupBy(_key_hash(keys))
+            .count()
+            .withColumn("_slices", F.ceil(F.col("count") / rows_per_slice))
+            .where(F.col("_slices") > 1)
+        )
+        return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
 
 
 def join_sliced(

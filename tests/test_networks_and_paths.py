@@ -2,10 +2,15 @@
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import groupby
 
-from airtrace.flights.networks import aircraft_callsign_groups, route_hub_rank
+import pytest
+
+from airtrace.flights.networks import aircraft_callsign_groups, airfield_discovery, route_hub_rank
 from airtrace.flights.paths import track_simplification
+from airtrace.models.separation import shared_id_track_separation
+from airtrace.operators import components
 from tests.comparing import assert_same_rows, groups_linked_by, select
 
 
@@ -40,6 +45,30 @@ def test_fleets_are_the_aircraft_chained_by_callsigns(spark, data_dir):
     assert_same_rows(aircraft_callsign_groups(spark, data_dir).collect(), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "edges_per_task"),
+    [(airfield_discovery, 4), (aircraft_callsign_groups, 8), (shared_id_track_separation, 32)],
+)
+def test_groups_do_not_depend_on_the_number_of_passes(
+    spark, awkward_dir, sample_dir, monkeypatch, query, edges_per_task
+):
+    data_dir = sample_dir if query is shared_id_track_separation else awkward_dir
+    merge, tasks_per_pass = components._merge_neighbours, []
+
+    def counting(edges, tasks, seed):
+        tasks_per_pass.append(tasks)
+        return merge(edges, tasks, seed)
+
+    monkeypatch.setattr(components, "_merge_neighbours", counting)
+    expected = query(spark, data_dir).collect()
+    assert tasks_per_pass[0] > 1
+    tasks_per_pass.clear()
+    in_small_tasks = partial(components.connected_components, edges_per_task=edges_per_task)
+    monkeypatch.setattr(f"{query.__module__}.connected_components", in_small_tasks)
+    assert_same_rows(query(spark, data_dir).collect(), expected)
+    assert tasks_per_pass[1] > 1
+
+
 def needed_between(path):
     (*_, start, x0, y0), (*_, end, x1, y1) = path[0], path[-1]
 
