@@ -19,6 +19,7 @@ from airtrace.operators.cleaning import to_points
 from airtrace.operators.feed import to_flagged_observations
 from airtrace.operators.messages import decode_messages
 from airtrace.plans.compaction import DEFAULT_ROWS_PER_FILE, compact_bronze
+from airtrace.plans.correction import CorrectedLayers, rebuild_corrected
 from airtrace.plans.incremental import merge_into_silver
 from airtrace.plans.producer import publish_snapshots
 from airtrace.plans.refresh import Lake, rebuild_gold, rebuild_silver, reconcile_layers, refresh
@@ -126,7 +127,7 @@ def _readings_for_output(spark: SparkSession, path: str, args: Namespace) -> Dat
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=40)
+    rows.show(50, truncate=False)
 
 
 @_command("publish", "snapshots", "topic", optional=_BROKER)
@@ -215,11 +216,14 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _show(silver_reports.speed_by_country(silver))
 
 
-@_command("sql", "silver", "statement")
+@_command("sql", "silver", "statement", optional=["output"])
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run your own SQL over Silver."""
-    silver_reports.register_silver(spark, args.silver)
-    _show(spark.sql(args.statement))
+    """Run your own SQL over Silver, preview the result, and save all of it to --output."""
+    if args.output:
+        _show(silver_reports.export_sql(spark, args.silver, args.statement, args.output))
+    else:
+        silver_reports.register_silver(spark, args.silver)
+        _show(spark.sql(args.statement))
 
 
 @_command("merge", "topic", "silver", "period", optional=_BROKER)
@@ -298,6 +302,12 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     replace_layer(repair_altitudes(points), args.output)
 
 
+@_command("correct", "silver", "output")
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Validate and repair Silver, and summarize the corrected readings as a Gold of their own."""
+    rebuild_corrected(spark, args.silver, CorrectedLayers.under(args.output))
+
+
 @_command("geojson", "bronze", "output")
 def _geojson(spark: SparkSession, args: Namespace) -> None:
     """Export each day's flight paths as GeoJSON lines."""

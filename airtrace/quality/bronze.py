@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -10,8 +10,7 @@ from airtrace.dataset import Dataset
 from airtrace.functions.clock import is_plausible_time
 from airtrace.functions.logic import is_present
 from airtrace.functions.readings import is_airborne, is_complete
-from airtrace.operators.cleaning import keep_airborne, to_silver
-from airtrace.operators.joins import join_null_safe
+from airtrace.operators.cleaning import keep_airborne, survivor_order
 from airtrace.operators.sequences import with_predecessor
 from airtrace.reports.silver import in_newest_seconds, latest_observations
 from airtrace.schemas import DOUBLE, MEASURES, OBSERVATION_COLUMNS, READING_KEY, STRING
@@ -21,7 +20,7 @@ POLL_INTERVAL_S = 30
 
 def newest_with_total(layer: DataFrame, limit: int = 20) -> DataFrame:
     """The newest rows of a reading layer, each with the layer's size in ``total_rows``."""
-    newest = latest_observations(in_newest_seconds(layer, limit), limit)
+    newest = latest_observations(in_newest_seconds(layer, limit, distinct=False), limit)
     return newest.withColumn("total_rows", _row_count(layer))
 
 
@@ -48,15 +47,17 @@ def audit_cleaning(bronze: DataFrame) -> DataFrame:
 
 def discards_with_cause(bronze: DataFrame) -> DataFrame:
     """Each distinct row of which cleaning drops copies, with how many and the ``cause``."""
-    versions = bronze.groupBy(*OBSERVATION_COLUMNS).count()
-    survivors = to_silver(bronze).withColumn("kept", F.lit(1))
     cause = F.when(~is_complete(), "incomplete").when(~is_airborne(), "grounded")
+    # Unusable rows compete with nothing, so each is ranked alone and none crowds a key.
+    alone = F.when(cause.isNotNull(), F.xxhash64(*OBSERVATION_COLUMNS))
+    place = F.row_number().over(Window.partitionBy(*READING_KEY, alone).orderBy(*survivor_order()))
     return (
-        join_null_safe(versions, survivors, OBSERVATION_COLUMNS, "left")
+        bronze.groupBy(*OBSERVATION_COLUMNS)
+        .count()
         .select(
             *OBSERVATION_COLUMNS,
             cause.otherwise("duplicate").alias("cause"),
-            (F.col("count") - F.coalesce("kept", F.lit(0))).alias("copies"),
+            (F.col("count") - (cause.isNull() & (place == 1)).cast("int")).alias("copies"),
         )
         .where(F.col("copies") > 0)
     )

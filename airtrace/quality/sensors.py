@@ -113,10 +113,10 @@ def frozen_runs(points: DataFrame, min_points: int = 3) -> DataFrame:
     )
 
 
-def recover_callsigns(points: DataFrame, reach_s: int = 600) -> DataFrame:
-    """For each point without a callsign, that of its aircraft's nearest named point in time.
+def with_callsign_source(points: DataFrame, reach_s: int = 600) -> DataFrame:
+    """Add ``source``: time and callsign of the aircraft's nearest named point to an unnamed one.
 
-    The earlier source wins a tie. Without one inside ``reach_s`` both new columns are null.
+    The earlier wins a tie. It is null for named points, and without one inside ``reach_s``.
     """
     time = F.col("observed_at")
     is_named = is_known_callsign(F.col("callsign"))
@@ -131,13 +131,19 @@ def recover_callsigns(points: DataFrame, reach_s: int = 600) -> DataFrame:
         with_day_margins(points, reach_s, reach_s)
         .withColumn("earlier", last_named.over(so_far(day_window(["aircraft_id"]))))
         .withColumn("later", last_named.over(so_far(backwards)))
-        .where(is_own_day() & ~is_named)
-        .select(
-            *READING_KEY,
-            "callsign",
-            source["callsign"].alias("filled_callsign"),
-            source["observed_at"].alias("source_at"),
-        )
+        .where(is_own_day())
+        .select(*points.columns, F.when(~is_named, source).alias("source"))
+    )
+
+
+def recover_callsigns(points: DataFrame, reach_s: int = 600) -> DataFrame:
+    """Each point without a callsign, with the one that it probably had and where that is from."""
+    sourced = with_callsign_source(points, reach_s)
+    return sourced.where(~is_known_callsign(F.col("callsign"))).select(
+        *READING_KEY,
+        "callsign",
+        F.col("source.callsign").alias("filled_callsign"),
+        F.col("source.observed_at").alias("source_at"),
     )
 
 

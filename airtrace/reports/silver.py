@@ -7,6 +7,7 @@ output columns, so it is the same on each run.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airtrace import files
 from airtrace.dataset import Dataset
 from airtrace.functions.means import two_place_mean
 from airtrace.operators.cleaning import CORRIDOR, Box, deduplicate, keep_airborne, within_box
@@ -17,6 +18,13 @@ from airtrace.sources.layers import read_layer, replace_layer
 
 SILVER_VIEW = "silver"
 
+CALLSIGN_DIRECTORY = f"""
+SELECT callsign, country, count(*) AS observations, count(DISTINCT aircraft_id) AS aircraft,
+       min(observed_at) AS first_seen_at, max(observed_at) AS last_seen_at
+FROM {SILVER_VIEW}
+GROUP BY callsign, country
+"""
+
 
 def register_silver(spark: SparkSession, silver_path: str, view: str = SILVER_VIEW) -> DataFrame:
     """Offer a stored Silver layer to ``spark.sql`` under a view name, and return the view."""
@@ -24,6 +32,15 @@ def register_silver(spark: SparkSession, silver_path: str, view: str = SILVER_VI
     return spark.table(view)
 
 
+def export_sql(
+    spark: SparkSession, silver_path: str, statement: str, output_path: str
+) -> DataFrame:
+    """Replace a Parquet folder with the whole result of a query over Silver; return it as read."""
+    files.require_apart(spark, silver_path, output_path)
+    register_silver(spark, silver_path)
+    return replace_layer(spark.sql(statement), output_path)
+
+
 def traffic_by_country(silver: DataFrame) -> DataFrame:
     """The number of readings of every country."""
     return silver.groupBy("country").agg(F.count("*").alias("observations"))
@@ -61,14 +78,15 @@ def latest_observations(readings: DataFrame, limit: int) -> DataFrame:
     return top(readings, [F.desc_nulls_last("observed_at"), *ties], limit)
 
 
-def in_newest_seconds(readings: DataFrame, count: int) -> DataFrame:
-    """The readings of the newest ``count`` seconds that have any; all if there are fewer.
+def in_newest_seconds(readings: DataFrame, count: int, distinct: bool = True) -> DataFrame:
+    """The readings from the ``count``-th newest time on; all if there are fewer times.
 
-    They include the newest ``count`` rows, before or after deduplication. Finding the cut-off
-    is a narrow scan, and Parquet then skips nearly everything instead of ranking it.
+    They include the newest ``count`` rows. That holds after deduplication too if the times are
+    ``distinct``, which takes a shuffle. Finding the cut-off is a narrow scan, and Parquet then
+    skips nearly everything instead of ranking it.
     """
-    seconds = readings.select("observed_at").dropna().distinct()
-    newest = seconds.orderBy(F.desc("observed_at")).take(count)
+    times = readings.select("observed_at").dropna()
+    newest = (times.distinct() if distinct else times).orderBy(F.desc("observed_at")).take(count)
     if not newest or len(newest) < count:
         return readings
     return readings.where(F.col("observed_at") >= newest[-1].observed_at)
@@ -113,6 +131,15 @@ def speed_by_country_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_by_country(_silver_view(spark, data_dir))
 
 
+def silver_sql_export(
+    spark: SparkSession, data_dir: str, statement: str = CALLSIGN_DIRECTORY
+) -> DataFrame:
+    """Save the whole result of SQL over Silver, by default a directory of callsigns."""
+    root = new_folder(spark, "export")
+    replace_layer(Dataset(spark, data_dir).silver(), f"{root}/silver")
+    return export_sql(spark, f"{root}/silver", statement, f"{root}/result")
+
+
 def latest_silver_observations(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Show the most recent Silver rows, as a quick check that data is flowing."""
     candidates = in_newest_seconds(keep_airborne(Dataset(spark, data_dir).bronze()), limit)

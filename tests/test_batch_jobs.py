@@ -10,16 +10,17 @@ from pyspark.errors import AnalysisException
 
 from airtrace.flights.paths import export_daily_lines
 from airtrace.plans.compaction import compact_bronze
+from airtrace.plans.correction import CorrectedLayers, rebuild_corrected
 from airtrace.plans.incremental import MaintainedGold, merge_into_silver
 from airtrace.plans.refresh import Lake, rebuild_silver, refresh
 from airtrace.plans.replay import replay_from
 from airtrace.quality.sensors import repair_altitudes, validate_ranges
-from airtrace.schemas import OBSERVATION, RECORD
+from airtrace.schemas import OBSERVATION, RECORD, TRACK
 from airtrace.scratch import materialize
 from airtrace.sources.layers import MissingLayerError, read_layer
 from airtrace.sources.tables import reading_table, track_table
 from tests.building import DAY, MIDNIGHT, Reading, at, frame, message, record, write
-from tests.comparing import assert_same_rows, data_files
+from tests.comparing import assert_same_rows, data_files, rows_on_disk
 
 
 def test_a_refresh_replaces_every_layer_and_stops_at_a_failure(spark, tmp_path):
@@ -46,7 +47,7 @@ def test_no_job_overwrites_its_own_source(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize("period", ["day", "hour"])
-def test_a_merge_appends_new_readings_and_rewrites_only_corrected_periods(spark, tmp_path, period):
+def test_a_merge_writes_only_the_changed_readings_and_only_once(spark, tmp_path, period):
     silver = reading_table(spark, str(tmp_path / "silver"), period)
     bronze = write(tmp_path / "bronze.parquet", [at(0), at(DAY), at(2 * DAY)])
     rebuild_silver(spark, bronze, silver.path, period)
@@ -58,10 +59,10 @@ def test_a_merge_appends_new_readings_and_rewrites_only_corrected_periods(spark,
     assert_same_rows(changes.collect(), [(*better, "updated"), (*new, "inserted")])
     assert_same_rows(silver.read().collect(), [better, at(DAY), at(2 * DAY), new])
     after = data_files(silver.path)
-    assert len(before - after) == 1
+    assert before < after and rows_on_disk(silver.path) == 3 + 2
 
     assert merge_into_silver(silver, incoming, materialize).isEmpty()
-    assert data_files(silver.path) == after
+    assert data_files(silver.path) == after and rows_on_disk(silver.path) == 3 + 2
 
 
 def test_an_interrupted_gold_update_is_completed_by_repeating_it(spark, tmp_path, monkeypatch):
@@ -75,6 +76,36 @@ def test_an_interrupted_gold_update_is_completed_by_repeating_it(spark, tmp_path
     assert layers.gold.read().collect() == [
         ("abc123", "AAA1", "Chile", 2e3, 75.0, 2, MIDNIGHT + DAY, -33.0, -70.0)
     ]
+    assert rows_on_disk(tmp_path / "silver") == 3
+
+
+def test_an_interrupted_gold_update_is_completed_by_the_next_one(spark, tmp_path, monkeypatch):
+    layers = MaintainedGold(spark, str(tmp_path))
+    layers.rebuild(frame(spark, [at(0)]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("airtrace.plans.incremental.combine_track_days", lambda _: 1 / 0)
+        layers.update(frame(spark, [at(1)]), materialize)
+    layers.update(frame(spark, [at(2, aircraft_id="fff000")]), materialize)
+    gold = read_layer(spark, layers.gold.path, TRACK)
+    assert dict(gold.select("aircraft_id", "sightings").collect()) == {"abc123": 2, "fff000": 1}
+
+
+def test_correction_fills_names_before_it_repairs_and_spares_shared_addresses(spark, tmp_path):
+    faulty = [at(-30), at(0, callsign="", altitude_m=9e3), at(30), at(60, altitude_m=3e4)]
+    shared = [row._replace(aircraft_id="000000") for row in faulty]
+    silver = write(tmp_path / "silver.parquet", faulty + shared)
+    layers = CorrectedLayers.under(str(tmp_path / "corrected"))
+    for _ in range(2):
+        tracks = rebuild_corrected(spark, silver, layers).collect()
+    assert_same_rows(
+        [(*row[:2], row.max_altitude_m, row.sightings, *row[-2:]) for row in tracks],
+        [
+            ("abc123", "AAA1", 1e3, 3, 1, 1),
+            ("000000", "AAA1", 1e3, 2, 0, 0),
+            ("000000", "", 9e3, 1, 0, 0),
+        ],
+    )
+    assert rows_on_disk(f"{layers.checked}/outcome=quarantined") == 2
 
 
 def test_compaction_makes_few_bounded_files_even_of_identical_rows(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 
 from airtrace import catalog
 from airtrace.cli import main
-from tests.comparing import assert_matches_sql, data_files
+from tests.comparing import assert_matches_sql, data_files, rows_on_disk
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,10 @@ def test_the_layers_step_by_step(run, spark, small_dir, tmp_path):
         assert_matches_sql(stored, small_dir, catalog.sql_for("gold"))
     assert run("report --silver OUT/silver").count("place") == 3
     assert "true|" in run("sql --silver OUT/silver --statement 'SELECT count(*) > 0 FROM silver'")
+    statement = "'SELECT *, repeat(\"x\", 99) AS long FROM silver'"
+    for _ in range(2):
+        assert "x" * 99 in run(f"sql --silver OUT/silver --statement {statement} --output OUT/sql")
+    assert rows_on_disk(tmp_path / "sql") == rows_on_disk(tmp_path / "silver")
     merged = run("merge --topic IN/topic_messages.parquet --silver OUT/silver --period day")
     assert "inserted" in merged
 
@@ -63,6 +67,7 @@ def test_from_the_feed_to_the_serving_table(run, spark, small_dir, tmp_path):
     [
         "compact --bronze IN/bronze_observations.parquet --max-rows-per-file 500",
         "repair --bronze IN/bronze_observations.parquet",
+        "correct --silver IN/bronze_observations.parquet",
         "validate --silver IN/bronze_observations.parquet --max-speed-ms 200",
         "maintain --table positions --bronze IN/bronze_observations.parquet",
         "maintain --table silver --topic IN/topic_messages.parquet",
