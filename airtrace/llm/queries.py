@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtrace.llm import quality, toxicity
+from airtrace.llm.chat import to_examples, to_segments
 from airtrace.llm.corpus import Corpus
+from airtrace.llm.fingerprints import build_lexicon, fingerprint
 from airtrace.llm.learning import in_fold
 from airtrace.llm.minhash import MinHash
 from airtrace.llm.mixing import Mix, Recipe, cyclic_weights, plan_mix
@@ -29,6 +31,11 @@ RECIPE = Recipe(scale=1.5, max_epochs=2)
 TOKENIZER_FILE = "piece_bpe_32k.model"
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one formatted text, with its loss mask and whether it is in order."""
+    return to_examples(to_segments(Corpus(spark, data_dir).conversations()))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by rule, or else by what the rules have taught."""
     return judge_urls(Corpus(spark, data_dir).pages(), URL_RULES)
@@ -70,6 +77,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(corpus, score, _held_out_of_quality(), quality.THRESHOLD)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The I-Match fingerprint of every document, under the lexicon of the whole corpus."""
+    documents = Corpus(spark, data_dir).documents()
+    return fingerprint(documents, build_lexicon(documents))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the long passages that an earlier one holds, and what was cut."""
     return find_repeated_passages(Corpus(spark, data_dir).documents())

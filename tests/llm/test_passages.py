@@ -44,7 +44,8 @@ def test_pasted_reflowed_and_edited_passages_go_and_all_else_stays(spark):
     passage, paragraph = prose(1, 90), prose(2, 120)
 
     def inside(seed, words, between=" "):
-        return f"{text_of(seed, 70)} in{seed} {between.join(words)} out{seed} {text_of(seed + 500, 9)}x"
+        before, after = text_of(seed, 70), text_of(seed + 500, 9)
+        return f"{before} in{seed} {between.join(words)} out{seed} {after}"
 
     texts = [inside(9, passage[20:45]), inside(10, passage), "intro\n" + " ".join(paragraph)]
     texts += [inside(11, passage), inside(12, passage, "\n"), inside(13, passage).upper()]

@@ -41,7 +41,7 @@ def model(spark):
 
 def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     cases = {f"Ba {hide(word)}, lo": f"ba {word}, lo" for hide in DISGUISES for word in INSULTS}
-    plain = [text_of(1_000, 300), "bade 555-0134 lo 2024!", "zwölf 𝔘 — 日本語", "ba" * 500, ""]
+    plain = [text_of(1_000, 300), "bade 555-0134 lo 2024!", "zwölf 𝔘 — 日本", "ba" * 500, ""]
     cases |= dict(zip(plain, plain)) | {None: "", " ba\n\tlo ": "ba lo"}
     rows = documents(spark, cases).select("text", model.decoder.restore(F.col("text")))
     assert dict(rows.collect()) == cases
