@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 that the stage before it kept. Every stage but the last returns the columns of ``docs``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from airtrace.llm.passages import remove_repeated_passages
 from airtrace.llm.queries import fit_quality, load_vocabulary, plan_source_mix
 from airtrace.llm.tokens import tokenize
 from airtrace.scratch import materialize, temporary_tables
+from airtrace.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
