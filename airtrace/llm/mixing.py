@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airtrace.llm.words import word_count
 from airtrace.operators.joins import join_lookup, join_null_safe
-from airtrace.scratch import materialize
+from airtrace.scratch import materialize, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -132,9 +132,10 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
         .withColumn("earlier", so_far - F.col("words"))
     )
     totals = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets = materialize(_targets(totals, weights, recipe))
-    quotas = materialize(apportion(targets, recipe.shard_blocks))
-    sources = materialize(_select_blocks(targets, quotas, recipe))
+    with temporary_tables(documents.sparkSession) as store:
+        targets = store(_targets(totals, weights, recipe))
+        quotas = materialize(apportion(targets, recipe.shard_blocks))
+        sources = materialize(_select_blocks(targets, quotas, recipe))
     in_slice = Window.partitionBy("source_key", "slice").orderBy("lot", "doc_id", "size")
     within = F.sum("size").over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
     placed = join_lookup(sliced, slices.drop("source", "words"), ["source_key", "slice"])
