@@ -2,7 +2,7 @@
 
 From restored examples it learns a lexicon: the words and word beginnings that are found almost
 only in toxic text. A word is counted once per distinct pair of neighbours, so a thousand copies of
-one toxic page do not taint its ordinary words. A text's hits in the lexicon, and their density,
+one toxic page do not taint its ordinary words. The lexicon's hits in a text's worst stretch
 are calibrated on examples whose own fold the lexicon has not seen.
 """
 
@@ -34,9 +34,10 @@ _PREFIX_MARK = "*"
 # A toxic term is taken to be this many times likelier in toxic text, and so rare among all terms.
 _TOXIC_LIFT = 100
 _TOXIC_TERM_ODDS = 1e-3
-# Hits count per page, so that chance hits do not add up in a long text; and words are added to
-# every text, so that one hit is not a high density in a short one.
-_PAGE_WORDS = 1000
+# A text is as toxic as its worst stretch of this many words. So a long text neither hides a toxic
+# part nor adds up chance hits.
+_WINDOW_WORDS = 300
+# Added to a text's length, so that one hit is not a high density in a very short text.
 _PRIOR_WORDS = 100
 
 
@@ -150,13 +151,15 @@ def _weigh(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     uses = counts.sum(axis=1)
     odds = uses @ _evidence_per_use(totals) + np.log(_TOXIC_TERM_ODDS)
     toxic_share = uses[:, 1] / np.maximum(uses.sum(axis=1), 1)
-    return np.exp(-np.logaddexp(0, -odds)) * (odds > -1) * toxic_share**4
+    weights = np.exp(-np.logaddexp(0, -odds)) * (odds > -1) * toxic_share**4
+    # These add up exactly, so a score does not depend on the other texts of its batch.
+    return np.round(weights * 1024) / 1024
 
 
 def _measure(
     decoder: Deobfuscator, terms: pa.Array, weights: np.ndarray, folds: np.ndarray, texts: pa.Array
 ) -> np.ndarray:
-    """Each text's hits per page and per word, under the row of ``weights`` for its fold."""
+    """Number and density of the hits in each text's worst stretch, by its fold's ``weights``."""
     words, indices, offsets = decoder.decode(texts).words()
     letters, padded = pc.utf8_length(words).to_numpy(), np.pad(weights, ((0, 0), (0, 1)))
 
@@ -171,6 +174,9 @@ def _measure(
         of_word[:, longer] = np.maximum(of_word[:, longer], look_up(marked))
     places = np.flatnonzero(of_word.any(axis=0)[indices])
     rows = offsets.searchsorted(places, side="right") - 1
-    hits = np.bincount(rows, of_word[folds[rows], indices[places]], len(texts))
-    pages, sizes = 1 + np.diff(offsets) / _PAGE_WORDS, np.diff(offsets) + _PRIOR_WORDS
-    return np.column_stack([np.log1p(hits / pages), np.sqrt(hits / sizes)])
+    so_far = np.cumulative_sum(of_word[folds[rows], indices[places]], include_initial=True)
+    window_ends = places.searchsorted(np.minimum(places + _WINDOW_WORDS, offsets[rows + 1]))
+    hits = np.zeros(len(texts))
+    np.maximum.at(hits, rows, so_far[window_ends] - so_far[:-1])
+    sizes = np.minimum(np.diff(offsets), _WINDOW_WORDS) + _PRIOR_WORDS
+    return np.column_stack([np.log1p(hits), np.sqrt(hits / sizes)])
