@@ -147,11 +147,11 @@ def _evidence_per_use(totals: np.ndarray) -> np.ndarray:
 
 
 def _weigh(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The probability that a term is toxic, discounted by the share of its uses that are clean."""
+    """How probably a term is toxic, if it is likely to be, discounted for its clean uses."""
     uses = counts.sum(axis=1)
     odds = uses @ _evidence_per_use(totals) + np.log(_TOXIC_TERM_ODDS)
     toxic_share = uses[:, 1] / np.maximum(uses.sum(axis=1), 1)
-    weights = np.exp(-np.logaddexp(0, -odds)) * (odds > -1) * toxic_share**4
+    weights = np.exp(-np.logaddexp(0, -odds)) * (odds > 0) * toxic_share**4
     # These add up exactly, so a score does not depend on the other texts of its batch.
     return np.round(weights * 1024) / 1024
 
