@@ -5,7 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from airtrace.dataset import Dataset
+from airtrace.operators.messages import decode_messages
+from airtrace.plans.incremental import merge_into_silver
 from airtrace.scratch import materialize
+from airtrace.sources.tables import reading_table
 from airtrace.streaming.alerts import SignalLossStream
 from airtrace.streaming.layers import GoldStream, SilverStream
 from airtrace.streaming.live import CountryWindowStream, FlightStream, PositionStream
@@ -53,3 +57,16 @@ def test_a_poll_costs_the_same_after_one_week_and_after_four(spark, tmp_path, ki
         week, month = pool.map(lambda n: cost_of_a_poll(spark, kind, tmp_path / str(n), n), (7, 28))
     assert min(week) > 0 and month == pytest.approx(week, rel=0.1)
     assert month[1] <= 20 * 5
+
+
+def test_a_merge_writes_each_changed_reading_at_most_twice(spark, sample_dir, tmp_path):
+    data, silver = Dataset(spark, sample_dir), reading_table(spark, str(tmp_path / "silver"))
+    silver.replace(data.silver())
+    changes = []
+
+    def merge():
+        changes.append(merge_into_silver(silver, decode_messages(data.records()), materialize))
+
+    with ThreadPoolExecutor(1) as pool:
+        first, repeated = pool.map(lambda _: rows_read_and_written(spark, merge)[1], range(2))
+    assert 0 < first <= 2 * changes[0].count() and repeated == 0

@@ -47,7 +47,7 @@ def test_fleets_are_the_aircraft_chained_by_callsigns(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "edges_per_task"),
-    [(airfield_discovery, 4), (aircraft_callsign_groups, 8), (shared_id_track_separation, 32)],
+    [(airfield_discovery, 2), (aircraft_callsign_groups, 8), (shared_id_track_separation, 32)],
 )
 def test_groups_do_not_depend_on_the_number_of_passes(
     spark, awkward_dir, sample_dir, monkeypatch, query, edges_per_task

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -123,8 +124,18 @@ def test_aircraft_that_cross_under_one_address_and_name_are_told_apart(spark):
     assert sorted(map(sorted, owners.values())) == [[-1], [0], [1], [2], [3]]
 
 
+def collect_leaving_no_litter(spark, query, data_dir):
+    """A query's rows, after checking that it has left only tables which its result reads."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    result = query(spark, data_dir)
+    needed = {Path(name).parent.name for name in result.inputFiles()}
+    assert {table.name for table in set(shared.glob("*")) - before} <= needed
+    return result.collect()
+
+
 def test_separated_tracks_of_real_traffic_keep_to_one_callsign(spark, sample_dir):
-    found = shared_id_track_separation(spark, sample_dir).collect()
+    found = collect_leaving_no_litter(spark, shared_id_track_separation, sample_dir)
     names = {(row.track_id, row.callsign.strip().upper()) for row in found if row.callsign}
     per_track = Counter(track for track, name in names if name != "DESCONOCIDO")
     assert set(per_track.values()) == {1}
@@ -165,4 +176,5 @@ def test_routes_are_told_apart_by_shape_and_direction_but_not_by_pace(spark):
 
 def test_every_leg_gets_exactly_one_route_status(spark, awkward_dir):
     legs = [leg[:4] for leg in select(awkward_dir, "FROM $flight_legs")]
-    assert_same_rows([row[:4] for row in route_shape_clusters(spark, awkward_dir).collect()], legs)
+    found = collect_leaving_no_litter(spark, route_shape_clusters, awkward_dir)
+    assert_same_rows([row[:4] for row in found], legs)
