@@ -58,7 +58,8 @@ def path_of(url: Column) -> Column:
 def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """``rule`` and ``verdict`` of the longest rule that fits, or null.
 
-    Of equally long rules the one with the longer host wins, and then the one that blocks.
+    Of equally long rules the one with the longer host wins, and then the one that blocks. The
+    rules become one expression, which suits hundreds of them; teach the model a longer list.
     """
     ranked = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict == BLOCK))
     decision = "struct<rule:string,verdict:string>"
