@@ -70,9 +70,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets that part them. Null is the empty text."""
-    _, offsets, data = pc.fill_null(texts.cast(pa.binary()), b"").buffers()
-    first = 0 if texts.null_count else texts.offset
-    bounds = np.frombuffer(offsets, np.int32)[first : first + len(texts) + 1]
+    filled = texts.cast(pa.binary()).fill_null(b"")
+    _, offsets, data = filled.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[filled.offset :][: len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
