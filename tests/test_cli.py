@@ -39,7 +39,7 @@ def test_the_layers_step_by_step(run, spark, small_dir, tmp_path):
         stored = spark.read.parquet(str(tmp_path / table)).drop("bucket")
         assert_matches_sql(stored, small_dir, catalog.sql_for("gold"))
     assert run("report --silver OUT/silver").count("place") == 3
-    assert "true|" in run("sql --silver OUT/silver --statement 'SELECT count(*) > 0 FROM silver'")
+    assert "|true" in run("sql --silver OUT/silver --statement 'SELECT count(*) > 0 FROM silver'")
     statement = "'SELECT *, repeat(\"x\", 99) AS long FROM silver'"
     for _ in range(2):
         assert "x" * 99 in run(f"sql --silver OUT/silver --statement {statement} --output OUT/sql")
