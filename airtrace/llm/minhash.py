@@ -18,7 +18,8 @@ from airtrace.operators.kernels import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SKETCH_COLUMNS = "size bigint, digest binary, signature binary, bands array<bigint>"
+DIGEST = ("high", "low")
+SKETCH_COLUMNS = "size bigint, high bigint, low bigint, signature binary, bands array<bigint>"
 
 # Sets are hashed in groups of about this many shingles, which stay in the processor's cache.
 _CACHED_SHINGLES = 2**16
@@ -73,12 +74,13 @@ class MinHash:
         return 100 * common >= self.percent * (first_size + second_size - common)
 
     def sketch(self, shingles: np.ndarray, offsets: np.ndarray) -> Columns:
-        """The ``SKETCH_COLUMNS`` of sorted sets. Equal sets have equal 128-bit digests."""
+        """The ``SKETCH_COLUMNS`` of sorted sets. The two halves of ``DIGEST`` identify a set."""
         minima = scramble(self._minima(shingles, offsets))
         sets = (shingles[start:end] for start, end in pairwise(offsets.tolist()))
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
         return {
             "size": np.diff(offsets),
-            "digest": [xxhash.xxh3_128_digest(members) for members in sets],
+            **dict(zip(DIGEST, digests.reshape(-1, 2).T)),
             "signature": self._signatures(minima),
             "bands": self._bands(minima),
         }

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtrace.llm.batches import Columns, map_rows, offsets_of, ranges, run_starts
@@ -99,9 +99,8 @@ def _repeated_lines(texts: DataFrame, min_words: int, minhash: MinHash, keep: St
     """``doc_id`` and ``line`` of the paragraphs whose component begins in an earlier document."""
 
     def long_lines(documents: DataFrame) -> DataFrame:
-        others = [name for name in documents.columns if name != "text"]
-        lines = documents.select(*others, F.posexplode(F.split("text", "\n")).alias("part", "text"))
-        return lines.where(_may_have_words("text", min_words))
+        lines = F.posexplode(F.split("text", "\n")).alias("part", "text")
+        return documents.select("doc_id", lines).where(F.octet_length("text") >= 2 * min_words - 1)
 
     with temporary_tables(texts.sparkSession) as store:
         paragraphs = group_similar(texts, long_lines, minhash, store, min_words)
@@ -109,10 +108,6 @@ def _repeated_lines(texts: DataFrame, min_words: int, minhash: MinHash, keep: St
         return keep(later.select("doc_id", F.col("part").alias("line")))
 
 
-def _may_have_words(text: str, count: int) -> Column:
-    return F.octet_length(text) >= 2 * count - 1
-
-
 def _repeated_runs(texts: DataFrame, min_words: int, keep: Store) -> DataFrame:
     """The words, ``start`` up to ``end`` of ``doc_id``, in runs that an earlier document holds.
 
@@ -122,29 +117,30 @@ def _repeated_runs(texts: DataFrame, min_words: int, keep: Store) -> DataFrame:
     with temporary_tables(texts.sparkSession) as store:
         columns = "doc_id bigint, start int, end int, band bigint, digest bigint"
         stretches = store(map_rows(texts, partial(_stretches, min_words), columns))
-        bands = stretches.groupBy("band").count().where(F.col("count") > 1).select("band")
-        colliding = store(join_selective(stretches, store(bands), ["band"]))
-        variants = store(colliding.groupBy("band", "digest").agg(F.min("doc_id").alias("first")))
-        dated = join_lookup(colliding, variants, ["band", "digest"])
-        mixed = variants.groupBy("band").count().where(F.col("count") > 1).select("band")
+        bands = stretches.groupBy("band").agg(
+            (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+            (F.min("digest") < F.max("digest")).alias("is_mixed"),
+        )
+        colliding = store(join_selective(stretches, store(bands.where("is_shared")), ["band"]))
+        dated = join_lookup(colliding, _repeats(colliding), ["band", "digest"], "left")
         undecided = store(
-            join_selective(dated.where("doc_id = first"), store(mixed), ["band"])
+            dated.where(F.col("is_mixed") & (F.col("doc_id") == F.coalesce("first", "doc_id")))
             .groupBy("doc_id")
-            .agg(F.collect_list(F.array("start", "end", "band")).alias("stretches"))
-            .withColumn("stretches", F.flatten("stretches"))
+            .agg(F.flatten(F.collect_list(F.array("start", "end", "band"))).alias("stretches"))
         )
         holders = join_selective(texts, undecided, ["doc_id"])
         runs = store(map_rows(holders, partial(_single_runs, min_words), columns))
-        repeated = store(
-            runs.groupBy("band", "digest")
-            .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-            .where("first < last")
-            .drop("last")
-        )
-        found = dated.unionByName(join_selective(runs, repeated, ["band", "digest"]))
+        single = join_selective(runs, _repeats(runs), ["band", "digest"])
+        found = dated.select(single.columns).union(single)
         return keep(found.where("doc_id > first").select("doc_id", "start", "end"))
 
 
+def _repeats(spans: DataFrame) -> DataFrame:
+    """The ``first`` document of each ``band`` and ``digest`` that several documents hold."""
+    holders = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    return spans.groupBy("band", "digest").agg(*holders).where("first < last").drop("last")
+
+
 def _stretches(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One row for consecutive runs of ``min_words`` words that have the same least shingle."""
     width = max(1, 2 * min_words // 5)

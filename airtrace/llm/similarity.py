@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtrace.llm.batches import Columns, map_rows, run_starts, whole_groups
-from airtrace.llm.minhash import SKETCH_COLUMNS, MinHash
+from airtrace.llm.minhash import DIGEST, SKETCH_COLUMNS, MinHash
 from airtrace.llm.words import Words
 from airtrace.operators.components import connected_components
-from airtrace.operators.joins import join_lookup, join_selective
+from airtrace.operators.joins import join_lookup, join_selective, probably_matching
 from airtrace.operators.kernels import ship_with_tasks
 from airtrace.scratch import Store
 
@@ -60,14 +60,9 @@ def group_similar(
     sketches = store(_sketch(cut(documents), minhash, min_words))
     linkable = sketches.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
     copies = store(_link_equal_sets(linkable, store))
-    nodes = join_lookup(linkable, copies.toDF("node", "original"), ["node"], "left").where(
-        F.col("original").isNull()
-    )
-    hubs = _neighbourhoods(
-        nodes.select("node", F.col("node").alias("label"), "size", F.explode("bands").alias("key")),
-        store,
-    )
-    members = store(_with_texts(hubs, sketches, documents, cut, store))
+    nodes = join_lookup(linkable, copies.toDF("node", "original"), ["node"], "left")
+    bands = nodes.where(F.col("original").isNull()).select("node", F.explode("bands").alias("key"))
+    members = store(_with_texts(_neighbourhoods(bands, store), sketches, documents, cut, store))
     blocks = store(_count_blocks(members, block_texts))
     links = store(_confirm(_blocks_with_hub(members, blocks), minhash))
     if not blocks.isEmpty():
@@ -75,10 +70,10 @@ def group_similar(
         links = links.union(further)
 
     components = connected_components(links.union(copies), keep=store)
-    placed = join_lookup(sketches, components, ["node"], "left")
-    firsts = placed.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id"))
-    named = store(join_lookup(components, store(firsts.toDF("component", "least")), ["component"]))
-    return join_lookup(sketches, named.drop("component"), ["node"], "left").select(
+    texts = sketches.select("node", "doc_id", "part", "size")
+    placed = join_lookup(texts, components, ["node"], "left")
+    firsts = placed.dropna(subset="component").groupBy("component").agg(F.min("doc_id"))
+    return join_lookup(placed, firsts.toDF("component", "least"), ["component"], "left").select(
         "doc_id", "part", "size", F.coalesce("least", "doc_id").alias("first_doc_id")
     )
 
@@ -94,54 +89,45 @@ def _sketch(texts: DataFrame, minhash: MinHash, min_words: int) -> DataFrame:
             long = pa.record_batch({**known, **sketch}).filter(words.counts >= min_words)
             yield dict(zip(long.column_names, long.columns))
 
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     columns = f"doc_id bigint, text_hash bigint, part int, {SKETCH_COLUMNS}"
-    return map_rows(hashed, kernel, columns).withColumn("node", F.monotonically_increasing_id())
+    sketches = map_rows(_hashed(texts), kernel, columns)
+    return sketches.withColumn("node", F.monotonically_increasing_id())
 
 
 def _link_equal_sets(sketches: DataFrame, store: Store) -> DataFrame:
     """A link from every node to the first one with the same shingles."""
-    sets = sketches.groupBy("digest").agg(F.min("node").alias("dst"), F.count("*").alias("count"))
+    nodes = sketches.select(*DIGEST, F.col("node").alias("src"))
+    sets = nodes.groupBy(*DIGEST).agg(F.min("src").alias("dst"), F.count("*").alias("count"))
     repeated = store(sets.where(F.col("count") > 1).drop("count"))
-    nodes = sketches.select("digest", F.col("node").alias("src"))
-    return join_selective(nodes, repeated, ["digest"]).where("src != dst").select("src", "dst")
+    return join_selective(nodes, repeated, DIGEST).where("src != dst").select("src", "dst")
 
 
-def _neighbourhoods(entries: DataFrame, store: Store) -> DataFrame:
-    """The ``hubs`` of each ``node`` that shares a ``key`` with a node of another ``label``.
+def _neighbourhoods(bands: DataFrame, store: Store) -> DataFrame:
+    """The ``hubs`` of each ``node`` that shares a band's ``key`` with another.
 
-    A bucket's hub is the label of the member with the most collisions. Near copies of one text
-    so elect the same hub in almost all their buckets.
+    A bucket's hub is the member with the most collisions. Near copies of one text so elect the
+    same hub in almost all their buckets.
     """
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("count"), (F.min("label") < F.max("label")).alias("mixed")
-    )
-    shared = store(buckets.where("mixed").drop("mixed"))
-    collisions = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    colliding = store(
-        join_selective(entries.select("key", "node", "label"), shared, ["key"]).select(
-            "key", "node", "label", collisions.alias("collisions")
-        )
-    )
-    hub = F.max(F.struct("collisions", "label"))["label"].alias("hub")
-    elected = join_lookup(colliding, store(colliding.groupBy("key").agg(hub)), ["key"])
-    return elected.groupBy("node", "label").agg(F.collect_set("hub").alias("hubs"))
+    shared = store(bands.groupBy("key").count().where(F.col("count") > 1))
+    collisions = F.sum(F.col("count") - 1).over(Window.partitionBy("node")).alias("collisions")
+    colliding = store(join_selective(bands, shared, ["key"]).select("key", "node", collisions))
+    hubs = colliding.groupBy("key").agg(F.max(F.struct("collisions", "node"))["node"].alias("hub"))
+    elected = join_lookup(colliding, hubs, ["key"])
+    return elected.groupBy("node").agg(F.collect_set("hub").alias("hubs"))
 
 
 def _with_texts(
     hubs: DataFrame, sketches: DataFrame, documents: DataFrame, cut: Cut, store: Store
 ) -> DataFrame:
-    """Add size, signature and text. Documents that collide with nothing are never shuffled."""
+    """Add size, signature and text. Texts that collide with nothing are sieved out unshuffled."""
     wanted = store(hubs.join(sketches.select("node", *_LOCATOR, "size", "signature"), "node"))
-    holders = store(wanted.groupBy("doc_id").agg(F.collect_set("text_hash").alias("hashes")))
-    texts = (
-        cut(join_selective(documents, holders, ["doc_id"]))
-        .withColumn("text_hash", F.xxhash64("text"))
-        .where(F.array_contains("hashes", F.col("text_hash")))
-        .select(*_LOCATOR, "text")
-        .dropDuplicates(_LOCATOR)
-    )
-    return wanted.join(texts.hint("merge"), _LOCATOR).drop(*_LOCATOR)
+    texts = _hashed(cut(probably_matching(documents, wanted.select("doc_id"))))
+    likely = probably_matching(texts.drop("part"), wanted.select(_LOCATOR))
+    return wanted.join(likely.dropDuplicates(_LOCATOR).hint("merge"), _LOCATOR).drop(*_LOCATOR)
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text_hash", F.xxhash64("text"))
 
 
 def _places() -> Column:
@@ -166,7 +152,7 @@ def _blocks_with_hub(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return (
         join_lookup(_by_hub(members), blocks, ["hub"], "left")
         .withColumn("block", F.explode(own))
-        .withColumn("tile", F.xxhash64("hub", "block"))
+        .withColumns({"tile": F.xxhash64("hub", "block"), "label": F.col("node")})
     )
 
 
@@ -178,18 +164,28 @@ def _link_across_blocks(
     store: Store,
     block_texts: int,
 ) -> DataFrame:
-    """The links that members of crowded neighbourhoods have beyond their own blocks."""
-    crowded = join_selective(_by_hub(members.select("node", "hubs")), blocks, ["hub"])
+    """The links that members of crowded neighbourhoods have beyond their own blocks.
+
+    Each is labelled with its component so far. Their rarest shingles form new buckets, of which
+    only those with several labels matter, and the commonest label of a bucket is its hub.
+    """
+    crowded = join_lookup(_by_hub(members.select("node", "hubs")), blocks, ["hub"])
     known = connected_components(links, keep=store)
-    labels = store(
-        join_lookup(crowded.select("node").distinct(), known, ["node"], "left").select(
-            "node", F.coalesce("component", "node").alias("label")
-        )
+    labels = join_lookup(crowded.select("node").distinct(), known, ["node"], "left").select(
+        "node", F.coalesce("component", "node").alias("label")
     )
-    texts = members.drop("label", "hubs")
+    texts = members.drop("hubs")
     entries = _rarest_shingles(join_lookup(texts, labels, ["node"]), minhash, store)
-    undecided = join_lookup(texts, store(_neighbourhoods(entries, store)), ["node"])
-    return _confirm(_pairs_of_blocks(_by_hub(undecided), store, block_texts), minhash)
+    buckets = (
+        entries.groupBy("key", "label")
+        .count()
+        .groupBy("key")
+        .agg(F.max(F.struct("count", "label"))["label"].alias("hub"), F.count("*").alias("labels"))
+    )
+    contested = join_lookup(entries, store(buckets.where("labels > 1")), ["key"])
+    hubs = contested.groupBy("node", "label").agg(F.collect_set("hub").alias("hubs"))
+    undecided = _by_hub(join_lookup(texts, store(hubs), ["node"]))
+    return _confirm(_pairs_of_blocks(undecided, block_texts), minhash)
 
 
 def _rarest_shingles(texts: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
@@ -216,14 +212,14 @@ def _rarest_shingles(texts: DataFrame, minhash: MinHash, store: Store) -> DataFr
         .select(*shingles.columns, reach.cast("bigint").alias("reach"))
         .where(100 * F.col("reach") >= minhash.percent * F.col("size").cast("bigint"))
     )
-    smallest = store(prefixes.groupBy("key").agg(F.min("size").cast("bigint").alias("smallest")))
+    smallest = prefixes.groupBy("key").agg(F.min("size").cast("bigint").alias("smallest"))
     needed = minhash.percent * (F.col("size") + F.col("smallest"))
     return join_lookup(prefixes, smallest, ["key"]).where(
         (100 + minhash.percent) * F.col("reach") >= needed
     )
 
 
-def _pairs_of_blocks(members: DataFrame, store: Store, block_texts: int) -> DataFrame:
+def _pairs_of_blocks(members: DataFrame, block_texts: int) -> DataFrame:
     """Let every block of a neighbourhood meet every other, unless both are linked to the hub."""
     linked = F.col("label") == F.col("hub")
     counts = members.groupBy("hub").agg(
@@ -234,7 +230,7 @@ def _pairs_of_blocks(members: DataFrame, store: Store, block_texts: int) -> Data
     block = F.when(linked, open_blocks + F.pmod(lot, closed_blocks))
     partners = F.when(linked, open_blocks).otherwise(open_blocks + closed_blocks)
     return (
-        join_lookup(members, store(counts), ["hub"])
+        join_lookup(members, counts, ["hub"])
         .withColumn("block", block.otherwise(F.pmod(lot, open_blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where(F.col("block") != F.col("other"))
