@@ -22,7 +22,7 @@ from airtrace.llm.batches import Columns, map_rows, offsets_of, ranges, run_star
 from airtrace.llm.minhash import MinHash
 from airtrace.llm.similarity import group_similar
 from airtrace.llm.words import WORD, Words
-from airtrace.operators.joins import join_lookup, join_selective
+from airtrace.operators.joins import join_lookup, join_selective, probably_matching
 from airtrace.operators.kernels import ship_with_tasks
 from airtrace.scratch import Store, materialize, temporary_tables
 
@@ -88,7 +88,7 @@ def _cut_repeats(documents: DataFrame, min_words: int, minhash: MinHash) -> Data
     cut_once = F.arrow_udf(_cut_texts, _CUT_COLUMNS).asNondeterministic()
     cut = cut_once(affected, "lines", "starts", "ends")
     return (
-        join_lookup(rows, cuts, ["doc_id"], "left")
+        rows.join(cuts.hint("merge"), "doc_id", "left")
         .select("doc_id", "row", cut.alias("cut"))
         .withColumn("text", F.coalesce("cut.text", "row.text"))
         .select("doc_id", "row", "text", "cut.removed_words", "cut.removed")
@@ -128,7 +128,8 @@ def _repeated_runs(texts: DataFrame, min_words: int, keep: Store) -> DataFrame:
             .groupBy("doc_id")
             .agg(F.flatten(F.collect_list(F.array("start", "end", "band"))).alias("stretches"))
         )
-        holders = join_selective(texts, undecided, ["doc_id"])
+        likely = probably_matching(texts, undecided.select("doc_id"))
+        holders = likely.join(undecided.hint("merge"), "doc_id")
         runs = store(map_rows(holders, partial(_single_runs, min_words), columns))
         single = join_selective(runs, _repeats(runs), ["band", "digest"])
         found = dated.select(single.columns).union(single)
