@@ -87,6 +87,12 @@ def join_selective(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     return join_sliced(likely, lookup, keys, crowded_keys(likely, keys, _FACTS_PER_SLICE))
 
 
+def join_counted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join to a stored lookup with the ``count`` of facts per key; hot keys are sliced."""
+    crowded = _in_slices(lookup.select(_key_hash(keys), "count"), _FACTS_PER_SLICE)
+    return join_sliced(facts, lookup.drop("count"), keys, crowded)
+
+
 def crowded_keys(
     rows: DataFrame, keys: Sequence[str], rows_per_slice: int = _RESIDENTS_PER_SLICE
 ) -> DataFrame:
@@ -95,12 +101,7 @@ def crowded_keys(
     The default size suits many-to-many joins. They are stored, unless there are none.
     """
     with temporary_tables(rows.sparkSession) as store:
-        crowded = store(
-            rows.groupBy(_key_hash(keys))
-            .count()
-            .withColumn("_slices", F.ceil(F.col("count") / rows_per_slice))
-            .where(F.col("_slices") > 1)
-        )
+        crowded = store(_in_slices(rows.groupBy(_key_hash(keys)).count(), rows_per_slice))
         return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
 
 
@@ -137,5 +138,10 @@ def join_sliced(
     return dealt.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
+def _in_slices(counts: DataFrame, rows_per_slice: int) -> DataFrame:
+    sliced = counts.withColumn("_slices", F.ceil(F.col("count") / rows_per_slice))
+    return sliced.where(F.col("_slices") > 1)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias("_key_hash")
