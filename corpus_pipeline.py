@@ -33,7 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeated_passages(docs)
     if "n_chars" not in cut.columns:
         return cut
-    return cut.withColumn("n_chars", F.length("text").cast(cut.schema["n_chars"].dataType))
+    return cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
