@@ -44,8 +44,8 @@ class MinHash:
     def __post_init__(self):
         if not 0 < self.percent <= 100 or self.shingle_words < 1:
             raise ValueError("percent must be 1 to 100, and shingle_words at least 1")
-        if self.permutations % 64 or not 1 <= self.bits <= 8:
-            raise ValueError("permutations must be a multiple of 64, and bits 1 to 8")
+        if self.permutations not in range(64, 1025, 64) or not 1 <= self.bits <= 8:
+            raise ValueError("permutations must be a multiple of 64 up to 1024, and bits 1 to 8")
         if self.band_miss_rate(1) > self.miss_rate:
             raise ValueError("Too few permutations for this threshold and miss_rate")
 
