@@ -3,7 +3,8 @@
 From restored examples it learns a lexicon: the words and word beginnings that are found almost
 only in toxic text. A word is counted once per distinct pair of neighbours, so a thousand copies of
 one toxic page do not taint its ordinary words. The lexicon's hits in a text's worst stretch
-are calibrated on examples whose own fold the lexicon has not seen.
+are calibrated on examples whose own fold the lexicon has not seen, and the final weights are the
+mean over those folds, in which a term that only chance supports counts for little.
 """
 
 from collections.abc import Iterator
@@ -91,7 +92,7 @@ def train_toxicity_model(
         measured = map_rows(examples, measure, "label int, hits double, density double")
         table = np.array(sorted(measured.collect())).reshape(-1, 3)
     calibration = Calibration.fit(table[:, 1:], table[:, 0])
-    return ToxicityModel(decoder, terms, _weigh(counts, totals), calibration)
+    return ToxicityModel(decoder, terms, unseen.mean(axis=0), calibration)
 
 
 def _count_terms(examples: DataFrame, decoder: Deobfuscator, store: Store):
