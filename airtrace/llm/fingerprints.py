@@ -9,13 +9,17 @@ those that lack the term still agree (Kołcz, Chowdhury and Alspector, 2004).
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtrace.operators.columns import computed_once
 from airtrace.operators.joins import join_lookup
 from airtrace.scratch import materialize
 
+SUBSET_SHARES = (1, *[2 / 3] * 3, *[1 / 8] * 4, *[1 / 32] * 8, *[1 / 128] * 12, *[1 / 512] * 4)
+
 # ASCII characters other than letters and digits, and Unicode's spaces and general punctuation.
 _BETWEEN_TERMS = r"[\x00-/:-@\[-`{-\xBF\x{2000}-\x{206F}\x{3000}-\x{3003}]+"
 _SEPARATOR = "-"
@@ -32,7 +36,7 @@ class IMatch:
 
     min_idf: float = math.log(5)
     max_idf: float = math.log(2000)
-    subset_shares: Sequence[float] = (1, *[2 / 3] * 3, *[1 / 8] * 4, *[1 / 32] * 8, *[1 / 128] * 8)
+    subset_shares: Sequence[float] = SUBSET_SHARES
     min_terms: int = 5
     seed: int = 0
 
@@ -40,41 +44,53 @@ class IMatch:
 def build_lexicon(documents: DataFrame, settings: IMatch = IMatch()) -> DataFrame:
     """The hashed ``term`` and ``idf`` of the terms in the band, counted over every ``text``."""
     idf = F.log(F.lit(documents.count()) / F.col("count"))
-    counts = documents.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    return materialize(
-        counts.select(F.xxhash64("term").alias("term"), idf.alias("idf")).where(
-            F.col("idf").between(settings.min_idf, settings.max_idf)
-        )
-    )
+    terms = documents.select(F.explode(_terms()).alias("word"))
+    counts = terms.groupBy(F.xxhash64("word").alias("term")).count()
+    in_band = F.col("idf").between(settings.min_idf, settings.max_idf)
+    return materialize(counts.select("term", idf.alias("idf")).where(in_band))
 
 
-def fingerprint(documents: DataFrame, lexicon: DataFrame, settings: IMatch = IMatch()) -> DataFrame:
-    """``doc_id``, its number of ``lexicon_terms`` and its ``fingerprint``, from the whole ``text``.
+def fingerprint(
+    documents: DataFrame,
+    lexicon: DataFrame,
+    settings: IMatch = IMatch(),
+    keys: Sequence[str] = ("doc_id",),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The ``keys``, the columns to ``keep``, ``lexicon_terms`` and ``fingerprint`` of each text.
 
     A fingerprint is one hexadecimal hash per subset, joined by hyphens; a subset that holds none
     of the text's terms leaves its place empty. Equal texts have equal fingerprints, and null is
     the empty text. Repeated rows give one row, and other columns are ignored.
+
+    Four bytes per lexicon term are shuffled, or nothing if the rows are partitioned by a key.
     """
-    terms = documents.select("doc_id", _terms().alias("terms"))
-    # The inner generator makes Spark hash a text's terms once, and not again for each term.
-    occurrences = terms.select(
-        "doc_id", "terms", F.explode(F.array(F.xxhash64("terms"))).alias("all_terms")
-    ).select("doc_id", "all_terms", F.posexplode_outer("terms").alias("place", "word"))
-    hashed = occurrences.withColumn("term", F.xxhash64("word")).drop("word")
-    in_band = F.col("idf").isNotNull()
+    terms = documents.select(*keys, *keep, _terms().alias("_terms"))
+    occurrences = computed_once(terms, _all_terms=F.xxhash64("_terms")).select(
+        *keys, *keep, "_all_terms", F.posexplode_outer("_terms").alias("_place", "_word")
+    )
+    is_first, in_band = F.zeroifnull("_place") == 0, F.col("_idf").isNotNull()
+    hashed = occurrences.withColumns(
+        {"_term": F.xxhash64("_word"), **{name: F.when(is_first, F.col(name)) for name in keep}}
+    )
+    code = F.when(in_band, F.hash(F.lit(settings.seed), "_term"))
     selected = (
-        join_lookup(hashed, lexicon, ["term"], "left")
-        .where(in_band | (F.zeroifnull("place") == 0))
-        .groupBy("doc_id", "all_terms")
-        .agg(F.sort_array(F.collect_set(F.when(in_band, F.hash("term")))).alias("codes"))
+        join_lookup(hashed.drop("_word"), lexicon.toDF("_term", "_idf"), ["_term"], "left")
+        .where(in_band | is_first)
+        .groupBy(*keys, "_all_terms")
+        .agg(
+            F.sort_array(F.collect_set(code)).alias("_codes"),
+            *(F.any_value(name, True).alias(name) for name in keep),
+        )
     )
-    numbered = list(enumerate(settings.subset_shares, settings.seed * len(settings.subset_shares)))
-    by_lexicon = (_hash_subset(F.lit(number), share) for number, share in numbered)
-    by_all_terms = (_digest(F.lit(number), F.col("all_terms")) for number, _ in numbered)
-    hashes = F.when(F.size("codes") >= max(settings.min_terms, 1), F.array(*by_lexicon))
+    arcs = list(pairwise(accumulate(settings.subset_shares, initial=0)))
+    by_lexicon = (_hash_subset(start, end) for start, end in arcs)
+    by_all_terms = (_digest(start, end, F.col("_all_terms")) for start, end in arcs)
+    hashes = F.when(F.size("_codes") >= max(settings.min_terms, 1), F.array(*by_lexicon))
     return selected.select(
-        "doc_id",
-        F.size("codes").alias("lexicon_terms"),
+        *keys,
+        *keep,
+        F.size("_codes").alias("lexicon_terms"),
         F.array_join(hashes.otherwise(F.array(*by_all_terms)), _SEPARATOR).alias("fingerprint"),
     )
 
@@ -97,12 +113,22 @@ def _terms() -> Column:
     return F.array_except(pieces, F.array(F.lit("")))
 
 
-def _hash_subset(number: Column, share: float) -> Column:
-    highest = round(share * 2**32) - 2**31 - 1
-    members = F.filter("codes", lambda code: F.hash(number, code) <= highest)
-    nothing = _digest(number, F.array().cast("array<int>"))
-    return F.replace(_digest(number, members), nothing, F.lit(""))
+def _hash_subset(start: float, end: float) -> Column:
+    """The seeded codes put the lexicon on a circle in random order, and a subset is an arc of it.
+
+    Each arc begins where the one before ends, so that the subsets share as few terms as they can.
+    """
+    first, beyond = (round(turns * 2**32) % 2**32 - 2**31 for turns in (start, end))
+
+    def on_arc(code: Column) -> Column:
+        after, before = code >= first, code < beyond
+        return after & before if first < beyond else after | before
+
+    nothing = _digest(start, end, F.array().cast("array<int>"))
+    return F.replace(_digest(start, end, F.filter("_codes", on_arc)), nothing, F.lit(""))
 
 
-def _digest(number: Column, content: Column) -> Column:
-    return F.lpad(F.hex(F.xxhash64(number, content)), 16, "0")
+def _digest(start: float, end: float, content: Column) -> Column:
+    """64 bits for the whole lexicon, which can identify a text on its own; 32 for a subset."""
+    digits = F.lpad(F.hex(F.xxhash64(F.lit(float(start)), content)), 16, "0")
+    return F.left(digits, F.lit(16 if end - start >= 1 else 8))
