@@ -22,7 +22,7 @@ from airtrace.llm.batches import Columns, map_rows, offsets_of, ranges, run_star
 from airtrace.llm.minhash import MinHash
 from airtrace.llm.similarity import group_similar
 from airtrace.llm.words import WORD, Words
-from airtrace.operators.joins import join_lookup, join_selective, probably_matching
+from airtrace.operators.joins import join_counted, join_lookup, join_selective, probably_matching
 from airtrace.operators.kernels import ship_with_tasks
 from airtrace.scratch import Store, materialize, temporary_tables
 
@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 MIN_WORDS = 50
 PARAGRAPH_MINHASH = MinHash(percent=80, permutations=128, miss_rate=1e-4)
 
+_CONTENT = ("band", "digest")
 _CUT_COLUMNS = "text string, removed_words bigint, removed array<struct<start:int,end:int>>"
 
 
@@ -122,7 +123,7 @@ def _repeated_runs(texts: DataFrame, min_words: int, keep: Store) -> DataFrame:
             (F.min("digest") < F.max("digest")).alias("is_mixed"),
         )
         colliding = store(join_selective(stretches, store(bands.where("is_shared")), ["band"]))
-        dated = join_lookup(colliding, _repeats(colliding), ["band", "digest"], "left")
+        dated = join_lookup(colliding, store(_repeats(colliding).drop("count")), _CONTENT, "left")
         undecided = store(
             dated.where(F.col("is_mixed") & (F.col("doc_id") == F.coalesce("first", "doc_id")))
             .groupBy("doc_id")
@@ -131,15 +132,16 @@ def _repeated_runs(texts: DataFrame, min_words: int, keep: Store) -> DataFrame:
         likely = probably_matching(texts, undecided.select("doc_id"))
         holders = likely.join(undecided.hint("merge"), "doc_id")
         runs = store(map_rows(holders, partial(_single_runs, min_words), columns))
-        single = join_selective(runs, _repeats(runs), ["band", "digest"])
+        single = join_counted(runs, store(_repeats(runs)), _CONTENT)
         found = dated.select(single.columns).union(single)
         return keep(found.where("doc_id > first").select("doc_id", "start", "end"))
 
 
 def _repeats(spans: DataFrame) -> DataFrame:
-    """The ``first`` document of each ``band`` and ``digest`` that several documents hold."""
+    """The ``first`` document and the ``count`` of each content that several documents hold."""
     holders = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
-    return spans.groupBy("band", "digest").agg(*holders).where("first < last").drop("last")
+    counted = spans.groupBy(*_CONTENT).agg(*holders, F.count("*").alias("count"))
+    return counted.where("first < last").drop("last")
 
 
 def _stretches(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -40,7 +40,9 @@ def assert_cut_as_expected(rows, texts):
         assert row.removed_chars == len(original or "") - len(text or "")
 
 
-def test_pasted_reflowed_and_edited_passages_go_and_all_else_stays(spark):
+def test_pasted_reflowed_and_edited_passages_go_and_all_else_stays(spark, monkeypatch):
+    monkeypatch.setattr("airtrace.operators.joins._FACTS_PER_SLICE", 40)
+    monkeypatch.setattr("airtrace.operators.joins._FILTER_WORDS", 16)
     passage, paragraph = prose(1, 90), prose(2, 120)
 
     def inside(seed, words, between=" "):
