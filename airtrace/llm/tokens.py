@@ -27,13 +27,11 @@ from airtrace.operators.kernels import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BATCH_BYTES = 4 * 2**20
-
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a whole text, as SentencePiece gives them. Empty gives none, and null null."""
     kernel = partial(encode_batch, vocabulary)
-    return map_values(F.make_valid_utf8(text), kernel, "array<int>", _BATCH_BYTES)
+    return map_values(F.make_valid_utf8(text), kernel, "array<int>")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -56,7 +54,7 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"])
 
     kind = "token_ids array<int>, round_trip boolean"
-    encoded = map_values(F.make_valid_utf8("text"), kernel, kind, _BATCH_BYTES)
+    encoded = map_values(F.make_valid_utf8("text"), kernel, kind)
     return documents.select("doc_id", encoded.alias("encoded")).select(
         "doc_id",
         "encoded.token_ids",
