@@ -8,8 +8,6 @@ import pyarrow.parquet as pq
 
 from airtrace import catalog
 
-TABLES = "bronze_observations topic_messages feed_snapshots served_tracks region_boxes".split()
-
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
@@ -19,13 +17,11 @@ _DUCKDB_TYPES = {
 
 
 def connect(data_dir):
-    """A DuckDB connection with the dataset's tables as views."""
+    """A DuckDB connection with a view for every table in the folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(pattern)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(path.stem)
     return connection
 
 
