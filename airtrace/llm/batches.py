@@ -1,7 +1,8 @@
 """Hands NumPy kernels their rows in batches of bounded size, and the array helpers they share.
 
-Spark limits an Arrow batch mainly by its rows. Kernels need memory in proportion to the bytes of
-text, so batches are cut again here. A row that is larger than the bound is a batch of its own.
+Kernels need memory in proportion to the bytes of text, and every Arrow batch is held several times
+outside the executor's heap on its way to them. So a session that sets no limit on the bytes of a
+batch is given one. Whatever arrives is cut again here, but never inside a row.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -11,7 +12,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +22,10 @@ from airtrace.operators.kernels import ship_with_tasks
 ship_with_tasks(__name__)
 
 BATCH_BYTES = 2 * 2**20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Spark ends a batch after the row that passes its limit; the margin spares most a second cut.
+_TRANSFER_BYTES = BATCH_BYTES * 15 // 16
 
 Columns = Mapping[str, Any]
 
@@ -36,6 +41,7 @@ def map_values(
                 result = kernel(batch[rows])
                 yield result if isinstance(result, pa.Array) else pa.array(result)
 
+    _limit_transfers(SparkSession.active())
     return F.arrow_udf(run, kind)(values)
 
 
@@ -51,6 +57,7 @@ def map_rows(
         for result in kernel(parts):
             yield pa.record_batch(result, arrow_schema)
 
+    _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -105,6 +112,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def _limit_transfers(spark: SparkSession) -> None:
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, _TRANSFER_BYTES)
+
+
 def _bounded(values: pa.Array, batch_size: int) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)

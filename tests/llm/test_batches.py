@@ -9,7 +9,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from airtrace.llm.batches import cut_bytes, map_values, text_bytes, whole_groups
+from airtrace.llm.batches import (
+    BATCH_BYTES,
+    TRANSFER_SETTING,
+    cut_bytes,
+    map_values,
+    text_bytes,
+    whole_groups,
+)
 from airtrace.llm.learning import Calibration
 from airtrace.llm.words import Words, word_count
 from tests.llm.building import documents, shingles_of, words_of
@@ -52,6 +59,22 @@ def test_kernels_get_batches_that_are_bounded_in_bytes(spark):
     assert len(sizes) == 52 and max(sizes) == (10,)
 
 
+@pytest.mark.parametrize("own_limit", [None, 8 * BATCH_BYTES])
+def test_spark_sends_small_batches_unless_the_session_has_its_own_limit(spark, own_limit):
+    def bytes_received(texts):
+        return [texts.get_total_buffer_size()] * len(texts)
+
+    rows = spark.range(400, numPartitions=1).select(F.rpad("id", 20_000, "x").alias("text"))
+    spark.conf.unset(TRANSFER_SETTING)
+    try:
+        if own_limit:
+            spark.conf.set(TRANSFER_SETTING, own_limit)
+        sizes = rows.select(map_values(F.col("text"), bytes_received, "bigint")).collect()
+    finally:
+        spark.conf.unset(TRANSFER_SETTING)
+    assert len(sizes) == 400 and (max(sizes)[0] > BATCH_BYTES) == bool(own_limit)
+
+
 def test_spark_counts_the_same_words(spark):
     texts = [None, "", " ", "a\u00a0b c\x0bd\x1ce", " a  b "]
     counts = documents(spark, texts).select(word_count("text")).collect()
