@@ -147,7 +147,8 @@ def to_segments(
     """The rows of ``check_turn_order`` as header, body and footer, each with a ``loss`` flag.
 
     ``segment`` numbers them through a conversation, and ``text`` is what the model reads. Turns
-    that are out of order are formatted like any other. Extra input columns are ignored.
+    that are out of order are formatted like any other, and texts of any length are kept whole.
+    Extra input columns are ignored, and an empty table gives no segments.
     """
     trained = F.col("role").isin(*template.loss_roles)
     role = template.escaped(F.col("role"), is_role=True)

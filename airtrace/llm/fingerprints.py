@@ -61,7 +61,8 @@ def fingerprint(
 
     A fingerprint is one hexadecimal hash per subset, joined by hyphens; a subset that holds none
     of the text's terms leaves its place empty. Equal texts have equal fingerprints, and null is
-    the empty text. Repeated rows give one row, and other columns are ignored.
+    the empty text. Repeated rows give one row, and an empty table none. Texts of any length
+    count in full, and other columns are ignored.
 
     Four bytes per lexicon term are shuffled, or nothing if the rows are partitioned by a key.
     """

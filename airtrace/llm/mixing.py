@@ -113,7 +113,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     The same rows, recipe and seed give the same mix in any order and partitioning. Null is a
     source like any other. A source without a positive weight gives nothing, and neither does a
     null or blank text. Repeated rows count as separate documents. Equal quotients go to the
-    source that sorts first.
+    source that sorts first. A long document spans many blocks, other columns are not read, and
+    an empty table gives an empty mix.
     """
     sizes = materialize(
         documents.select(

@@ -19,7 +19,8 @@ def find_near_duplicates(
     document is the one ``kept``. Only ``doc_id`` and ``text`` are read, and whole texts count.
 
     A null text or one without words has no shingles and stays alone. So does a row without an
-    id, which is kept under a null component. A repeated row gets its result repeated.
+    id, which is kept under a null component. A repeated row gets its result repeated, and an
+    empty table gives no rows.
     """
     with temporary_tables(documents.sparkSession) as store:
         groups = group_similar(documents, _whole_text, minhash, store, block_texts=block_texts)

@@ -46,7 +46,8 @@ def find_repeated_passages(
 
     There is one row per input row. Repeats inside the first document that holds a passage stay,
     so rows that share an id never cut each other; they should be copies, as all get the same
-    cuts. Null texts and rows without an id pass unchanged. Other columns are not read.
+    cuts. Null and empty texts and rows without an id pass unchanged, long texts are searched in
+    full, and an empty table gives no rows. Other columns are not read.
     """
     return _cut_repeats(documents.select("doc_id", "text"), min_words, minhash).select(
         "doc_id",

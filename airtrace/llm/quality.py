@@ -51,7 +51,11 @@ class QualityModel:
         return map_values(text, kernel, "double")
 
     def keep_good(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows whose ``text`` scores at least ``threshold``, with all their columns."""
+        """The rows whose ``text`` scores at least ``threshold``, with all their columns.
+
+        A score depends on the text alone, so repeated rows stay or go together. An empty table
+        stays empty.
+        """
         return documents.where(self.score(F.col("text")) >= threshold)
 
 

@@ -59,7 +59,8 @@ def top_k(
     Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to
     the smaller id, and a query with fewer candidates gets them all. Shorter vectors are padded
     with zeros. Of rows that share an id, the least vector counts. A row takes no part if its id
-    or vector is or holds null, or if its squared length is 2**61 or more.
+    or vector is or holds null, or if its squared length is 2**61 or more. If either table is
+    empty, so is the result.
     """
     if min(k, slices) < 1:
         raise ValueError("k and slices must be at least 1")

@@ -45,7 +45,9 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Each encoding is decoded again, and ``round_trip`` tells whether that gave the text back. It
     does unless the text holds the space mark U+2581, which SentencePiece reads as a space. A
-    null text has null ids and no tokens. Only ``doc_id`` and ``text`` are read.
+    null text has null ids and no tokens, an empty one an empty list, and a long one is never cut.
+    Repeated rows and rows without an id are encoded like any other, and an empty table gives no
+    rows. Only ``doc_id`` and ``text`` are read.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:

@@ -52,7 +52,11 @@ class ToxicityModel:
     calibration: Calibration
 
     def score(self, text: Column) -> Column:
-        """The probability, 0 to 1, that a whole text is toxic. Null counts as the empty text."""
+        """The probability, 0 to 1, that a whole text is toxic. Null counts as the empty text.
+
+        It depends on the text alone, so equal texts tie. An empty text scores like any other
+        without a hit.
+        """
 
         def kernel(texts: pa.Array) -> np.ndarray:
             folds = np.zeros(len(texts), int)
@@ -68,7 +72,8 @@ def train_toxicity_model(
     """Learn from at most ``max_documents`` documents that have a ``label``: 1 toxic, 0 not.
 
     The decoder's language model is counted from all documents, and uses no labels. The
-    lexicon has the ``MAX_TERMS`` most telling terms. Without examples every score is one half.
+    lexicon has the ``MAX_TERMS`` most telling terms. Without examples, as from empty tables,
+    every score is one half. Only ``doc_id``, ``text`` and ``label`` are read.
     """
     decoder = train_deobfuscator(documents)
     with temporary_tables(documents.sparkSession) as store:

@@ -165,7 +165,8 @@ def judge_urls(
 
     The best rule decides. Without one, a URL is blocked if it scores above ``threshold``. Unless
     a model is given, it is learned from the pages that the rules decide. A null or malformed URL
-    is scored as the empty address. Only ``page_id`` and ``url`` are read.
+    is scored as the empty address, and a long one in full. A repeated row gets its verdict
+    repeated, and an empty table gives no rows. Only ``page_id`` and ``url`` are read.
     """
     url = F.col("url")
     ruled = pages.select("page_id", url, host_of(url).alias("host"), path_of(url).alias("path"))

@@ -4,14 +4,12 @@ import random
 import re
 import string
 from itertools import combinations
-from pathlib import Path
 
-import duckdb
 from pyspark.sql import functions as F
 
 from airtrace.schemas import BIGINT, INT, STRING, schema
 from tests.building import frame
-from tests.comparing import groups_linked_by
+from tests.comparing import connect, groups_linked_by
 
 DOCUMENT = schema(doc_id=BIGINT, text=STRING, lang=STRING, source=STRING, n_chars=BIGINT)
 LABEL = schema(doc_id=BIGINT, label=INT)
@@ -91,9 +89,7 @@ def scores(spark, model, texts):
 
 def run_sql(data_dir, statement):
     """The rows of a DuckDB statement over all the tables of a folder."""
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+    with connect(data_dir) as connection:
         return connection.sql(statement).fetchall()
 
 

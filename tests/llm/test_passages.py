@@ -72,6 +72,10 @@ def test_removal_keeps_all_columns_and_drops_only_emptied_documents(spark):
     assert_same_rows(result.collect(), expected.collect())
 
 
+def test_no_documents_give_no_rows(spark):
+    assert find_repeated_passages(documents(spark, [])).collect() == []
+
+
 def test_a_whole_corpus_matches_brute_force(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     corpus = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
