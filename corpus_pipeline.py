@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
-that the stage before it kept. Every stage but the last returns the columns of ``docs``.
+that the stage before it kept. Every stage but the last returns the columns of ``docs``, whatever
+their names. Each takes texts of any length in full, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -24,12 +25,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their five-word shingles, keep the one with the least id."""
+    """Of documents linked by 80% of their five-word shingles, keep the one with the least id.
+
+    Null and empty texts and rows without an id all stay. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long passage in its first document only, and drop documents that this empties."""
+    """Leave each long passage in its first document only, and drop documents that this empties.
+
+    Null and empty texts and rows without an id keep their text. Repeated rows are cut alike.
+    """
     cut = remove_repeated_passages(docs)
     if "n_chars" not in cut.columns:
         return cut
@@ -37,12 +44,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use of a document in the mix: none, one, or two under the same id."""
+    """One row for each use of a document in the mix: none, one, or two under the same id.
+
+    A text without words is not used. Null is a source, and repeated rows are separate documents.
+    """
     return plan_source_mix(docs).documents(docs).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, checked by decoding them."""
+    """The SentencePiece ids of every row, checked by decoding them. A null text has null ids."""
     return tokenize(docs, load_vocabulary())
 
 
