@@ -2,8 +2,10 @@
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from airtrace.dataset import Dataset
 from airtrace.operators.messages import decode_messages
@@ -26,15 +28,25 @@ KINDS = [
 FLEET = [f"a{number:05}" for number in range(20)]
 
 
+def stages_run_by(context, job_id):
+    """A job's completed stages by id. A long session forgets the skipped ones almost at once."""
+    statuses, stages = context._jsc.sc().statusStore(), {}
+    for stage_id in context.statusTracker().getJobInfo(job_id).stageIds:
+        with suppress(Py4JJavaError):
+            if (stage := statuses.lastStageAttempt(stage_id)).status().name() == "COMPLETE":
+                stages[stage_id] = stage
+    assert len(stages) >= statuses.job(job_id).numCompletedStages(), "a stage that ran is missing"
+    return stages
+
+
 def rows_read_and_written(spark, action):
     """Run an action and add up the input and output records of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "counted")
     action()
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [*map(statuses.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})]
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    stages = dict(item for job in jobs for item in stages_run_by(context, job).items()).values()
     return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
 
 
