@@ -31,7 +31,8 @@ class IMatch:
 
     Each subset holds the given share of the lexicon. Large ones recognize small edits, and small
     ones still agree after large edits. A text with fewer than ``min_terms`` lexicon terms is
-    fingerprinted by all its terms instead, so that such texts do not all look alike.
+    fingerprinted by the same subsets of all its terms instead. So such texts do not all look
+    alike, and near copies stay alike when they are so many that their terms leave the band.
     """
 
     min_idf: float = math.log(5)
@@ -64,35 +65,44 @@ def fingerprint(
     the empty text. Repeated rows give one row, and an empty table none. Texts of any length
     count in full, and other columns are ignored.
 
-    Four bytes per lexicon term are shuffled, or nothing if the rows are partitioned by a key.
+    Four bytes per distinct term and four more per lexicon term are shuffled, or nothing if the
+    rows are partitioned by a key.
     """
+
+    def code_of(term: Column) -> Column:
+        return F.hash(F.lit(settings.seed), term)
+
     terms = documents.select(*keys, *keep, _terms().alias("_terms"))
-    occurrences = computed_once(terms, _all_terms=F.xxhash64("_terms")).select(
-        *keys, *keep, "_all_terms", F.posexplode_outer("_terms").alias("_place", "_word")
-    )
-    is_first, in_band = F.zeroifnull("_place") == 0, F.col("_idf").isNotNull()
+    # A text without terms gets the empty one, so that it has places to agree in.
+    filled = F.when(F.size("_terms") > 0, F.col("_terms")).otherwise(F.array(F.lit("")))
+    all_codes = F.array(F.transform(filled, lambda word: code_of(F.xxhash64(word))))
+    # Zipping pads with null, so only a text's first term carries the codes of them all.
+    words = F.inline(F.arrays_zip("_terms", "_carried")).alias("_word", "_all_codes")
+    texts = computed_once(terms, _all_terms=F.xxhash64("_terms"), _carried=all_codes)
+    occurrences = texts.select(*keys, *keep, "_all_terms", words)
+    is_first, in_band = F.col("_all_codes").isNotNull(), F.col("_idf").isNotNull()
     hashed = occurrences.withColumns(
         {"_term": F.xxhash64("_word"), **{name: F.when(is_first, F.col(name)) for name in keep}}
     )
-    code = F.when(in_band, F.hash(F.lit(settings.seed), "_term"))
+    code = F.when(in_band, code_of(F.col("_term")))
     selected = (
         join_lookup(hashed.drop("_word"), lexicon.toDF("_term", "_idf"), ["_term"], "left")
         .where(in_band | is_first)
         .groupBy(*keys, "_all_terms")
         .agg(
-            F.sort_array(F.collect_set(code)).alias("_codes"),
-            *(F.any_value(name, True).alias(name) for name in keep),
+            F.collect_set(code).alias("_in_band"),
+            *(F.any_value(name, True).alias(name) for name in (*keep, "_all_codes")),
         )
     )
-    arcs = list(pairwise(accumulate(settings.subset_shares, initial=0)))
-    by_lexicon = (_hash_subset(start, end) for start, end in arcs)
-    by_all_terms = (_digest(start, end, F.col("_all_terms")) for start, end in arcs)
-    hashes = F.when(F.size("_codes") >= max(settings.min_terms, 1), F.array(*by_lexicon))
-    return selected.select(
+    is_enough = F.size("_in_band") >= max(settings.min_terms, 1)
+    codes = F.sort_array(F.when(is_enough, F.col("_in_band")).otherwise(F.col("_all_codes")))
+    arcs = pairwise(accumulate(settings.subset_shares, initial=0))
+    hashes = F.array(*(_hash_subset(start, end) for start, end in arcs))
+    return selected.withColumn("_codes", codes).select(
         *keys,
         *keep,
-        F.size("_codes").alias("lexicon_terms"),
-        F.array_join(hashes.otherwise(F.array(*by_all_terms)), _SEPARATOR).alias("fingerprint"),
+        F.size("_in_band").alias("lexicon_terms"),
+        F.array_join(hashes, _SEPARATOR).alias("fingerprint"),
     )
 
 

@@ -70,3 +70,20 @@ def test_no_documents_give_no_fingerprints_and_no_python_runs(spark, lexicon):
     nothing = documents(spark, [])
     assert fingerprint(nothing, build_lexicon(nothing)).collect() == []
     assert not re.search("Python|Pandas", plan_of(fingerprint(documents(spark, ["a"]), lexicon)))
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    # Made up for the test: one-word edits of one text, whose terms become too common for the band.
+    copies = [edited(prose(999, 300), 1, n) for n in range(150)]
+    corpus = documents(spark, copies + TEXTS[:300])
+    rows = fingerprint(corpus, build_lexicon(corpus)).orderBy("doc_id").collect()
+    assert all(row.lexicon_terms < IMatch().min_terms for row in rows[:150])
+    found = [row.fingerprint for row in rows]
+    alike = likenesses(spark, found[:149], found[1:150])
+    assert min(alike) > 0.5 and np.mean(alike) < 1
+    assert np.mean(likenesses(spark, found[:150], found[150:300])) < 0.01
+
+
+def test_the_order_of_terms_outside_the_lexicon_does_not_matter(spark, lexicon):
+    forwards, backwards = prints(spark, lexicon, ["qq xx zz", "zz xx qq"])
+    assert forwards == backwards
