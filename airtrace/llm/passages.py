@@ -1,9 +1,10 @@
 """Removes passages that an earlier document already holds.
 
-Paragraphs are lines. They are banded by MinHash, the colliding ones are verified by their exact
-Jaccard similarity, and each connected component stays only in its first document.
+Paragraphs are lines. All are banded by MinHash, the colliding ones are verified by their exact
+Jaccard similarity, and each connected component belongs to its first document. In later documents,
+adjacent paragraphs that repeat go if they have ``min_words`` words together.
 
-That finds edited copies, but not a passage pasted into the middle of a line or spread over short
+That finds edited copies, but not a passage pasted into the middle of a line or broken into other
 lines. So every run of ``min_words`` words is treated as a sliding paragraph too. It has a single
 band, the MinHash of its long shingles, on which equal runs always collide; neighbouring runs
 mostly share that value, so one row stands for a whole stretch of them (Schleimer, Wilkerson and
@@ -41,7 +42,8 @@ def find_repeated_passages(
     """``doc_id``, the remaining ``text``, ``removed_words``, ``removed_chars`` and ``removed``.
 
     A passage goes if it has at least ``min_words`` words and a document with a smaller id holds
-    it, either as a similar line or as the same words in any layout, A to Z in either case.
+    it as the same words in any layout, A to Z in either case. It also goes if each of its lines
+    is similar to a line of some such document; blank lines do not interrupt it.
     ``removed`` lists the code points, ``start`` up to ``end``, that were cut from the original.
 
     There is one row per input row. Repeats inside the first document that holds a passage stay,
@@ -78,7 +80,7 @@ def _cut_repeats(documents: DataFrame, min_words: int, minhash: MinHash) -> Data
     rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     texts = rows.select("doc_id", "row.text").where(F.col("doc_id").isNotNull())
     with temporary_tables(documents.sparkSession) as store:
-        lines = _repeated_lines(texts, min_words, minhash, store)
+        lines = _repeated_lines(texts, minhash, store)
         runs = _repeated_runs(texts, min_words, store)
         cuts = materialize(
             lines.unionByName(runs, allowMissingColumns=True)
@@ -88,7 +90,7 @@ def _cut_repeats(documents: DataFrame, min_words: int, minhash: MinHash) -> Data
     affected = F.when(F.col("lines").isNotNull(), F.col("row.text"))
     # Declared so, the function is not copied into a later filter and run twice on every text.
     cut_once = F.arrow_udf(_cut_texts, _CUT_COLUMNS).asNondeterministic()
-    cut = cut_once(affected, "lines", "starts", "ends")
+    cut = cut_once(affected, F.lit(min_words), "lines", "starts", "ends")
     return (
         rows.join(cuts.hint("merge"), "doc_id", "left")
         .select("doc_id", "row", cut.alias("cut"))
@@ -97,15 +99,15 @@ def _cut_repeats(documents: DataFrame, min_words: int, minhash: MinHash) -> Data
     )
 
 
-def _repeated_lines(texts: DataFrame, min_words: int, minhash: MinHash, keep: Store) -> DataFrame:
+def _repeated_lines(texts: DataFrame, minhash: MinHash, keep: Store) -> DataFrame:
     """``doc_id`` and ``line`` of the paragraphs whose component begins in an earlier document."""
 
-    def long_lines(documents: DataFrame) -> DataFrame:
+    def worded_lines(documents: DataFrame) -> DataFrame:
         lines = F.posexplode(F.split("text", "\n")).alias("part", "text")
-        return documents.select("doc_id", lines).where(F.octet_length("text") >= 2 * min_words - 1)
+        return documents.select("doc_id", lines).where(F.col("text").rlike(WORD))
 
     with temporary_tables(texts.sparkSession) as store:
-        paragraphs = group_similar(texts, long_lines, minhash, store, min_words)
+        paragraphs = group_similar(texts, worded_lines, minhash, store)
         later = paragraphs.where(F.col("doc_id") > F.col("first_doc_id"))
         return keep(later.select("doc_id", F.col("part").alias("line")))
 
@@ -193,28 +195,38 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _cut_texts(texts: pa.Array, lines: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def _cut_texts(
+    texts: pa.Array, min_words: pa.Array, lines: pa.Array, starts: pa.Array, ends: pa.Array
+) -> pa.Array:
     span = pa.struct({"start": pa.int32(), "end": pa.int32()})
     kind = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed": pa.list_(span)})
     results = (
-        _cut(text.as_py(), *(part.values.to_numpy() for part in parts))
+        _cut(text.as_py(), least.as_py(), *(part.values.to_numpy() for part in parts))
         if text.is_valid
         else (None, 0, [])
-        for text, *parts in zip(texts, lines, starts, ends)
+        for text, least, *parts in zip(texts, min_words, lines, starts, ends)
     )
     return pa.array(results, kind, size=len(texts))
 
 
-def _cut(text: str, lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
-    """Take whole lines and ranges of words out of a text, each with the white space on one side."""
+def _cut(
+    text: str, min_words: int, lines: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple:
+    """Take out the ranges of words, and adjacent ``lines`` that have ``min_words`` words together.
+
+    Each cut takes the white space on one side with it.
+    """
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     in_word = (points != 0x20) & ((points < 0x09) | (points > 0x0D))
-    opens, closes = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+    opens, closes = _true_spans(in_word).T
     begun, ended = (np.bincount(at, minlength=len(opens))[: len(opens)] for at in (starts, ends))
     line_of_word = np.searchsorted(np.flatnonzero(points == 0x0A), opens)
-    gone = (np.cumsum(begun - ended) > 0) | np.isin(line_of_word, lines)
+    gone = np.cumsum(begun - ended) > 0
+    for first, after in _true_spans(np.isin(line_of_word, lines)):
+        if after - first >= min_words:
+            gone[first:after] = True
     spans, kept, done = [], [], 0
-    for first, after in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
+    for first, after in _true_spans(gone):
         start, end = int(opens[first]), int(closes[after - 1])
         following = int(opens[after]) if after < len(opens) else len(text)
         if first and (after == len(opens) or "\n" in text[end:following]):
@@ -225,3 +237,8 @@ def _cut(text: str, lines: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
         kept.append(text[done:start])
         done = end
     return "".join([*kept, text[done:]]), int(gone.sum()), spans
+
+
+def _true_spans(flags: np.ndarray) -> np.ndarray:
+    """The first place of each run of true values, and the place after its last."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

@@ -1,6 +1,7 @@
 """Repeated passages against a search that looks at every run of words and every pair of lines."""
 
 import os
+from itertools import groupby
 
 import pyarrow.parquet as pq
 
@@ -16,12 +17,13 @@ def words_left(texts, min_words=50):
         for doc_id, text in texts.items()
         for number, line in enumerate((text or "").split("\n"))
     }
-    long = {key: line for key, line in lines.items() if len(words_of(line)) >= min_words}
-    repeated = {key for key, first in similar_groups(long, 80).items() if first[0] < key[0]}
+    repeated = {key for key, first in similar_groups(lines, 80).items() if first[0] < key[0]}
     first_holder, left = {}, {}
     for doc_id, text in sorted(texts.items()):
         words = words_of(text)
-        gone = [key in repeated for key in lines if key[0] == doc_id for _ in words_of(lines[key])]
+        seen = [key in repeated for key in lines if key[0] == doc_id for _ in words_of(lines[key])]
+        stretches = [list(stretch) for _, stretch in groupby(seen)]
+        gone = [flag and len(stretch) >= min_words for stretch in stretches for flag in stretch]
         for at in range(len(words) - min_words + 1):
             if first_holder.setdefault(tuple(words[at : at + min_words]), doc_id) < doc_id:
                 gone[at : at + min_words] = [True] * min_words
@@ -62,6 +64,25 @@ def test_pasted_reflowed_and_edited_passages_go_and_all_else_stays(spark, monkey
     assert [row.text for row in rows[11:14]] == [f"first{n}\nlast{n}" for n in range(3)]
 
 
+def test_edited_short_paragraphs_go_if_they_are_long_enough_together(spark):
+    # Made up for the test: short paragraphs, and copies whose last word is replaced.
+    originals = [prose(30 + n, size) for n, size in enumerate([25, 25, 24])]
+
+    def copy(number, mark):
+        return " ".join([*originals[number][:-1], mark])
+
+    texts = [
+        "\n".join([*map(" ".join, originals), "fin"]),
+        f"top\n{copy(0, 'a')}\n\n{copy(1, 'a')}\nbottom",
+        f"{copy(1, 'b')}\n{copy(2, 'b')}",
+        f"{copy(0, 'c')}\nsomething new\n{copy(1, 'c')}",
+        f"{copy(1, 'd')}\n{copy(2, 'd')}\nfin",
+    ]
+    rows = sorted(find_repeated_passages(documents(spark, texts)).collect())
+    assert [row.text for row in rows] == [texts[0], "top\nbottom", texts[2], texts[3], ""]
+    assert_cut_as_expected(rows, dict(enumerate(texts)))
+
+
 def test_removal_keeps_all_columns_and_drops_only_emptied_documents(spark):
     passage = text_of(5, 60)
     unchanged = [(1, passage), (1, passage), (None, passage), (4, None), (5, "")]
