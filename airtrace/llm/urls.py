@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from airtrace.llm.batches import map_values, ranges, text_bytes
 from airtrace.llm.learning import Calibration
+from airtrace.operators.joins import join_lookup
 from airtrace.operators.kernels import ship_with_tasks
-from airtrace.scratch import temporary_tables
+from airtrace.scratch import Store, materialize, temporary_tables
 
 ship_with_tasks(__name__)
 
 ALLOW, BLOCK = "allow", "block"
 MAX_ORDER = 4
-MIN_SHARE = 2e-5
+MAX_COLLECTED_GRAMS = 500_000
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
@@ -123,14 +124,36 @@ class UrlModel:
 
         return map_values(_padded(url, len(self.accepted.masses) - 1), kernel, "double")
 
+    def with_scores(self, pages: DataFrame) -> DataFrame:
+        """The rows with the ``block_score`` of their ``url``."""
+        return pages.withColumn("block_score", self.score(F.col("url")))
+
+
+@dataclass(frozen=True)
+class StoredUrlModel:
+    """A ``UrlModel`` too large for one process: its grams stay a table, and it scores by joins."""
+
+    grams: DataFrame
+    max_order: int
+    calibration: Calibration
+
+    def with_scores(self, pages: DataFrame) -> DataFrame:
+        """The rows with the ``block_score`` of their ``url``."""
+        odds = F.col("_ratio") * float(self.calibration.weights[0]) + self.calibration.bias
+        address = _padded(F.col("url"), self.max_order)
+        with temporary_tables(pages.sparkSession) as store:
+            rated = _with_ratios(pages, address, self.grams, self.max_order, store)
+            scored = rated.withColumn("block_score", 1 / (1 + F.exp(-odds)))
+            return materialize(scored.drop("_ratio"))
+
 
 def train_url_model(
-    examples: DataFrame, max_order: int = MAX_ORDER, min_share: float = MIN_SHARE
-) -> UrlModel:
+    examples: DataFrame, max_order: int = MAX_ORDER, min_share: float = 0.0
+) -> UrlModel | StoredUrlModel:
     """Learn from every distinct host and path among rows with a ``url`` and a ``verdict``.
 
-    A context grows to ``max_order`` bytes only for grams that make up ``min_share`` of their
-    class, which bounds a model at (max_order + 1) / min_share entries for any input. Both
+    Every gram is kept, unless you ask for only those that make up ``min_share`` of their class.
+    A model of more than ``MAX_COLLECTED_GRAMS`` stays a table, and gives the same scores. Both
     classes weigh the same in the calibration; if one is missing, every score is one half.
     """
     if not 0 <= max_order <= 7:
@@ -142,24 +165,28 @@ def train_url_model(
     calibrates = F.pmod(F.xxhash64("address"), F.lit(_CALIBRATION_FOLDS)) == 0
     with temporary_tables(examples.sparkSession) as store:
         distinct = store(judged.distinct())
-        grams = _frequent_grams(distinct.where(~calibrates), max_order, min_share).collect()
-        models = [
-            MarkovModel.from_masses(
-                {bytes(row.gram): row.mass for row in grams if row.label == label}, max_order
-            )
-            for label in (0, 1)
-        ]
-        ratio = map_values(F.col("address"), partial(_log_ratio, *models), "double")
-        measured = distinct.where(calibrates).select("label", F.round(ratio, 2).alias("ratio"))
+        grams = store(_frequent_grams(distinct.where(~calibrates), max_order, min_share))
+        held_out, address = distinct.where(calibrates), F.col("address")
+        if grams.count() <= MAX_COLLECTED_GRAMS:
+            models = _collect_models(grams, max_order)
+            ratio = map_values(address, partial(_log_ratio, *models), "double")
+            rated, model = held_out.withColumn("_ratio", ratio), partial(UrlModel, *models)
+        else:
+            rated = _with_ratios(held_out, address, grams, max_order, store)
+            model = partial(StoredUrlModel, materialize(grams), max_order)
+        measured = rated.select("label", F.round("_ratio", 2).alias("ratio"))
         histogram = measured.groupBy("label", "ratio").count().collect()
     labels, ratios, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
     per_class = np.bincount(labels.astype(int), counts, minlength=2)
     balanced = counts * per_class.min() / per_class[labels.astype(int)]
-    return UrlModel(*models, Calibration.fit(ratios[:, None], labels, balanced))
+    return model(Calibration.fit(ratios[:, None], labels, balanced))
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None, threshold: float = 0.5
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    model: UrlModel | StoredUrlModel | None = None,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for every row.
 
@@ -171,7 +198,7 @@ def judge_urls(
     url = F.col("url")
     ruled = pages.select("page_id", url, host_of(url).alias("host"), path_of(url).alias("path"))
     ruled = ruled.select("*", F.inline(F.array(best_rule(F.col("host"), F.col("path"), rules))))
-    scored = ruled.withColumn("block_score", (model or train_url_model(ruled)).score(url))
+    scored = (model or train_url_model(ruled)).with_scores(ruled)
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", learned)).drop("url")
 
@@ -186,15 +213,13 @@ def _frequent_grams(examples: DataFrame, max_order: int, min_share: float) -> Da
     predicted = F.length("address") - max_order
     totals = dict(examples.groupBy("label").agg(F.sum(predicted)).collect())
     least = F.lit([min_share * totals.get(label, 0) for label in (0, 1)])[F.col("label")]
-    places = F.sequence(F.lit(1), predicted)
-    longest = F.transform(places, lambda at: F.substring("address", at, max_order + 1))
-    suffixes = (F.substring("longest", -length, length) for length in range(1, max_order + 2))
-    context = Window.partitionBy("label", F.substring("gram", 1, F.length("gram") - 1))
+    longest = _longest_grams(F.col("address"), max_order)
+    context = Window.partitionBy("label", _context())
     return (
         examples.select("label", F.explode(longest).alias("longest"))
         .groupBy("label", "longest")
         .count()
-        .select("label", "count", F.explode(F.array(*suffixes)).alias("gram"))
+        .select("label", "count", F.explode(_suffixes(max_order)).alias("gram"))
         .groupBy("label", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("mass", F.col("count") / F.sum(F.col("count") + 1).over(context))
@@ -202,6 +227,64 @@ def _frequent_grams(examples: DataFrame, max_order: int, min_share: float) -> Da
     )
 
 
+def _longest_grams(address: Column, max_order: int) -> Column:
+    places = F.sequence(F.lit(1), F.length(address) - max_order)
+    return F.transform(places, lambda at: F.substring(address, at, max_order + 1))
+
+
+def _suffixes(max_order: int) -> Column:
+    return F.array(*(F.substring("longest", -size, size) for size in range(1, max_order + 2)))
+
+
+def _context() -> Column:
+    return F.substring("gram", 1, F.length("gram") - 1)
+
+
+def _collect_models(grams: DataFrame, max_order: int) -> list[MarkovModel]:
+    rows = grams.select("label", "gram", "mass").collect()
+    masses = ({bytes(row.gram): row.mass for row in rows if row.label == label} for label in (0, 1))
+    return [MarkovModel.from_masses(own, max_order) for own in masses]
+
+
+def _with_ratios(
+    rows: DataFrame, address: Column, grams: DataFrame, max_order: int, store: Store
+) -> DataFrame:
+    """The rows with the ``_log_ratio`` of their address as ``_ratio``, from a table of grams."""
+    numbered = store(rows.withColumns({"_row": F.monotonically_increasing_id(), "_bytes": address}))
+    longest = F.explode(_longest_grams(F.col("_bytes"), max_order)).alias("longest")
+    uses = numbered.select("_row", longest)
+    known = store(_gram_ratios(store(uses.select("longest").distinct()), grams, max_order, store))
+    means = join_lookup(uses, known, ["longest"]).groupBy("_row").agg(F.avg("ratio"))
+    return numbered.join(means.toDF("_row", "_ratio").hint("merge"), "_row").drop("_row", "_bytes")
+
+
+def _gram_ratios(wanted: DataFrame, grams: DataFrame, max_order: int, store: Store) -> DataFrame:
+    """The log ``ratio`` of the two classes' probabilities for the last byte of each ``longest``."""
+
+    def masses_by(key: Column, name: str) -> DataFrame:
+        own = (F.when(F.col("label") == label, F.col("mass")) for label in (0, 1))
+        sums = (F.sum(mass).alias(f"{name}{label}") for label, mass in enumerate(own))
+        return store(grams.groupBy(key).agg(*sums))
+
+    def probability(label: int) -> Column:
+        def lengthen(shorter: Column, level: Column) -> Column:
+            mass, taken = (F.zeroifnull(level[f"{name}{label}"]) for name in ("mass", "taken"))
+            return mass + (1 - taken) * shorter
+
+        return F.aggregate("levels", F.lit(1 / 256), lengthen)
+
+    context = _context().alias("context")
+    suffixes = wanted.withColumn("gram", F.explode(_suffixes(max_order))).select("*", context)
+    found = store(join_lookup(suffixes, masses_by(F.col("gram"), "mass"), ["gram"], "left"))
+    level = F.struct(F.length("gram").alias("length"), "mass0", "mass1", "taken0", "taken1")
+    return (
+        join_lookup(found, masses_by(context, "taken"), ["context"], "left")
+        .groupBy("longest")
+        .agg(F.sort_array(F.collect_list(level)).alias("levels"))
+        .select("longest", F.log(probability(1) / probability(0)).alias("ratio"))
+    )
+
+
 def _log_ratio(accepted: MarkovModel, rejected: MarkovModel, addresses: pa.Array) -> np.ndarray:
     """How much likelier each padded address is among rejected URLs, in nats per byte."""
     data, offsets = text_bytes(addresses)

@@ -74,3 +74,23 @@ def test_the_model_is_a_distribution_and_judges_unseen_urls(spark):
 def test_the_model_agrees_with_the_rules_that_taught_it(spark, sample_dir):
     ruled = [row for row in url_verdicts(spark, sample_dir).collect() if row.rule]
     assert np.mean([(row.block_score > 0.5) == (row.verdict == BLOCK) for row in ruled]) > 0.9
+
+
+def test_a_rare_host_keeps_its_grams_in_a_large_class(spark):
+    rare = [(f"http://qzjkw.example/{n}", BLOCK) for n in range(4)]
+    model = train_url_model(frame(spark, labelled_urls(1, 15_000) + rare, EXAMPLE))
+    longest, _ = model.rejected.masses[-1]
+    assert int.from_bytes(b"qzjkw") in longest
+
+
+def test_a_model_too_large_to_collect_gives_the_same_scores(spark, monkeypatch):
+    examples = frame(spark, labelled_urls(1, 200), EXAMPLE)
+    urls = [*dict(labelled_urls(2, 20)), *RULED, *UNRULED, None]
+    pages = frame(spark, [*enumerate(urls), (0, urls[0])], PAGE)
+    expected = sorted(judge_urls(pages, URL_RULES, train_url_model(examples)).collect())
+    monkeypatch.setattr("airtrace.llm.urls.MAX_COLLECTED_GRAMS", 10)
+    stored = train_url_model(examples)
+    found = sorted(judge_urls(pages, URL_RULES, stored).collect())
+    assert stored.grams.count() > 10
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected])
