@@ -14,6 +14,7 @@ lists of one block share a task: entries are resolved where they lie, and a bloc
 k rows per query however many scores tie.
 """
 
+import heapq
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -32,11 +33,16 @@ ship_with_tasks(__name__)
 
 BLOCK_VALUES = 2**21
 
-# Below this squared length, no partial or full score can overflow 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**61
-_NO_CUTOFF = -(2**62)
+# While the product of two lengths is below this, no partial or full score can overflow 64 bits.
+_SAFE_PRODUCT = 2.0**62
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _SCORES_AT_ONCE = 2**20
-_HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# A score beyond 64 bits is held at the limit. The rest is its ``excess``, in bytes that sort alike.
+_HIT = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "excess": pa.binary()}
+)
+_EXCESS_BYTES = 20
+_EXCESS_ZERO = 2 ** (8 * _EXCESS_BYTES - 1)
 
 
 def quantize(embedding: Column, scale: float = 256) -> Column:
@@ -58,15 +64,15 @@ def top_k(
 
     Both tables have ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to
     the smaller id, and a query with fewer candidates gets them all. Shorter vectors are padded
-    with zeros. Of rows that share an id, the least vector counts. A row takes no part if its id
-    or vector is or holds null, or if its squared length is 2**61 or more. If either table is
-    empty, so is the result.
+    with zeros. Every row is a candidate, even if it shares its id, and queries that share an id
+    share one ranking. A score beyond 64 bits has its exact rank and is given as null. A row takes
+    no part if its id or vector is or holds null. If either table is empty, so is the result.
     """
     if min(k, slices) < 1:
         raise ValueError("k and slices must be at least 1")
     spark = queries.sparkSession
     with temporary_tables(spark) as store:
-        asked, offered = store(_usable(queries)), store(_usable(candidates))
+        asked, offered = store(_usable(queries, k)), store(_usable(candidates, k))
         query_blocks = _blocks(asked, block_values)
         busy = math.ceil(spark.sparkContext.defaultParallelism / query_blocks)
         row_blocks = max(_blocks(offered, block_values), busy)
@@ -78,26 +84,32 @@ def top_k(
                 .cogroup(_grid(offered, "row_block", row_blocks, "query_block", query_blocks))
                 .applyInArrow(
                     lambda left, right: search(left, right),
-                    "query_id bigint, vec_id bigint, score bigint",
+                    "query_id bigint, vec_id bigint, score bigint, excess binary",
                 )
             )
-            return top_per_group(hits, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
+            excess = F.coalesce("excess", F.lit(_EXCESS_ZERO.to_bytes(_EXCESS_BYTES)))
+            order = [F.desc("score"), excess.desc(), F.col("vec_id")]
+            return top_per_group(hits, ["query_id"], order, k)
 
         named = asked.toDF("query_id", "query")
-        listed = best(named.withColumn("cutoff", F.lit(_NO_CUTOFF)), partial(_list_heads, k))
+        listed = best(named.withColumn("cutoff", F.lit(_LOWEST)), partial(_list_heads, k))
         kth = listed.where(F.col("place") == k).select("query_id", F.col("score").alias("cutoff"))
-        bounded = named.join(store(kth), "query_id", "left").fillna({"cutoff": _NO_CUTOFF})
+        cutoff = F.coalesce("cutoff", F.lit(_LOWEST))
+        bounded = named.join(store(kth), "query_id", "left").withColumn("cutoff", cutoff)
         found = best(bounded, partial(_above_threshold, slices)).withColumnRenamed("place", "rank")
-        return materialize(found.select("query_id", "rank", "vec_id", "score"))
+        score = F.when(F.col("excess").isNull(), F.col("score")).alias("score")
+        return materialize(found.select("query_id", "rank", "vec_id", score))
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+def _usable(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows without nulls. Of rows equal in id and vector, no ranking can hold more than k."""
+    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
     return (
         vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-        .where(F.col("vec_id").isNotNull() & (squares < _MAX_SQUARED_LENGTH))
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
+        .where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+        .groupBy("vec_id", "vector")
+        .count()
+        .select("vec_id", F.explode(copies).alias("vector"))
     )
 
 
@@ -109,7 +121,7 @@ def _blocks(vectors: DataFrame, block_values: int) -> int:
 def _grid(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
     """Group vectors by cell: each lies in one block of its own side and meets all of the other."""
     return (
-        vectors.withColumn(own, F.pmod(F.hash(vectors.columns[0]), F.lit(own_blocks)))
+        vectors.withColumn(own, F.pmod(F.hash(*vectors.columns[:2]), F.lit(own_blocks)))
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         .groupBy("query_block", "row_block")
     )
@@ -138,12 +150,19 @@ def _search_block(
     row_ids = rows["vec_id"].to_numpy()
     left, right = _matrices(queries["query"].combine_chunks(), rows["vector"].combine_chunks())
     lists = list(zip(np.array_split(left, slices, axis=1), np.array_split(right, slices, axis=1)))
+    query_lengths, row_lengths = (np.linalg.norm(side, axis=1) for side in (left, right))
+    may_overflow = query_lengths * row_lengths.max() >= _SAFE_PRODUCT
 
     def hits(step: int) -> Iterator[pa.RecordBatch]:
         for first in range(0, len(queries), step):
             some = slice(first, first + step)
             partials = [asking[some] @ offering.T for asking, offering in lists]
             chosen = np.logical_or.reduce([choose(scores, cutoffs[some]) for scores in partials])
+            for at in first + np.flatnonzero(may_overflow[some]):
+                wide = query_lengths[at] * row_lengths >= _SAFE_PRODUCT
+                chosen[at - first, wide] = False
+                wide &= ~(skip_own_id & (row_ids == query_ids[at]))
+                yield _best_of_any_size(query_ids[at], left[at], row_ids[wide], right[wide], k)
             entries = np.flatnonzero(chosen)
             scores = sum(scores.take(entries) for scores in partials).astype(np.int64)
             query, vec_ids = first + entries // len(rows), row_ids[entries % len(rows)]
@@ -157,7 +176,23 @@ def _best(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int
     order = np.lexsort((vec_ids, -scores, query_ids))
     starts = run_starts(query_ids[order])
     kept = order[ranges(starts, np.minimum(np.diff(starts, append=len(order)), k))]
-    return pa.record_batch([query_ids[kept], vec_ids[kept], scores[kept]], _HIT)
+    no_excess = pa.nulls(len(kept), pa.binary())
+    return pa.record_batch([query_ids[kept], vec_ids[kept], scores[kept], no_excess], _HIT)
+
+
+def _best_of_any_size(
+    query_id: int, query: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """One query's best ``k`` rows, scored in Python's integers, which cannot overflow."""
+    factors = query.tolist()
+    negated = (-sum(map(math.prod, zip(factors, vector.tolist()))) for vector in vectors)
+    hits = []
+    for minus, vec_id in heapq.nsmallest(k, zip(negated, vec_ids.tolist())):
+        score = min(max(-minus, _LOWEST), _HIGHEST)
+        rest = -minus - score
+        excess = (_EXCESS_ZERO + rest).to_bytes(_EXCESS_BYTES) if rest else None
+        hits.append(dict(zip(_HIT.names, (query_id, vec_id, score, excess))))
+    return pa.RecordBatch.from_pylist(hits, _HIT)
 
 
 def _matrices(*sides: pa.ListArray) -> list[np.ndarray]:
@@ -165,7 +200,8 @@ def _matrices(*sides: pa.ListArray) -> list[np.ndarray]:
     lengths = [np.diff(list_offsets(side)) for side in sides]
     width = max(counts.max() for counts in lengths)
     values = [side.flatten().to_numpy() for side in sides]
-    largest = math.prod(int(np.abs(side).max(initial=0)) for side in values) * int(width)
+    extremes = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in values)
+    largest = math.prod(extremes) * int(width)
     matrices = [np.zeros((len(side), width), float if largest < 2**53 else int) for side in sides]
     for matrix, counts, side in zip(matrices, lengths, values):
         matrix[np.arange(width) < counts[:, None]] = side

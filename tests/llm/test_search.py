@@ -18,10 +18,16 @@ VECTOR = schema(vec_id=BIGINT, vector=ArrayType(BIGINT))
 
 
 def best_by_brute_force(queries, candidates, k):
-    for query_id, query in queries:
-        scores = [(-sum(map(math.prod, zip(query, v))), n) for n, v in candidates if n != query_id]
+    for query_id in dict(queries):
+        scores = [
+            (-sum(map(math.prod, zip(query, vector))), vec_id)
+            for own_id, query in queries
+            if own_id == query_id
+            for vec_id, vector in candidates
+            if vec_id != query_id
+        ]
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1):
-            yield query_id, rank, vec_id, -score
+            yield query_id, rank, vec_id, -score if -(2**63) <= -score < 2**63 else None
 
 
 def searched(spark, queries, candidates, **options):
@@ -41,12 +47,19 @@ def test_ties_negative_scores_and_ragged_vectors_in_any_grid(spark, slices, bloc
 
 
 def test_unusable_and_repeated_rows_and_too_few_candidates(spark):
-    usable = [(1, [1, 2]), (2, [-3, 1]), (3, [0, 5])]
-    rows = [*usable, usable[0], (4, None), (5, [1, None]), (None, [9, 9]), (6, [2**62, 1])]
+    usable = [(1, [1, 2]), (2, [-3, 1]), (3, [0, 5]), (1, [1, 2]), (6, [2**62, 1])]
+    rows = [*usable, (4, None), (5, [1, None]), (None, [9, 9])]
     assert_same_rows(searched(spark, rows, rows), best_by_brute_force(usable, usable, 5))
     assert searched(spark, [], []) == searched(spark, usable[:1], usable[:1]) == []
 
 
+def test_long_vectors_and_rows_that_share_an_id_are_ranked_exactly(spark):
+    rows = [(1, [1, 2]), (2, [2**31, 0]), (3, [0, 1]), (3, [9, 9]), *[(4, [-1, 3])] * 7]
+    rows += [(5, [2**62, 1]), (6, [2**62, 2]), (7, [2**62, 3]), (8, [-(2**63), -(2**63)])]
+    found = searched(spark, rows, rows, block_values=20)
+    assert sorted(map(tuple, found)) == sorted(best_by_brute_force(rows, rows, 5))
+
+
 def test_quantizing_rounds_down_and_rejects_what_is_no_number(spark):
     embeddings = [[0.5, -0.001, 0.0039], [math.nan], [1.0, -math.inf], [None], [1e30], None]
     rows = frame(spark, zip(embeddings), schema(embedding=ArrayType(FloatType())))
