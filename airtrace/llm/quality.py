@@ -22,12 +22,12 @@ from airtrace.scratch import temporary_tables
 ship_with_tasks(__name__)
 
 MAX_TRAINING_DOCUMENTS = 20_000
+CHUNKS_PER_TEXT = 8
+MAX_DICTIONARY_CHUNKS = 8000
 THRESHOLD = 0.3
 
 _CHUNK_BYTES = 256
 _DICTIONARY_BYTES = 110 * 1024
-_DICTIONARY_CHUNKS = 8000
-_CHUNKS_PER_TEXT = 8
 _LEVEL = 3
 # The magic number, frame header and block header around every compressed chunk.
 _FRAME_BYTES = 9
@@ -60,17 +60,31 @@ class QualityModel:
 
 
 def train_quality_model(
-    documents: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    chunks_per_text: int | None = CHUNKS_PER_TEXT,
+    max_chunks: int | None = MAX_DICTIONARY_CHUNKS,
+    balanced: bool = True,
 ) -> QualityModel:
     """Learn from at most ``max_documents`` documents that have a ``label``: 1 good, 0 bad.
 
     Half of the distinct texts supply the dictionaries, and the other half, which neither
     dictionary has seen, the calibration. Without examples every score is one half.
+
+    The dictionaries are built in one process, from distinct chunks of 256 bytes: up to
+    ``chunks_per_text`` of each text and ``max_chunks`` of each class, chosen by hash. ``None``
+    lifts either bound. If ``balanced``, the class with more chunks is cut to the other's number,
+    so that neither is favoured. Calibration and scoring always read whole texts.
     """
+    if any(bound is not None and bound < 1 for bound in (chunks_per_text, max_chunks)):
+        raise ValueError("chunks_per_text and max_chunks must be at least 1, or None")
     with temporary_tables(documents.sparkSession) as store:
         examples = store(labelled_sample(documents, labels, max_documents, store))
         calibrates = F.xxhash64("text") < 0
-        dictionaries = _build_dictionaries(examples.where(~calibrates))
+        dictionaries = _build_dictionaries(
+            examples.where(~calibrates), chunks_per_text, max_chunks, balanced
+        )
         measure = partial(_measure_lists, dictionaries)
         measured = (
             examples.where(calibrates)
@@ -81,25 +95,28 @@ def train_quality_model(
     return QualityModel(dictionaries, Calibration.fit(table[:, 1:], table[:, 0]))
 
 
-def _build_dictionaries(examples: DataFrame) -> tuple[bytes, bytes]:
-    """Both classes get equally many chunks and equally much room, so that neither is favoured."""
+def _build_dictionaries(
+    examples: DataFrame, chunks_per_text: int | None, max_chunks: int | None, balanced: bool
+) -> tuple[bytes, bytes]:
+    """The dictionaries of the bad and of the good examples."""
     chunks = F.ceil(F.octet_length("text") / _CHUNK_BYTES)
-    draws = (F.pmod(F.xxhash64("text", F.lit(draw)), chunks) for draw in range(_CHUNKS_PER_TEXT))
+    if chunks_per_text is None:
+        places = F.sequence(F.lit(0), chunks - 1)
+    else:
+        draws = (F.xxhash64("text", F.lit(draw)) for draw in range(chunks_per_text))
+        places = F.array(*(F.pmod(draw, chunks) for draw in draws))
     chunk = F.substring(F.col("text").cast("binary"), F.col("at") * _CHUNK_BYTES + 1, _CHUNK_BYTES)
     drawn = (
         examples.where(F.col("text") != "")
-        .select("label", "text", F.explode(F.array(*draws)).alias("at"))
+        .select("label", "text", F.explode(places).alias("at"))
         .select("label", chunk.alias("chunk"))
     )
-    samples = [
-        drawn.where(F.col("label") == label)
-        .distinct()
-        .orderBy(F.xxhash64("chunk"))
-        .limit(_DICTIONARY_CHUNKS)
-        .collect()
+    classes = (
+        drawn.where(F.col("label") == label).distinct().orderBy(F.xxhash64("chunk"))
         for label in (0, 1)
-    ]
-    count = min(map(len, samples))
+    )
+    samples = [(rows.limit(max_chunks) if max_chunks else rows).collect() for rows in classes]
+    count = min(map(len, samples)) if balanced else None
     bad, good = (_dictionary([bytes(row.chunk) for row in rows[:count]]) for rows in samples)
     return bad, good
 

@@ -59,6 +59,17 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     assert few.count() == 9
 
 
+def test_each_bound_on_the_dictionaries_can_be_set_and_lifted(spark):
+    rows = documents(spark, [text_of(n, 3_000) if n % 4 else junk(n, 1_000) for n in range(40)])
+    labels = frame(spark, [(n, int(n % 4 > 0)) for n in range(40)], LABEL)
+    every_chunk = {"chunks_per_text": None, "max_chunks": None}
+    choices = [{"max_chunks": 1}, {}, every_chunk, {**every_chunk, "balanced": False}]
+    few, usual, many, most = (
+        len(train_quality_model(rows, labels, **bounds).dictionaries[1]) for bounds in choices
+    )
+    assert few < usual < many < most
+
+
 def test_held_out_labels_are_predicted_and_have_no_influence(spark, sample_dir, tmp_path):
     scored = quality_scores(spark, sample_dir).toPandas()
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
