@@ -1,6 +1,8 @@
 """Rewriting the many small files that streaming leaves in Bronze into few files per day."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtrace import files
@@ -12,6 +14,7 @@ from airtrace.scratch import new_folder, temporary_tables
 from airtrace.sources.layers import read_layer
 
 DEFAULT_ROWS_PER_FILE = 10_000_000
+DEFAULT_ROWS_PER_TASK = 500_000
 
 # Rows are dealt out by hash. Aiming below the limit keeps an uneven deal from adding stub files.
 _FILL = 0.95
@@ -25,8 +28,9 @@ def compact_bronze(
 ) -> DataFrame:
     """Replace the compacted layer with a copy of Bronze divided by ``utc_date``; return it.
 
-    Each day gets as many files, and tasks, as its size calls for. Rows without a plausible time
-    go under a null date. Bronze is only read, so its consumer can keep running.
+    Each day gets as many files as its size calls for, and each file a task of its own, so
+    ``max_rows_per_file`` also bounds a writer's memory. Rows without a plausible time go under a
+    null date. Bronze is only read, so its consumer can keep running.
     """
     files.require_apart(spark, bronze_path, compacted_path)
     # Where a row is stored tells copies apart, and is the same when a task is retried.
@@ -34,13 +38,17 @@ def compact_bronze(
     bronze = read_layer(spark, bronze_path, OBSERVATION).select("*", observed_date(), origin)
     with temporary_tables(spark) as store:
         files_needed = F.ceil(F.col("count") / (max_rows_per_file * _FILL))
-        days = store(bronze.groupBy("utc_date").count().withColumn("files", files_needed))
+        files_before = F.sum("files").over(Window.orderBy("utc_date")) - F.col("files")
+        # There are fewer than 50,000 plausible dates, which bounds the window and the broadcast.
+        sizes = bronze.groupBy("utc_date").count().withColumn("files", files_needed)
+        days = store(sizes.withColumn("first_file", files_before))
         source_rows, file_count = days.agg(F.sum("count"), F.sum("files")).fillna(0).first()
-        # There are fewer than 50,000 plausible dates, which bounds the broadcast.
+        file = (F.col("first_file") + F.pmod("origin", "files")).cast("int").alias("file")
+        # A writer sorts all that it receives, and hashing would hand some writers several files.
         (
             join_null_safe(bronze, F.broadcast(days), ["utc_date"])
-            .select(*DATED_OBSERVATION.names, F.pmod("origin", "files").alias("file"))
-            .repartition(max(file_count, 1), "utc_date", "file")
+            .select(*DATED_OBSERVATION.names, file)
+            .repartitionById(max(file_count, 1), "file")
             .drop("file")
             .write.option("partitionOverwriteMode", "static")
             .option("maxRecordsPerFile", max_rows_per_file)
@@ -53,16 +61,38 @@ def compact_bronze(
     return compacted
 
 
-def describe_days(compacted: DataFrame) -> DataFrame:
-    """Rows, distinct rows, aircraft and the time span of each day of a compacted layer."""
-    versions = compacted.groupBy("utc_date", *OBSERVATION_COLUMNS).count()
-    return versions.groupBy("utc_date").agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+def describe_days(compacted: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Rows, distinct rows, aircraft and the time span of each day of a compacted layer.
+
+    Whole rows are compared about ``rows_per_task`` at a time; the result does not depend on it.
+    """
+    totals = compacted.groupBy("utc_date").agg(
+        F.count("*").alias("row_count"),
         F.count_distinct("aircraft_id").alias("aircraft"),
         F.min("observed_at").alias("first_at"),
         F.max("observed_at").alias("last_at"),
     )
+    versions = _distinct_rows(compacted.select("utc_date", *OBSERVATION_COLUMNS), rows_per_task)
+    counts = versions.groupBy("utc_date").agg(F.count("*").alias("distinct_rows"))
+    return join_null_safe(totals, counts, ["utc_date"]).select(
+        "utc_date", "row_count", "distinct_rows", "aircraft", "first_at", "last_at"
+    )
+
+
+def _distinct_rows(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Like ``distinct``, for rows that seldom repeat.
+
+    ``distinct`` would hold each input split in memory to drop next to nothing from it. So the rows
+    are dealt out by hash first, into as many shares as their number calls for.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows.count() / rows_per_task), cores)
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)).cast("int"))
+    # Only copies can overfill a share. Those are dropped where they are read, not in one task.
+    overfull = dealt.groupBy("share").count().where(F.col("count") > 2 * rows_per_task).collect()
+    is_overfull = F.col("share").isin([row.share for row in overfull])
+    even = dealt.where(~is_overfull).repartitionById(tasks, "share")
+    return even.distinct().unionByName(dealt.where(is_overfull).distinct()).drop("share")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 import json
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from airtrace.flights.paths import export_daily_lines
-from airtrace.plans.compaction import compact_bronze
+from airtrace.functions.clock import observed_date
+from airtrace.plans.compaction import compact_bronze, describe_days
 from airtrace.plans.correction import CorrectedLayers, rebuild_corrected
 from airtrace.plans.incremental import MaintainedGold, merge_into_silver
 from airtrace.plans.refresh import Lake, rebuild_silver, refresh
@@ -19,7 +20,7 @@ from airtrace.schemas import OBSERVATION, RECORD, TRACK
 from airtrace.scratch import materialize
 from airtrace.sources.layers import MissingLayerError, read_layer
 from airtrace.sources.tables import reading_table, track_table
-from tests.building import DAY, MIDNIGHT, Reading, at, frame, message, record, write
+from tests.building import DAY, MIDNIGHT, NAN, Reading, at, frame, message, record, write
 from tests.comparing import assert_same_rows, data_files, rows_on_disk
 
 
@@ -122,6 +123,31 @@ def test_compaction_makes_few_bounded_files_even_of_identical_rows(spark, tmp_pa
     assert len(data_files(bronze)) == 10
 
 
+def test_compaction_gives_every_file_a_task_of_its_own(spark, tmp_path):
+    rows = [at(n) for n in range(250)] + [at(day * DAY) for day in range(1, 20)]
+    bronze, target = write(tmp_path / "bronze.parquet", rows), tmp_path / "compacted"
+    compact_bronze(spark, bronze, str(target), max_rows_per_file=125)
+    tasks = [int((target / name).name.split("-")[1]) for name in data_files(target)]
+    assert sorted(tasks) == list(range(3 + 19))
+
+
+@pytest.mark.parametrize("rows_per_task", [50, 10_000])
+def test_days_are_described_alike_however_their_rows_are_shared_out(spark, rows_per_task):
+    equal = [at(0, lon=0.0), at(0, lon=-0.0), at(0, lat=NAN), at(0, lat=-NAN)]
+    unequal = [at(0, callsign=None, country="X"), at(0, callsign="X", country=None)]
+    copies = [at(DAY)] * 300 + [at(DAY + 1, aircraft_id="fff000")] + [Reading(*[None] * 8)] * 200
+    rows = [at(n) for n in range(100)] * 2 + equal + unequal + copies
+    days = describe_days(frame(spark, rows).select("*", observed_date()), rows_per_task)
+    assert_same_rows(
+        days.collect(),
+        [
+            (date(2025, 3, 1), 206, 104, 1, MIDNIGHT, MIDNIGHT + 99),
+            (date(2025, 3, 2), 301, 2, 2, MIDNIGHT + DAY, MIDNIGHT + DAY + 1),
+            (None, 200, 1, 0, None, None),
+        ],
+    )
+
+
 def test_a_replay_follows_offsets_and_needs_a_fresh_folder(spark, tmp_path):
     stamps = {0: [-5, 0, -900, 5], 1: [-9, -1]}
     rows = [

@@ -6,9 +6,12 @@ import pytest
 
 from airtrace import catalog
 from airtrace.dataset import Dataset
+from airtrace.functions.clock import observed_date
 from airtrace.operators.cleaning import to_silver
 from airtrace.operators.feed import to_observations
 from airtrace.operators.messages import decode_messages, encode_messages
+from airtrace.plans.compaction import describe_days
+from tests.building import at, write
 
 QUERIES = catalog.queries()
 PATH_QUERIES = [
@@ -60,6 +63,26 @@ def test_json_is_parsed_once_and_never_shuffled(spark, sample_dir, plan_of):
     assert plan_of(QUERIES["message_key_drift"](spark, sample_dir)).count("from_json") == 1
 
 
+def dated_layer(spark, folder, rows):
+    return spark.read.parquet(write(folder / "rows.parquet", rows)).select("*", observed_date())
+
+
+def test_a_day_summary_deals_whole_rows_out_before_it_compares_them(spark, tmp_path, plan_of):
+    plan = plan_of(describe_days(dated_layer(spark, tmp_path, [at(n) for n in range(100)])))
+    *_, below = re.split(r"HashAggregate.*callsign", plan)
+    assert "Exchange" in below.split("FileScan")[0]
+
+
+@pytest.mark.parametrize(("copies", "tasks"), [(0, 300), (10_000, 400)])
+def test_a_day_summary_adds_tasks_with_the_rows_and_drops_mass_copies_early(
+    spark, tmp_path, plan_of, copies, tasks
+):
+    layer = dated_layer(spark, tmp_path, [at(n) for n in range(30_000)] + [at(0)] * copies)
+    plan = plan_of(describe_days(layer, rows_per_task=100))
+    assert re.search(rf"Exchange .*share.*, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert bool(re.search(r"Exchange .*callsign.*\n.*HashAggregate", plan)) == bool(copies)
+
+
 @pytest.mark.parametrize("name", PATH_QUERIES)
 def test_points_are_spread_by_time_as_well_as_by_aircraft(spark, sample_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
