@@ -78,12 +78,13 @@ class DailyDigest:
 
     A maximum or a gap cannot be subtracted again when a correction displaces its reading. With
     the digest, only that aircraft's day is read again, and not all its readings.
+    ``summarize_days`` takes readings and the names of any further columns to group them by.
     """
 
     journal: Journal
     readings: RevisedTable
     digest: RevisedTable
-    summarize_days: Callable[[DataFrame], DataFrame]
+    summarize_days: Callable[..., DataFrame]
     add_up: Callable[[DataFrame], DataFrame]
 
     def replace(self, readings: DataFrame) -> None:
@@ -95,27 +96,37 @@ class DailyDigest:
     def merging(self, incoming: DataFrame, store: Store) -> Iterator[DigestChanges]:
         """Merge deduplicated readings; the block passes the changes on to further tables.
 
-        The days concerned are noted first. If the block does not end, the next merge cannot tell
-        which tables have counted them, and counts them again.
+        The readings are saved in the journal first, and merged from there. If the block does not
+        end, the next merge cannot tell which tables have counted them, and counts their days again.
         """
-        incoming = store(incoming)
-        days = incoming.select("aircraft_id", observed_date()).distinct()
-        with self.journal.resuming() as abandoned, self.journal.entry(days):
-            changes = merge_readings(self.readings, incoming, store).select("*", observed_date())
-            displaced = changes.where(F.col("merge_action") == "updated").select(*AIRCRAFT_DAY)
-            stale = reduce(DataFrame.union, abandoned, displaced)
-            stale = stale.limit(0) if stale.isEmpty() else store(stale.distinct())
-            added = store(self.summarize_days(not_matching(changes, stale)))
-            grown = self.add_up(self.digest.look_up(added).unionByName(added))
-            self.digest.replace_groups(
-                added.select(*AIRCRAFT_DAY).union(stale), grown.unionByName(self._recount(stale))
-            )
+        dated = incoming.select("*", observed_date())
+        with self.journal.resuming() as abandoned, self.journal.entry(dated) as saved:
+            changes = merge_readings(self.readings, saved.drop("utc_date"), store)
+            flagged = changes.withColumn("displaces", F.col("merge_action") == "updated")
+            # One pass over the changes; every later step reads only their digest.
+            changed = store(self.summarize_days(flagged, "displaces"))
+            added = changed.where(~F.col("displaces")).drop("displaces")
+            unsettled = [changed.where("displaces"), *abandoned]
+            stale = reduce(DataFrame.union, (rows.select(*AIRCRAFT_DAY) for rows in unsettled))
+            stale_dates = [row.utc_date for row in stale.select("utc_date").distinct().collect()]
+            stale = store(stale.distinct()) if stale_dates else stale.limit(0)
+            self._update_digest(added, stale, stale_dates)
             aircraft = stale.select("aircraft_id")
-            history = matching(self.digest.read(), aircraft)
-            yield DigestChanges(not_matching(added, aircraft), aircraft, history)
+            if stale_dates:
+                added = store(not_matching(added, aircraft))
+            yield DigestChanges(added, aircraft, matching(self.digest.read(), aircraft))
+
+    def _update_digest(self, added: DataFrame, stale: DataFrame, stale_dates: list) -> None:
+        """Count the stale days again, and add the new readings of other days to what is stored."""
+        extent, addable = self.digest.extent_of(added), not_matching(added, stale)
+        grown = self.add_up(self.digest.look_up(addable, extent).unionByName(addable))
+        self.digest.replace_groups(
+            added.select(*AIRCRAFT_DAY).union(stale),
+            grown.unionByName(self._recount(stale, stale_dates)),
+            touched={*extent.partitions, *stale_dates},
+        )
 
-    def _recount(self, days: DataFrame) -> DataFrame:
-        dates = [row.utc_date for row in days.select("utc_date").distinct().collect()]
+    def _recount(self, days: DataFrame, dates: list) -> DataFrame:
         readings = self.readings.read_partitions(dates).select("*", observed_date())
         return self.summarize_days(matching(readings, days))
 
@@ -151,10 +162,11 @@ class MaintainedGold:
         the aircraft concerned also removes a track that lost its last reading.
         """
         with self._days.merging(to_silver(observations), store) as changes:
-            counted = self._totals.look_up(changes.added)
-            subtotals = changes.added.unionByName(changes.history).unionByName(counted, True)
             aircraft = changes.added.select("aircraft_id").union(changes.recounted)
-            self._totals.replace_groups(aircraft, combine_track_days(subtotals))
+            extent = self._totals.extent_of(aircraft)
+            counted = self._totals.look_up(changes.added, extent)
+            subtotals = changes.added.unionByName(changes.history).unionByName(counted, True)
+            self._totals.replace_groups(aircraft, combine_track_days(subtotals), extent.partitions)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

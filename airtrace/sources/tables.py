@@ -6,7 +6,7 @@ with ``read_layer``. Neither kind of write is atomic, so whatever must not be se
 through a journal, and the next writer finishes it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -77,12 +77,23 @@ BY_AIRCRAFT = Partitioning(
 )
 
 
+@dataclass(frozen=True)
+class Extent:
+    """Where some rows lie in a table: their partitions, and a filter that holds at their times."""
+
+    partitions: list
+    times: Column
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """The writer's handle on a table; other readers use ``read_layer``.
 
     The table is empty until something is written, but one whose rebuild has failed is refused.
     ``key`` is what ``upsert`` and ``append_new`` recognize stored rows by.
+
+    Finding where rows lie takes a pass over them. A caller that knows it already can give their
+    ``extent`` or the ``touched`` partitions, which may cover more than the rows but never less.
     """
 
     spark: SparkSession
@@ -107,14 +118,19 @@ class PartitionedTable:
         """The partitions with these values. No other is opened."""
         return self._scan(self._is_one_of(values))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
+    def extent_of(self, rows: DataFrame) -> Extent:
+        """Where these rows lie, for several reads and writes to share."""
+        partitions, time = self._partitions_of(rows), self.partitioning.time
+        if time is None:
+            return Extent(partitions, F.lit(True))
+        return Extent(partitions, may_overlap(rows.select(time, time), F.col(time), F.col(time)))
+
+    def read_around(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """The stored rows in the partitions of ``rows`` and, in a table by time, at their times."""
         if not self.exists():
             return self.read()
-        stored, time = self.read_partitions(self._partitions_of(rows)), self.partitioning.time
-        if time is None:
-            return stored
-        return stored.where(may_overlap(rows.select(time, time), F.col(time), F.col(time)))
+        extent = extent or self.extent_of(rows)
+        return self.read_partitions(extent.partitions).where(extent.times)
 
     def read_overlapping(self, spans: DataFrame, start: str) -> DataFrame:
         """Of a table divided by the time at which its rows end, those that may touch a span.
@@ -188,7 +204,7 @@ class PartitionedTable:
         file_count, size = self._usage(self.path, value)
         return file_count - size // _SMALL_FILE_BYTES > spare_files
 
-    def _compact(self, touched: list, spare_files: int = _SPARE_FILES) -> None:
+    def _compact(self, touched: Collection, spare_files: int = _SPARE_FILES) -> None:
         if untidy := [value for value in touched if self._is_untidy(value, spare_files)]:
             self._commit(self._arranged(self.read_partitions(untidy)))
 
@@ -255,9 +271,9 @@ class RevisedTable(PartitionedTable):
     grown in proportion to it. The ``key`` must determine the partition; several rows may share it.
     """
 
-    def look_up(self, keys: DataFrame) -> DataFrame:
+    def look_up(self, keys: DataFrame, extent: Extent | None = None) -> DataFrame:
         """The rows with the given keys."""
-        return matching(self.read_around(keys), keys.select(*self.key))
+        return matching(self.read_around(keys, extent), keys.select(*self.key))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace one row per key. If this fails, it may have replaced only some."""
@@ -268,11 +284,11 @@ class RevisedTable(PartitionedTable):
             self._publish(self._revisions_of(rows.withColumn("_deleted", F.lit(False))))
             self._compact(touched)
 
-    def replace_groups(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_groups(self, keys: DataFrame, rows: DataFrame, touched: Collection = ()) -> None:
         """Put ``rows`` in place of all rows with the given keys, as one change."""
         if not self.exists():
             self._commit(self._arranged(rows))
-        elif touched := self._partitions_of(keys):
+        elif touched := touched or self._partitions_of(keys):
             removals = keys.select(*self.key, F.lit(True).alias("_deleted")).distinct()
             additions = rows.withColumn("_deleted", F.lit(False))
             self._commit(self._revisions_of(additions.unionByName(removals, True)))
@@ -293,10 +309,10 @@ class RevisedTable(PartitionedTable):
     def _publish(self, change: DataFrame) -> None:
         column, folder = self.partitioning.column, revisions_folder(self.path)
         earlier = self._revisions()
-        if earlier is not None:
-            values = [row[0] for row in change.select(column).distinct().collect()]
-            earlier = earlier.where(self._is_one_of(values))
         if "_key" in change.columns:
+            if earlier is not None:
+                values = [row[0] for row in change.select(column).distinct().collect()]
+                earlier = earlier.where(self._is_one_of(values))
             latest = earlier and earlier.agg(F.max("_revision")).first()[0]
             numbered = change.withColumn("_revision", F.lit((latest or 0) + 1).cast(BIGINT))
             appending(self._writer(numbered)).parquet(folder)

@@ -117,17 +117,18 @@ class FlightStream(TableStream):
             self.table.exchange(old, store(_join_flights(adjoining.unionByName(pieces))))
 
 
-def _flight_days(points: DataFrame) -> DataFrame:
+def _flight_days(points: DataFrame, *within: str) -> DataFrame:
     time = F.col("observed_at")
     single_points = points.select(
         *PATH_KEY,
+        *within,
         observed_date(),
         time.alias("started_at"),
         time.alias("ended_at"),
         F.lit(1).alias("sightings"),
         F.col("altitude_m").alias("max_altitude_m"),
     )
-    return _join_flights(single_points, "utc_date")
+    return _join_flights(single_points, "utc_date", *within)
 
 
 def _join_flights(pieces: DataFrame, *within: str) -> DataFrame:

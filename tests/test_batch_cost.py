@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from airtrace.dataset import Dataset
 from airtrace.operators.messages import decode_messages
-from airtrace.plans.incremental import merge_into_silver
+from airtrace.plans.incremental import MaintainedGold, merge_into_silver
 from airtrace.scratch import materialize
 from airtrace.sources.tables import reading_table
 from airtrace.streaming.alerts import SignalLossStream
@@ -71,6 +71,20 @@ def test_a_poll_costs_the_same_after_one_week_and_after_four(spark, tmp_path, ki
     assert month[1] <= 20 * 5
 
 
+def passes_over_a_batch(spark, apply):
+    """How often ``apply`` reads a batch that corrects ``at(0)`` and dwarfs what is stored."""
+    batch = [at(0, altitude_m=2e3), *(at(DAY + second) for second in range(2_000))]
+    with ThreadPoolExecutor(1) as pool:
+        counted = pool.submit(rows_read_and_written, spark, lambda: apply(frame(spark, batch)))
+    return round(counted.result()[0] / len(batch))
+
+
+def test_a_gold_update_passes_over_its_batch_only_a_few_times(spark, tmp_path):
+    layers = MaintainedGold(spark, str(tmp_path))
+    layers.rebuild(frame(spark, [at(0)]))
+    assert passes_over_a_batch(spark, lambda batch: layers.update(batch, materialize)) <= 9
+
+
 def test_a_merge_writes_each_changed_reading_at_most_twice(spark, sample_dir, tmp_path):
     data, silver = Dataset(spark, sample_dir), reading_table(spark, str(tmp_path / "silver"))
     silver.replace(data.silver())

@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 
 from airtrace.flights.paths import export_daily_lines
 from airtrace.functions.clock import observed_date
+from airtrace.operators.cleaning import to_silver
+from airtrace.operators.summary import summarize_tracks
 from airtrace.plans.compaction import compact_bronze, describe_days
 from airtrace.plans.correction import CorrectedLayers, rebuild_corrected
 from airtrace.plans.incremental import MaintainedGold, merge_into_silver
@@ -66,6 +68,21 @@ def test_a_merge_writes_only_the_changed_readings_and_only_once(spark, tmp_path,
     assert data_files(silver.path) == after and rows_on_disk(silver.path) == 3 + 2
 
 
+def test_gold_updates_equal_a_rebuild_with_null_keys_repeats_and_empty_batches(spark, tmp_path):
+    nameless, other = Reading(None, None, None, observed_at=None), at(0, aircraft_id="fff000")
+    stored = [at(0, callsign="WRONG"), at(DAY), nameless, other]
+    better = [at(0, altitude_m=2e3), nameless._replace(altitude_m=2e3, speed_ms=70.0)]
+    new = [at(1), at(DAY + 1), nameless._replace(observed_at=-1), at(1, aircraft_id="fff000")]
+    batch = (stored + better + new) * 2
+    expected = summarize_tracks(to_silver(frame(spark, batch))).collect()
+    layers = MaintainedGold(spark, str(tmp_path))
+    layers.rebuild(frame(spark, stored))
+    for readings in (batch, batch, []):
+        layers.update(frame(spark, readings), materialize)
+        assert_same_rows(layers.gold.read().collect(), expected)
+    assert not list(tmp_path.glob("_staged/*"))
+
+
 def test_an_interrupted_gold_update_is_completed_by_repeating_it(spark, tmp_path, monkeypatch):
     layers = MaintainedGold(spark, str(tmp_path))
     layers.rebuild(frame(spark, [at(0, callsign="WRONG"), at(DAY, speed_ms=50.0)]))
