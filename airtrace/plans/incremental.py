@@ -52,10 +52,11 @@ def merge_readings(table: RevisedTable, incoming: DataFrame, store: Store) -> Da
     if not table.exists():
         table.append(incoming)
         return table.read().withColumn("merge_action", F.lit("inserted"))
-    changes = store(reading_changes(table.read_around(incoming), incoming))
+    extent = table.extent_of(incoming)
+    changes = store(reading_changes(table.read_around(incoming, extent), incoming))
     displaces = F.col("merge_action") == "updated"
-    table.upsert(changes.where(displaces))
-    table.append(changes.where(~displaces))
+    table.upsert(changes.where(displaces), touched=extent.partitions)
+    table.append(changes.where(~displaces), touched=extent.partitions)
     return changes
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from airtrace import files
 from airtrace.functions.clock import HOUR_S, floor_to, is_plausible_time, utc_date
 from airtrace.operators.joins import matching, not_matching, probably_matching
-from airtrace.operators.sequences import may_overlap
+from airtrace.operators.sequences import hourly_spans, may_overlap
 from airtrace.schemas import BIGINT, DATE, INT, OBSERVATION, READING_KEY, TRACK, TRACK_KEY
 from airtrace.sources.journal import Journal
 from airtrace.sources.layers import MissingLayerError, appending
@@ -46,7 +46,7 @@ _MARKS_OF_A_WHOLE_TABLE = ("_mergeable", "_SUCCESS")
 class Partitioning:
     """How rows are divided into folders, and the ``time`` column, if any, that orders the files.
 
-    It must stay the same for the life of a table.
+    It must stay the same for the life of a table. With a ``time``, its hour must decide the folder.
     """
 
     column: str
@@ -119,11 +119,14 @@ class PartitionedTable:
         return self._scan(self._is_one_of(values))
 
     def extent_of(self, rows: DataFrame) -> Extent:
-        """Where these rows lie, for several reads and writes to share."""
-        partitions, time = self._partitions_of(rows), self.partitioning.time
+        """Where these rows lie, found in one pass for several reads and writes to share."""
+        time = self.partitioning.time
         if time is None:
-            return Extent(partitions, F.lit(True))
-        return Extent(partitions, may_overlap(rows.select(time, time), F.col(time), F.col(time)))
+            return Extent(self._partitions_of(rows), F.lit(True))
+        hours = hourly_spans(rows.select(time, time)).withColumn(time, F.col("first"))
+        spans = hours.withColumn("partition", self.partitioning.value()).collect()
+        partitions = list({span.partition for span in spans})
+        return Extent(partitions, may_overlap(spans, F.col(time), F.col(time)))
 
     def read_around(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """The stored rows in the partitions of ``rows`` and, in a table by time, at their times."""
@@ -142,16 +145,19 @@ class PartitionedTable:
         end, column = self.partitioning.time, F.col(self.partitioning.column)
         earliest = spans.select(F.greatest(F.min(spans[0]), F.lit(0)).alias(end))
         stored = self._scan((column >= F.lit(*self._partitions_of(earliest))) | column.isNull())
-        return stored.where(may_overlap(spans, F.col(start), F.col(end)))
+        hours = hourly_spans(spans.toDF("first", "last").dropna()).collect()
+        return stored.where(may_overlap(hours, F.col(start), F.col(end)))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._writer(self._arranged(rows), "static").parquet(self.path)
         self._mark_whole()
 
-    def append(self, rows: DataFrame, spare_files: int = _SPARE_FILES) -> None:
+    def append(
+        self, rows: DataFrame, spare_files: int = _SPARE_FILES, touched: Collection = ()
+    ) -> None:
         """Add rows as new files, and compact the partitions that this leaves fragmented."""
-        touched = self._partitions_of(rows) if self.exists() else []
+        touched = (touched or self._partitions_of(rows)) if self.exists() else []
         self._prepare_to_write()
         appending(self._writer(self._arranged(rows))).parquet(self.path)
         self._compact(touched, spare_files)
@@ -191,7 +197,7 @@ class PartitionedTable:
         """At most one value per bucket or per plausible period."""
         return [row[0] for row in rows.select(self.partitioning.value()).distinct().collect()]
 
-    def _is_one_of(self, values: list) -> Column:
+    def _is_one_of(self, values: Collection) -> Column:
         column = F.col(self.partitioning.column)
         wanted = column.isin([value for value in values if value is not None])
         return wanted | column.isNull() if None in values else wanted
@@ -275,13 +281,13 @@ class RevisedTable(PartitionedTable):
         """The rows with the given keys."""
         return matching(self.read_around(keys, extent), keys.select(*self.key))
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, touched: Collection = ()) -> None:
         """Replace one row per key. If this fails, it may have replaced only some."""
         if not self.exists():
             self.append(rows)
-        elif touched := self._partitions_of(rows):
+        elif touched := touched or self._partitions_of(rows):
             self._finish_interrupted()
-            self._publish(self._revisions_of(rows.withColumn("_deleted", F.lit(False))))
+            self._publish(self._revisions_of(rows.withColumn("_deleted", F.lit(False))), touched)
             self._compact(touched)
 
     def replace_groups(self, keys: DataFrame, rows: DataFrame, touched: Collection = ()) -> None:
@@ -306,12 +312,12 @@ class RevisedTable(PartitionedTable):
         key = StructType([self.schema[name] for name in self.key])
         return read_revisions(self.spark, self.path, self._stored_schema(), key)
 
-    def _publish(self, change: DataFrame) -> None:
+    def _publish(self, change: DataFrame, touched: Collection = ()) -> None:
         column, folder = self.partitioning.column, revisions_folder(self.path)
         earlier = self._revisions()
         if "_key" in change.columns:
             if earlier is not None:
-                values = [row[0] for row in change.select(column).distinct().collect()]
+                values = touched or [row[0] for row in change.select(column).distinct().collect()]
                 earlier = earlier.where(self._is_one_of(values))
             latest = earlier and earlier.agg(F.max("_revision")).first()[0]
             numbered = change.withColumn("_revision", F.lit((latest or 0) + 1).cast(BIGINT))

@@ -82,7 +82,15 @@ def passes_over_a_batch(spark, apply):
 def test_a_gold_update_passes_over_its_batch_only_a_few_times(spark, tmp_path):
     layers = MaintainedGold(spark, str(tmp_path))
     layers.rebuild(frame(spark, [at(0)]))
-    assert passes_over_a_batch(spark, lambda batch: layers.update(batch, materialize)) <= 9
+    assert passes_over_a_batch(spark, lambda batch: layers.update(batch, materialize)) <= 6
+
+
+def test_a_silver_merge_reads_its_changes_only_to_write_them(spark, tmp_path):
+    silver = reading_table(spark, str(tmp_path / "silver"))
+    silver.replace(frame(spark, [at(0)]))
+    silver.upsert(frame(spark, [at(0, altitude_m=1.5e3)]))
+    passes = passes_over_a_batch(spark, lambda batch: merge_into_silver(silver, batch, materialize))
+    assert passes <= 2
 
 
 def test_a_merge_writes_each_changed_reading_at_most_twice(spark, sample_dir, tmp_path):

@@ -68,6 +68,22 @@ def test_a_merge_writes_only_the_changed_readings_and_only_once(spark, tmp_path,
     assert data_files(silver.path) == after and rows_on_disk(silver.path) == 3 + 2
 
 
+@pytest.mark.parametrize("period", ["day", "hour"])
+def test_a_merge_finds_rivals_at_null_and_implausible_times(spark, tmp_path, period):
+    times = [None, -(2**63), -1, 0, MIDNIGHT - 1, MIDNIGHT, 4_102_444_799, 4_102_444_800, 2**63 - 1]
+    stored = [Reading(name, observed_at=time) for name in (None, "abc123") for time in times]
+    better = [reading._replace(altitude_m=2e3) for reading in stored]
+    new = [Reading("fff000", observed_at=time) for time in (None, MIDNIGHT + DAY)]
+    silver = reading_table(spark, str(tmp_path / "silver"), period)
+    silver.replace(frame(spark, stored))
+
+    changes = merge_into_silver(silver, frame(spark, (stored + better + new) * 2), materialize)
+    expected = [(*row, "updated") for row in better] + [(*row, "inserted") for row in new]
+    assert_same_rows(changes.collect(), expected)
+    assert merge_into_silver(silver, frame(spark, []), materialize).isEmpty()
+    assert_same_rows(silver.read().collect(), better + new)
+
+
 def test_gold_updates_equal_a_rebuild_with_null_keys_repeats_and_empty_batches(spark, tmp_path):
     nameless, other = Reading(None, None, None, observed_at=None), at(0, aircraft_id="fff000")
     stored = [at(0, callsign="WRONG"), at(DAY), nameless, other]
