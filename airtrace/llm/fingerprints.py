op9_fingerprints: regroup only the terms outside the lexicon

Symptom: Fingerprinting spilled to disk while it gathered each text's terms after the lexicon join.
Evidence: On 0.51 GB of documents, collect_set fell back to sorting in all 51 tasks, took 112 million of the 148 million term rows and spilled 285 MB; a task held up to 453 MB of on-heap execution memory.
Fix: Collect the positions of the terms outside the lexicon, the smaller share in prose, and strike them from the codes that each text already carries.
Effect: at 0.6 GB of input CPU 995 -> 915 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7332 -> 5747 s, shuffle 7.42 -> 7.42 GB, spill 27.54 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 488 -> 491 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -65,8 +65,8 @@ def fingerprint(
     the empty text. Repeated rows give one row, and an empty table none. Texts of any length
     count in full, and other columns are ignored.
 
-    Four bytes per distinct term and four more per lexicon term are shuffled, or nothing if the
-    rows are partitioned by a key.
+    Four bytes per distinct term and four more per term outside the lexicon are shuffled, or
+    nothing if the rows are partitioned by a key.
     """
 
     def code_of(term: Column) -> Column:
@@ -77,23 +77,28 @@ def fingerprint(
     filled = F.when(F.size("_terms") > 0, F.col("_terms")).otherwise(F.array(F.lit("")))
     all_codes = F.array(F.transform(filled, lambda word: code_of(F.xxhash64(word))))
     # Zipping pads with null, so only a text's first term carries the codes of them all.
-    words = F.inline(F.arrays_zip("_terms", "_carried")).alias("_word", "_all_codes")
+    zipped = F.arrays_zip("_terms", _positions(filled), "_carried")
+    words = F.inline(zipped).alias("_word", "_position", "_all_codes")
     texts = computed_once(terms, _all_terms=F.xxhash64("_terms"), _carried=all_codes)
     occurrences = texts.select(*keys, *keep, "_all_terms", words)
-    is_first, in_band = F.col("_all_codes").isNotNull(), F.col("_idf").isNotNull()
+    is_first, is_outside = F.col("_all_codes").isNotNull(), F.col("_idf").isNull()
     hashed = occurrences.withColumns(
         {"_term": F.xxhash64("_word"), **{name: F.when(is_first, F.col(name)) for name in keep}}
     )
-    code = F.when(in_band, code_of(F.col("_term")))
-    selected = (
+    # Spark sorts every row that it collects from. Most of the distinct terms of prose lie in the
+    # band, so only the others are collected, and then struck from the text's codes.
+    regrouped = (
         join_lookup(hashed.drop("_word"), lexicon.toDF("_term", "_idf"), ["_term"], "left")
-        .where(in_band | is_first)
+        .where(is_outside | is_first)
         .groupBy(*keys, "_all_terms")
         .agg(
-            F.collect_set(code).alias("_in_band"),
+            F.collect_set(F.when(is_outside, F.col("_position"))).alias("_outside"),
             *(F.any_value(name, True).alias(name) for name in (*keep, "_all_codes")),
         )
     )
+    inside = F.array_except(_positions(F.col("_all_codes")), "_outside")
+    in_band = F.array_distinct(F.transform(inside, lambda position: F.get("_all_codes", position)))
+    selected = regrouped.withColumn("_in_band", in_band)
     is_enough = F.size("_in_band") >= max(settings.min_terms, 1)
     codes = F.sort_array(F.when(is_enough, F.col("_in_band")).otherwise(F.col("_all_codes")))
     arcs = pairwise(accumulate(settings.subset_shares, initial=0))
@@ -124,6 +129,11 @@ def _terms() -> Column:
     return F.array_except(pieces, F.array(F.lit("")))
 
 
+def _positions(values: Column) -> Column:
+    """The positions in a non-empty array, counted from 0."""
+    return F.sequence(F.lit(0), F.size(values) - 1)
+
+
 def _hash_subset(start: float, end: float) -> Column:
     """The seeded codes put the lexicon on a circle in random order, and a subset is an arc of it.
 

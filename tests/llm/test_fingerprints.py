@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtrace.llm.fingerprints import IMatch, build_lexicon, fingerprint, likeness
-from airtrace.schemas import STRING, schema
+from airtrace.schemas import BIGINT, DOUBLE, STRING, schema
 from tests.building import frame
 from tests.llm.building import documents, edited, plan_of, prose, text_of
 
@@ -33,6 +33,16 @@ def likenesses(spark, firsts, seconds):
     return [value for (value,) in pairs.select(likeness(F.col("a"), F.col("b"))).collect()]
 
 
+def rows_regrouped(fingerprints):
+    """Run the plan and count the rows that enter its first aggregate."""
+    fingerprints.collect()
+    node, steps = fingerprints._jdf.queryExecution().executedPlan().executedPlan().plan(), []
+    while node.children().nonEmpty():
+        steps = [] if "Aggregate" in node.nodeName() else [*steps, node.metrics()]
+        node = node.children().head()
+    return next(m.apply("numOutputRows").value() for m in steps if m.contains("numOutputRows"))
+
+
 def test_fingerprints_are_equal_exactly_if_the_terms_in_the_band_are(spark, lexicon):
     holders = Counter(term for text in TEXTS for term in set(text.split()))
     band = {term for term, count in holders.items() if 4 <= len(TEXTS) / count <= 120}
@@ -87,3 +97,27 @@ def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
 def test_the_order_of_terms_outside_the_lexicon_does_not_matter(spark, lexicon):
     forwards, backwards = prints(spark, lexicon, ["qq xx zz", "zz xx qq"])
     assert forwards == backwards
+
+
+def test_a_task_regroups_fewer_rows_than_its_texts_have_lexicon_terms(spark):
+    corpus = documents(spark, TEXTS)
+    found = fingerprint(corpus.repartition("doc_id"), build_lexicon(corpus))
+    assert rows_regrouped(found) < sum(row.lexicon_terms for row in found.collect()) / 2
+
+
+def test_terms_that_share_a_code_count_once_if_either_is_in_the_lexicon(spark):
+    words = spark.range(300_000).select(F.concat(F.lit("w"), "id").alias("word"))
+    code = F.hash(F.lit(SETTINGS.seed), F.xxhash64("word"))
+    sharing = words.groupBy(code).agg(F.collect_list(F.struct("word", F.xxhash64("word"))))
+    (first, term), (second, other) = sharing.where(F.size(sharing[1]) == 2).first()[1]
+    texts = documents(spark, [f"{first} {second}", f"{second} {first}", second])
+    for terms, expected in (([term], [1, 1, 0]), ([term, other], [1, 1, 1])):
+        known = frame(spark, [(value, 2.0) for value in terms], schema(term=BIGINT, idf=DOUBLE))
+        rows = fingerprint(texts, known, SETTINGS).orderBy("doc_id").collect()
+        assert [row.lexicon_terms for row in rows] == expected
+
+
+def test_texts_that_share_an_id_or_have_none_keep_their_own_fingerprints(spark, lexicon):
+    texts = [TEXTS[0], TEXTS[1], "qq zz", None]
+    rows = [(doc_id, text) for doc_id in (None, 7, 7) for text in texts]
+    assert sorted(prints(spark, lexicon, rows)) == sorted(prints(spark, lexicon, texts) * 2)
